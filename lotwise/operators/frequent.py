@@ -1,0 +1,31 @@
+"""Finding the values that hold a large share of a table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
+    """The non-null values of each text column that are on at least ``share`` of the rows.
+
+    A first pass keeps a summary of fixed size that is sure to contain them. A second counts only
+    those candidates, so the distinct values are never shuffled. The result has ``column_name``,
+    ``value``, ``row_count`` and ``total_rows``.
+    """
+    total = rows.count()
+    candidates = rows.freqItems(list(columns), share / 2).first()
+    entries = []
+    for name, values in zip(columns, candidates):
+        listed = F.col(name).isin([value for value in values if value is not None])
+        entries.append(
+            F.struct(F.lit(name).alias("column_name"), F.when(listed, F.col(name)).alias("value"))
+        )
+    return (
+        rows.select(F.inline(F.array(*entries)))
+        .where(F.isnotnull("value"))
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("row_count"))
+        .where(F.col("row_count") >= total * share * (1 - 1e-12))
+        .withColumn("total_rows", F.lit(total).cast("bigint"))
+    )
