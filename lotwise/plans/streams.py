@@ -49,19 +49,18 @@ def stream_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The form's traffic per hour, kept current as the requests stream in."""
-    traffic = monitors.hourly_traffic(_stream(spark, data_dir, "price_requests"))
-    return _stored_figures(traffic, "hour_start")
+    return _stored_figures(monitors.hourly_traffic(_stream(spark, data_dir, "price_requests")))
 
 
 def stream_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's error per day, kept current as sightings stream in."""
     updates, forest = _stream(spark, data_dir, "listing_updates"), saved_forest(spark, data_dir)
-    return _stored_figures(monitors.daily_model_error(updates, forest), "observed_date")
+    return _stored_figures(monitors.daily_model_error(updates, forest))
 
 
-def _stored_figures(figures: DataFrame, key: str) -> DataFrame:
+def _stored_figures(figures: DataFrame) -> DataFrame:
     spark = figures.sparkSession
-    table = KeyedTable(spark, scratch_folder(spark, "figures"), figures.schema, key)
+    table = monitors.figures_table(figures, scratch_folder(spark, "figures"))
     wait_for(_runner(spark).upsert("figures", figures, table))
     return table.read()
 

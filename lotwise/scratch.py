@@ -6,6 +6,9 @@ loss of an executor, and later passes read only the columns they need.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,13 +18,13 @@ from lotwise.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_made_in_this_run: list[str] = []
+_made_in_block: ContextVar[list[str]] = ContextVar("scratch_folders")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder that every executor can reach."""
     folder = f"{_shared_root(spark)}/lotwise-{label}-{uuid.uuid4().hex}"
-    _made_in_this_run.append(folder)
+    _made_in_block.get([]).append(folder)
     return folder
 
 
@@ -30,10 +33,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
-def discard_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders that this process made. Results that read them become invalid."""
-    while _made_in_this_run:
-        Location(spark, _made_in_this_run.pop()).remove()
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the scratch folders made inside the block.
+
+    Results are lazy and may read those folders, so use them up before the block ends.
+    """
+    folders: list[str] = []
+    token = _made_in_block.set(folders)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in folders:
+            Location(spark, folder).remove()
 
 
 def _shared_root(spark: SparkSession) -> str:

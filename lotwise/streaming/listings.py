@@ -10,6 +10,7 @@ from lotwise.listings.serving import as_served
 from lotwise.listings.updates import rejected_updates, winning_updates
 from lotwise.models.node_forest import NodeForest
 from lotwise.schemas import CLEANED_LISTING, SERVED_CAR, extended
+from lotwise.scratch import temporary_scratch
 from lotwise.sources.csv_files import read_listing_csv
 from lotwise.sources.keyed_table import KeyedTable
 from lotwise.streaming.runner import StreamRunner
@@ -45,7 +46,12 @@ def start_stock_summary(
     """
     if not store.summary.exists():
         store.build_summary()
-    return runner.each_batch("stock", updates, lambda batch, _: store.apply(winning_updates(batch)))
+
+    def merge(batch: DataFrame, _batch_no: int) -> None:
+        with temporary_scratch(batch.sparkSession):
+            store.apply(winning_updates(batch))
+
+    return runner.each_batch("stock", updates, merge)
 
 
 def start_scoring(

@@ -13,6 +13,7 @@ from lotwise.jobs.transform import store_prices
 from lotwise.quoting.lookup import QuoteDesk
 from lotwise.quoting.requests import checked_requests
 from lotwise.schemas import CLEANED_LISTING
+from lotwise.scratch import temporary_scratch
 from lotwise.sources.filesystem import VersionLog
 from lotwise.streaming.quotes import QUOTE, BatchLog
 from lotwise.streaming.runner import StreamRunner
@@ -60,8 +61,9 @@ class LivePricing:
     def _retrain(self, updates: DataFrame, batch_no: int) -> None:
         live = self.live_version()
         if live is None or live["batch"] != batch_no:
-            self.store.merge(updates, f"{self._folder}/rejected_updates/batch={batch_no}")
-            self._publish(batch_no)
+            with temporary_scratch(self._spark):
+                self.store.merge(updates, f"{self._folder}/rejected_updates/batch={batch_no}")
+                self._publish(batch_no)
 
     def _publish(self, batch_no: int) -> None:
         live, name = self.live_version(), f"versions/{uuid.uuid4().hex}"
@@ -78,4 +80,5 @@ class LivePricing:
             self._desk = live["version"], QuoteDesk(cars.read())
         version, desk = self._desk
         source = {"version": F.lit(version), "test_rmse": F.lit(live["test_rmse"]).cast("double")}
-        self.quotes.write(desk.quote(requests).withColumns(source), batch_no)
+        with temporary_scratch(self._spark):
+            self.quotes.write(desk.quote(requests).withColumns(source), batch_no)

@@ -10,6 +10,7 @@ from lotwise.models.features import is_usable
 from lotwise.models.metrics import residual
 from lotwise.models.node_forest import NodeForest
 from lotwise.quoting.requests import checked_requests
+from lotwise.sources.keyed_table import KeyedTable
 
 
 def hourly_traffic(requests: DataFrame) -> DataFrame:
@@ -41,3 +42,8 @@ def daily_model_error(updates: DataFrame, forest: NodeForest) -> DataFrame:
             root_mean_square("residual").alias("rmse"),
         )
     )
+
+
+def figures_table(figures: DataFrame, path: str) -> KeyedTable:
+    """The table that keeps one of the aggregates above, keyed by its period."""
+    return KeyedTable(figures.sparkSession, path, figures.schema, figures.columns[0])

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotwise.quoting.lookup import QuoteDesk
 from lotwise.quoting.requests import checked_requests
+from lotwise.scratch import temporary_scratch
 from lotwise.sources.filesystem import Location
 from lotwise.sources.tables import small_table
 from lotwise.streaming.runner import StreamRunner
@@ -34,8 +35,9 @@ def start_quoting(
 ) -> StreamingQuery:
     """Answer each request once, however late its repeat comes, from ``cars`` as they are now."""
     desk = QuoteDesk(cars)
-    return runner.each_batch(
-        "quotes",
-        checked_requests(requests),
-        lambda batch, batch_no: quotes.write(desk.quote(batch), batch_no),
-    )
+
+    def answer(batch: DataFrame, batch_no: int) -> None:
+        with temporary_scratch(batch.sparkSession):
+            quotes.write(desk.quote(batch), batch_no)
+
+    return runner.each_batch("quotes", checked_requests(requests), answer)
