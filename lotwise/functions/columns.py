@@ -15,6 +15,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def array_of(numbers: Iterable[float]) -> Column:
+    """A constant array of finite doubles. ``lit`` would call into the JVM for each of them."""
+    return F.expr(f"array({', '.join(f'{float(number)!r}D' for number in numbers)})")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of one or more conditions."""
     return reduce(operator.and_, conditions)

@@ -1,12 +1,20 @@
 """Screening CSV files line by line before their faults turn into silent nulls."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lotwise.functions.columns import all_that_apply
+from lotwise.functions.dates import parse_date
+from lotwise.functions.numbers import parse_csv_number
 from lotwise.operators.keys import Screened
-from lotwise.reports.quality import with_line_faults
-from lotwise.schemas import RAW_LISTING
-from lotwise.scratch import materialize
-from lotwise.sources.csv_files import read_numbered_lines, with_typed_amounts
+from lotwise.schemas import AMOUNTS, DATES, RAW_LISTING
+from lotwise.session import side_by_side
+from lotwise.sources.csv_files import (
+    has_all_fields,
+    read_numbered_lines,
+    split_fields,
+    with_typed_amounts,
+)
 from lotwise.sources.tables import write_table
 
 ACCEPTED = "accepted"
@@ -15,16 +23,25 @@ QUARANTINE = "quarantine"
 
 def run_quarantine(spark: SparkSession, input_dir: str, output_dir: str) -> Screened:
     """Write the sound records to one table, and the faulty lines with their reasons to another."""
-    lines = with_line_faults(read_numbered_lines(spark, input_dir))
-    place = ["file_name", "line_no"]
-    checked = materialize(
-        lines.selectExpr(
-            *place, "reasons", "if(reasons = '', NULL, line_text) AS line_text", *RAW_LISTING.names
-        )
+    lines, place = read_numbered_lines(spark, input_dir, _checked), ["file_name", "line_no"]
+    records = with_typed_amounts(lines.where("reasons = ''").select(*place, *RAW_LISTING.names))
+    faulty = lines.where("reasons != ''").select(*place, "reasons", "line_text")
+    accepted, quarantined = side_by_side(
+        spark,
+        lambda: write_table(records, f"{output_dir}/{ACCEPTED}"),
+        lambda: write_table(faulty, f"{output_dir}/{QUARANTINE}"),
     )
-    records = with_typed_amounts(checked.where("reasons = ''").select(*place, *RAW_LISTING.names))
-    faulty = checked.where("reasons != ''").select(*place, "reasons", "line_text")
-    return Screened(
-        write_table(records, f"{output_dir}/{ACCEPTED}"),
-        write_table(faulty, f"{output_dir}/{QUARANTINE}"),
+    return Screened(accepted, quarantined)
+
+
+def _checked(lines: DataFrame) -> DataFrame:
+    """Add each line's fields and the ``reasons`` to set it aside. A sound line loses its text."""
+    parsers = {**dict.fromkeys(DATES, parse_date), **dict.fromkeys(AMOUNTS, parse_csv_number)}
+    faults = {"short_line": ~has_all_fields("line_text"), "missing_vin": F.isnull("vin")}
+    for name, parse in parsers.items():
+        faults[f"bad_{name}"] = F.isnotnull(name) & parse(name).isNull()
+    return (
+        lines.select("*", split_fields("line_text"))
+        .withColumn("reasons", all_that_apply(faults))
+        .withColumn("line_text", F.when(F.col("reasons") != "", F.col("line_text")))
     )

@@ -1,52 +1,13 @@
 """Gradient-boosted trees as an alternative to the forest."""
 
-import math
-
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Bucketizer
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from lotwise.models.features import FEATURES, LABEL, SEED
-from lotwise.models.forest import PriceModel, feature_assembler
-from lotwise.operators.bins import approx_cuts
-from lotwise.scratch import materialize
-
-_BINNED = tuple(f"{feature}_bin" for feature in FEATURES)
 
+from lotwise.models.features import SEED
+from lotwise.models.forest import PriceModel, fit_trees
 
-def fit_boosted_trees(
-    train: DataFrame, num_trees: int = 20, max_depth: int = 5, bins: int = 32
-) -> PriceModel:
-    """Boost regression trees on squared error, from two passes over the rows.
 
-    Boosting reads its input once per level of every tree. But the trees see a feature only by its
-    bin, and under squared error the rows that share all bins act as one row with their mean price
-    and their number as weight. So MLlib gets those cells, at most ``bins ** 3``, and learns the
-    trees it would have learned from the rows.
-    """
-    all_cuts = train.agg(*[approx_cuts(feature, bins) for feature in FEATURES]).first()
-    if all_cuts[0] is None:
-        return PriceModel()
-    binning = Bucketizer(
-        splitsArray=[[-math.inf, *sorted(set(cuts)), math.inf] for cuts in all_cuts],
-        inputCols=list(FEATURES),
-        outputCols=list(_BINNED),
-    )
-    cells = binning.transform(train).groupBy(*_BINNED).agg(
-        F.avg(LABEL).alias(LABEL), F.count("*").alias("rows")
-    )
-    # Without the binning's metadata MLlib takes the bins as ordered, not as categories.
-    ordered_bins = [F.col(name).alias(name, metadata={"ordered": True}) for name in _BINNED]
-    assembler = feature_assembler(_BINNED)
-    learner = GBTRegressor(
-        labelCol=LABEL,
-        weightCol="rows",
-        maxIter=num_trees,
-        maxDepth=max_depth,
-        maxBins=bins,
-        seed=SEED,
-    )
-    trees = learner.fit(assembler.transform(materialize(cells.select(*ordered_bins, LABEL, "rows"))))
-    return PriceModel(PipelineModel([binning, assembler, trees]))
+def fit_boosted_trees(train: DataFrame, num_trees: int = 20, max_depth: int = 5) -> PriceModel:
+    """Boost regression trees on squared error. ``train`` is read twice and should be stored."""
+    learner = GBTRegressor(lossType="squared", maxIter=num_trees, maxDepth=max_depth, seed=SEED)
+    return fit_trees(train, learner)

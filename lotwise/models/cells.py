@@ -1,0 +1,64 @@
+"""Reducing any number of training rows to a table of bounded size that grows the same trees.
+
+A tree learner reads its input once for every level, and boosting does so for every tree. But a tree
+sees a feature only by its bin, and under squared error the rows that share all three bins act as
+one row with their mean price and their number as weight. So Spark passes over the rows twice, for
+the bins and for these cells, and MLlib learns from the cells: about 37,000 at most with 32 bins.
+"""
+
+import math
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lotwise.functions.columns import array_of
+from lotwise.functions.numbers import leading_digits
+from lotwise.models.features import FEATURES, LABEL
+from lotwise.operators.bins import with_bin
+
+WEIGHT = "weight"
+
+_DIGITS = 3
+_HEAVIEST_SHARE = 1 / 4096
+_PARTITIONS = 4
+
+
+def training_cells(train: DataFrame, bins: int) -> DataFrame | None:
+    """The features, mean label and ``WEIGHT`` of each occupied cell; None without rows.
+
+    Each feature is moved to the nearest of ``bins`` typical values. MLlib splits halfway between
+    the values it is given, which is where the bins meet, so its trees apply to unbinned features.
+
+    A crowded cell becomes several equal rows, so that no bootstrap sample can miss all of it.
+    MLlib draws those samples by position. The layout therefore depends on the cells alone: the
+    same rows give the same model on any cluster, also after the loss of a partition.
+    """
+    rows, *quantiles = train.agg(F.count("*"), *[_quantiles(f, bins) for f in FEATURES]).first()
+    if rows == 0:
+        return None
+    typical = {f: sorted(set(values)) for f, values in zip(FEATURES, quantiles, strict=True)}
+    binned = train.select(*FEATURES, LABEL)
+    for feature, values in typical.items():
+        halfway = [low / 2 + high / 2 for low, high in pairwise(values)]
+        binned = with_bin(binned, feature, feature, halfway, cut_in_bin_below=True)
+
+    copies = F.ceil(F.col("rows") / math.ceil(rows * _HEAVIEST_SHARE)).cast("int")
+    return (
+        binned.groupBy(*FEATURES)
+        .agg(F.avg(LABEL).alias(LABEL), F.count("*").alias("rows"))
+        .repartition(_PARTITIONS, *FEATURES)
+        .sortWithinPartitions(*FEATURES)
+        .select(
+            *[F.get(array_of(values), f).alias(f) for f, values in typical.items()],
+            LABEL,
+            F.explode(F.array_repeat(F.col("rows") / copies, copies)).alias(WEIGHT),
+        )
+    )
+
+
+def _quantiles(feature: str, bins: int) -> Column:
+    # Three digits leave 900 values per power of ten, few enough to count exactly. A sketch would
+    # give other bins for another partitioning.
+    centres = array_of((number + 0.5) / bins for number in range(bins))
+    return F.percentile(leading_digits(feature, _DIGITS), centres)

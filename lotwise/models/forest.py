@@ -1,21 +1,17 @@
 """The random forest that prices listings."""
 
-import math
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import is_finite
+from lotwise.models.cells import WEIGHT, training_cells
 from lotwise.models.features import FEATURES, LABEL, SEED
 
-_ROWS_PER_TRAINING_TASK = 500_000
-_ROWS_WORTH_A_TASK = 20_000
-_SMALL_INPUT_TASKS = 8
-
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -33,7 +29,7 @@ DEFAULT_FOREST = ForestSettings()
 
 @dataclass(frozen=True)
 class PriceModel:
-    """A fitted MLlib pipeline. It has no stages, and gives no prices, if it had no rows to learn from."""
+    """A fitted MLlib pipeline. Without rows to learn from it has no stages and gives no prices."""
 
     pipeline: PipelineModel = field(default_factory=lambda: PipelineModel([]))
 
@@ -76,30 +72,21 @@ def feature_assembler(columns: tuple[str, ...] = FEATURES) -> VectorAssembler:
 
 
 def fit_forest(train: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> PriceModel:
-    """Learn the asking price from all rows of ``train``, which should be stored, not computed.
-
-    MLlib draws its bootstrap samples by position. The rows are therefore laid out in a way that
-    depends on nothing but themselves, so the same rows give the same forest on any cluster, and
-    a partition that is lost midway comes back with the same samples.
-    """
-    rows = train.count()
-    if rows == 0:
-        return PriceModel()
-    tasks = max(
-        math.ceil(rows / _ROWS_PER_TRAINING_TASK),
-        min(math.ceil(rows / _ROWS_WORTH_A_TASK), _SMALL_INPUT_TASKS),
-    )
-    laid_out = (
-        train.select(F.xxhash64("vin", *FEATURES, LABEL).alias("place"), *FEATURES, LABEL)
-        .repartition(tasks, "place")
-        .sortWithinPartitions("place", *FEATURES, LABEL)
-    )
+    """Learn the asking price from all rows of ``train``, which is read twice and best stored."""
     learner = RandomForestRegressor(
-        labelCol=LABEL,
         numTrees=settings.num_trees,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
         featureSubsetStrategy=settings.features_per_split,
         seed=settings.seed,
     )
-    return PriceModel(Pipeline(stages=[feature_assembler(), learner]).fit(laid_out))
+    return fit_trees(train, learner)
+
+
+def fit_trees(train: DataFrame, learner: RandomForestRegressor | GBTRegressor) -> PriceModel:
+    """Fit one of MLlib's tree ensembles to the rows, by way of their ``training_cells``."""
+    cells = training_cells(train, learner.getMaxBins())
+    if cells is None:
+        return PriceModel()
+    learner = learner.setLabelCol(LABEL).setWeightCol(WEIGHT)
+    return PriceModel(Pipeline(stages=[feature_assembler(), learner]).fit(cells))

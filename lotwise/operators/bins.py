@@ -7,7 +7,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.columns import ColumnOrName, as_column
+from lotwise.functions.columns import ColumnOrName, array_of, as_column
 
 _INPUT, _OUTPUT = "_to_bin", "_binned"
 
@@ -39,6 +39,5 @@ def approx_cuts(value: ColumnOrName, bins: int, accuracy: int = 10_000) -> Colum
 
     The rank of each cut is off by at most ``1 / accuracy`` of the rows. Null without values.
     """
-    shares = ",".join(str(cut / bins) for cut in range(1, bins))
-    wanted = F.split(F.lit(shares), ",").cast("array<double>")
-    return F.percentile_approx(as_column(value).cast("double"), wanted, accuracy)
+    shares = array_of(cut / bins for cut in range(1, bins))
+    return F.percentile_approx(as_column(value).cast("double"), shares, accuracy)

@@ -1,6 +1,7 @@
 """The index that a task builds over its own share of points, for exact nearest-point search."""
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,99 +10,138 @@ from lotwise.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_PAIRS_AT_ONCE = 1 << 16
+_FAN_OUT = 8
+_NODES_AT_ONCE = 1 << 12
+_NO_RANK = np.iinfo(np.int64).max
+
+
+class _Level(NamedTuple):
+    """The corners, by axis, node and child, and the least rank of each node's children."""
+
+    low: np.ndarray
+    high: np.ndarray
+    rank: np.ndarray
 
 
 class BoxTree:
     """A balanced tree of bounding boxes, searched for many points at once.
 
     Distance is the weighted sum of absolute differences. A point is a box without extent. Among
-    equally distant boxes the one of lower rank counts as nearer.
+    equally distant boxes the one of lower rank counts as nearer. Coordinates come as one array
+    per axis.
     """
 
-    def __init__(self, low: np.ndarray, high: np.ndarray, ranks: np.ndarray, weights: np.ndarray):
-        self._weights = weights
-        depth = (len(low) - 1).bit_length()
-        items = np.resize(np.arange(len(low)), 1 << depth)
-        centres = np.clip(low / 2 + high / 2, -1e100, 1e100).T * weights[:, None]
-        for level in range(depth):
-            nodes = items.reshape(1 << level, -1)
-            spread = centres[:, nodes]
-            widest = spread[spread.std(axis=2).argmax(axis=0), np.arange(len(nodes))]
-            halves = widest.argpartition(nodes.shape[1] // 2, axis=1)
-            items = np.take_along_axis(nodes, halves, axis=1).ravel()
-        self._items = items
-        self._levels = [(low[items].T.copy(), high[items].T.copy(), ranks[items])]
-        for _ in range(depth):
-            lows, highs, least = self._levels[0]
-            merged = (
-                np.minimum(lows[:, ::2], lows[:, 1::2]),
-                np.maximum(highs[:, ::2], highs[:, 1::2]),
-                np.minimum(least[::2], least[1::2]),
-            )
-            self._levels.insert(0, merged)
+    def __init__(self, low: np.ndarray, high: np.ndarray, rank: np.ndarray, weights: np.ndarray):
+        self._weights, self._count = weights, len(rank)
+        self._slots = _spatial_order(np.clip(low / 2 + high / 2, -1e100, 1e100) * weights[:, None])
+        boxes = self._slots % self._count
+        low, high, rank = low[:, boxes], high[:, boxes], rank[boxes]
+        self._levels: list[_Level] = []
+        while not self._levels or len(rank) > 1:
+            shape = (len(weights), -1, min(_FAN_OUT, len(rank)))
+            corners = (np.ascontiguousarray(corner).reshape(shape) for corner in (low, high))
+            level = _Level(*corners, rank.reshape(shape[1:]))
+            self._levels.insert(0, level)
+            low, high, rank = level.low.min(axis=2), level.high.max(axis=2), level.rank.min(axis=1)
 
     @classmethod
     def of_points(cls, points: np.ndarray, weights: np.ndarray) -> "BoxTree":
         """A tree over points, ranked by their order."""
-        return cls(points, points, np.arange(len(points)), weights)
+        return cls(points, points, np.arange(points.shape[1]), weights)
 
     def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distance and the rank of the box nearest to each point."""
-        node = np.zeros(len(points), dtype=np.int64)
-        for level in range(1, len(self._levels)):
-            left = self._bound(level, 2 * node, points)
-            node = 2 * node + _no_farther(*self._bound(level, 2 * node + 1, points), *left)
-        distance, rank = self._bound(-1, node, points)
-        for point, leaf in self._leaves_within(points, distance, rank):
-            found, found_rank = self._bound(-1, leaf, points[point])
-            order = np.lexsort((found_rank, found, point))
-            best = order[np.unique(point[order], return_index=True)[1]]
-            distance[point[best]], rank[point[best]] = found[best], found_rank[best]
+        distance, rank = self.near(points)
+        for point, _, found, found_rank in self._leaves_within(points, distance, rank):
+            rank[point[found < distance[point]]] = _NO_RANK
+            np.minimum.at(distance, point, found)
+            best = found == distance[point]
+            np.minimum.at(rank, point[best], found_rank[best])
         return distance, rank
 
+    def near(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distance and rank of a box close to each point, from one descent without turning."""
+        node = np.zeros(points.shape[1], dtype=np.int64)
+        for level in self._levels:
+            distances, ranks = self._to_children(level, node, points)
+            distance = distances.min(axis=1)
+            ranks[distances > distance[:, None]] = _NO_RANK
+            node = node * ranks.shape[1] + ranks.argmin(axis=1)
+        return distance, ranks.min(axis=1)
+
     def within(
         self, points: np.ndarray, distance: np.ndarray, rank: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of (point, box) indexes: all boxes no farther than a point's distance and rank."""
-        for point, leaf in self._leaves_within(points, distance, rank):
-            yield point, self._items[leaf]
+        """Batches of (point, box) indexes: the boxes no farther than a distance and rank."""
+        for point, leaf, _, _ in self._leaves_within(points, distance, rank):
+            original = self._slots[leaf] < self._count
+            yield point[original], self._slots[leaf[original]]
 
-    def _leaves_within(self, points, distance, rank):
-        pending = [(0, np.arange(len(points)), np.zeros(len(points), dtype=np.int64))]
+    def _leaves_within(
+        self, points: np.ndarray, distance: np.ndarray, rank: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Batches of point, leaf, distance and rank. The limits may be tightened in between."""
+        pending = _in_portions(0, np.arange(len(rank)), np.zeros(len(rank), dtype=np.int64))
         while pending:
-            level, point, node = pending.pop()
-            keep = _no_farther(*self._bound(level, node, points[point]), distance[point], rank[point])
-            point, node = point[keep], node[keep]
-            if level == len(self._levels) - 1:
-                yield point, node
-                continue
-            point, node = point.repeat(2), (2 * node[:, None] + (0, 1)).ravel()
-            for start in range(0, len(point), _PAIRS_AT_ONCE):
-                part = slice(start, start + _PAIRS_AT_ONCE)
-                pending.append((level + 1, point[part], node[part]))
-
-    def _bound(self, level: int, node: np.ndarray, points: np.ndarray):
-        """The least distance and least rank that anything inside each node can have."""
-        lows, highs, least = self._levels[level]
-        distance = np.zeros(len(node))
+            depth, point, node = pending.pop()
+            distances, ranks = self._to_children(self._levels[depth], node, points[:, point])
+            limit = distance[point, None]
+            row, child = np.nonzero(
+                (distances < limit) | ((distances == limit) & (ranks <= rank[point, None]))
+            )
+            point, node = point[row], node[row] * ranks.shape[1] + child
+            if depth + 1 < len(self._levels):
+                pending += _in_portions(depth + 1, point, node)
+            else:
+                yield point, node, distances[row, child], ranks[row, child]
+
+    def _to_children(
+        self, level: _Level, node: np.ndarray, points: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The least distance and least rank that anything inside each child of a node can have."""
+        ranks = level.rank.take(node, axis=0)
+        distances = np.zeros(ranks.shape)
         with np.errstate(over="ignore"):
-            for low, high, value, weight in zip(lows, highs, points.T, self._weights):
-                distance += weight * np.maximum(np.maximum(low[node] - value, value - high[node]), 0)
-        return distance, least[node]
+            for axis, weight in enumerate(self._weights):
+                value = points[axis, :, None]
+                low, high = level.low[axis].take(node, axis=0), level.high[axis].take(node, axis=0)
+                distances += weight * np.abs(np.minimum(np.maximum(value, low), high) - value)
+        return distances, ranks
 
 
 def coordinates(rows: pa.Table | pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
-    """The named columns as one row of doubles per point."""
-    return np.column_stack([rows[name].to_numpy() for name in names]).astype(float)
+    """The named columns as one array of doubles per axis."""
+    return np.array([rows[name].to_numpy() for name in names], dtype=float)
 
 
-def with_nearest(probes: pa.Table, points: pa.Table, tree: BoxTree, axes: Sequence[str]) -> pa.Table:
+def with_nearest(
+    probes: pa.Table, points: pa.Table, tree: BoxTree, axes: Sequence[str]
+) -> pa.Table:
     """Each probe's ``probe`` column beside the ``distance`` and ``point`` of its nearest point."""
     distance, rank = tree.nearest(coordinates(probes, axes))
     found = {"probe": probes["probe"], "distance": distance, "point": points["point"].take(rank)}
     return pa.table(found)
 
 
-def _no_farther(distance, rank, other_distance, other_rank) -> np.ndarray:
-    return (distance < other_distance) | ((distance == other_distance) & (rank <= other_rank))
+def _spatial_order(centres: np.ndarray) -> np.ndarray:
+    """Halve the boxes again and again along their widest axis.
+
+    They are first filled up to a power of two, with slot n standing for box n modulo their number.
+    """
+    count = centres.shape[1]
+    depth = (count - 1).bit_length()
+    slots = np.arange(1 << depth)
+    for level in range(depth):
+        nodes = slots.reshape(1 << level, -1)
+        if nodes.shape[1] <= _FAN_OUT:
+            break
+        values = centres.take(nodes % count, axis=1)
+        widest = values[values.std(axis=2).argmax(axis=0), np.arange(len(nodes))]
+        halves = widest.argpartition(nodes.shape[1] // 2, axis=1)
+        slots = np.take_along_axis(nodes, halves, axis=1).ravel()
+    return slots
+
+
+def _in_portions(depth: int, point: np.ndarray, node: np.ndarray) -> list[tuple]:
+    starts = range(0, len(point), _NODES_AT_ONCE)
+    return [(depth, point[s : s + _NODES_AT_ONCE], node[s : s + _NODES_AT_ONCE]) for s in starts]

@@ -1,4 +1,4 @@
-"""Joins by key that check what they broadcast and spread their frequent keys."""
+"""Joins by key that check what they broadcast and never gather a frequent key in one task."""
 
 from collections.abc import Sequence
 
@@ -8,14 +8,12 @@ from pyspark.sql import types as T
 
 from lotwise.functions.columns import all_of
 from lotwise.scratch import materialize
-from lotwise.session import shuffle_partitions
 
 BROADCAST_SETTING = "spark.lotwise.broadcastBytes"
 
-_DEFAULT_BROADCAST_BYTES = 128 << 20
-_FREQUENT_SHARE = 0.001
+_DEFAULT_BROADCAST_BYTES = 64 << 20
+_MAX_FREQUENT_KEYS = 1000
 _HASH = "_key_hash"
-_SALT = "_salt"
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -35,33 +33,32 @@ def lookup_join(
     """Join ``rows`` to a ``lookup`` that has one row, or a few, per key. Null matches null.
 
     The lookup is computed and measured first. If it is small it is broadcast and ``rows`` stay
-    where they are. Otherwise both sides are shuffled, with the rows of each frequent key dealt
-    out over all partitions and only that key's lookup rows copied to them.
+    where they are. Otherwise only the lookup rows of the thousand most frequent keys are
+    broadcast, and the remaining rows, among which no key is common, are shuffled.
     """
     lookup = materialize(lookup)
     if lookup.agg(size_in_memory(lookup)).first()[0] <= broadcast_limit(rows.sparkSession):
         return _null_safe_join(rows, F.broadcast(lookup), keys, how)
 
-    salts = shuffle_partitions(rows.sparkSession)
-    own_salt = F.pmod(F.xxhash64(*rows.columns, F.monotonically_increasing_id()), F.lit(salts))
-    rows = materialize(rows.withColumns({_HASH: F.xxhash64(*keys), _SALT: own_salt.cast("int")}))
-    hashes = rows.freqItems([_HASH], _FREQUENT_SHARE).first()[0]
-    frequent = F.expr(f"{_HASH} IN ({', '.join(map(str, hashes)) or 'NULL'})")
-    dealt = rows.withColumn(_SALT, F.when(frequent, F.col(_SALT)).otherwise(0))
-    copied = lookup.withColumn(_HASH, F.xxhash64(*keys)).withColumn(
-        _SALT, F.explode(F.sequence(F.lit(0), F.when(frequent, salts - 1).otherwise(0)))
-    )
-    return _null_safe_join(dealt.drop(_HASH), copied.drop(_HASH), [*keys, _SALT], how).drop(_SALT)
+    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    rows = materialize(rows).withColumn(_HASH, key_hash)
+    hashes = rows.freqItems([_HASH], 1 / _MAX_FREQUENT_KEYS).first()[0]
+    frequent = F.expr(f"{_HASH} IN ({', '.join(map(str, hashes))})") if hashes else F.lit(False)
+    for_frequent = lookup.withColumn(_HASH, key_hash).where(frequent).drop(_HASH)
+    in_place = _null_safe_join(rows.where(frequent), F.broadcast(for_frequent), keys, how)
+    # Without the hint Spark would judge both sides by their compressed size.
+    shuffled = _null_safe_join(rows.where(~frequent), lookup.hint("merge"), keys, how)
+    return in_place.union(shuffled).drop(_HASH)
 
 
 def without_keys(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is not in ``other``. Null matches null; keys are expected to be unique."""
+    """The rows whose key is not in ``other``. Null matches null; both are unique by key."""
     return _null_safe_join(rows, other.select(key), [key], "left_anti")
 
 
-def paired_by_key(rows: DataFrame, other: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """``rows`` with the other columns of ``other``, both unique by key. Null matches null."""
-    return _null_safe_join(rows, other, [key], how)
+def paired_by_key(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the other columns of ``other``. Null matches null; both are unique by key."""
+    return _null_safe_join(rows, other, [key], "left")
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -3,14 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwise.functions.columns import ColumnOrName, as_column
+from lotwise.functions.columns import ColumnOrName, array_of, as_column
 from lotwise.functions.numbers import midpoint
 from lotwise.operators.bins import approx_cuts, with_bin
 from lotwise.operators.joins import broadcast_limit, lookup_join, size_in_memory
 from lotwise.operators.ordered import following, ordered_scan, previous
 from lotwise.scratch import materialize
 
-_CELLS = 2048
+_SECTIONS = 64
+_ROWS_PER_STEP = 4
 _TARGET = "_target"
 
 
@@ -18,14 +19,23 @@ class NearestLookup:
     """Rows with distinct, finite values of one column, prepared for nearest-value joins.
 
     Each row is nearest to the numbers between the midpoints with its two neighbours. If the rows
-    fit the broadcast limit, these ranges are broadcast and the probing table is not shuffled.
-    Otherwise the distinct probe values are sorted in between the rows to meet their neighbours.
+    fit the broadcast limit, these ranges are broadcast and the probing table is not shuffled: the
+    number line is cut into equally filled sections and those into equal steps, so that a hash join
+    on section and step leaves each probe a handful of ranges to check. Otherwise the distinct
+    probe values are sorted in between the rows to meet their neighbours.
     """
 
     def __init__(self, rows: DataFrame, value: str):
         self._rows, self._value = materialize(rows), value
-        size, cuts = self._rows.agg(size_in_memory(rows), approx_cuts(value, _CELLS)).first()
-        self._cuts = cuts or []
+        count, size, least, cuts, greatest = self._rows.agg(
+            F.count("*"),
+            size_in_memory(rows),
+            F.min(value),
+            approx_cuts(value, _SECTIONS, accuracy=10 * _SECTIONS),
+            F.max(value),
+        ).first()
+        self._edges = [least, *sorted(set(cuts)), greatest] if count else [0, 0]
+        self._steps = 1 + count // (_SECTIONS * _ROWS_PER_STEP)
         self._is_small = size <= broadcast_limit(rows.sparkSession)
 
     def join(
@@ -41,26 +51,50 @@ class NearestLookup:
         return join(probes, name, both_on_tie).drop(_TARGET)
 
     def _join_broadcast(self, probes: DataFrame, name: str, both_on_tie: bool) -> DataFrame:
-        # The cuts are values of the rows themselves. A row on a cut belongs to the cells on both
-        # sides, so the nearest row to any number lies in that number's own cell.
-        rows = self._rows.select(F.col(self._value).alias("_value"), F.struct("*").alias(name))
-        rows = with_bin(rows, "_first_cell", "_value", self._cuts, cut_in_bin_below=True)
-        rows = with_bin(rows, "_last_cell", "_value", self._cuts, cut_in_bin_below=False)
-        in_cell = Window.partitionBy("_cell").orderBy("_value")
-        ranges = rows.withColumn("_cell", F.explode(F.sequence("_first_cell", "_last_cell"))).select(
-            "_cell",
-            midpoint(F.lag("_value").over(in_cell), "_value").alias("_from"),
-            midpoint("_value", F.lead("_value").over(in_cell)).alias("_to"),
-            name,
-        )
+        placed = self._with_section(probes, _TARGET).withColumn("_step", self._step(_TARGET, 0))
         above = ">=" if both_on_tie else ">"
         in_range = F.expr(
-            f"_probe_cell = _cell AND (_from IS NULL OR {_TARGET} {above} _from)"
-            f" AND (_to IS NULL OR {_TARGET} <= _to)"
+            "_section = _range_section AND _step = _range_step"
+            f" AND (_from IS NULL OR {_TARGET} {above} _from) AND (_to IS NULL OR {_TARGET} <= _to)"
+        )
+        matched = placed.join(F.broadcast(self._ranges()), in_range, "left")
+        return matched.select(*probes.columns, F.col("_row").alias(name))
+
+    def _ranges(self) -> DataFrame:
+        """Each row with the numbers that it is nearest to, once for every step that they touch."""
+        # The sections end at values of the rows themselves. Such a row belongs to the sections on
+        # both sides, so the nearest row to any number lies in that number's own section.
+        rows = self._rows.select(F.col(self._value).alias("_value"), F.struct("*").alias("_row"))
+        section = F.col("_section")
+        on_edge = (section > 0) & (F.col("_value") == self._edge(section))
+        in_section = Window.partitionBy("_section").orderBy("_value")
+        steps = F.sequence(self._step("_from", 0), self._step("_to", self._steps + 1))
+        return (
+            self._with_section(rows, "_value")
+            .withColumn("_section", F.explode(F.sequence(section - on_edge.cast("int"), section)))
+            .select(
+                "*",
+                midpoint(F.lag("_value").over(in_section), "_value").alias("_from"),
+                midpoint("_value", F.lead("_value").over(in_section)).alias("_to"),
+            )
+            .select("_from", "_to", "_row", "_section", F.explode(steps).alias("_range_step"))
+            .withColumnRenamed("_section", "_range_section")
         )
-        probes = with_bin(probes, "_probe_cell", _TARGET, self._cuts, cut_in_bin_below=False)
-        matched = probes.join(F.broadcast(ranges), in_range, "left")
-        return matched.drop("_probe_cell", "_cell", "_from", "_to")
+
+    def _with_section(self, rows: DataFrame, value: str) -> DataFrame:
+        return with_bin(rows, "_section", value, self._edges[1:-1], cut_in_bin_below=False)
+
+    def _edge(self, number: Column) -> Column:
+        return F.get(array_of(self._edges), number)
+
+    def _step(self, value: str, default: int) -> Column:
+        section = F.col("_section")
+        # Scaling down keeps width_bucket from overflowing on the largest doubles.
+        scaled = [
+            number / (2 * self._steps)
+            for number in (F.col(value), self._edge(section), self._edge(section + 1))
+        ]
+        return F.coalesce(F.width_bucket(*scaled, self._steps).cast("int"), F.lit(default))
 
     def _join_sorted(self, probes: DataFrame, name: str, both_on_tie: bool) -> DataFrame:
         probes = materialize(probes)

@@ -23,7 +23,7 @@ from lotwise.operators.ordered import SLICE, slice_in_order
 from lotwise.schemas import extended
 from lotwise.scratch import materialize
 
-ROWS_PER_CELL = 200_000
+ROWS_PER_CELL = 50_000
 
 _MAX_SLICES = 1 << 18
 _MAX_SCOUTS = 1 << 19
@@ -108,7 +108,8 @@ def _scouts(cells: DataFrame, axes: list[str], slices: int) -> pa.Table:
 
 def _route(probes: DataFrame, scouts: pa.Table, axes: list[str], scale: np.ndarray) -> DataFrame:
     """One row per probe and cell that could hold its nearest point."""
-    boxes = scouts.append_column("rank", pa.array(np.arange(len(scouts)))).group_by("cell").aggregate(
+    ranked = scouts.append_column("rank", pa.array(np.arange(len(scouts))))
+    boxes = ranked.group_by("cell").aggregate(
         [("rank", "min")]
         + [(f"low_{axis}", "min") for axis in axes]
         + [(f"high_{axis}", "max") for axis in axes]
@@ -152,7 +153,8 @@ def _search_cells(
 
     def search(probes: pa.Table, points: pa.Table) -> pa.Table:
         ranked = points.sort_by("point")
-        return with_nearest(probes, ranked, BoxTree.of_points(coordinates(ranked, axes), scale), axes)
+        tree = BoxTree.of_points(coordinates(ranked, axes), scale)
+        return with_nearest(probes, ranked, tree, axes)
 
     groups = visitors.groupBy("cell", "copy").cogroup(copies.groupBy("cell", "copy"))
     return groups.applyInArrow(search, result)

@@ -81,6 +81,11 @@ def slice_in_order(rows: DataFrame, order: Sequence[str], slices: int | None = N
     return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
 
 
+def count_slices(sliced: DataFrame) -> int:
+    """The number of partitions that gives each slice one of its own."""
+    return 1 + (sliced.agg(F.max(SLICE)).first()[0] or 0)
+
+
 def scan_slices(
     sliced: DataFrame,
     keys: Sequence[str],
@@ -92,15 +97,18 @@ def scan_slices(
 
     To scan the same slices again by further keys, pass the first result as ``onto``.
     """
-    onto = sliced if onto is None else onto
+    slices = count_slices(sliced)
+    if onto is None:
+        onto = sliced.repartitionById(slices, SLICE)
     inputs = {f"_input_{name}": scan.value for name, scan in scans.items()}
     inputs[_GROUP] = F.struct(F.lit(0), *keys)
     rows = onto.withColumns(inputs)
     in_slice = Window.partitionBy(SLICE, *keys).orderBy(*order)
     results = {name: scan.within_slice(f"_input_{name}", in_slice) for name, scan in scans.items()}
-    if _has_several_slices(sliced):
-        carried = _carried_across_cuts(sliced.withColumns(inputs), order, scans)
-        rows = rows.join(F.broadcast(carried), [SLICE, _GROUP], "left")
+    if slices > 1:
+        # At most two rows per slice.
+        carried = F.broadcast(_carried_across_cuts(sliced.withColumns(inputs), order, scans))
+        rows = rows.join(carried, [SLICE, _GROUP], "left")
         for name, scan in scans.items():
             results[name] = scan.combine(results[name], F.col(f"_carried_{name}"))
     return rows.select(*onto.columns, *[result.alias(name) for name, result in results.items()])
@@ -131,11 +139,9 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     return middle.groupBy(*keys).agg(midpoint(F.min(value), F.max(value)).alias(name))
 
 
-def _has_several_slices(sliced: DataFrame) -> bool:
-    return not sliced.where(F.col(SLICE) > 0).isEmpty()
-
-
-def _carried_across_cuts(rows: DataFrame, order: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
+def _carried_across_cuts(
+    rows: DataFrame, order: Sequence[str], scans: dict[str, Scan]
+) -> DataFrame:
     """What the first and the last group of each slice need to know of the other slices."""
     ends = rows.groupBy(SLICE).agg(F.array(F.min(_GROUP), F.max(_GROUP)).alias(_GROUP))
     ends = ends.select(SLICE, F.explode(_GROUP).alias(_GROUP))

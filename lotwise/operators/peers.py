@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import BIGINT_LIMIT
-from lotwise.operators.ordered import SLICE, slice_in_order
+from lotwise.operators.ordered import SLICE, count_slices, slice_in_order
 from lotwise.operators.peer_sweep import BELOW_EDGE, FROM_EDGE, POINT, SUMMARY, sweep
 
 _NO_BLOCK = 2**63 - 1
@@ -37,11 +37,12 @@ def peer_standing(points: DataFrame, probes: DataFrame, reach: int) -> DataFrame
         "value",
         "points",
     ).unionByName(_probe_halves(probes, reach), allowMissingColumns=True)
-    sliced = slice_in_order(events, ["block", *_ORDER]).withColumnRenamed(SLICE, "slice")
+    stored = slice_in_order(events, ["block", *_ORDER])
+    sliced = stored.withColumnRenamed(SLICE, "slice")
     halves = (
         sliced.unionByName(_summaries(sliced), allowMissingColumns=True)
         .fillna(0, ["id", "points", "passed", "value_sum"])
-        .repartition("block", "slice")
+        .repartitionById(count_slices(stored), "slice")
         .sortWithinPartitions("block", "slice", *_ORDER)
         .drop("value")
         .mapInArrow(partial(sweep, width=width), _ANSWER)
@@ -70,9 +71,10 @@ def _probe_halves(probes: DataFrame, reach: int) -> DataFrame:
         return F.struct(block.alias("block"), edge.alias("offset"), F.lit(kind).alias("kind"))
 
     reachable = F.col("reachable")
+    spans_two_blocks = reachable & (last_block > first_block)
     halves = F.array(
         half(reachable, first_block, _offset("first", width), FROM_EDGE),
-        half(reachable & (last_block > first_block), last_block, _offset("last", width) + 1, BELOW_EDGE),
+        half(spans_two_blocks, last_block, _offset("last", width) + 1, BELOW_EDGE),
     )
     return ends.select("id", "value", F.inline(halves))
 

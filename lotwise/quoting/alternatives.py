@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from lotwise.functions.numbers import is_finite
 from lotwise.models.node_forest import NodeForest
 from lotwise.operators.joins import lookup_join
-from lotwise.operators.nearest import NearestLookup
 from lotwise.operators.nearest_point import nearest_point_join
 from lotwise.operators.ordered import ordered_scan, running_sum
 from lotwise.operators.peers import peer_standing
-from lotwise.quoting.lookup import candidates
+from lotwise.quoting.lookup import candidates, closest_first
+from lotwise.scratch import materialize
 
 # How many miles one unit of each form field counts for.
 FEATURE_WEIGHTS = {"mileage": 1.0, "msrp": 5.0, "days_on_market": 100.0}
@@ -19,35 +19,12 @@ FEATURE_WEIGHTS = {"mileage": 1.0, "msrp": 5.0, "days_on_market": 100.0}
 def comparables(requests: DataFrame, cars: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` candidates closest in mileage to each request, ranked from 1.
 
-    Only the first ``count`` cars of a mileage can be chosen, and only from the mileages that lie
-    fewer than ``count`` steps from the nearest one. So a request looks at a fixed number of cars,
-    however crowded or sparse its surroundings are.
+    Requests crowd at round mileages, so the cars are ranked once per distinct mileage.
     """
-    at_mileage = F.row_number().over(Window.partitionBy("mileage").orderBy("vin"))
-    shortlist = (
-        candidates(cars)
-        .select("vin", "mileage", "price", "predicted_price", at_mileage.alias("seat"))
-        .where(F.col("seat") <= count)
-    )
-    is_first = F.col("seat") == 1
-    stepped = ordered_scan(shortlist, [], ["mileage", "seat"], step=running_sum(is_first.cast("int")))
-    nearest = NearestLookup(stepped.where(is_first).select("mileage", "step"), "mileage")
-    placed = nearest.join(requests, "mileage", "nearest").select(
-        "request_id", F.col("mileage").alias("wanted"), "nearest.step"
-    )
-    spare = count - F.col("seat")
-    in_reach = stepped.withColumn(
-        "step", F.explode(F.sequence(F.col("step") - spare, F.col("step") + spare))
-    ).drop("seat")
-    # Far from all cars their distances round to the same double; the higher car below is nearer.
-    below = F.when(F.col("mileage") <= F.col("wanted"), F.col("mileage")).desc_nulls_last()
-    closest_first = Window.partitionBy("request_id").orderBy("distance", below, "mileage", "vin")
-    return (
-        lookup_join(placed, in_reach, ["step"], "inner")
-        .withColumn("distance", F.abs(F.col("mileage") - F.col("wanted")))
-        .withColumn("match_rank", F.row_number().over(closest_first))
-        .where(F.col("match_rank") <= count)
-        .select("request_id", "match_rank", "vin", "mileage", "distance", "price", "predicted_price")
+    requests = materialize(requests.select("request_id", F.col("mileage").alias("wanted")))
+    ranked = _closest_cars(requests.select("wanted").distinct(), cars, count)
+    return lookup_join(requests, ranked, ["wanted"], "inner").select(
+        "request_id", "match_rank", "vin", "mileage", "distance", "price", "predicted_price"
     )
 
 
@@ -90,3 +67,42 @@ def model_quotes(checked: DataFrame, forest: NodeForest) -> DataFrame:
         price.alias("predicted_price"),
         (F.col("ask_price") - price).alias("price_diff"),
     )
+
+
+def _closest_cars(mileages: DataFrame, cars: DataFrame, count: int) -> DataFrame:
+    """The ranked cars for each ``wanted`` mileage.
+
+    The cars' mileages divide the line into numbered gaps. A car can be chosen only if it is among
+    the first ``count`` of its mileage, and only from the gaps that have fewer than ``count`` cars
+    between them and it. So each gap has a fixed number of contenders, however crowded or sparse
+    its surroundings are.
+    """
+    seat = F.row_number().over(Window.partitionBy("mileage").orderBy("vin"))
+    shortlist = (
+        candidates(cars)
+        .select("vin", "mileage", "price", "predicted_price", seat.alias("seat"))
+        .where(F.col("seat") <= count)
+    )
+    line = shortlist.unionByName(mileages, allowMissingColumns=True)
+    opens_gap = F.col("seat").eqNullSafe(1).cast("int")
+    line = materialize(
+        ordered_scan(
+            line.withColumn("place", F.coalesce("wanted", "mileage")),
+            [],
+            ["place", "mileage", "seat"],
+            gap=running_sum(opens_gap),
+        )
+    )
+    gap, spare = F.col("gap"), count - F.col("seat")
+    contenders = line.where(F.isnotnull("seat")).select(
+        *shortlist.columns, F.explode(F.sequence(gap - 1 - spare, gap + spare)).alias("gap")
+    )
+    placed = line.where(F.isnull("seat")).select("wanted", "gap")
+    contenders = contenders.join(placed.select("gap").distinct(), "gap", "left_semi")
+    rank = F.row_number().over(Window.partitionBy("wanted").orderBy(*closest_first("wanted")))
+    return (
+        lookup_join(placed, contenders, ["gap"], "inner")
+        .withColumns({"distance": F.abs(F.col("mileage") - F.col("wanted")), "match_rank": rank})
+        .where(F.col("match_rank") <= count)
+        .drop("gap", "seat")
+    )

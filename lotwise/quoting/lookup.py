@@ -3,10 +3,10 @@
 Of equally near cars the one with the lower mileage wins, then the one with the lower vin.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.columns import first_that_applies
+from lotwise.functions.columns import ColumnOrName, as_column, first_that_applies
 from lotwise.functions.money import format_money
 from lotwise.functions.numbers import is_finite, midpoint
 from lotwise.operators.dedup import least_row_per_key
@@ -27,21 +27,31 @@ def answering_cars(cars: DataFrame) -> DataFrame:
 
 def mileage_ranges(cars: DataFrame) -> DataFrame:
     """Each answering car with the requested mileages that it answers; null means unbounded."""
+    answering = answering_cars(cars)
     neighbours = ordered_scan(
-        answering_cars(cars), [], ["mileage"], lower=previous("mileage"), higher=following("mileage")
+        answering, [], ["mileage"], lower=previous("mileage"), higher=following("mileage")
     )
-    return neighbours.withColumns(
-        {"above_mileage": midpoint("lower", "mileage"), "up_to_mileage": midpoint("mileage", "higher")}
-    ).drop("lower", "higher")
+    return neighbours.select(
+        *answering.columns,
+        midpoint("lower", "mileage").alias("above_mileage"),
+        midpoint("mileage", "higher").alias("up_to_mileage"),
+    )
+
+
+def closest_first(wanted: ColumnOrName) -> list[Column]:
+    """The order in which candidates answer a request for this mileage."""
+    mileage, wanted = F.col("mileage"), as_column(wanted)
+    # Far from all cars their distances round to the same double; the higher car below is nearer.
+    below = F.when(mileage <= wanted, mileage).desc_nulls_last()
+    return [F.abs(mileage - wanted), below, mileage, F.col("vin")]
 
 
 def nearest_car(cars: DataFrame, mileage: float) -> DataFrame:
     """The one car that answers a single request, found in one scan without a shuffle."""
-    distance = F.abs(F.col("mileage") - float(mileage)).alias("distance")
+    wanted = F.lit(float(mileage))
+    distance = F.abs(F.col("mileage") - wanted).alias("distance")
     measured = candidates(cars).select("vin", "mileage", "predicted_price", distance)
-    # Far from all cars their distances round to the same double; the higher car below is nearer.
-    below = F.when(F.col("mileage") <= float(mileage), F.col("mileage")).desc_nulls_last()
-    return measured.orderBy("distance", below, "mileage", "vin").limit(1)
+    return measured.orderBy(*closest_first(wanted)).limit(1)
 
 
 class QuoteDesk:
@@ -51,7 +61,7 @@ class QuoteDesk:
         self._lookup = NearestLookup(answering_cars(cars).drop("car_count"), "mileage")
 
     def match(self, requests: DataFrame, name: str = "car") -> DataFrame:
-        """Add the nearest car to each valid request: a struct of mileage, vin and predicted_price."""
+        """Add each valid request's nearest car: a struct of mileage, vin and predicted_price."""
         return self._lookup.join(requests, "mileage", name)
 
     def quote(self, checked: DataFrame) -> DataFrame:

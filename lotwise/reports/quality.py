@@ -5,9 +5,9 @@ import string
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwise.functions.columns import all_that_apply, first_that_applies
+from lotwise.functions.columns import first_that_applies
 from lotwise.functions.dates import parse_date
-from lotwise.functions.numbers import is_finite, is_present, parse_csv_number
+from lotwise.functions.numbers import is_finite, is_present
 from lotwise.listings.bands import HIGHEST_MILEAGE_BAND, mileage_band
 from lotwise.listings.cleaning import (
     SURVIVOR_ORDER,
@@ -17,9 +17,9 @@ from lotwise.listings.cleaning import (
     with_market_dates,
 )
 from lotwise.operators.frequent import frequent_values
+from lotwise.operators.joins import lookup_join
 from lotwise.operators.trimming import trimmed_outliers
 from lotwise.schemas import AMOUNTS, DATES, RAW_LISTING
-from lotwise.sources.csv_files import has_all_fields, split_fields
 from lotwise.sources.tables import small_table
 
 
@@ -118,13 +118,19 @@ def lost_to_dedup(raw: DataFrame) -> DataFrame:
 
 
 def spelling_variants(raw: DataFrame) -> DataFrame:
-    """Vins that differ only in surrounding spaces and in the case of a to z."""
-    normal = F.translate(F.trim("vin"), string.ascii_lowercase, string.ascii_uppercase)
+    """Vins that differ only in surrounding spaces and in the case of a to z.
+
+    Of several spellings at least one is untidy, so only the vins that have such a one are grouped.
+    """
+    untidy = F.col("vin").rlike(r"[a-z]|\A | \z")
+    tidied = F.translate(F.trim("vin"), string.ascii_lowercase, string.ascii_uppercase)
+    vins = raw.select("vin", F.when(untidy, tidied).otherwise(F.col("vin")).alias("normal_vin"))
+    suspects = vins.where(untidy).select("normal_vin").distinct()
     return (
-        raw.where(F.isnotnull("vin"))
-        .groupBy("vin")
+        lookup_join(vins, suspects, ["normal_vin"], "left_semi")
+        .groupBy("normal_vin", "vin")
         .count()
-        .groupBy(normal.alias("normal_vin"))
+        .groupBy("normal_vin")
         .agg(
             F.count("*").alias("spelling_count"),
             F.sort_array(F.collect_list("vin")).alias("spellings"),
@@ -171,15 +177,3 @@ def price_outliers(cleaned: DataFrame, deviations: float = 3.0) -> DataFrame:
     )
     bands = HIGHEST_MILEAGE_BAND + 1
     return trimmed_outliers(ratios, "mileage_band", bands, "price_ratio", deviations)
-
-
-def with_line_faults(lines: DataFrame) -> DataFrame:
-    """Add the seven text fields of each ``line_text`` and the ``reasons`` to set it aside, if any."""
-    parsers = {**dict.fromkeys(DATES, parse_date), **dict.fromkeys(AMOUNTS, parse_csv_number)}
-    faults = {
-        "short_line": ~has_all_fields("line_text"),
-        "missing_vin": F.isnull("vin"),
-        **{f"bad_{name}": F.isnotnull(name) & parse(name).isNull() for name, parse in parsers.items()},
-    }
-    fields = lines.select("*", F.inline(F.array(split_fields("line_text"))))
-    return fields.withColumn("reasons", all_that_apply(faults))

@@ -1,6 +1,7 @@
 """A folder of delivered ZIP archives, checked, read or unpacked by the executors."""
 
 import logging
+import uuid
 from collections.abc import Callable
 from functools import partial
 
@@ -79,18 +80,19 @@ class ArchiveFolder:
                 large.repartition(self._tasks, "archive_name", "member_name", "chunk")
             )
         origin = ["archive_name", "member_name"]
-        return with_typed_amounts(
-            chunks.select(*origin, F.explode(F.split(F.col("text").cast("string"), "\n")).alias("line"))
-            .where(~is_blank("line"))
-            .select(*origin, F.inline(F.array(split_fields("line"))))
-        )
+        line = F.explode(F.split(F.col("text").cast("string"), "\n")).alias("line")
+        lines = chunks.select(*origin, line).where(~is_blank("line"))
+        return with_typed_amounts(lines.select(*origin, split_fields("line")))
 
     def unpack(self, output_dir: str) -> None:
         """Write the files of each sound archive to ``<output_dir>/<archive_name>/``."""
-        output = _subtree(self._spark, output_dir)
-        output.create_dir("_drafts")
-        step = partial(zip_tasks.unpack_part, output=output)
-        self._run(step, self._spread(self._sound_parts()), _PART).count()
+        output, drafts = _subtree(self._spark, output_dir), f"_drafts-{uuid.uuid4().hex}"
+        output.create_dir(drafts)
+        try:
+            step = partial(zip_tasks.unpack_part, output=output, drafts=drafts)
+            self._run(step, self._spread(self._sound_parts()), _PART).count()
+        finally:
+            output.delete_dir(drafts)
 
     def _sound(self) -> DataFrame:
         return self._checked.join(self.corrupt(), "archive_name", "left_anti")

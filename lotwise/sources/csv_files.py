@@ -4,6 +4,8 @@ Header names are ignored, as are blank lines and fields beyond the seventh. A mi
 field is null, and an unreadable number nulls only its own field. Lines end in LF or CRLF.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
@@ -36,49 +38,56 @@ def read_listing_csv(reader: DataFrameReader | DataStreamReader, folder: str) ->
     return with_typed_amounts(records)
 
 
-def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_numbered_lines(
+    spark: SparkSession,
+    folder: str,
+    prepare: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+) -> DataFrame:
     """The record lines of every CSV file: ``file_name``, ``line_no`` and ``line_text``.
 
     Lines are counted from 1 over the whole file, though its header and blank lines are left out.
     A large file is read in blocks, each numbered on its own and then moved up by the number of
-    lines in the blocks before it.
+    lines in the blocks before it. For that the lines are stored once; ``prepare`` may add or
+    replace columns on the way there.
     """
-    lines = materialize(
+    lines = (
         spark.read.options(**_FILE_CHOICE)
         .text(folder, lineSep=_DIALECT["lineSep"])
         .select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block"),
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_serial"),
+            (~is_blank("value")).alias("_filled"),
             _file_name().alias("file_name"),
-            F.monotonically_increasing_id().alias("serial"),
             _without_return("value").alias("line_text"),
         )
     )
-    filled = ~is_blank("line_text")
-    whole_file = Window.partitionBy("path")
-    lines_before = F.sum("lines").over(whole_file.orderBy("block")) - F.col("lines")
+    lines = materialize(prepare(lines))
+    whole_file = Window.partitionBy("_path")
+    lines_before = F.sum("lines").over(whole_file.orderBy("_block")) - F.col("lines")
     blocks = (
-        lines.groupBy("path", "block")
+        lines.groupBy("_path", "_block")
         .agg(
             F.count("*").alias("lines"),
-            F.min("serial").alias("first"),
-            F.min(F.when(filled, F.col("serial"))).alias("first_filled"),
+            F.min("_serial").alias("first"),
+            F.min(F.when(F.col("_filled"), F.col("_serial"))).alias("first_filled"),
         )
-        .withColumn("shift", lines_before + 1 - F.col("first"))
-        .withColumn("header_no", F.min(F.col("first_filled") + F.col("shift")).over(whole_file))
-        .select("path", "block", "shift", "header_no")
+        .withColumn("_shift", lines_before + 1 - F.col("first"))
+        .withColumn("_header_no", F.min(F.col("first_filled") + F.col("_shift")).over(whole_file))
+        .select("_path", "_block", "_shift", "_header_no")
     )
-    line_no = F.col("serial") + F.col("shift")
+    line_no = F.col("_serial") + F.col("_shift")
+    content = lines.drop("_path", "_block", "_serial", "_filled", "file_name").columns
     return (
-        lookup_join(lines.where(filled), blocks, ["path", "block"])
-        .where(line_no > F.col("header_no"))
-        .select("file_name", line_no.cast("int").alias("line_no"), "line_text")
+        lookup_join(lines.where("_filled"), blocks, ["_path", "_block"])
+        .where(line_no > F.col("_header_no"))
+        .select("file_name", line_no.cast("int").alias("line_no"), *content)
     )
 
 
 def split_fields(line: ColumnOrName) -> Column:
-    """A line's seven fields as a struct of texts."""
-    return F.from_csv(_without_return(line), _FIELDS_AS_TEXT, _DIALECT)
+    """Select this for a line's seven fields as text columns; the line is parsed only once."""
+    return F.inline(F.array(F.from_csv(_without_return(line), _FIELDS_AS_TEXT, _DIALECT)))
 
 
 def with_typed_amounts(fields: DataFrame) -> DataFrame:

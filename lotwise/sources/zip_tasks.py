@@ -31,8 +31,15 @@ _LONGEST_PATH = 800
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _BLANKS = bytes(range(0x21))
 _DAMAGE = (
-    zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error,
-    EOFError, OSError, OverflowError, RuntimeError, ValueError,
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
 )
 
 
@@ -129,13 +136,20 @@ def read_part(folder: fs.FileSystem, work: dict) -> Iterator[dict]:
                     yield {**work, "member_name": entry.filename, "chunk": chunk_no, "text": text}
 
 
-def unpack_part(folder: fs.FileSystem, work: dict, output: fs.FileSystem) -> Iterator[dict]:
-    """Write a run's files below ``output``. Each appears whole, even if two attempts overlap."""
+def unpack_part(
+    folder: fs.FileSystem, work: dict, output: fs.FileSystem, drafts: str
+) -> Iterator[dict]:
+    """Write a run's files below ``output``.
+
+    Each is written in the folder ``drafts`` and then moved, so it appears whole even if two
+    attempts of the task overlap.
+    """
     with _open_archive(folder, work["archive_name"]) as archive:
-        parents = {name[: cut.start()] for name in archive.namelist() for cut in re.finditer("/", name)}
+        names = archive.namelist()
+        parents = {name[: cut.start()] for name in names for cut in re.finditer("/", name)}
         for entry in _files_of_part(archive, work):
             target = f"{work['archive_name']}/{safe_path(entry.filename, parents)}"
-            draft = f"_drafts/{uuid.uuid4().hex}"
+            draft = f"{drafts}/{uuid.uuid4().hex}"
             with archive.open(entry) as member, output.open_output_stream(draft) as copy:
                 while chunk := member.read(CHUNK_BYTES):
                     copy.write(chunk)

@@ -13,12 +13,14 @@ from lotwise.sources.keyed_table import KeyedTable
 
 _BATCH_BYTES = 64 << 30
 _STATE_STORE = "spark.sql.streaming.stateStore"
-# State that is never expired belongs on disk, and a batch should upload only what it changed.
+# State that is never expired belongs on disk. A batch should upload only what it changed, and
+# not read each key before writing it just to keep a count.
 _STATE_DEFAULTS = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -150,7 +150,7 @@ def test_box_tree_finds_the_nearest_point_of_least_rank(count):
     generator, weights = np.random.default_rng(count), np.array([1.0, 5.0, 100.0])
     points = awkward_points(generator, count)
     probes = np.vstack([awkward_points(generator, 300) + (250, 0, 0), FAR_AWAY])
-    found = BoxTree.of_points(points, weights).nearest(probes)
+    found = BoxTree.of_points(points.T, weights).nearest(probes.T)
     np.testing.assert_array_equal(found, brute_force_nearest(probes, points, weights))
 
 

@@ -93,7 +93,9 @@ def test_exported_nodes_price_like_the_fitted_forest(spark, stored, forest, eith
 def test_a_cut_back_forest_equals_its_upper_nodes(spark, stored, forest):
     nodes = export_nodes(spark, forest)
     upper = NodeForest.from_nodes(nodes.where("tree_id < 3 AND node_no < 8"))
-    assert_same_rows(NodeForest.from_nodes(nodes).cut_back(3, 2).predict(stored), upper.predict(stored))
+    shapes = {"upper": (3, 2), "whole": (20, 5)}
+    priced = NodeForest.from_nodes(nodes).predict_cut_back(stored, shapes)
+    assert_same_rows(priced, forest.predict(upper.predict(stored, "upper"), "whole"))
 
 
 def test_fitted_trees_are_complete_and_differ(spark, sample_dir, train):
