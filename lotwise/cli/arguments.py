@@ -28,7 +28,7 @@ def add_serving_arguments(parser: ArgumentParser) -> None:
     """Add the arguments that say where the serving table is."""
     parser.add_argument("serving", help="JDBC URL of the database, or a folder for a Parquet table")
     parser.add_argument("--table", default=DEFAULT_TABLE, help="name of the table in the database")
-    parser.add_argument("--user", help=f"database user; the password is read from {PASSWORD_VARIABLE}")
+    parser.add_argument("--user", help=f"database user, whose password is in ${PASSWORD_VARIABLE}")
     parser.add_argument(
         "--connections", type=int, default=Database.connections, help="most connections at a time"
     )
@@ -38,5 +38,6 @@ def serving_table(spark: SparkSession, args: Namespace) -> ServingTable:
     """The table that ``add_serving_arguments`` asked for."""
     if not args.serving.startswith("jdbc:"):
         return cars_in_folder(spark, args.serving)
-    database = Database(args.serving, args.user, os.environ.get(PASSWORD_VARIABLE), args.connections)
+    password = os.environ.get(PASSWORD_VARIABLE)
+    database = Database(args.serving, args.user, password, args.connections)
     return cars_in_database(spark, database, args.table)

@@ -1,6 +1,7 @@
 """Commands for the batch jobs."""
 
 from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +12,10 @@ from lotwise.jobs.extract import run_extract
 from lotwise.jobs.merge import ListingStore
 from lotwise.jobs.quarantine import run_quarantine
 from lotwise.jobs.quote import quote_form, run_quotes
+from lotwise.jobs.retrain import run_retraining, run_tuning
 from lotwise.jobs.transform import CLEANED, MODEL, SCORED, run_scoring, run_transform
 from lotwise.models.forest import DEFAULT_FOREST, ForestSettings
+from lotwise.models.store import ModelStore
 from lotwise.quoting.requests import FORM_FIELDS
 from lotwise.schemas import LISTING_UPDATE, PRICE_REQUEST
 
@@ -24,45 +27,45 @@ _REQUESTS = "Parquet table of price requests"
 
 
 def add_commands(commands) -> None:
-    add_command(commands, "extract", _extract, input_dir=_ARCHIVES, output_dir=_OUTPUT)
-    add_command(commands, "quarantine", _quarantine, input_dir=_CSV_FILES, output_dir=_OUTPUT)
-
-    parser = add_command(commands, "transform", _transform, input_dir=_CSV_FILES, output_dir=_OUTPUT)
-    parser.add_argument("--strict", action="store_true", help="fail on a missing or unreadable date")
-    parser.add_argument("--trees", type=int, default=DEFAULT_FOREST.num_trees, help="number of trees")
-    parser.add_argument("--depth", type=int, default=DEFAULT_FOREST.max_depth, help="greatest depth")
-
-    add_command(
-        commands, "score", _score, input_dir=_CSV_FILES, trained_dir=_TRANSFORMED, output_dir=_OUTPUT
-    )
-
-    parser = add_command(commands, "load", _load, input_dir=_TRANSFORMED)
+    """Add one subcommand per batch job."""
+    add = partial(add_command, commands)
+    add("extract", _extract, input_dir=_ARCHIVES, output_dir=_OUTPUT)
+    add("quarantine", _quarantine, input_dir=_CSV_FILES, output_dir=_OUTPUT)
+
+    option = add("transform", _transform, input_dir=_CSV_FILES, output_dir=_OUTPUT).add_argument
+    option("--strict", action="store_true", help="fail on a missing or unreadable date")
+    option("--trees", type=int, default=DEFAULT_FOREST.num_trees, help="number of trees")
+    option("--depth", type=int, default=DEFAULT_FOREST.max_depth, help="greatest depth")
+
+    trained = f"{_TRANSFORMED}, or of tune"
+    add("score", _score, input_dir=_CSV_FILES, trained_dir=trained, output_dir=_OUTPUT)
+    add("tune", _tune, input_dir=_TRANSFORMED, output_dir=_OUTPUT)
+    add("retrain", _retrain, input_dir=_TRANSFORMED, models="folder of the stored forests")
+
+    parser = add("load", _load, input_dir=_TRANSFORMED)
     add_serving_arguments(parser)
     parser.add_argument(
         "--all-or-nothing", action="store_true", help="refuse the load if a vin is null or repeated"
     )
+    add("upsert", _upsert, input_dir=_TRANSFORMED, serving="folder of a Parquet serving table")
 
-    add_command(commands, "upsert", _upsert, input_dir=_TRANSFORMED, serving="Parquet serving table")
-    add_serving_arguments(add_command(commands, "quote", _quote, requests=_REQUESTS, output=_OUTPUT))
-
-    parser = add_command(commands, "price", _price)
+    add_serving_arguments(add("quote", _quote, requests=_REQUESTS, output=_OUTPUT))
+    parser = add("price", _price)
     add_serving_arguments(parser)
     for name in FORM_FIELDS:
         parser.add_argument(f"--{name.replace('_', '-')}", required=True)
 
-    add_serving_arguments(
-        add_command(commands, "run", _run, input_dir=_ARCHIVES, requests=_REQUESTS, work_dir=_OUTPUT)
-    )
+    parser = add("run", _run, input_dir=_ARCHIVES, requests=_REQUESTS, work_dir=_OUTPUT)
+    add_serving_arguments(parser)
 
-    parser = add_command(
-        commands,
+    parser = add(
         "merge",
         _merge,
         updates="Parquet table of sightings",
         store_dir="folder of the stored listings",
         rejected="folder for the incomplete sightings",
     )
-    parser.add_argument("--start-from", help=f"{_TRANSFORMED}, whose listings replace the stored ones")
+    parser.add_argument("--start-from", help=f"{_TRANSFORMED}; replaces the stored listings first")
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
@@ -86,6 +89,17 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     run_scoring(spark, args.input_dir, f"{args.trained_dir}/{MODEL}", args.output_dir)
 
 
+def _tune(spark: SparkSession, args: Namespace) -> None:
+    """Choose the forest's size and depth by cross-validation and save the best model."""
+    run_tuning(spark.read.parquet(f"{args.input_dir}/{CLEANED}"), args.output_dir).show()
+
+
+def _retrain(spark: SparkSession, args: Namespace) -> None:
+    """Train a forest and make it the current stored one only if it does better."""
+    cleaned = spark.read.parquet(f"{args.input_dir}/{CLEANED}")
+    run_retraining(cleaned, ModelStore(spark, args.models)).show()
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Replace the serving table's rows with the scored listings."""
     table = serving_table(spark, args)
@@ -108,7 +122,8 @@ def _quote(spark: SparkSession, args: Namespace) -> None:
 
 def _price(spark: SparkSession, args: Namespace) -> None:
     """Answer a single price request from the serving table."""
-    quote = quote_form(serving_table(spark, args), **{name: vars(args)[name] for name in FORM_FIELDS})
+    form = {name: getattr(args, name) for name in FORM_FIELDS}
+    quote = quote_form(serving_table(spark, args), **form)
     if quote.status == "invalid":
         raise SystemExit("the request is invalid")
     print(f"predicted price {quote.price_text}, asking price minus that {quote.diff_text}")
@@ -116,7 +131,8 @@ def _price(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Extract, transform, load and quote, going on from the first unfinished stage."""
-    run_all(spark, args.input_dir, _requests(spark, args), args.work_dir, serving_table(spark, args))
+    requests, table = _requests(spark, args), serving_table(spark, args)
+    run_all(spark, args.input_dir, requests, args.work_dir, table)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:

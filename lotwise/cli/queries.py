@@ -9,6 +9,7 @@ from lotwise.plans import market, quality, quotes, scoring, stages, steps, strea
 
 
 def add_commands(commands) -> None:
+    """Add ``query``, with one subcommand per named query."""
     group = commands.add_parser("query", help="Run a named query or report on a folder of tables.")
     names = group.add_subparsers(dest="name", required=True, metavar="NAME")
     for module in (stages, quotes, quality, market, scoring, training, streams, steps):
@@ -18,7 +19,7 @@ def add_commands(commands) -> None:
             parser = names.add_parser(name, help=query.__doc__, description=query.__doc__)
             parser.set_defaults(run=_run, query=query)
             parser.add_argument("data_dir", help="folder that holds each table as NAME.parquet")
-            parser.add_argument("output", nargs="?", help="Parquet table to write; else rows are shown")
+            parser.add_argument("output", nargs="?", help="Parquet table to write the rows to")
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from lotwise.cli.arguments import Command, add_command, add_serving_arguments, serving_table
 from lotwise.jobs.merge import ListingStore
 from lotwise.models.node_forest import NodeForest
+from lotwise.models.store import ModelStore
 from lotwise.schemas import CLEANED_LISTING, LISTING_UPDATE, PRICE_REQUEST, RAW_LISTING
 from lotwise.sources.keyed_table import KeyedTable
 from lotwise.streaming import listings, monitors
@@ -15,10 +16,11 @@ from lotwise.streaming.live_pricing import LivePricing
 from lotwise.streaming.quotes import QUOTE, BatchLog, start_quoting
 from lotwise.streaming.runner import StreamRunner, parquet_stream, wait_for
 
-_FOREST = "Parquet table of the forest's nodes"
+_FOREST = "folder that the retrain command keeps its forests in, or a Parquet table of nodes"
 
 
 def add_commands(commands) -> None:
+    """Add ``stream``, with one subcommand per streaming job."""
     group = commands.add_parser("stream", help="Keep a table current as files land in a folder.")
     jobs = group.add_subparsers(dest="job", required=True, metavar="JOB")
 
@@ -101,7 +103,8 @@ def _live_quotes(spark: SparkSession, args: Namespace) -> None:
 
 
 def _keep_figures(figures: DataFrame, args: Namespace) -> None:
-    wait_for(_runner(args).upsert("figures", figures, monitors.figures_table(figures, args.output_dir)))
+    table = monitors.figures_table(figures, args.output_dir)
+    wait_for(_runner(args).upsert("figures", figures, table))
 
 
 def _arrivals(spark: SparkSession, args: Namespace, schema: StructType) -> DataFrame:
@@ -109,7 +112,9 @@ def _arrivals(spark: SparkSession, args: Namespace, schema: StructType) -> DataF
 
 
 def _forest(spark: SparkSession, args: Namespace) -> NodeForest:
-    return NodeForest.from_nodes(spark.read.parquet(args.forest))
+    store = ModelStore(spark, args.forest)
+    nodes = store.current_nodes() if store.exists() else spark.read.parquet(args.forest)
+    return NodeForest.from_nodes(nodes)
 
 
 def _runner(args: Namespace) -> StreamRunner:

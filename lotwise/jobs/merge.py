@@ -70,7 +70,9 @@ class ListingStore:
         )
         known = self.summary.read().select("stocknum", F.lit(True).alias("known"))
         self.summary.upsert(fresh, delete_when=F.col("emptied"))
-        action = first_that_applies({"delete": F.col("emptied"), "update": F.col("known")}, "insert")
+        action = first_that_applies(
+            {"delete": F.col("emptied"), "update": F.col("known")}, otherwise="insert"
+        )
         return paired_by_key(fresh, known, "stocknum").select(
             "stocknum", action.alias("action"), *STOCK_SUMMARY.names[1:]
         )

@@ -47,3 +47,8 @@ def train_side(rows: DataFrame) -> DataFrame:
 def held_out_side(rows: DataFrame) -> DataFrame:
     """The rows that a model is judged on."""
     return rows.where("split = 'test'")
+
+
+def side_sizes(rows: DataFrame) -> tuple[int, int]:
+    """The numbers of train rows and of held-out rows."""
+    return tuple(rows.selectExpr("count_if(split = 'train')", "count_if(split = 'test')").first())

@@ -1,6 +1,6 @@
 """One regression tree on round thresholds: pricing rules that a person can read and repeat."""
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import round_up_to
@@ -32,7 +32,7 @@ def grow_rule_tree(
     rows, total = cells.agg(F.sum("rows"), F.sum("total")).first()
     contents = {1: (rows, total)} if rows else {}
     rules = {}
-    for _ in range(max_depth):
+    for depth in range(max_depth):
         splits = _best_splits(cells, min_rows, min_gain).collect()
         if not splits:
             break
@@ -40,7 +40,7 @@ def grow_rule_tree(
             rules[split.node_no] = (FEATURES[split.feature], split.threshold)
             contents[2 * split.node_no] = (split.left_rows, split.left_total)
             contents[2 * split.node_no + 1] = (split.right_rows, split.right_total)
-        cells = cells.withColumn("node_no", _child(splits))
+        cells = cells.withColumn("node_no", F.expr(_node_at(depth + 1, rules)))
     nodes = [
         (node_no, rows, total / rows, *rules.get(node_no, (None, None)))
         for node_no, (rows, total) in sorted(contents.items())
@@ -49,7 +49,7 @@ def grow_rule_tree(
 
 
 def _best_splits(cells: DataFrame, min_rows: int, min_gain: float) -> DataFrame:
-    """At most one row per node. Of tied splits the earlier feature wins, then the lower threshold."""
+    """At most one row per node. A tie goes to the earlier feature, then the lower threshold."""
     thresholds = Window.partitionBy("node_no", "feature")
     up_to = thresholds.orderBy("threshold")
     above = thresholds.orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, -1)
@@ -59,9 +59,11 @@ def _best_splits(cells: DataFrame, min_rows: int, min_gain: float) -> DataFrame:
     )
     node = Window.partitionBy("node_no")
     return (
-        cells.select("node_no", "rows", "total", F.posexplode("place").alias("feature", "threshold"))
+        cells.where(F.isnotnull("node_no"))
+        .select("*", F.posexplode("place").alias("feature", "threshold"))
         .groupBy("node_no", "feature", "threshold")
-        .agg(F.sum(F.when(F.isnotnull("node_no"), F.col("rows"))).alias("rows"), F.sum("total").alias("total"))
+        .agg(F.sum("rows").alias("rows"), F.sum("total").alias("total"))
+        .repartition("node_no")
         .withColumns({
             "left_rows": F.sum("rows").over(up_to),
             "left_total": F.sum("total").over(up_to),
@@ -77,10 +79,12 @@ def _best_splits(cells: DataFrame, min_rows: int, min_gain: float) -> DataFrame:
     )
 
 
-def _child(splits: list[Row]) -> Column:
-    """The node that a cell moves to; null if its node has become a leaf."""
-    moves = " ".join(
-        f"WHEN {s.node_no} THEN {2 * s.node_no} + int(place[{s.feature}] > {s.threshold!r}D)"
-        for s in splits
-    )
-    return F.expr(f"CASE node_no {moves} END")
+def _node_at(steps: int, rules: dict[int, tuple[str, float]], node_no: int = 1) -> str:
+    """SQL for the node that a cell reaches after so many steps; null if a leaf comes first."""
+    if steps == 0:
+        return str(node_no)
+    if node_no not in rules:
+        return "NULL"
+    feature, threshold = rules[node_no]
+    left, right = (_node_at(steps - 1, rules, 2 * node_no + side) for side in (0, 1))
+    return f"if(place[{FEATURES.index(feature)}] <= {threshold!r}D, {left}, {right})"

@@ -9,6 +9,7 @@ from lotwise.models.forest import PriceModel
 from lotwise.models.metrics import rmse
 from lotwise.models.node_forest import NodeForest, export_nodes
 from lotwise.schemas import FOREST_NODE
+from lotwise.scratch import materialize
 from lotwise.sources.filesystem import VersionLog
 from lotwise.sources.tables import small_table
 
@@ -28,6 +29,10 @@ class ModelStore:
         self._spark, self._folder = spark, folder
         self._log = VersionLog(spark, folder)
 
+    def exists(self) -> bool:
+        """Whether a forest was ever stored."""
+        return self._log.latest() is not None
+
     def current_nodes(self) -> DataFrame:
         """The nodes of the current forest; none if no forest was ever stored."""
         current = self._log.latest()
@@ -43,10 +48,12 @@ class ModelStore:
 
     def challenge(self, new: PriceModel, held_out: DataFrame) -> Challenge:
         """Promote ``new`` if it beats the current forest, or if only it can be measured."""
-        saved = NodeForest.from_nodes(self.current_nodes())
-        priced = new.predict(saved.predict(held_out, "saved_price"), "new_price")
+        # Both are priced from their nodes, so that equal forests can't differ by rounding.
+        nodes = materialize(export_nodes(self._spark, new))
+        priced = NodeForest.from_nodes(self.current_nodes()).predict(held_out, "saved_price")
+        priced = NodeForest.from_nodes(nodes).predict(priced, "new_price")
         saved_rmse, new_rmse = priced.agg(rmse("saved_price"), rmse("new_price")).first()
         promoted = new_rmse is not None and (saved_rmse is None or new_rmse < saved_rmse)
         if promoted:
-            self.promote(export_nodes(self._spark, new))
+            self.promote(nodes)
         return Challenge(saved_rmse, new_rmse, promoted)

@@ -42,6 +42,17 @@ def running_sum(value: ColumnOrName) -> Scan:
     )
 
 
+def running_min(value: ColumnOrName) -> Scan:
+    """The least non-null value in the group's rows up to and including this one."""
+    return Scan(
+        as_column(value),
+        within_slice=lambda name, rows: F.min(name).over(_up_to(rows, Window.currentRow)),
+        slice_summary=lambda name, order: F.min(name),
+        from_other_slices=lambda name, slices: F.min(name).over(_up_to(slices, -1)),
+        combine=F.least,
+    )
+
+
 def group_sum(value: ColumnOrName) -> Scan:
     """The sum over all of the group's rows."""
     return Scan(
@@ -163,7 +174,11 @@ def _carried_across_cuts(
 
 
 def _sum(name: str, window: WindowSpec, last: int) -> Column:
-    return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, last))
+    return F.sum(name).over(_up_to(window, last))
+
+
+def _up_to(window: WindowSpec, last: int) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, last)
 
 
 def _neighbour(value: ColumnOrName, offset: str, pick: Callable[..., Column]) -> Scan:

@@ -80,7 +80,7 @@ def _probe_halves(probes: DataFrame, reach: int) -> DataFrame:
 
 
 def _summaries(sliced: DataFrame) -> DataFrame:
-    """For each slice of a block and each occupied offset: its points in all and in earlier slices."""
+    """Per slice of a block and occupied offset: the points there, in all and in earlier slices."""
     # At most one block crosses each cut between slices, which bounds this table.
     crossing = F.broadcast(
         sliced.groupBy("block")

@@ -12,10 +12,14 @@ from lotwise.sources.tables import small_table
 # Keeps a value that lies exactly on the limit from being removed by a rounding error.
 _SLACK = 1 + 1e-12
 _EVERYTHING = (-math.inf, math.inf)
-_STEP = "_band int, removed_in_round int, _was_low double, _was_high double, _low double, _high double"
+_STEP = (
+    "_band int, removed_in_round int, _was_low double, _was_high double, _low double, _high double"
+)
 
 
-def trimmed_outliers(rows: DataFrame, band: str, bands: int, value: str, deviations: float) -> DataFrame:
+def trimmed_outliers(
+    rows: DataFrame, band: str, bands: int, value: str, deviations: float
+) -> DataFrame:
     """The rows that sigma clipping removes, each with its ``removed_in_round``, from 1.
 
     ``band`` numbers the groups from 0 to ``bands - 1``. Each pass removes a band's values that lie

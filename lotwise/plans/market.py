@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.plans.inputs import cleaned_listings
-from lotwise.reports import market
+from lotwise.plans.inputs import cleaned_listings, saved_forest
+from lotwise.reports import lifecycle, market
 from lotwise.sources.tables import read_table
 
 
@@ -40,3 +40,20 @@ def approx_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price at which a vehicle was seen, with the time from and until which it held."""
     return market.price_history(read_table(spark, data_dir, "listing_updates"))
+
+
+def price_cuts_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how deeply asking prices are cut, by week on the market."""
+    return lifecycle.price_cuts(read_table(spark, data_dir, "raw_listings"))
+
+
+def time_to_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast offers close when they start below, near or above the saved forest's price."""
+    raw = read_table(spark, data_dir, "raw_listings")
+    return lifecycle.selling_curves(raw, saved_forest(spark, data_dir))
+
+
+def relisted_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored export's vehicles that are on offer again, with miles driven and price change."""
+    earlier = read_table(spark, data_dir, "scored_listings")
+    return lifecycle.relistings(earlier, cleaned_listings(spark, data_dir))

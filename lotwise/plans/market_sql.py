@@ -1,6 +1,6 @@
 """The market queries as plain SQL."""
 
-from lotwise.plans.shared_sql import CLEANED, FINITE_AMOUNTS, band_of
+from lotwise.plans.shared_sql import CLEANED, FINITE_AMOUNTS, band_of, dated, forest_priced
 
 _MILEAGE_BAND = band_of("mileage", 10_000, 20)
 
@@ -64,3 +64,50 @@ SELECT *, lead(valid_from) OVER history AS valid_to,
        askprice - lag(askprice) OVER history AS price_change
 FROM versions WINDOW history AS (PARTITION BY vin ORDER BY version_no)
 """
+
+_REAL = "length(vin) >= 11 AND regexp_matches(vin, '[1-9]') AND isfinite(askprice) AND askprice > 1"
+_SIGHTINGS = f"(SELECT * FROM {dated('raw_listings')} WHERE {_REAL} AND days_on_market >= 0)"
+
+PRICE_CUTS_BY_AGE = f"""
+SELECT {band_of("days_on_market", 7, 26)} AS week_on_market, count(*) AS sightings,
+       avg((price < was)::INT) AS cut_share, avg(was - price) FILTER (price < was) AS avg_cut,
+       avg((was - price) / was) FILTER (price < was) AS avg_relative_cut
+FROM (SELECT days_on_market, min(askprice) AS price,
+             lag(min(askprice)) OVER (PARTITION BY vin, firstseen ORDER BY days_on_market) AS was
+      FROM {_SIGHTINGS} GROUP BY vin, firstseen, days_on_market)
+WHERE was IS NOT NULL GROUP BY week_on_market
+"""
+
+_OPENINGS = f"""(
+    SELECT askprice, mileage, msrp, 0 AS days_on_market,
+           max(s.days_on_market) OVER offer AS days, max(lastseen) OVER offer AS last_day
+    FROM {_SIGHTINGS} s WHERE {FINITE_AMOUNTS} WINDOW offer AS (PARTITION BY vin, firstseen)
+    QUALIFY row_number() OVER (offer ORDER BY lastseen, askprice, mileage, msrp) = 1)"""
+
+TIME_TO_SALE = f"""
+WITH offers AS (
+    SELECT days, last_day + 14 < quantile_disc(last_day, 0.999) OVER () AS closed,
+           CASE WHEN askprice < predicted_price * 0.9 THEN 'below'
+                WHEN askprice > predicted_price * 1.1 THEN 'above' ELSE 'near' END AS pricing
+    FROM {forest_priced(_OPENINGS)} WHERE predicted_price IS NOT NULL),
+by_day AS (
+    SELECT pricing, d.days AS days_on_market, count(*) AS open_offers,
+           count(*) FILTER (o.days = d.days AND closed) AS closed_offers
+    FROM (SELECT DISTINCT pricing, days FROM offers) d JOIN offers o USING (pricing)
+    WHERE o.days >= d.days GROUP BY ALL)
+SELECT *, product(1 - closed_offers / open_offers)
+          OVER (PARTITION BY pricing ORDER BY days_on_market) AS open_share
+FROM by_day
+"""
+
+RELISTED_VEHICLES = f"""
+SELECT vin, CAST(n.firstseen - o.lastseen AS INT) AS days_away,
+       n.mileage - o.mileage AS miles_driven, n.askprice - o.askprice AS price_change,
+       n.mileage < o.mileage AS odometer_rolled_back
+FROM (SELECT * FROM {CLEANED} WHERE {_REAL} AND isfinite(mileage)) n
+JOIN (SELECT * FROM scored_listings WHERE {_REAL} AND isfinite(mileage)
+      QUALIFY row_number() OVER (
+          PARTITION BY vin ORDER BY lastseen DESC NULLS LAST, mileage DESC, askprice DESC) = 1
+     ) o USING (vin)
+WHERE n.firstseen > o.lastseen
+"""

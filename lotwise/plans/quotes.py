@@ -42,6 +42,11 @@ def quote_market_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return alternatives.market_position(_valid(spark, data_dir), _cars(spark, data_dir))
 
 
+def quote_better_buy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most valuable served car of similar mileage that each asking price would pay for."""
+    return alternatives.better_buys(_valid(spark, data_dir), _cars(spark, data_dir))
+
+
 def quote_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's price from the saved forest, for its own mileage, list price and days."""
     return alternatives.model_quotes(_checked(spark, data_dir), saved_forest(spark, data_dir))
@@ -69,6 +74,11 @@ def most_quoted_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote_service.most_quoted(_valid(spark, data_dir), QuoteDesk(_cars(spark, data_dir)))
 
 
+def demand_vs_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kinds of car that are asked about more often, or less often, than they are served."""
+    return quote_service.demand_against_supply(_valid(spark, data_dir), _cars(spark, data_dir))
+
+
 def quote_changes_after_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each logged request's answer would move if the scored listings were loaded."""
     old, new = side_by_side(

@@ -69,6 +69,16 @@ LEFT JOIN (SELECT * FROM cars WHERE isfinite(price)) c
 GROUP BY request_id
 """
 
+QUOTE_BETTER_BUY = f"""
+SELECT request_id, c.vin, c.mileage, c.price, c.predicted_price
+FROM {VALID_REQUESTS} r
+LEFT JOIN (SELECT * FROM {CANDIDATES} WHERE isfinite(price) AND price > 1) c
+       ON {band_of("c.mileage", 10_000, 20)} = {band_of("r.mileage", 10_000, 20)}
+      AND c.price <= r.ask_price
+QUALIFY row_number() OVER (
+    PARTITION BY request_id ORDER BY c.predicted_price DESC, c.price, c.vin) = 1
+"""
+
 QUOTE_FROM_SAVED_MODEL = f"""
 SELECT request_id, CASE WHEN is_valid THEN 'ok' ELSE 'invalid' END AS status,
        CASE WHEN is_valid THEN predicted_price END AS predicted_price,
@@ -109,6 +119,18 @@ FROM (SELECT car.vin, car.mileage, car.price AS predicted_price, count(*) AS quo
 QUALIFY quote_rank <= 100
 """
 
+DEMAND_VS_SUPPLY = f"""
+SELECT *, request_count / nullif(sum(request_count) OVER (), 0)
+          / (nullif(car_count, 0) / sum(car_count) OVER ()) AS demand_index
+FROM (
+    SELECT {band_of("mileage", 10_000, 20)} AS mileage_band,
+           {band_of("msrp", 10_000, 10)} AS msrp_band,
+           count(request_id) AS request_count, count(vin) AS car_count
+    FROM (SELECT request_id, mileage, msrp FROM {VALID_REQUESTS}
+          UNION ALL BY NAME SELECT vin, mileage, msrp FROM {CANDIDATES})
+    GROUP BY ALL)
+"""
+
 QUOTE_CHANGES_AFTER_RELOAD = f"""
 SELECT request_id, o.car.vin AS old_vin, o.car.price AS old_price, n.car.vin AS new_vin,
        n.car.price AS new_price, new_price - old_price AS price_change,

@@ -48,7 +48,7 @@ def residuals_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error that requesters really get from the lookup, beside the model's and a flat mean's."""
+    """The error that requesters get from the lookup, beside the model's and a flat mean's."""
     return model_health.lookup_errors(read_table(spark, data_dir, "scored_listings"))
 
 

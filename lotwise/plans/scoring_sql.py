@@ -91,7 +91,8 @@ GROUP BY method
 """
 
 _WATCHED = "['mileage', 'msrp', 'days_on_market', 'askprice']"
-_UNNESTED = f"unnest({_WATCHED}) AS column_name, unnest([mileage, msrp, days_on_market, askprice]) AS x"
+_UNNESTED = f"""unnest({_WATCHED}) AS column_name,
+    unnest([mileage, msrp, days_on_market, askprice]) AS x"""
 
 FEATURE_DRIFT = f"""
 WITH seen AS (

@@ -8,7 +8,8 @@ SURVIVOR_ORDER = """firstseen NULLS FIRST, lastseen NULLS FIRST, stocknum NULLS
     msrp NULLS FIRST, askprice NULLS FIRST, mileage NULLS FIRST"""
 DRAW = "CAST('0x' || substr(md5('42:' || coalesce(vin, '')), 1, 8) AS BIGINT) % 100"
 SIDE = f"CASE WHEN {DRAW} < 80 THEN 'train' ELSE 'test' END"
-STOCK_FIGURES = "avg(askprice) AS avg_price, avg(mileage) AS avg_mileage, count(vin) AS num_listings"
+STOCK_FIGURES = """avg(askprice) AS avg_price, avg(mileage) AS avg_mileage,
+    count(vin) AS num_listings"""
 
 _DATE = r"(?s)^[\x00-\x20]*([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2})(?:[ T].*)?)?)?[\x00-\x20]*$"
 _SPACE = r"[\pZ\x09-\x0d\x1c-\x1f\x85]+"
@@ -75,7 +76,8 @@ def forest_priced(rows: str) -> str:
     prices AS (
         SELECT mileage, msrp, days_on_market, avg(leaf_price ORDER BY tree_id) AS predicted_price
         FROM (
-            SELECT mileage, msrp, days_on_market, tree_id, arg_max(node_price, node_no) AS leaf_price
+            SELECT mileage, msrp, days_on_market, tree_id,
+                   arg_max(node_price, node_no) AS leaf_price
             FROM walk GROUP BY ALL)
         GROUP BY ALL)
     SELECT given.*, prices.predicted_price
@@ -85,14 +87,17 @@ def forest_priced(rows: str) -> str:
 def matched(requests: str, cars: str) -> str:
     """Requests with ``car``, the candidate nearest in mileage, found by looking at every one."""
     return f"""(
-    WITH asked AS MATERIALIZED (SELECT * FROM {requests})
-    SELECT asked.*, best.car FROM asked LEFT JOIN (
+    WITH asked AS MATERIALIZED (SELECT * FROM {requests}),
+    best AS (
         SELECT r.mileage AS wanted, min({{
-            'distance': abs(c.mileage - r.mileage), 'mileage': c.mileage,
-            'vin': c.vin, 'price': c.predicted_price}}) AS car
+            'distance': abs(c.mileage - r.mileage), 'mileage': c.mileage, 'vin': c.vin}}) AS nearest
         FROM (SELECT DISTINCT mileage FROM asked WHERE is_valid) r
         JOIN {cars} c ON c.mileage IS NOT NULL AND isfinite(c.predicted_price)
-        GROUP BY ALL) best ON is_valid AND best.wanted = asked.mileage)"""
+        GROUP BY ALL),
+    answers AS (
+        SELECT wanted, struct_insert(nearest, price := c.predicted_price) AS car
+        FROM best JOIN {cars} c ON c.vin = nearest.vin)
+    SELECT asked.*, car FROM asked LEFT JOIN answers ON is_valid AND wanted = asked.mileage)"""
 
 
 def _stripped(field: str) -> str:

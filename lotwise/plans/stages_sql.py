@@ -28,7 +28,8 @@ SELECT *, 'kept', NULL FROM exported ANTI JOIN winners USING (vin)
 
 REFRESH_STOCK_SUMMARY = f"""
 WITH earlier AS {CLEANED}, later AS {WINNING_UPDATES},
-touched AS (SELECT stocknum FROM later UNION SELECT stocknum FROM earlier SEMI JOIN later USING (vin)),
+touched AS (SELECT stocknum FROM later
+            UNION SELECT stocknum FROM earlier SEMI JOIN later USING (vin)),
 known AS (SELECT DISTINCT stocknum, true AS was_there FROM earlier),
 rebuilt AS (SELECT stocknum, {STOCK_FIGURES} FROM ({MERGE_LISTING_UPDATES}) GROUP BY stocknum)
 SELECT t.stocknum,

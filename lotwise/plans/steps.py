@@ -25,7 +25,7 @@ def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_parquet_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scored listings as read back from the writer that all stages replace their output with."""
+    """The scored listings, read back from the writer with which stages replace their output."""
     return write_table(scan_parquet(spark, data_dir), scratch_folder(spark, "copy"))
 
 

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import is_finite
+from lotwise.listings.bands import mileage_band
+from lotwise.listings.placeholders import is_real_price
 from lotwise.models.node_forest import NodeForest
+from lotwise.operators.dedup import least_row_per_key
 from lotwise.operators.joins import lookup_join
 from lotwise.operators.nearest_point import nearest_point_join
-from lotwise.operators.ordered import ordered_scan, running_sum
+from lotwise.operators.ordered import ordered_scan, running_min, running_sum
 from lotwise.operators.peers import peer_standing
 from lotwise.quoting.lookup import candidates, closest_first
 from lotwise.scratch import materialize
@@ -58,6 +61,25 @@ def market_position(requests: DataFrame, cars: DataFrame, miles: int = 5000) ->
     )
 
 
+def better_buys(requests: DataFrame, cars: DataFrame) -> DataFrame:
+    """The car of highest predicted price that each asking price would buy in its mileage band.
+
+    Ties go to the cheaper car, then the lower vin; the car's columns are null if there is none.
+    Cars and requests are sorted together by price, so the answer is the best car passed so far.
+    """
+    dearest_first = (-F.col("predicted_price")).alias("order")
+    car = F.struct(dearest_first, "price", "vin", "mileage", "predicted_price").alias("car")
+    offers = candidates(cars).where(is_real_price("price")).select(mileage_band(), "price", car)
+    budgets = requests.select(mileage_band(), F.col("ask_price").alias("price"), "request_id")
+    line = least_row_per_key(offers, ["mileage_band", "price"], ["car"]).unionByName(
+        budgets, allowMissingColumns=True
+    )
+    passed = ordered_scan(line, ["mileage_band"], ["price", "request_id"], best=running_min("car"))
+    return passed.where(F.isnull("car")).select(
+        "request_id", "best.vin", "best.mileage", "best.price", "best.predicted_price"
+    )
+
+
 def model_quotes(checked: DataFrame, forest: NodeForest) -> DataFrame:
     """Answer checked requests with the model's price for the requested car itself."""
     price = F.when(F.col("is_valid"), F.col("predicted_price"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import is_finite
 from lotwise.listings.bands import mileage_band, msrp_band
+from lotwise.listings.placeholders import is_real_price
 from lotwise.listings.updates import RECENCY
 from lotwise.operators.joins import paired_by_key
 from lotwise.operators.ordered import (
@@ -19,7 +20,6 @@ from lotwise.operators.spans import daily_totals
 from lotwise.schemas import AMOUNTS
 from lotwise.scratch import materialize
 
-_PLACEHOLDER_PRICE = 1
 _PRICE_GUIDE = {"low_price": 0.1, "typical_price": 0.5, "high_price": 0.9}
 
 
@@ -29,13 +29,13 @@ def deals(cars: DataFrame, per_band: int = 10) -> DataFrame:
     Spark applies the rank limit in every task before the shuffle, so a crowded band costs nothing.
     """
     saving = (F.col("predicted_price") - F.col("price")).alias("saving")
-    best_first = Window.partitionBy("mileage_band").orderBy(F.desc("saving"), "vin")
+    rank = F.row_number().over(Window.partitionBy("mileage_band").orderBy(F.desc("saving"), "vin"))
     details = ["vin", "mileage", "price", "predicted_price"]
     return (
-        cars.where(F.isnotnull("mileage") & is_finite("price", "predicted_price"))
-        .where((F.col("price") > _PLACEHOLDER_PRICE) & (saving > 0))
+        cars.where(F.isnotnull("mileage") & is_finite("predicted_price"))
+        .where(is_real_price("price") & (saving > 0))
         .select(mileage_band(), *details, saving)
-        .select("mileage_band", F.row_number().over(best_first).alias("deal_rank"), *details, "saving")
+        .select("mileage_band", rank.alias("deal_rank"), *details, "saving")
         .where(F.col("deal_rank") <= per_band)
     )
 

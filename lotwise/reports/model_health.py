@@ -45,19 +45,10 @@ def segment_residuals(scored: DataFrame) -> DataFrame:
 def drift(old: DataFrame, new: DataFrame, bins: int = 10) -> DataFrame:
     """The population stability index of each feature and the label, on the old side's deciles."""
     old_values = _watched_values(old)
-    # A value is a cut point if the share of the rows up to it passes a multiple of 1 / bins.
-    passes = f"least(last_place * {bins} div group_size, {bins - 1})"
-    passed = f"(first_place - 1) * {bins} div group_size"
-    cut_points = (
-        value_positions(old_values, ["column_name"], "value")
-        .where(f"{passes} > {passed}")
-        .select("column_name", "value")
-        .collect()
-    )
     bin_no = F.coalesce(
         *[
-            F.when(F.col("column_name") == name, _cuts_below([v for c, v in cut_points if c == name]))
-            for name in _WATCHED
+            F.when(F.col("column_name") == name, _cuts_below(cuts))
+            for name, cuts in _exact_cuts(old_values, bins).items()
         ]
     )
     sides = (
@@ -142,7 +133,11 @@ def lookup_errors(scored: DataFrame) -> DataFrame:
         estimates.where(F.isnotnull("mean"))
         .unpivot(LABEL, ["model", "mean", "lookup"], "method", "predicted_price")
         .groupBy("method")
-        .agg(F.count("*").alias("test_rows"), rmse().alias("rmse"), F.avg(F.abs(residual())).alias("mae"))
+        .agg(
+            F.count("*").alias("test_rows"),
+            rmse().alias("rmse"),
+            F.avg(F.abs(residual())).alias("mae"),
+        )
     )
 
 
@@ -155,6 +150,15 @@ def _watched_values(rows: DataFrame) -> DataFrame:
     return rows.select(F.inline(F.array(*cells))).where(is_finite("value"))
 
 
+def _exact_cuts(values: DataFrame, bins: int) -> dict[str, list[float]]:
+    """Per watched column, the at most ``bins - 1`` values that divide it equally."""
+    # A value is a cut if the share of the rows up to it passes a multiple of 1 / bins.
+    passes = f"least(last_place * {bins} div group_size, {bins - 1})"
+    passed = f"(first_place - 1) * {bins} div group_size"
+    cuts = value_positions(values, ["column_name"], "value").where(f"{passes} > {passed}").collect()
+    return {name: [cut.value for cut in cuts if cut.column_name == name] for name in _WATCHED}
+
+
 def _cuts_below(cuts: Sequence[float]) -> Column:
     return F.expr(" + ".join(["0", *[f"int(value > {cut!r}D)" for cut in cuts]]))
 

@@ -2,7 +2,7 @@
 
 import string
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.columns import first_that_applies
@@ -44,7 +44,7 @@ def funnel(raw: DataFrame) -> DataFrame:
         )
     )
     listed = counts.unpivot("all_rows", ["duplicate", *outcomes], "outcome", "row_count").fillna(0)
-    return listed.select("outcome", "row_count", F.try_divide("row_count", "all_rows").alias("share"))
+    return listed.selectExpr("outcome", "row_count", "try_divide(row_count, all_rows) AS share")
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
@@ -58,20 +58,20 @@ def column_profile(raw: DataFrame) -> DataFrame:
         for number, name in enumerate(RAW_LISTING.names)
     ]
     values = raw.select(F.inline(F.array(*cells))).groupBy("column_no", "text", "number").count()
-    every_column = small_table(
-        raw.sparkSession, [(number, 0) for number in range(len(cells))], "column_no int, count bigint"
-    )
+    no_values = [(number, 0) for number in range(len(cells))]
+    every_column = small_table(raw.sparkSession, no_values, "column_no int, count bigint")
     number, copies = F.col("number"), F.col("count")
     finite = is_finite(number)
     filled = F.isnotnull("text") | number.isNotNull()
     name = F.get(F.lit(RAW_LISTING.names), "column_no")
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, copies).otherwise(0))
 
-    def amounts_where(condition):
+    def amounts_where(condition: Column) -> Column:
         return F.when(name.isin(*AMOUNTS), rows_where(condition))
 
+    finite_total = F.sum(F.when(finite, number * copies))
     return (
         values.unionByName(every_column, allowMissingColumns=True)
         .groupBy("column_no")
@@ -85,20 +85,19 @@ def column_profile(raw: DataFrame) -> DataFrame:
             amounts_where(finite & (number < 0)).alias("negative_count"),
             F.min(F.when(finite, number)).alias("min_value"),
             F.max(F.when(finite, number)).alias("max_value"),
-            F.try_divide(F.sum(F.when(finite, number * copies)), rows_where(finite)).alias("mean_value"),
+            F.try_divide(finite_total, rows_where(finite)).alias("mean_value"),
         )
         .drop("column_no")
     )
 
 
 def date_faults(raw: DataFrame) -> DataFrame:
-    """The cleaned listings with an 'unreadable', 'missing' or 'reversed' date, and their raw texts."""
+    """The cleaned listings with an 'unreadable', 'missing' or 'reversed' date, and its raw text."""
     texts = {f"{name}_text": F.col(name) for name in DATES}
     dated = with_market_dates(drop_incomplete(survivors(raw)).withColumns(texts))
     first_unread, last_unread = (F.isnull(name) & F.isnotnull(f"{name}_text") for name in DATES)
-    fault = first_that_applies(
-        {"unreadable": first_unread | last_unread, "missing": F.isnull("days_on_market")}, "reversed"
-    )
+    faults = {"unreadable": first_unread | last_unread, "missing": F.isnull("days_on_market")}
+    fault = first_that_applies(faults, otherwise="reversed")
     faulty = dated.where(F.coalesce("days_on_market", F.lit(-1)) < 0)
     return faulty.select("vin", fault.alias("fault"), *texts)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.columns import all_that_apply, first_that_applies
-from lotwise.listings.bands import msrp_band
+from lotwise.listings.bands import mileage_band, msrp_band
 from lotwise.models.node_forest import NodeForest
 from lotwise.operators.nearest import NearestLookup
 from lotwise.quoting.lookup import QuoteDesk, candidates
@@ -70,7 +70,7 @@ def tie_spread(requests: DataFrame, cars: DataFrame) -> DataFrame:
 
 
 def lookup_against_model(requests: DataFrame, desk: QuoteDesk, forest: NodeForest) -> DataFrame:
-    """By list-price band, how far the lookup's price lies from the model's for the requested car."""
+    """By list-price band, how far the lookup's price lies from the model's for the same request."""
     priced = forest.predict(desk.match(requests), "model_price")
     gap = F.abs(F.col("car.predicted_price") - F.col("model_price"))
     return (
@@ -86,6 +86,26 @@ def lookup_against_model(requests: DataFrame, desk: QuoteDesk, forest: NodeFores
     )
 
 
+def demand_against_supply(requests: DataFrame, cars: DataFrame) -> DataFrame:
+    """Valid requests and candidate cars per band of mileage and list price.
+
+    ``demand_index`` is the bands' share of the requests over their share of the cars. Where it is
+    high, or null for want of any car, many quotes rest on few cars.
+    """
+    bands = [mileage_band(), msrp_band()]
+    asked = requests.select(*bands, F.lit(True).alias("asked"))
+    offered = candidates(cars).select(*bands, F.lit(False).alias("asked"))
+    counts = asked.union(offered).groupBy("mileage_band", "msrp_band").agg(
+        F.count_if("asked").alias("request_count"), F.count_if(~F.col("asked")).alias("car_count")
+    )
+    # One row per pair of bands passes through this window.
+    request_share, car_share = (
+        F.try_divide(name, F.sum(name).over(Window.partitionBy()))
+        for name in ("request_count", "car_count")
+    )
+    return counts.withColumn("demand_index", F.try_divide(request_share, car_share))
+
+
 def quote_changes(requests: DataFrame, old: QuoteDesk, new: QuoteDesk) -> DataFrame:
     """Each valid request's answer from two serving tables, and whether 'overpriced' flips."""
     both = new.match(old.match(requests, "old"), "new").dropna(subset=["old", "new"])
@@ -101,7 +121,7 @@ def quote_changes(requests: DataFrame, old: QuoteDesk, new: QuoteDesk) -> DataFr
 
 
 def table_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The vins that are 'added', 'removed', 'changed' or only 'repriced' between two serving tables."""
+    """The vins 'added', 'removed', 'changed' or only 'repriced' between two serving tables."""
     compared = [name for name in SERVED_CAR.names if name != "vin"]
     pairs = old.select("vin", F.struct(*compared).alias("old")).join(
         new.select("vin", F.struct(*compared).alias("new")), "vin", "full"

@@ -33,6 +33,7 @@ class KeyedTable:
         self._log = VersionLog(spark, path)
 
     def exists(self) -> bool:
+        """Whether anything was ever written."""
         return self._log.latest() is not None
 
     def read(self) -> DataFrame:
@@ -40,7 +41,7 @@ class KeyedTable:
         return self._rows(self._log.latest() or _EMPTY)
 
     def read_with_origin(self) -> DataFrame:
-        """The current rows with what the last write did: ``origin`` 'inserted', 'updated' or 'kept'."""
+        """The current rows, with ``origin`` 'inserted', 'updated' or 'kept' by the last write."""
         current = self._log.latest() or _EMPTY
         if not current["changes"]:
             return self._rows(current).withColumn("origin", F.lit("inserted"))
@@ -66,7 +67,7 @@ class KeyedTable:
             return
         written = self._store(rows.select(*self.schema.names, deleted.alias(_DELETED)))
         layout = self._folded(current) if len(current["changes"]) >= _MAX_CHANGE_SETS else current
-        self._log.append({"base": layout["base"], "changes": [*layout["changes"], written]}, current)
+        self._log.append({**layout, "changes": [*layout["changes"], written]}, current)
 
     def superseded_folders(self) -> list[str]:
         """Folders that only older versions use, for a retention job to remove between writes."""

@@ -55,7 +55,11 @@ def start_stock_summary(
 
 
 def start_scoring(
-    updates: DataFrame, forest: NodeForest, cars: KeyedTable, rejected_path: str, runner: StreamRunner
+    updates: DataFrame,
+    forest: NodeForest,
+    cars: KeyedTable,
+    rejected_path: str,
+    runner: StreamRunner,
 ) -> list[StreamingQuery]:
     """Price each vehicle's latest sighting into the serving table; set incomplete ones aside."""
     served = as_served(forest.predict(winning_updates(updates)), cars.schema)

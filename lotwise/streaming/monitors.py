@@ -28,7 +28,7 @@ def hourly_traffic(requests: DataFrame) -> DataFrame:
 
 
 def daily_model_error(updates: DataFrame, forest: NodeForest) -> DataFrame:
-    """Bias and error of the forest on the sightings of each ``observed_date``, each counted once."""
+    """Bias and error of the forest on each ``observed_date``; a repeated sighting counts once."""
     priced = forest.predict(with_market_dates(updates).where(is_usable()))
     day = F.col("observed_at").cast("date").alias("observed_date")
     return (

@@ -10,7 +10,10 @@ from lotwise.sources.filesystem import Location
 from lotwise.sources.tables import small_table
 from lotwise.streaming.runner import StreamRunner
 
-QUOTE = "request_id bigint, status string, matched_vin string, predicted_price double, price_diff double"
+QUOTE = (
+    "request_id bigint, status string, matched_vin string,"
+    " predicted_price double, price_diff double"
+)
 
 
 class BatchLog:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -22,6 +23,7 @@ _STATE_DEFAULTS = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = Lock()
 
 
 def parquet_stream(
@@ -53,7 +55,7 @@ class StreamRunner:
     def upsert(
         self, name: str, rows: DataFrame, table: KeyedTable, delete_when: Column | None = None
     ) -> StreamingQuery:
-        """Keep ``table`` equal to a streaming aggregate by writing the rows that each batch changes."""
+        """Keep ``table`` equal to a streaming aggregate by writing what each batch changes."""
         return self.each_batch(name, rows, lambda changed, _: table.upsert(changed, delete_when))
 
     def each_batch(
@@ -64,13 +66,13 @@ class StreamRunner:
 
     def _start(self, name: str, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.checkpoint_dir}/{name}")
-        with _state_defaults(rows.sparkSession):
-            return writer.start()
+        progress = f"{self.checkpoint_dir}/{name}"
+        with _starting, _state_defaults(rows.sparkSession):
+            return writer.trigger(**trigger).start(checkpointLocation=progress)
 
 
 def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If one fails, the others are stopped and its error raised."""
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:
         while not all([query.awaitTermination(1) for query in queries]):
             pass
@@ -81,7 +83,7 @@ def wait_for(*queries: StreamingQuery) -> None:
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state store settings that the session leaves open; a starting query copies them."""
+    """Fill in the state settings that the session leaves open; a starting query copies them."""
     unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, _STATE_DEFAULTS[key])

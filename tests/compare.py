@@ -17,7 +17,7 @@ _SPARK_TYPES = {
 
 
 def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
-    """The columns, typed as Spark would name them, and the rows of a statement over a data folder."""
+    """The columns, with Spark's type names, and the rows of a statement over a data folder."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path

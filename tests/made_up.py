@@ -98,7 +98,9 @@ def _mostly(rng: random.Random, usual, odd: Sequence, share: float = 0.12):
 
 
 def _vin(rng: random.Random) -> str | None:
-    return "0" * 17 if rng.random() < 1 / 3 else _mostly(rng, f"V{rng.randrange(700)}", _ODD_VINS)
+    if rng.random() < 1 / 3:
+        return "0" * 17
+    return _mostly(rng, f"V{rng.randrange(700):016}", _ODD_VINS)
 
 
 def _stocknum(rng: random.Random) -> str | None:
@@ -119,8 +121,8 @@ def _mileage(rng: random.Random) -> int:
 
 
 def _amounts(rng: random.Random, odd: Sequence) -> list:
-    usual = [2500 * rng.randrange(6, 50), rng.choice([19_995, 500 * rng.randrange(90)]), _mileage(rng)]
-    return [_mostly(rng, float(amount), odd) for amount in usual]
+    msrp, price = 2500 * rng.randrange(6, 50), rng.choice([19_995, 500 * rng.randrange(90)])
+    return [_mostly(rng, float(amount), odd) for amount in (msrp, price, _mileage(rng))]
 
 
 def _raw_listing(rng: random.Random) -> tuple:
@@ -140,7 +142,8 @@ def _scored_listing(rng: random.Random) -> tuple:
 def _car(rng: random.Random) -> tuple:
     *head, msrp, price, _, days, predicted = _scored_listing(rng)
     mileage = _mostly(rng, _mileage(rng), [None, -1, -20_000, 1, 2, 999_999])
-    return *head, _mostly(rng, msrp, [None]), _mostly(rng, price, [None, 1.0]), mileage, days, predicted
+    msrp, price = _mostly(rng, msrp, [None]), _mostly(rng, price, [None, 1.0])
+    return *head, msrp, price, mileage, days, predicted
 
 
 def _request(rng: random.Random, number: int) -> tuple:

@@ -14,7 +14,12 @@ from lotwise.sources.csv_files import read_listing_csv
 from tests.compare import assert_same_rows
 from tests.made_up import HEADER, learnable_csv, write_files, zipped
 
-MEMBERS = {"a.csv": f"{HEADER}\nNEW", "lots/côte.CSV": f"{HEADER}\nDEEP", "note.txt": "x\ny", "none.csv": ""}
+MEMBERS = {
+    "a.csv": f"{HEADER}\nNEW",
+    "lots/côte.CSV": f"{HEADER}\nDEEP",
+    "note.txt": "x\ny",
+    "none.csv": "",
+}
 SOUND = zipped([("a.csv", f"{HEADER}\nOLD"), ("lots/", ""), *MEMBERS.items()])
 STORED = zipped([("a.csv", f"{HEADER}\nLOST"), ("note.txt", "intact")], zipfile.ZIP_STORED)
 # Made-up archives, damaged on purpose.
@@ -46,7 +51,9 @@ def test_extract_writes_sound_archives_and_reports_the_others(spark, tmp_path, c
     listed += [(name, None, "corrupt", None, None) for name in CORRUPT]
     listed += [(name, None, "empty", None, None) for name in EMPTY]
     assert_same_rows(manifest, listed)
-    assert files_below(output) == {f"{a}/{name}": text for a in COPIES for name, text in MEMBERS.items()}
+    written = {f"{archive}/{name}": text for archive in COPIES for name, text in MEMBERS.items()}
+    assert files_below(output) == written
+    assert {path.name for path in output.iterdir()} == set(COPIES)
     assert all(name in caplog.text for name in CORRUPT)
     assert {path.name for path in Path(folder).iterdir()} == set(DELIVERY)
 
@@ -62,8 +69,8 @@ def test_no_member_escapes_hides_or_replaces_another(spark, tmp_path):
     # Made-up hostile member names.
     names = [
         "../up.csv", "../../up.csv", f"{tmp_path}/absolute.csv", "a/../b.csv", "b.csv", "./b.csv",
-        "..\\back.csv", "C:drive.csv", "_hidden.csv", "x.csv", "x.csv/inner.csv", "n" * 300 + ".csv",
-        "[1].csv", "a=b/c.csv",
+        "..\\back.csv", "C:drive.csv", "_hidden.csv", "x.csv", "x.csv/inner.csv",
+        "n" * 300 + ".csv", "[1].csv", "a=b/c.csv",
     ]
     archive = zipped((name, f"{HEADER}\nV{number}") for number, name in enumerate(names))
     output = tmp_path / "deep" / "out"
@@ -78,17 +85,17 @@ def test_no_member_escapes_hides_or_replaces_another(spark, tmp_path):
 
 def test_only_csv_members_of_sound_archives_give_records(spark, tmp_path):
     records = ArchiveFolder(spark, write_files(tmp_path, DELIVERY), part_bytes=1).listings()
-    expected = [(a, *member) for a in COPIES for member in [("a.csv", "NEW"), ("lots/côte.CSV", "DEEP")]]
+    members = [("a.csv", "NEW"), ("lots/côte.CSV", "DEEP")]
+    expected = [(archive, *member) for archive in COPIES for member in members]
     assert_same_rows(records.select("archive_name", "member_name", "vin"), expected)
 
 
 def test_a_large_member_is_parsed_by_several_tasks(spark, tmp_path):
-    archive = zipped([("large.csv", learnable_csv("L", 100_000)), ("small.csv", learnable_csv("S", 9))])
-    folder = ArchiveFolder(spark, write_files(tmp_path, {"a.zip": archive}), part_bytes=100_000)
-    tasks = folder.listings().dropna().selectExpr("member_name", "vin", "spark_partition_id() AS task")
-    figures = tasks.selectExpr(
-        "count(*)", "count(DISTINCT vin)", "count(DISTINCT if(member_name = 'large.csv', task, NULL))"
-    ).first()
+    members = [("large.csv", learnable_csv("L", 100_000)), ("small.csv", learnable_csv("S", 9))]
+    folder = write_files(tmp_path, {"a.zip": zipped(members)})
+    records = ArchiveFolder(spark, folder, part_bytes=100_000).listings().dropna()
+    tasks = records.selectExpr("vin", "if(vin LIKE 'L%', spark_partition_id(), NULL) AS task")
+    figures = tasks.selectExpr("count(*)", "count(DISTINCT vin)", "count(DISTINCT task)").first()
     assert figures[:2] == (100_009, 100_009) and figures[2] > 1
 
 

@@ -56,7 +56,8 @@ def test_a_folder_without_files_gives_no_records(spark, tmp_path):
 
 
 def test_each_line_is_accepted_or_quarantined(spark, tmp_path):
-    accepted, quarantined = run_quarantine(spark, write_files(tmp_path / "in", FILES), f"{tmp_path}/out")
+    folder = write_files(tmp_path / "in", FILES)
+    accepted, quarantined = run_quarantine(spark, folder, f"{tmp_path}/out")
     lines = [
         (name, line_no, *line)
         for name, first in FIRST_LINE_NO.items()

@@ -1,4 +1,4 @@
-"""The reports that SQL can't state: estimates stay within their error, trimming equals brute force."""
+"""Reports that SQL can't state: estimates stay within their error, trimming equals brute force."""
 
 import numpy as np
 import pytest
@@ -16,8 +16,8 @@ def data_dir(request):
 
 def is_quantile(estimate, values, share, error):
     values = np.array(values)
-    in_range = (values < estimate).mean() <= share + error and (values <= estimate).mean() >= share - error
-    return estimate in values and in_range
+    below, up_to = (values < estimate).mean(), (values <= estimate).mean()
+    return estimate in values and below <= share + error and up_to >= share - error
 
 
 def test_feature_bins(spark, data_dir):
@@ -26,7 +26,8 @@ def test_feature_bins(spark, data_dir):
     cuts = scoring.approx_feature_bins(spark, data_dir).collect()
     assert len({cut[:2] for cut in cuts}) == len(cuts) == 93
     for feature, cut_no, value_count, cut_value in cuts:
-        assert value_count == len(rows) and is_quantile(cut_value, values[feature], cut_no / 32, 0.002)
+        assert value_count == len(rows)
+        assert is_quantile(cut_value, values[feature], cut_no / 32, 0.002)
 
 
 def test_price_bands(spark, data_dir):

@@ -50,12 +50,14 @@ def test_csv_numbers(check):
 
 def test_form_decimals(check):
     passing = {"5.": 5.0, ".5": 0.5, "1e3": 1000.0, "007": 7.0, "-50": -50.0, " 8\t\n": 8.0}
-    failing = [None, "", "NaN", "inf", "1e999", "1d", "0x10", "1,200", "1 2", "١٢", "1" * 50_000 + "x"]
+    failing = [None, "", "NaN", "inf", "1e999", "1d", "0x10", "1,200", "1 2", "١٢"]
+    failing += ["1" * 50_000 + "x"]
     check(numbers.parse_form_decimal, "string", {**passing, **dict.fromkeys(failing)})
 
 
 def test_form_integers(check):
-    passing = {"2.0": 2, "2.": 2, "-0": 0, "+3": 3, " 4 ": 4, "0" * 30 + "5": 5, str(2**63 - 1): 2**63 - 1}
+    passing = {"2.0": 2, "2.": 2, "-0": 0, "+3": 3, " 4 ": 4, "0" * 30 + "5": 5}
+    passing[str(2**63 - 1)] = 2**63 - 1
     failing = dict.fromkeys([None, "", "2.5", ".0", "1e2", str(2**63)])
     check(numbers.parse_form_integer, "string", {**passing, **failing})
 
@@ -67,10 +69,16 @@ def test_rounding_to_bigint(check):
 
 
 def test_rounding_up_to_a_step(check):
-    cases = {0.0: 0.0, 5e-324: 10.0, -0.1: 0.0, 30.0: 30.0, math.nextafter(30, 31): 40.0, -15.0: -10.0}
+    cases = {0.0: 0.0, 5e-324: 10.0, -0.1: 0.0, 30.0: 30.0, -15.0: -10.0}
+    cases[math.nextafter(30, 31)] = 40.0
     check(lambda x: numbers.round_up_to(x, 10), "double", cases)
 
 
+def test_leading_digits(check):
+    cases = {0.0: 0.0, 5e-324: 0.0, 37.5: 37.0, 999.0: 999.0, 42_599.0: 42_500.0, -1234.0: -1230.0}
+    check(lambda x: numbers.leading_digits(x, 3), "double", cases)
+
+
 def test_bands(check):
     cases = {-5.0: 0, 9999.9: 0, 10_000.0: 1, 1e300: 20, None: None, math.nan: None, math.inf: None}
     check(lambda x: numbers.band(x, 10_000, 20), "double", cases)
@@ -78,7 +86,8 @@ def test_bands(check):
 
 def test_money_is_shown_as_python_shows_it(check):
     rng = random.Random(1)
-    amounts = [2.675, 0.125, -0.001, 0.005, 0.015, -0.0, -1250.5, 1e15 + 0.125, 1e23, -1.7e308, 5e-324]
+    amounts = [2.675, 0.125, -0.001, 0.005, 0.015, -0.0, -1250.5]
+    amounts += [1e15 + 0.125, 1e23, -1.7e308, 5e-324]
     amounts += [rng.randrange(-10**7, 10**7) / 200 for _ in range(1000)]
     amounts += [rng.uniform(-1, 1) * 10 ** rng.randrange(-4, 30) for _ in range(1000)]
     check(format_money, "double", [(amount, f"${amount:.2f}") for amount in amounts])

@@ -10,8 +10,10 @@ import pytest
 from lotwise.cli import main
 from lotwise.jobs import end_to_end, load, transform
 from lotwise.jobs.merge import ListingStore
+from lotwise.jobs.retrain import run_tuning
 from lotwise.listings.cleaning import clean
 from lotwise.listings.stock import summarize_stock
+from lotwise.models.forest import PriceModel
 from lotwise.plans.inputs import cleaned_listings
 from lotwise.schemas import LISTING_UPDATE, PRICE_REQUEST, RAW_LISTING, SCORED_LISTING
 from lotwise.scratch import CHECKPOINT_SETTING, materialize, temporary_scratch
@@ -37,7 +39,9 @@ def update(update_id, vin, stocknum, price):
     return update_id, NOON, vin, stocknum, "2024-03-01", "2024-04-01", 1.0, price, 5.0
 
 
-@pytest.mark.parametrize("argv", [[], ["transform"], ["transform", "a", "b", "c"], ["query", "unknown", "a"]])
+@pytest.mark.parametrize(
+    "argv", [[], ["transform"], ["transform", "a", "b", "c"], ["query", "unknown", "a"]]
+)
 def test_wrong_arguments_give_usage_and_failure(argv, capsys):
     with pytest.raises(SystemExit) as failure:
         main(argv)
@@ -58,7 +62,8 @@ def test_strict_cleaning_fails_on_a_bad_date(spark, lastseen):
 def test_a_second_transform_replaces_every_output(spark, tmp_path, caplog):
     output = f"{tmp_path}/out"
     main(["transform", write_files(tmp_path / "old", {"a.csv": learnable_csv("OLD", 40)}), output])
-    files = write_files(tmp_path / "new", {"a.csv": learnable_csv("A", 300), "b/b.csv": learnable_csv("B", 200)})
+    texts = {"a.csv": learnable_csv("A", 300), "b/b.csv": learnable_csv("B", 200)}
+    files = write_files(tmp_path / "new", texts)
     with caplog.at_level(logging.INFO):
         main(["transform", files, output])
 
@@ -75,6 +80,20 @@ def test_a_second_transform_replaces_every_output(spark, tmp_path, caplog):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/again/{transform.SCORED}"), priced)
 
 
+def test_retraining_on_the_same_export_promotes_only_once(spark, tmp_path, sample_dir):
+    transform.store_cleaned(read_table(spark, sample_dir, "raw_listings"), str(tmp_path))
+    for _ in range(2):
+        main(["retrain", str(tmp_path), f"{tmp_path}/models"])
+    assert len(list((tmp_path / "models").glob("nodes-*"))) == 1
+
+
+def test_tuning_saves_the_best_model_with_its_settings(spark, tmp_path, sample_dir):
+    report = run_tuning(cleaned_listings(spark, sample_dir), str(tmp_path), [7], [1, 4])
+    forest = PriceModel.load(f"{tmp_path}/{transform.MODEL}").pipeline.stages[-1]
+    assert report.where("is_best").first()[:2] == (7, 4)
+    assert (forest.getNumTrees, forest.getMaxDepth()) == (7, 4)
+
+
 @pytest.mark.parametrize("home", ["database", "folder"])
 def test_load_then_price_a_request(spark, tmp_path, capsys, home):
     rows = [scored("A"), scored("B", 3.5, 1250.5), scored("C"), scored("C"), scored(None)]
@@ -106,9 +125,11 @@ def test_upserting_twice_changes_no_car(spark, tmp_path, awkward_dir):
 
 
 def test_a_whole_run_goes_on_from_the_first_unfinished_stage(spark, tmp_path, monkeypatch):
-    members = [("a.csv", learnable_csv("A", 200)), ("lots/b.CSV", learnable_csv("B", 100)), ("n.txt", "x\ny")]
+    members = [("a.csv", learnable_csv("A", 200)), ("lots/b.CSV", learnable_csv("B", 100))]
+    members += [("note.txt", "x\ny")]
     archives = write_files(tmp_path / "in", {"good.zip": zipped(members), "bad.zip": b"no archive"})
-    forms = [(n, NOON, "POST", text, "1", "1", "20000") for n, text in enumerate(["0", "70000.5", "x"])]
+    mileages = ["0", "70000.5", "x"]
+    forms = [(n, NOON, "POST", text, "1", "1", "20000") for n, text in enumerate(mileages)]
     write_rows(tmp_path / "requests.parquet", forms, PRICE_REQUEST)
     argv = ["run", archives, f"{tmp_path}/requests.parquet", f"{tmp_path}/work", f"{tmp_path}/cars"]
 
@@ -123,9 +144,9 @@ def test_a_whole_run_goes_on_from_the_first_unfinished_stage(spark, tmp_path, mo
     nearest = [min(cars, key=lambda car: abs(car.mileage - miles)) for miles in (0, 70_000.5)]
     quotes = spark.read.parquet(f"{tmp_path}/work/{end_to_end.QUOTES}")
     assert len(cars) == 300
+    answered = [("ok", car.vin, 20_000 - car.predicted_price) for car in nearest]
     assert_same_rows(
-        quotes.select("status", "matched_vin", "price_diff"),
-        [("invalid", None, None), *[("ok", car.vin, 20_000 - car.predicted_price) for car in nearest]],
+        quotes.select("status", "matched_vin", "price_diff"), [("invalid", None, None), *answered]
     )
     with pytest.raises(ValueError, match="another delivery"):
         main(["run", f"{tmp_path}/other", *argv[2:]])
@@ -146,8 +167,8 @@ def test_a_merge_can_be_stopped_and_repeated(spark, tmp_path, awkward_dir, monke
     assert store.merge(updates, rejected).count() == 0
     assert_same_rows(store.listings.read(), merged)
     assert_same_rows(store.summary.read(), summarize_stock(store.listings.read()))
-    incomplete = updates.count() - updates.dropna(subset=["vin", "msrp", "askprice", "mileage"]).count()
-    assert spark.read.parquet(rejected).count() == incomplete > 0
+    complete = updates.dropna(subset=["vin", "msrp", "askprice", "mileage"])
+    assert spark.read.parquet(rejected).count() == updates.count() - complete.count() > 0
 
 
 def test_a_later_merge_of_an_older_update_changes_nothing(spark, tmp_path):
@@ -168,9 +189,12 @@ def test_a_named_query_can_be_written_out(spark, tmp_path, sample_dir):
 
 
 def test_scratch_lies_in_the_shared_folder_and_only_a_blocks_own_is_removed(spark):
-    (outer,) = materialize(spark.range(1).coalesce(1)).inputFiles()
+    def stored_file():
+        return materialize(spark.range(1).coalesce(1)).inputFiles()[0]
+
+    outer = stored_file()
     with temporary_scratch(spark):
-        ((inner,),) = side_by_side(spark, lambda: materialize(spark.range(1).coalesce(1)).inputFiles())
+        (inner,) = side_by_side(spark, stored_file)
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert Location(spark, outer).qualified().startswith(Location(spark, shared).qualified())
     assert Location(spark, outer).exists() and not Location(spark, inner).exists()

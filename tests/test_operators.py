@@ -9,6 +9,7 @@ from itertools import groupby
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lotwise.operators import ordered
 from lotwise.operators.bins import with_bin
@@ -54,12 +55,22 @@ def test_key_screening_loses_no_row(spark, either_size):
 def test_lookup_join_spreads_a_frequent_key(spark, as_if_large):
     rows = small_table(spark, [("hot",)] * 4000 + [("rare",), (None,), ("absent",)], "key string")
     lookup = small_table(spark, [("hot", 1), ("rare", 2), (None, 3)], "key string, value int")
-    joined = lookup_join(rows, lookup, ["key"]).selectExpr("*", "spark_partition_id() AS task").collect()
+    joined = lookup_join(rows, lookup, ["key"]).withColumn("task", F.spark_partition_id()).collect()
     assert Counter(row.value for row in joined) == {1: 4000, 2: 1, 3: 1, None: 1}
     assert max(Counter(row.task for row in joined).values()) < 1200
 
 
-@pytest.mark.parametrize("cut_in_bin_below, bins", [(True, [0, 0, 0, 1, 1, 2]), (False, [0, 1, 1, 1, 2, 2])])
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_lookup_join_of_frequent_and_rare_keys_equals_a_plain_join(spark, as_if_large, how):
+    rows = spark.range(9000).selectExpr("int(if(id % 3 = 0, NULL, id % 4000)) AS key", "id")
+    lookup = spark.range(6000).selectExpr("nullif(id div 2, 7) AS key", "id AS value")
+    plain = rows.join(lookup.toDF("other", "value"), F.expr("key <=> other"), how).drop("other")
+    assert_same_rows(lookup_join(rows, lookup, ["key"], how), plain)
+
+
+@pytest.mark.parametrize(
+    "cut_in_bin_below, bins", [(True, [0, 0, 0, 1, 1, 2]), (False, [0, 1, 1, 1, 2, 2])]
+)
 def test_bins_on_either_side_of_a_cut(spark, cut_in_bin_below, bins):
     table = small_table(spark, zip([-1.0, -0.0, 0.0, 1.0, 5.0, math.inf, None]), "x double")
     binned = with_bin(table, "bin", "x", [5.0, 0.0, 5.0, math.inf], cut_in_bin_below)
@@ -67,7 +78,10 @@ def test_bins_on_either_side_of_a_cut(spark, cut_in_bin_below, bins):
 
 
 def test_ordered_scan_equals_a_plain_window(spark, rng, either_size):
-    rows = [(skewed_key(rng), n, rng.randrange(9), n if rng.random() < 0.02 else None) for n in range(600)]
+    rows = [
+        (skewed_key(rng), n, rng.randrange(9), n if rng.random() < 0.02 else None)
+        for n in range(600)
+    ]
     table = small_table(spark, rows, "key string, n int, amount int, mark int")
     scanned = ordered.ordered_scan(
         table,
@@ -76,6 +90,7 @@ def test_ordered_scan_equals_a_plain_window(spark, rng, either_size):
         place=ordered.position(),
         so_far=ordered.running_sum("amount"),
         total=ordered.group_sum("amount"),
+        least=ordered.running_min(F.hash("mark")),
         before=ordered.previous("mark"),
         after=ordered.following("mark"),
     )
@@ -85,6 +100,7 @@ def test_ordered_scan_equals_a_plain_window(spark, rng, either_size):
         f"row_number() {window}",
         f"sum(amount) {window}",
         "sum(amount) OVER (PARTITION BY key)",
+        f"min(hash(mark)) {window}",
         f"lag(mark) IGNORE NULLS {window}",
         f"lead(mark) IGNORE NULLS {window}",
     )
@@ -102,16 +118,18 @@ def test_exact_median(spark, rng, either_size):
     groups = defaultdict(list)
     for key, value in rows:
         groups[key].append(value)
-    medians = ordered.exact_median(small_table(spark, rows, "key string, x double"), ["key"], "x", "m")
+    table = small_table(spark, rows, "key string, x double")
+    medians = ordered.exact_median(table, ["key"], "x", "median")
     assert_same_rows(medians, [(key, statistics.median(values)) for key, values in groups.items()])
 
 
 def test_runs_continue_across_slices(spark, rng, as_if_large):
     values = [1] * 300 + [rng.randrange(2) for _ in range(100)] + [2] * 200
-    table = small_table(spark, [("k", n, v) for n, v in enumerate(values)], "key string, n int, v int")
+    table = small_table(spark, enumerate(values), "n int, v int").withColumn("key", F.lit("k"))
     runs = value_runs(table, "key", ["n"], "v").orderBy("run_no").collect()
-    assert [(run.v, run.run_length) for run in runs] == [(v, len(list(g))) for v, g in groupby(values)]
-    assert [run.next_start and run.next_start.n for run in runs] == [run.n for run in runs[1:]] + [None]
+    expected = [(value, len(list(run))) for value, run in groupby(values)]
+    assert [(run.v, run.run_length) for run in runs] == expected
+    assert [run.next_start for run in runs] == [(run.n,) for run in runs[1:]] + [None]
 
 
 @pytest.mark.parametrize("both_on_tie", [False, True])
@@ -126,7 +144,17 @@ def test_nearest_lookup(spark, rng, either_size, size, both_on_tie):
         expected += [(target, value) for value in (nearest if both_on_tie else nearest[:1])]
     lookup = NearestLookup(small_table(spark, zip(values.tolist()), "x bigint"), "x")
     probes = small_table(spark, zip([*targets, None]), "target double")
-    assert_same_rows(lookup.join(probes, "target", "hit", both_on_tie).select("target", "hit.x"), expected)
+    matched = lookup.join(probes, "target", "hit", both_on_tie)
+    assert_same_rows(matched.select("target", "hit.x"), expected)
+
+
+def test_nearest_lookup_among_the_largest_doubles(spark, either_size):
+    values = [-1.7e308, *map(float, range(600)), 1e308, 1.7e308]
+    nearest = {-1e308: -1.7e308, -1e307: 0.0, -0.0: 0.0, 1e307: 599.0, 9e307: 1e308}
+    nearest |= {1.3e308: 1e308, 1.4e308: 1.7e308, 1.79e308: 1.7e308}
+    lookup = NearestLookup(small_table(spark, zip(values), "x double"), "x")
+    matched = lookup.join(small_table(spark, zip(nearest), "target double"), "target", "hit")
+    assert_same_rows(matched.select("target", "hit.x"), nearest.items())
 
 
 def awkward_points(generator, count):
@@ -184,7 +212,10 @@ def test_peer_standing(spark, rng, either_size):
     points += [(200, 1e300), (-(2**63), 1.0), (2**63 - 1, 2.0)]
     places = [position() + rng.choice([0, 0.5]) for _ in range(500)]
     places += [190, 189.5, 211, 1e300, -1e300, 2.0**63, -(2.0**63)]
-    probes = [(n, float(place), float(rng.choice([15, rng.randrange(32)]))) for n, place in enumerate(places)]
+    probes = [
+        (number, float(place), float(rng.choice([15, rng.randrange(32)])))
+        for number, place in enumerate(places)
+    ]
     expected = []
     for number, place, value in probes:
         peers = [v for p, v in points if math.ceil(place) - 10 <= p <= math.floor(place) + 10]
@@ -201,7 +232,8 @@ def test_peer_standing(spark, rng, either_size):
 def test_daily_totals_are_unharmed_by_a_huge_amount(spark, rng):
     def span():
         first = date(1969, 6, 1) + timedelta(rng.randrange(1500))
-        return first, first + timedelta(rng.choice([0, 31, 32, rng.randrange(1100)])), rng.uniform(1, 9)
+        length = timedelta(rng.choice([0, 31, 32, rng.randrange(1100)]))
+        return first, first + length, rng.uniform(1, 9)
 
     rows = [span() for _ in range(60)] + [(date(1969, 1, 1), date(1969, 1, 2), 1e300)]
     days = defaultdict(list)
@@ -233,14 +265,15 @@ def test_trimming_goes_on_until_every_band_is_stable(spark, rng):
         [4.0],
     ]
     rows = [(band, value) for band, values in enumerate(bands) for value in values]
-    expected = [(band, *removal) for band, values in enumerate(bands) for removal in clipped(values)]
+    expected = [(band, *gone) for band, values in enumerate(bands) for gone in clipped(values)]
     assert max(pass_no for *_, pass_no in expected) > 5
     table = small_table(spark, rows, "band int, x double")
     assert_same_rows(trimmed_outliers(table, "band", 5, "x", 3.0), expected)
 
 
 def test_frequent_values_among_many_rare_ones(spark, rng):
-    values = [f"rare{n}" for n in range(8000)] + ["a"] * 100 + ["b'\\"] * 901 + ["c"] * 99 + [None] * 900
+    values = [f"rare{n}" for n in range(8000)]
+    values += ["a"] * 100 + ["b'\\"] * 901 + ["c"] * 99 + [None] * 900
     rng.shuffle(values)
     found = frequent_values(small_table(spark, zip(values), "x string"), ["x"], 0.01)
     assert_same_rows(found, [("x", "a", 100, 10_000), ("x", "b'\\", 901, 10_000)])

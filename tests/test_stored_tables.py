@@ -40,9 +40,10 @@ def keyed(spark, tmp_path):
 
 
 def test_odd_values_survive_the_database(spark, served):
-    rows = [car(vin) for vin in ["A", "a", "A ", "A  ", "A |", "A|", " A", "", " ", "O'Neil", "🚙", "A\n"]]
+    vins = ["A", "a", "A ", "A  ", "A |", "A|", " A", "", " ", "O'Neil", "🚙", "A\n"]
+    rows = [car(vin) for vin in vins] + [("bare", *[None] * 8)]
     rows += [car("long", "在" * 40_000), car("nan", "", math.nan), car("inf", None, -math.inf)]
-    rows += [car("max", amount=1.7976931348623157e308), car("min", amount=5e-324), ("bare", *[None] * 8)]
+    rows += [car("max", amount=1.7976931348623157e308), car("min", amount=5e-324)]
     served.replace(cars(spark, *rows))
     assert_same_rows(served.read(), rows)
 

@@ -8,6 +8,7 @@ from lotwise.cli import main
 from lotwise.jobs.load import cars_in_folder
 from lotwise.jobs.merge import ListingStore
 from lotwise.listings.cleaning import drop_incomplete, with_market_dates
+from lotwise.models.store import ModelStore
 from lotwise.plans import streams_sql
 from lotwise.plans.inputs import cleaned_listings, saved_forest
 from lotwise.quoting.lookup import QuoteDesk
@@ -82,7 +83,8 @@ def test_cleaning(spark, replay, output, awkward_dir):
 
 def test_a_late_incomplete_row_removes_a_vehicle_for_good(spark, deliver, output):
     cleaned = KeyedTable(spark, output, CLEANED_LISTING, "vin")
-    for firstseen, price, vehicles in [("2023-02-01", 1.0, 1), ("2023-01-01", None, 0), ("2023-03-01", 1.0, 0)]:
+    arrivals = [("2023-02-01", 1.0, 1), ("2023-01-01", None, 0), ("2023-03-01", 1.0, 0)]
+    for firstseen, price, vehicles in arrivals:
         deliver("clean", "raw_listings", [("A", "S", firstseen, "2023-04-01", 1.0, price, 1.0)])
         assert cleaned.read().count() == vehicles
 
@@ -95,7 +97,8 @@ def test_stock_summary(spark, replay, output, awkward_dir):
 
 def test_scoring_into_a_loaded_serving_table(spark, replay, output, tmp_path, awkward_dir):
     cars_in_folder(spark, output).replace(read_table(spark, awkward_dir, "cars"))
-    replay("score", "listing_updates", f"{awkward_dir}/forest_nodes.parquet", f"{tmp_path}/rejected")
+    forest = f"{awkward_dir}/forest_nodes.parquet"
+    replay("score", "listing_updates", forest, f"{tmp_path}/rejected")
     cars = KeyedTable(spark, output, LIVE_CAR, "vin").read()
     assert_matches_sql(cars, awkward_dir, streams_sql.STREAM_SCORE_AND_UPSERT)
     updates = read_table(spark, awkward_dir, "listing_updates")
@@ -106,7 +109,8 @@ def test_scoring_into_a_loaded_serving_table(spark, replay, output, tmp_path, aw
 def test_quotes(spark, replay, output, tmp_path, awkward_dir):
     cars_in_folder(spark, f"{tmp_path}/cars").replace(read_table(spark, awkward_dir, "cars"))
     replay("quotes", "price_requests", f"{tmp_path}/cars")
-    assert_matches_sql(BatchLog(spark, output, QUOTE).read(), awkward_dir, streams_sql.STREAM_QUOTES)
+    quotes = BatchLog(spark, output, QUOTE).read()
+    assert_matches_sql(quotes, awkward_dir, streams_sql.STREAM_QUOTES)
 
 
 def test_traffic(spark, replay, output, awkward_dir):
@@ -116,9 +120,11 @@ def test_traffic(spark, replay, output, awkward_dir):
     assert_matches_sql(stored, awkward_dir, streams_sql.STREAM_REQUEST_COUNTS)
 
 
-def test_model_error(spark, replay, output, awkward_dir):
-    replay("model-error", "listing_updates", f"{awkward_dir}/forest_nodes.parquet")
-    updates, forest = read_table(spark, awkward_dir, "listing_updates"), saved_forest(spark, awkward_dir)
+def test_model_error(spark, replay, output, tmp_path, awkward_dir):
+    ModelStore(spark, f"{tmp_path}/models").promote(read_table(spark, awkward_dir, "forest_nodes"))
+    replay("model-error", "listing_updates", f"{tmp_path}/models")
+    updates = read_table(spark, awkward_dir, "listing_updates")
+    forest = saved_forest(spark, awkward_dir)
     stored = monitors.figures_table(monitors.daily_model_error(updates, forest), output).read()
     assert_matches_sql(stored, awkward_dir, streams_sql.STREAM_MODEL_ERROR)
 
@@ -132,13 +138,15 @@ def test_each_csv_file_is_ingested_once(spark, tmp_path, output):
     assert_same_rows(spark.read.parquet(output), expected)
 
 
-def test_requests_are_answered_from_the_version_that_is_live(spark, deliver, output, tmp_path, awkward_dir):
+def test_requests_are_answered_from_the_version_that_is_live(
+    spark, deliver, output, tmp_path, awkward_dir
+):
     tables, export = made_up.awkward_tables(), f"{tmp_path}/export"
     cleaned_listings(spark, awkward_dir).write.parquet(export)
     pricing, expected = LivePricing(spark, output), {}
     for part in range(2):
-        requests = tables["price_requests"][part::2]
-        deliver("retrain", "listing_updates", tables["listing_updates"][part::2], export, stop=part == 0)
+        requests, updates = tables["price_requests"][part::2], tables["listing_updates"][part::2]
+        deliver("retrain", "listing_updates", updates, export, stop=part == 0)
         deliver("live-quotes", "price_requests", requests, stop=part == 1)
 
         live = pricing.live_version()

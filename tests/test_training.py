@@ -1,16 +1,27 @@
 """The trained models: held-out accuracy, round trips and brute-force versions."""
 
 import math
-from itertools import count
+from datetime import date
+from itertools import count, product
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
+from lotwise.models.cells import training_cells
 from lotwise.models.features import FEATURES, held_out_side, train_side
-from lotwise.models.forest import ForestSettings, PriceModel, fit_forest
+from lotwise.models.forest import (
+    ForestSettings,
+    PriceModel,
+    feature_assembler,
+    fit_forest,
+    fit_trees,
+)
 from lotwise.models.linear import fit_least_squares
+from lotwise.models.metrics import measure_rmse
 from lotwise.models.node_forest import NodeForest, export_nodes
 from lotwise.models.rule_tree import THRESHOLD_STEPS
 from lotwise.models.store import ModelStore
@@ -65,7 +76,8 @@ def forest(stored):
 def test_training_prices_every_listing_and_reports_its_error(spark, sample_dir, train, good_enough):
     scored = stages.train_and_score(spark, sample_dir).toPandas()
     tested = scored[scored.split == "test"]
-    assert scored.test_rmse.unique() == pytest.approx([error(tested.askprice, tested.predicted_price)])
+    measured = error(tested.askprice, tested.predicted_price)
+    assert scored.test_rmse.unique() == pytest.approx([measured])
     assert scored.test_rmse[0] < good_enough
     assert scored.predicted_price.dropna().between(train.askprice.min(), train.askprice.max()).all()
 
@@ -85,6 +97,55 @@ def test_the_forest_does_not_depend_on_partitioning(stored, forest):
     assert_same_rows(again.predict(stored), forest.predict(stored))
 
 
+def fit_on_rows(rows, learner) -> PriceModel:
+    pipeline = Pipeline(stages=[feature_assembler(), learner.setLabelCol("askprice")])
+    return PriceModel(pipeline.fit(rows))
+
+
+@pytest.mark.parametrize(
+    "learner",
+    [
+        lambda: RandomForestRegressor(numTrees=1, bootstrap=False, featureSubsetStrategy="all"),
+        lambda: GBTRegressor(maxIter=3, maxDepth=3),
+    ],
+    ids=["tree", "boosted"],
+)
+def test_cells_grow_the_same_trees_as_their_rows(spark, learner):
+    rows = spark.range(6000).selectExpr(
+        "pmod(hash(id, 1), 9) * 15000D AS mileage",
+        "pmod(hash(id, 2), 7) * 10000D AS msrp",
+        "pmod(hash(id, 3), 5) * 20 AS days_on_market",
+        "msrp * (1 - mileage / 2e5) - 30 * days_on_market + pmod(hash(id), 5000) AS askprice",
+    )
+    from_cells, from_rows = fit_trees(rows, learner()), fit_on_rows(rows, learner())
+    assert_same_rows(from_cells.predict(rows), from_rows.predict(rows))
+
+
+def test_the_forest_is_as_good_as_one_fitted_on_the_rows(stored, forest):
+    plain = fit_on_rows(train_side(stored), RandomForestRegressor(seed=42))
+    tested = held_out_side(stored)
+    assert measure_rmse(forest.predict(tested)) < 1.15 * measure_rmse(plain.predict(tested))
+    assert forest.importances() == pytest.approx(plain.importances(), abs=0.1)
+
+
+def test_cells_are_few_and_light_and_account_for_every_row(spark):
+    rows = spark.range(300_000).selectExpr(
+        "if(id % 3 = 0, 0, id) AS n",
+        *[f"double(hash(n, '{feature}')) AS {feature}" for feature in FEATURES],
+        "double(id) AS askprice",
+    )
+    cells = training_cells(rows, bins=8).toPandas()
+    assert len(cells) <= 8**3 + 4096 and cells.weight.max() <= math.ceil(300_000 / 4096)
+    assert cells.weight.sum() == pytest.approx(300_000)
+    assert (cells.weight * cells.askprice).sum() == pytest.approx(sum(range(300_000)))
+
+
+def test_a_single_listing_reaches_every_tree(stored):
+    only = small_table(stored.sparkSession, [stored.first()], stored.schema.toDDL())
+    (priced,) = fit_forest(only).predict(only).collect()
+    assert priced.predicted_price == pytest.approx(priced.askprice)
+
+
 def test_exported_nodes_price_like_the_fitted_forest(spark, stored, forest, either_size):
     exported = NodeForest.from_nodes(export_nodes(spark, forest))
     assert_same_rows(exported.predict(stored), forest.predict(stored))
@@ -100,7 +161,8 @@ def test_a_cut_back_forest_equals_its_upper_nodes(spark, stored, forest):
 
 def test_fitted_trees_are_complete_and_differ(spark, sample_dir, train):
     trees = training.forest_fit(spark, sample_dir).collect()
-    assert sorted((tree.tree_id, tree.train_rows) for tree in trees) == [(n, len(train)) for n in range(20)]
+    assert sorted(tree.tree_id for tree in trees) == list(range(20))
+    assert {tree.train_rows for tree in trees} == {len(train)}
     assert len({tuple(tree.nodes) for tree in trees}) == 20
     for tree in trees:
         inner = [node.node_no for node in tree.nodes if node.feature]
@@ -110,7 +172,8 @@ def test_fitted_trees_are_complete_and_differ(spark, sample_dir, train):
 
 
 def test_importances_follow_what_sets_the_price(spark, sample_dir):
-    shares = training.forest_feature_importance(spark, sample_dir).orderBy("importance_rank").collect()
+    report = training.forest_feature_importance(spark, sample_dir)
+    shares = report.orderBy("importance_rank").collect()
     assert [share.feature for share in shares] == ["msrp", "mileage", "days_on_market"]
     assert sum(share.importance for share in shares) == pytest.approx(1)
 
@@ -134,8 +197,9 @@ def test_prices_are_suggested_for_exactly_the_unpriced_vehicles(spark, sample_di
 
 def test_tuning_picks_the_least_error(spark, sample_dir, train, good_enough):
     grid = training.tune_forest(spark, sample_dir).orderBy("cv_rmse").collect()
-    assert {row[:3] for row in grid} == {(n, depth, len(train)) for n in (20, 40) for depth in (5, 10)}
-    assert [(row.is_best, row.test_rmse is None) for row in grid] == [(True, False)] + [(False, True)] * 3
+    assert {row[:3] for row in grid} == set(product((20, 40), (5, 10), [len(train)]))
+    assert [row.is_best for row in grid] == [True, False, False, False]
+    assert [row.test_rmse is None for row in grid] == [False, True, True, True]
     assert grid[0].test_rmse < good_enough
 
 
@@ -154,23 +218,27 @@ def test_a_folds_own_prices_cannot_reach_its_model(stored, forest):
 
 
 def test_backtest_trains_on_the_past_only(spark, sample_dir, listings):
-    quarter = listings.firstseen.map(lambda day: day.replace(month=(day.month - 1) // 3 * 3 + 1, day=1))
+    quarter = listings.firstseen.map(lambda day: date(day.year, (day.month - 1) // 3 * 3 + 1, 1))
     expected = []
     for start, tested in listings.groupby(quarter):
         past = listings[(listings.firstseen < start) & (listings.lastseen < start)]
         if len(past) >= 100:
-            expected.append((start, len(past), len(tested), error(tested.askprice, past.askprice.mean())))
+            flat = error(tested.askprice, past.askprice.mean())
+            expected.append((start, len(past), len(tested), flat))
     quarters = training.rolling_backtest(spark, sample_dir).collect()
     assert_same_rows([row[:4] for row in quarters], expected)
     assert all(row.forest_rmse < 0.7 * row.baseline_rmse for row in quarters)
 
 
-def test_boosting_and_the_forest_are_judged_on_the_same_rows(spark, sample_dir, held_out, good_enough):
+def test_boosting_and_the_forest_are_judged_on_the_same_rows(
+    spark, sample_dir, held_out, good_enough
+):
     priced = training.boosted_price_model(spark, sample_dir).toPandas()
     assert set(priced.vin) == set(held_out.vin)
     for model in ("forest", "boosted"):
         measured = error(priced.askprice, priced[f"{model}_price"])
-        assert priced[f"{model}_rmse"].unique() == pytest.approx([measured]) and measured < good_enough
+        assert priced[f"{model}_rmse"].unique() == pytest.approx([measured])
+        assert measured < good_enough
 
 
 def test_ranges_hold_most_prices_and_are_narrow(spark, sample_dir, train, good_enough):
@@ -186,7 +254,8 @@ def test_ranges_hold_most_prices_and_are_narrow(spark, sample_dir, train, good_e
 def test_linear_baseline_equals_numpy(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     rows = usable(data_dir).assign(one=1.0)
-    train, tested, terms = rows[rows.split == "train"], rows[rows.split == "test"], ["one", *FEATURES]
+    train, tested = rows[rows.split == "train"], rows[rows.split == "test"]
+    terms = ["one", *FEATURES]
     fit = np.linalg.lstsq(train[terms].to_numpy(float), train.askprice)[0]
     expected = (*fit.tolist(), len(train), len(tested), error(tested.askprice, tested[terms] @ fit))
     assert_same_rows(training.linear_price_baseline(spark, data_dir), [expected])
@@ -242,7 +311,9 @@ def test_retraining_judges_both_models_on_the_held_out_rows(spark, sample_dir, g
     assert outcome.promoted == (outcome.new_rmse < outcome.saved_rmse)
 
 
-def test_only_a_better_and_completely_stored_model_becomes_current(spark, stored, forest, tmp_path, monkeypatch):
+def test_only_a_better_and_completely_stored_model_becomes_current(
+    spark, stored, forest, tmp_path, monkeypatch
+):
     store, tested = ModelStore(spark, str(tmp_path)), held_out_side(stored)
     stump = fit_forest(train_side(stored), ForestSettings(num_trees=1, max_depth=1))
     assert not store.challenge(PriceModel(), tested).promoted
