@@ -16,8 +16,10 @@ from lotwise.jobs.retrain import run_retraining, run_tuning
 from lotwise.jobs.transform import CLEANED, MODEL, SCORED, run_scoring, run_transform
 from lotwise.models.forest import DEFAULT_FOREST, ForestSettings
 from lotwise.models.store import ModelStore
+from lotwise.quoting.lookup import mileage_ranges
 from lotwise.quoting.requests import FORM_FIELDS
 from lotwise.schemas import LISTING_UPDATE, PRICE_REQUEST
+from lotwise.sources.tables import write_table
 
 _ARCHIVES = "folder of ZIP archives"
 _CSV_FILES = "folder of listing CSV files"
@@ -33,6 +35,7 @@ def add_commands(commands) -> None:
     add("quarantine", _quarantine, input_dir=_CSV_FILES, output_dir=_OUTPUT)
 
     option = add("transform", _transform, input_dir=_CSV_FILES, output_dir=_OUTPUT).add_argument
+    option("--zipped", action="store_true", help="read ZIP archives without unpacking them")
     option("--strict", action="store_true", help="fail on a missing or unreadable date")
     option("--trees", type=int, default=DEFAULT_FOREST.num_trees, help="number of trees")
     option("--depth", type=int, default=DEFAULT_FOREST.max_depth, help="greatest depth")
@@ -47,9 +50,10 @@ def add_commands(commands) -> None:
     parser.add_argument(
         "--all-or-nothing", action="store_true", help="refuse the load if a vin is null or repeated"
     )
-    add("upsert", _upsert, input_dir=_TRANSFORMED, serving="folder of a Parquet serving table")
+    add_serving_arguments(add("upsert", _upsert, input_dir=_TRANSFORMED))
 
     add_serving_arguments(add("quote", _quote, requests=_REQUESTS, output=_OUTPUT))
+    add_serving_arguments(add("price-list", _price_list, output=_OUTPUT))
     parser = add("price", _price)
     add_serving_arguments(parser)
     for name in FORM_FIELDS:
@@ -81,7 +85,7 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
 def _transform(spark: SparkSession, args: Namespace) -> None:
     """Clean the listings, train the price model, price them all and summarise them."""
     settings = ForestSettings(num_trees=args.trees, max_depth=args.depth)
-    run_transform(spark, args.input_dir, args.output_dir, args.strict, settings)
+    run_transform(spark, args.input_dir, args.output_dir, args.strict, settings, args.zipped)
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
@@ -105,13 +109,16 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     table = serving_table(spark, args)
     if not args.all_or_nothing:
         load.run_load(spark, args.input_dir, table)
-    elif load.reload(_scored(spark, args), table).status == "refused":
+        return
+    outcome = load.reload(_scored(spark, args), table)
+    print(outcome)
+    if outcome.status == "refused":
         raise SystemExit("the load was refused")
 
 
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Add or replace the scored listings in the serving table and keep its other cars."""
-    table = load.cars_in_folder(spark, args.serving)
+    table = serving_table(spark, args)
     load.upsert(_scored(spark, args), table, f"{args.input_dir}/{load.REJECTED}")
 
 
@@ -120,6 +127,11 @@ def _quote(spark: SparkSession, args: Namespace) -> None:
     run_quotes(_requests(spark, args), serving_table(spark, args), args.output)
 
 
+def _price_list(spark: SparkSession, args: Namespace) -> None:
+    """List the mileage ranges of the serving table, each with the price that it is quoted at."""
+    write_table(mileage_ranges(serving_table(spark, args).read()), args.output)
+
+
 def _price(spark: SparkSession, args: Namespace) -> None:
     """Answer a single price request from the serving table."""
     form = {name: getattr(args, name) for name in FORM_FIELDS}

@@ -11,10 +11,11 @@ from lotwise.models.node_forest import NodeForest
 from lotwise.models.store import ModelStore
 from lotwise.schemas import CLEANED_LISTING, LISTING_UPDATE, PRICE_REQUEST, RAW_LISTING
 from lotwise.sources.keyed_table import KeyedTable
+from lotwise.sources.tables import parquet_stream
 from lotwise.streaming import listings, monitors
 from lotwise.streaming.live_pricing import LivePricing
 from lotwise.streaming.quotes import QUOTE, BatchLog, start_quoting
-from lotwise.streaming.runner import StreamRunner, parquet_stream, wait_for
+from lotwise.streaming.runner import StreamRunner, wait_for
 
 _FOREST = "folder that the retrain command keeps its forests in, or a Parquet table of nodes"
 

@@ -11,12 +11,10 @@ from lotwise.jobs.quote import run_quotes
 from lotwise.jobs.transform import run_transform
 from lotwise.listings.serving import ServingTable
 from lotwise.sources.filesystem import Location
-from lotwise.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
-EXTRACTED = "extract/files"
-MANIFEST = "extract/manifest"
+EXTRACTED = "extract"
 QUOTES = "quotes"
 
 
@@ -30,9 +28,7 @@ def run_all(
     """
     extracted, quotes = f"{work_dir}/{EXTRACTED}", f"{work_dir}/{QUOTES}"
     stages = {
-        "extract": lambda: write_table(
-            run_extract(spark, archive_dir, extracted), f"{work_dir}/{MANIFEST}"
-        ),
+        "extract": lambda: run_extract(spark, archive_dir, extracted),
         "transform": lambda: run_transform(spark, extracted, work_dir),
         "load": lambda: run_load(spark, work_dir, table),
         "quote": lambda: run_quotes(requests, table, quotes),

@@ -3,11 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.sources.archives import ArchiveFolder
+from lotwise.sources.tables import write_table
+
+# Where the outputs go, below the output folder.
+FILES = "files"
+MANIFEST = "manifest"
 
 
 def run_extract(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Unpack each sound archive into its own folder, log the corrupt ones and list the outcome."""
+    """Unpack each sound archive into its own folder and log the corrupt ones.
+
+    Returns the stored manifest, which lists every file written and every archive that gave none.
+    """
     archives = ArchiveFolder(spark, input_dir)
     archives.report_corrupt()
-    archives.unpack(output_dir)
-    return archives.manifest()
+    archives.unpack(f"{output_dir}/{FILES}")
+    return write_table(archives.manifest(), f"{output_dir}/{MANIFEST}")

@@ -18,6 +18,8 @@ class ServingTable(Protocol):
 
     def replace(self, rows: DataFrame) -> None: ...
 
+    def upsert(self, rows: DataFrame) -> None: ...
+
     def read(self) -> DataFrame: ...
 
 
@@ -30,10 +32,3 @@ def publishable(scored: DataFrame) -> Screened:
     """The rows that a load would publish, and those it would reject for their vin."""
     accepted, rejected = screen_keys(scored, SERVING_KEY)
     return Screened(as_served(accepted), rejected)
-
-
-def served_figures(cars: DataFrame) -> DataFrame:
-    """One row that shows at a glance which load a serving table holds."""
-    return cars.selectExpr(
-        "count(*) AS row_count", "avg(mileage) AS avg_mileage", "max(lastseen) AS latest_seen"
-    )

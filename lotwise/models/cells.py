@@ -9,7 +9,7 @@ the bins and for these cells, and MLlib learns from the cells: about 37,000 at m
 import math
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.columns import array_of
@@ -35,10 +35,9 @@ def training_cells(train: DataFrame, bins: int) -> DataFrame | None:
     misses all of it. MLlib draws those samples by position. The layout therefore depends on the
     cells alone: the same rows give the same model on any cluster, also after losing a partition.
     """
-    rows, *quantiles = train.agg(F.count("*"), *[_quantiles(f, bins) for f in FEATURES]).first()
+    rows, typical = _typical_values(train, bins)
     if rows == 0:
         return None
-    typical = {f: sorted(set(values)) for f, values in zip(FEATURES, quantiles, strict=True)}
     binned = train.select(*FEATURES, LABEL)
     for feature, values in typical.items():
         halfway = [low / 2 + high / 2 for low, high in pairwise(values)]
@@ -59,8 +58,19 @@ def training_cells(train: DataFrame, bins: int) -> DataFrame | None:
     )
 
 
-def _quantiles(feature: str, bins: int) -> Column:
+def _typical_values(train: DataFrame, bins: int) -> tuple[int, dict[str, list[float]]]:
+    """The number of rows, and per feature the distinct centres of ``bins`` equally filled bins."""
     # Three digits leave 900 values per power of ten, few enough to count exactly. A sketch would
     # give other bins for another partitioning.
+    rounded = F.array(*[leading_digits(feature, _DIGITS) for feature in FEATURES])
     centres = array_of((number + 0.5) / bins for number in range(bins))
-    return F.percentile(leading_digits(feature, _DIGITS), centres)
+    features = (
+        train.select(F.posexplode(rounded).alias("feature", "value"))
+        .groupBy("feature", "value")
+        .count()
+        .groupBy("feature")
+        .agg(F.sum("count").alias("rows"), F.percentile("value", centres, F.col("count")))
+        .collect()
+    )
+    typical = {FEATURES[number]: sorted(set(values)) for number, _, values in sorted(features)}
+    return features[0].rows if features else 0, typical

@@ -33,10 +33,10 @@ def with_split(listings: DataFrame) -> DataFrame:
     return listings.withColumn("split", F.when(is_usable(), side()))
 
 
-def examples(listings: DataFrame, *further_columns: str) -> DataFrame:
+def examples(listings: DataFrame) -> DataFrame:
     """Vin, features, label and ``split`` of the usable listings."""
     usable = listings.where(is_usable())
-    return usable.select("vin", *FEATURES, LABEL, side().alias("split"), *further_columns)
+    return usable.select("vin", *FEATURES, LABEL, side().alias("split"))
 
 
 def train_side(rows: DataFrame) -> DataFrame:

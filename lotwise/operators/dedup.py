@@ -1,7 +1,9 @@
 """Choosing one whole row per key."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -28,6 +30,21 @@ def greatest_row_per_key(
     return _row_per_key(F.max, rows, keys, order, aggregates)
 
 
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key of a table or stream in which rows with equal keys are copies.
+
+    For a table Spark thins the copies out before it shuffles. For a stream it doesn't, and a flood
+    of one message would land on one task, so there each Arrow batch is thinned out first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), value_set=batch[key]))
+
+    thinned = rows.mapInArrow(thin_out, rows.schema) if rows.isStreaming else rows
+    return thinned.dropDuplicates([key])
+
+
 def _row_per_key(
     choose: Callable[[Column], Column],
     rows: DataFrame,

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +27,8 @@ ROWS_PER_CELL = 50_000
 
 _MAX_SLICES = 1 << 18
 _MAX_SCOUTS = 1 << 19
-_MAX_SCOUTS_PER_CELL = 1024
+_MAX_SCOUTS_PER_CELL = 256
+_QUANTILES = 256
 # An index is larger than its rows, and every Python worker of an executor holds its own copy.
 _INDEX_OVERHEAD = 8
 
@@ -63,7 +64,7 @@ def nearest_point_join(
     else:
         tasks = points.sparkSession.sparkContext.defaultParallelism
         slices = min(max(math.ceil(count / rows_per_cell), 2 * tasks), _MAX_SLICES)
-        cells = _with_cells(points, axes, slices)
+        cells = _with_cells(points, axes, scale, slices)
         visits = materialize(_route(probes, _scouts(cells, axes, slices), axes, scale))
         found = _search_cells(visits, cells, axes, scale, result, rows_per_cell)
         matches = least_row_per_key(found, ["probe"], ["distance", "point"])
@@ -83,15 +84,25 @@ def _search_everywhere(
     return probes.mapInArrow(search, result)
 
 
-def _with_cells(points: DataFrame, axes: list[str], slices: int) -> DataFrame:
-    """Tile all axes but the last by quantiles, then cut the tiles into slices along the last."""
-    tiles = max(2, round(slices ** (1 / len(axes))))
-    all_cuts = points.agg(*[approx_cuts(axis, tiles) for axis in axes]).first()
+def _with_cells(points: DataFrame, axes: list[str], scale: np.ndarray, slices: int) -> DataFrame:
+    """Tile the narrower axes by quantiles, then cut the tiles into slices along the widest.
+
+    Each axis is divided in proportion to its weighted spread, so that cells come out near cubes.
+    """
+    quantiles = np.array(points.agg(*[approx_cuts(axis, _QUANTILES) for axis in axes]).first())
+    spread = scale * (quantiles[:, -_QUANTILES // 8] - quantiles[:, _QUANTILES // 8])
+    parts = np.ones(len(axes), dtype=int)
+    while parts.prod() < slices:
+        parts[(spread / parts).argmax()] += 1
+
+    widest, *narrower = np.argsort(-parts)
     tiled = points.withColumn("tile", F.lit(0).cast("bigint"))
-    for axis, cuts in zip(axes[:-1], all_cuts):
-        tiled = with_bin(tiled, "bin", axis, cuts, cut_in_bin_below=True)
+    for axis in narrower:
+        tiles = int(parts[axis])
+        cuts = quantiles[axis, np.arange(1, tiles) * (_QUANTILES - 1) // tiles]
+        tiled = with_bin(tiled, "bin", axes[axis], cuts, cut_in_bin_below=True)
         tiled = tiled.withColumn("tile", F.col("tile") * tiles + F.col("bin")).drop("bin")
-    sliced = slice_in_order(tiled, ["tile", *reversed(axes)], slices)
+    sliced = slice_in_order(tiled, ["tile", *[axes[axis] for axis in (widest, *narrower)]], slices)
     return sliced.select(*axes, "point", (F.col("tile") * slices + F.col(SLICE)).alias("cell"))
 
 
@@ -142,19 +153,22 @@ def _search_cells(
 ) -> DataFrame:
     """Search each cell for its visitors. A much-visited cell is copied and shares them out."""
     # One row per cell, and the number of cells is capped.
-    demand = F.broadcast(
-        visits.groupBy("cell").agg(F.ceil(F.count("*") / rows_per_cell).alias("copies"))
-    )
-    visitors = visits.join(demand, "cell").select(
-        "cell", F.pmod(F.xxhash64("probe"), F.col("copies")).alias("copy"), *axes, "probe"
-    )
-    every_copy = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("copies") - 1))
-    copies = cells.join(demand, "cell").select("cell", every_copy.alias("copy"), *axes, "point")
+    demand = visits.groupBy("cell").count().toArrow()
+    copies = np.ceil(demand["count"].to_numpy() / rows_per_cell).astype(np.int32)
+    first = copies.cumsum(dtype=np.int32) - copies
+    numbering = pa.table({"cell": demand["cell"], "first": first, "copies": copies})
+    numbering = F.broadcast(visits.sparkSession.createDataFrame(numbering))
+    tasks = int(np.clip(copies.sum(), 1, _MAX_SLICES))
+
+    def by_copy(rows: DataFrame, copy: str, payload: str) -> GroupedData:
+        numbered = rows.join(numbering, "cell").selectExpr(f"{copy} AS copy", *axes, payload)
+        return numbered.repartitionById(tasks, "copy").groupBy("copy")
 
     def search(probes: pa.Table, points: pa.Table) -> pa.Table:
         ranked = points.sort_by("point")
         tree = BoxTree.of_points(coordinates(ranked, axes), scale)
         return with_nearest(probes, ranked, tree, axes)
 
-    groups = visitors.groupBy("cell", "copy").cogroup(copies.groupBy("cell", "copy"))
-    return groups.applyInArrow(search, result)
+    visitors = by_copy(visits, "first + pmod(hash(probe), copies)", "probe")
+    hosts = by_copy(cells, "explode(sequence(first, first + copies - 1))", "point")
+    return visitors.cogroup(hosts).applyInArrow(search, result)

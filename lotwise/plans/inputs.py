@@ -14,9 +14,9 @@ def cleaned_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(read_table(spark, data_dir, "raw_listings"))
 
 
-def stored_examples(spark: SparkSession, data_dir: str, *further_columns: str) -> DataFrame:
+def stored_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's usable listings with their split, stored for the many passes of training."""
-    return materialize(examples(cleaned_listings(spark, data_dir), *further_columns))
+    return materialize(examples(cleaned_listings(spark, data_dir)))
 
 
 def saved_forest(spark: SparkSession, data_dir: str) -> NodeForest:

@@ -7,10 +7,10 @@ from lotwise.plans.inputs import saved_forest
 from lotwise.schemas import CLEANED_LISTING, TABLES
 from lotwise.scratch import scratch_folder
 from lotwise.sources.keyed_table import KeyedTable
-from lotwise.sources.tables import read_table, table_path
+from lotwise.sources.tables import parquet_stream, read_table, table_path
 from lotwise.streaming import listings, monitors
 from lotwise.streaming.quotes import QUOTE, BatchLog, start_quoting
-from lotwise.streaming.runner import StreamRunner, parquet_stream, wait_for
+from lotwise.streaming.runner import StreamRunner, wait_for
 
 
 def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,9 @@ def comparables(requests: DataFrame, cars: DataFrame, count: int = 5) -> DataFra
     """
     requests = materialize(requests.select("request_id", F.col("mileage").alias("wanted")))
     ranked = _closest_cars(requests.select("wanted").distinct(), cars, count)
+    distance = F.abs(F.col("mileage") - F.col("wanted")).alias("distance")
     return lookup_join(requests, ranked, ["wanted"], "inner").select(
-        "request_id", "match_rank", "vin", "mileage", "distance", "price", "predicted_price"
+        "request_id", "match_rank", "vin", "mileage", distance, "price", "predicted_price"
     )
 
 
@@ -94,37 +95,35 @@ def model_quotes(checked: DataFrame, forest: NodeForest) -> DataFrame:
 def _closest_cars(mileages: DataFrame, cars: DataFrame, count: int) -> DataFrame:
     """The ranked cars for each ``wanted`` mileage.
 
-    The cars' mileages divide the line into numbered gaps. A car can be chosen only if it is among
-    the first ``count`` of its mileage, and only from the gaps that have fewer than ``count`` cars
-    between them and it. So each gap has a fixed number of contenders, however crowded or sparse
-    its surroundings are.
+    Only the first ``count`` cars of a mileage can be chosen. Those are numbered in order of
+    mileage, and each wanted mileage looks at the ``count`` places before it and after it, however
+    crowded or sparse its surroundings are.
     """
-    seat = F.row_number().over(Window.partitionBy("mileage").orderBy("vin"))
+    at_mileage = Window.partitionBy("mileage")
+    details = ["vin", "mileage", "price", "predicted_price"]
     shortlist = (
         candidates(cars)
-        .select("vin", "mileage", "price", "predicted_price", seat.alias("seat"))
+        .select(*details, F.row_number().over(at_mileage.orderBy("vin")).alias("seat"))
         .where(F.col("seat") <= count)
+        .withColumn("seats", F.count("*").over(at_mileage))
     )
     line = shortlist.unionByName(mileages, allowMissingColumns=True)
-    opens_gap = F.col("seat").eqNullSafe(1).cast("int")
+    line = line.withColumn("miles", F.coalesce("wanted", "mileage"))
+    is_car = F.isnotnull("seat")
     line = materialize(
-        ordered_scan(
-            line.withColumn("place", F.coalesce("wanted", "mileage")),
-            [],
-            ["place", "mileage", "seat"],
-            gap=running_sum(opens_gap),
-        )
+        ordered_scan(line, [], ["miles", "mileage", "seat"], place=running_sum(is_car.cast("int")))
     )
-    gap, spare = F.col("gap"), count - F.col("seat")
-    contenders = line.where(F.isnotnull("seat")).select(
-        *shortlist.columns, F.explode(F.sequence(gap - 1 - spare, gap + spare)).alias("gap")
+    # Seen from above, the cars of one mileage change places, so that the lowest vin is met first.
+    sides = F.expr("stack(2, false, place, true, place + seats + 1 - 2 * seat) AS (below, place)")
+    seated = line.where(is_car).select(*details, sides)
+    in_view = (
+        line.where(~is_car)
+        .withColumn("step", F.explode(F.sequence(F.lit(1 - count), F.lit(count))))
+        .selectExpr("wanted", "step <= 0 AS below", "place + step AS place")
     )
-    placed = line.where(F.isnull("seat")).select("wanted", "gap")
-    contenders = contenders.join(placed.select("gap").distinct(), "gap", "left_semi")
     rank = F.row_number().over(Window.partitionBy("wanted").orderBy(*closest_first("wanted")))
     return (
-        lookup_join(placed, contenders, ["gap"], "inner")
-        .withColumns({"distance": F.abs(F.col("mileage") - F.col("wanted")), "match_rank": rank})
+        lookup_join(in_view, seated, ["below", "place"], "inner")
+        .select("wanted", rank.alias("match_rank"), *details)
         .where(F.col("match_rank") <= count)
-        .drop("gap", "seat")
     )

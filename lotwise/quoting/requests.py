@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.columns import all_of, all_that_apply
 from lotwise.functions.numbers import parse_form_decimal, parse_form_integer
+from lotwise.operators.dedup import drop_copies
 
 FORM_FIELDS = ("mileage", "msrp", "days_on_market", "ask_price")
 
@@ -27,7 +28,7 @@ def checked_requests(log: DataFrame) -> DataFrame:
         parse_form_decimal("ask_price").alias("ask_price"),
     )
     checked = ("http_method", *FORM_FIELDS)
-    return typed.dropDuplicates(["request_id"]).select(
+    return drop_copies(typed, "request_id").select(
         "request_id",
         "requested_at",
         all_of(F.isnotnull(name) for name in checked).alias("is_valid"),

@@ -1,8 +1,9 @@
 """Spark session helpers. Library functions work with whatever session their input belongs to."""
 
 import sys
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any, TypeVar
 
@@ -12,7 +13,11 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Left to itself, Spark starts a task for every single file or folder that it has to look up.
+FEW_LISTING_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
+
 _DEFAULTS = {
+    **FEW_LISTING_TASKS,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression triples the time to build a plan.
@@ -30,6 +35,19 @@ def build_session(
     return builder.getOrCreate()
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, fill in those of the settings that the session leaves open."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the tasks run inside the application's own JVM."""
     master = spark.sparkContext.master

@@ -31,21 +31,22 @@ class ArchiveFolder:
     """The archives in a folder, which are left in place.
 
     Creating it reads every archive in full once, because an archive counts only if all of it is
-    sound. The unit of work is a run of members of about ``part_bytes``, so one large archive
+    sound. The unit of work is a run of members of up to ``part_bytes``, so one large archive
     keeps many tasks busy. Files whose names begin with '.' or '_' are skipped, as Spark does.
     """
 
     def __init__(self, spark: SparkSession, folder: str, part_bytes: int = PART_BYTES):
-        self._spark, self._part_bytes = spark, part_bytes
-        self._folder = _subtree(spark, folder)
+        self._spark, self._folder = spark, _subtree(spark, folder)
         entries = self._folder.get_file_info(fs.FileSelector(""))
         files = [entry for entry in entries if entry.is_file and entry.base_name[0] not in "._"]
         packed_bytes = sum(entry.size for entry in files)
         self._tasks = max(
             spark.sparkContext.defaultParallelism, packed_bytes // _PACKED_BYTES_PER_TASK
         )
+        # A small delivery gets smaller runs, so that its largest archive is shared out too.
+        self._part_bytes = min(part_bytes, max(packed_bytes // self._tasks, zip_tasks.CHUNK_BYTES))
         names = pa.table({"archive_name": pa.array([f.base_name for f in files], pa.string())})
-        listing = partial(zip_tasks.list_parts, part_bytes=part_bytes)
+        listing = partial(zip_tasks.list_parts, part_bytes=self._part_bytes)
         parts = self._run(listing, spark.createDataFrame(names), _PART)
         self._checked = materialize(self._run(zip_tasks.check_part, self._spread(parts), _CHECKED))
 
@@ -114,6 +115,13 @@ class ArchiveFolder:
         return work.mapInArrow(task, schema)
 
 
+def read_zipped_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV records of a folder's sound archives. The corrupt ones are logged."""
+    archives = ArchiveFolder(spark, folder)
+    archives.report_corrupt()
+    return archives.listings()
+
+
 def _subtree(spark: SparkSession, folder: str) -> fs.FileSystem:
     files, path = zip_tasks.open_folder(Location(spark, folder).qualified())
     return fs.SubTreeFileSystem(path, files)

@@ -16,6 +16,8 @@ from lotwise.functions.numbers import parse_csv_number
 from lotwise.operators.joins import lookup_join
 from lotwise.schemas import AMOUNTS, RAW_LISTING
 from lotwise.scratch import materialize
+from lotwise.session import FEW_LISTING_TASKS, session_defaults
+from lotwise.sources.tables import BATCH_BYTES
 
 _FIELDS_AS_TEXT = ", ".join(f"{name} string" for name in RAW_LISTING.names)
 _FILE_CHOICE = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": "true"}
@@ -24,18 +26,18 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+[^,]*+'
 _SEVEN_FIELDS = rf"\A(?:{_FIELD},){{{len(RAW_LISTING) - 1}}}"
 
 
-def read_listing_csv(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def read_listing_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The records of every ``.csv`` file below ``folder``, each with its ``file_name``.
 
-    Pass ``spark.read`` for the files that are there, ``spark.readStream`` for those to come.
     Large files are split over many tasks.
     """
-    text = reader.schema(_FIELDS_AS_TEXT).options(header=True, **_DIALECT, **_FILE_CHOICE)
-    fields = {name: F.nullif(_without_return(name), F.lit("")) for name in RAW_LISTING.names}
-    records = text.csv(folder).select(
-        _file_name().alias("file_name"), *[field.alias(name) for name, field in fields.items()]
-    )
-    return with_typed_amounts(records)
+    with session_defaults(spark, FEW_LISTING_TASKS):
+        return _records(spark.read, folder)
+
+
+def stream_listing_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``read_listing_csv``, as a stream that also takes the files still to come."""
+    return _records(spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES), folder)
 
 
 def read_numbered_lines(
@@ -50,17 +52,15 @@ def read_numbered_lines(
     lines in the blocks before it. For that the lines are stored once; ``prepare`` may add or
     replace columns on the way there.
     """
-    lines = (
-        spark.read.options(**_FILE_CHOICE)
-        .text(folder, lineSep=_DIALECT["lineSep"])
-        .select(
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_serial"),
-            (~is_blank("value")).alias("_filled"),
-            _file_name().alias("file_name"),
-            _without_return("value").alias("line_text"),
-        )
+    with session_defaults(spark, FEW_LISTING_TASKS):
+        text = spark.read.options(**_FILE_CHOICE).text(folder, lineSep=_DIALECT["lineSep"])
+    lines = text.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_serial"),
+        (~is_blank("value")).alias("_filled"),
+        _file_name().alias("file_name"),
+        _without_return("value").alias("line_text"),
     )
     lines = materialize(prepare(lines))
     whole_file = Window.partitionBy("_path")
@@ -105,6 +105,12 @@ def is_blank(line: ColumnOrName) -> Column:
     return ~as_column(line).rlike(r"[^\x00-\x20]")
 
 
+def _records(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    text = reader.schema(_FIELDS_AS_TEXT).options(header=True, **_DIALECT, **_FILE_CHOICE)
+    fields = [F.nullif(_without_return(name), F.lit("")).alias(name) for name in RAW_LISTING.names]
+    return with_typed_amounts(text.csv(folder).select(_file_name().alias("file_name"), *fields))
+
+
 def _without_return(text: ColumnOrName) -> Column:
     text = as_column(text)
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)

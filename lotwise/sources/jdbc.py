@@ -4,13 +4,14 @@ import logging
 import math
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotwise.session import runs_in_one_process
@@ -20,6 +21,7 @@ log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.lotwise.database.url"
 
+_COPY = "copy_mark"
 _EMBEDDED_URL = "jdbc:derby:memory:lotwise;create=true"
 _TABLE_NAME = re.compile(r"([A-Za-z]\w*\.)?[A-Za-z]\w*", re.ASCII)
 
@@ -73,27 +75,18 @@ class JdbcTable:
                 raise
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content, keeping its definition and key.
+        """Make ``rows`` the table's whole content, keeping its definition and key."""
+        self._load(rows, lambda _: self._dialect.clear_table.format(table=self.name))
 
-        The tasks fill a staging table, and one transaction then swaps the rows, so a failure at
-        any point leaves the old content. A task that is run again after it has committed leaves
-        copies in the staging table; these are folded in the swap.
-        """
-        self.create_if_absent()
-        offered = rows.count()
-        log.info("loading %d rows into %s", offered, self.name)
-        staging = f"{self.name}_load_{uuid.uuid4().hex[:12]}"
-        columns = ", ".join(f'"{name}"' for name in self._types)
-        self.execute(f"CREATE TABLE {staging} ({self._definitions()})")
-        try:
-            self._append(rows, staging)
-            select = "SELECT" if self._count(staging) == offered else "SELECT DISTINCT"
-            self.execute(
-                self._dialect.clear_table.format(table=self.name),
-                f"INSERT INTO {self.name} ({columns}) {select} {columns} FROM {staging}",
-            )
-        finally:
-            self.execute(f"DROP TABLE {staging}")
+    def upsert(self, rows: DataFrame) -> None:
+        """Add or replace the row of each key in ``rows``."""
+        key = f'"{self.key}"'
+
+        def make_room(staging: str) -> str:
+            self._index(staging)
+            return f"DELETE FROM {self.name} WHERE {key} IN (SELECT {key} FROM {staging})"
+
+        self._load(rows, make_room)
 
     def read(self) -> DataFrame:
         """Every row once. Tasks read equally filled ranges of the key, each through its index."""
@@ -111,14 +104,52 @@ class JdbcTable:
             for text in statements:
                 statement.execute(text)
 
-    def _append(self, rows: DataFrame, table: str) -> None:
+    def _load(self, rows: DataFrame, make_room: Callable[[str], str]) -> None:
+        """Let the tasks fill a staging table, then move its rows over in one transaction.
+
+        ``make_room`` gives, for the staging table, the statement that removes the outgoing rows. A
+        failure at any point leaves the old content.
+        """
+        self.create_if_absent()
+        offered = rows.count()
+        log.info("loading %d rows into %s", offered, self.name)
+        staging = f"{self.name}_load_{uuid.uuid4().hex[:12]}"
+        columns = ", ".join(f'"{name}"' for name in self._types)
+        self.execute(f'CREATE TABLE {staging} ({self._definitions()}, "{_COPY}" DOUBLE PRECISION)')
+        try:
+            self._append(rows, staging)
+            source = self._without_copies(staging, offered)
+            self.execute(
+                make_room(staging),
+                f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {source}",
+            )
+        finally:
+            self.execute(f"DROP TABLE {staging}")
+
+    def _append(self, rows: DataFrame, staging: str) -> None:
         stored = self._dialect.to_stored(rows, self.schema, self.key)
         # The shuffle limits the connections without limiting the tasks that compute the rows.
-        writer = stored.repartition(self.database.connections, self.key).write
-        writer.option("batchsize", self.database.batch_size).jdbc(
-            self.database.url, table, "append", self.database.properties()
+        shares = stored.repartition(self.database.connections, self.key)
+        # Unlike Spark's rand, this gives other numbers when a task is run again.
+        mark = F.reflect(F.lit("java.lang.Math"), F.lit("random")).cast("double")
+        shares.withColumn(_COPY, mark).write.option("batchsize", self.database.batch_size).jdbc(
+            self.database.url, staging, "append", self.database.properties()
         )
 
+    def _without_copies(self, staging: str, offered: int) -> str:
+        """The staged rows, less those that a task wrote again after it had already committed."""
+        key = f'"{self.key}"'
+        if self._count(staging) == offered or self._count(staging, f"DISTINCT {key}") != offered:
+            return staging
+        self._index(staging)
+        return (
+            f"{staging} kept WHERE NOT EXISTS (SELECT 1 FROM {staging} other"
+            f' WHERE other.{key} = kept.{key} AND other."{_COPY}" < kept."{_COPY}")'
+        )
+
+    def _index(self, staging: str) -> None:
+        self.execute(f'CREATE INDEX index_{uuid.uuid4().hex} ON {staging} ("{self.key}")')
+
     def _key_ranges(self) -> list[str]:
         rows = self._count(self.name)
         step = max(math.ceil(rows / self.database.connections), self.database.batch_size)
@@ -141,8 +172,8 @@ class JdbcTable:
             for name, sql_type in self._types.items()
         )
 
-    def _count(self, table: str) -> int:
-        return int(self._first_column(f"SELECT COUNT(*) FROM {table}")[0])
+    def _count(self, table: str, what: str = "*") -> int:
+        return int(self._first_column(f"SELECT COUNT({what}) FROM {table}")[0])
 
     def _first_column(self, query: str) -> list[str]:
         with self._transaction() as statement:

@@ -8,6 +8,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lotwise.schemas import TABLES
+from lotwise.sources.filesystem import Location
+
+# The most input that one batch of a stream takes on, so that a backlog is saved step by step.
+BATCH_BYTES = 64 << 30
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,6 +24,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def parquet_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet files that land in a folder, or a single file, as a stream."""
+    if not Location(spark, path).is_folder():
+        # A stream's path must be a folder or a pattern; this one matches just the file.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return its rows as stored."""
     rows.write.parquet(path, mode="overwrite")

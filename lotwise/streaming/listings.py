@@ -11,7 +11,7 @@ from lotwise.listings.updates import rejected_updates, winning_updates
 from lotwise.models.node_forest import NodeForest
 from lotwise.schemas import CLEANED_LISTING, SERVED_CAR, extended
 from lotwise.scratch import temporary_scratch
-from lotwise.sources.csv_files import read_listing_csv
+from lotwise.sources.csv_files import stream_listing_csv
 from lotwise.sources.keyed_table import KeyedTable
 from lotwise.streaming.runner import StreamRunner
 
@@ -23,7 +23,7 @@ def start_csv_ingest(
     spark: SparkSession, landing_dir: str, table_path: str, runner: StreamRunner
 ) -> StreamingQuery:
     """Append the complete records of each new CSV file to a Parquet table."""
-    records = drop_incomplete(read_listing_csv(spark.readStream, landing_dir))
+    records = drop_incomplete(stream_listing_csv(spark, landing_dir))
     return runner.append("ingest", with_market_dates(records), table_path)
 
 

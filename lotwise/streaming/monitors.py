@@ -9,6 +9,7 @@ from lotwise.listings.cleaning import with_market_dates
 from lotwise.models.features import is_usable
 from lotwise.models.metrics import residual
 from lotwise.models.node_forest import NodeForest
+from lotwise.operators.dedup import drop_copies
 from lotwise.quoting.requests import checked_requests
 from lotwise.sources.keyed_table import KeyedTable
 
@@ -31,10 +32,9 @@ def daily_model_error(updates: DataFrame, forest: NodeForest) -> DataFrame:
     """Bias and error of the forest on each ``observed_date``; a repeated sighting counts once."""
     priced = forest.predict(with_market_dates(updates).where(is_usable()))
     day = F.col("observed_at").cast("date").alias("observed_date")
+    misses = priced.select("update_id", day, residual().alias("residual"))
     return (
-        priced.select("update_id", day, residual().alias("residual"))
-        .where(F.isnotnull("residual"))
-        .dropDuplicates(["update_id"])
+        drop_copies(misses.where(F.isnotnull("residual")), "update_id")
         .groupBy("observed_date")
         .agg(
             F.count("*").alias("update_count"),

@@ -1,18 +1,15 @@
-"""Reading tables as streams, and starting streaming queries."""
+"""Starting streaming queries and waiting for them."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from lotwise.sources.filesystem import Location
+from lotwise.session import session_defaults
 from lotwise.sources.keyed_table import KeyedTable
 
-_BATCH_BYTES = 64 << 30
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # State that is never expired belongs on disk. A batch should upload only what it changed, and
 # not read each key before writing it just to keep a count.
@@ -26,17 +23,6 @@ _STATE_DEFAULTS = {
 _starting = Lock()
 
 
-def parquet_stream(
-    spark: SparkSession, path: str, schema: StructType, batch_bytes: int = _BATCH_BYTES
-) -> DataFrame:
-    """The Parquet files that land in a folder, or a single file, in batches of bounded size."""
-    location = Location(spark, path)
-    if not location.is_folder():
-        # A stream's path must be a folder or a pattern; this one matches just the file.
-        path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
-
-
 @dataclass(frozen=True)
 class StreamRunner:
     """Starts queries that keep their progress below ``checkpoint_dir``, each under its name.
@@ -67,7 +53,8 @@ class StreamRunner:
     def _start(self, name: str, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         progress = f"{self.checkpoint_dir}/{name}"
-        with _starting, _state_defaults(rows.sparkSession):
+        # A starting query takes a copy of the session's settings.
+        with _starting, session_defaults(rows.sparkSession, _STATE_DEFAULTS):
             return writer.trigger(**trigger).start(checkpointLocation=progress)
 
 
@@ -79,16 +66,3 @@ def wait_for(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open; a starting query copies them."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyarrow import fs
 
-from lotwise.jobs.extract import run_extract
+from lotwise.jobs.extract import FILES, run_extract
 from lotwise.sources import zip_tasks
 from lotwise.sources.archives import ArchiveFolder
 from lotwise.sources.csv_files import read_listing_csv
@@ -52,17 +52,18 @@ def test_extract_writes_sound_archives_and_reports_the_others(spark, tmp_path, c
     listed += [(name, None, "empty", None, None) for name in EMPTY]
     assert_same_rows(manifest, listed)
     written = {f"{archive}/{name}": text for archive in COPIES for name, text in MEMBERS.items()}
-    assert files_below(output) == written
-    assert {path.name for path in output.iterdir()} == set(COPIES)
+    assert files_below(output / FILES) == written
+    assert {path.name for path in (output / FILES).iterdir()} == set(COPIES)
     assert all(name in caplog.text for name in CORRUPT)
     assert {path.name for path in Path(folder).iterdir()} == set(DELIVERY)
 
 
 def test_a_rerun_repairs_what_a_stop_left_unfinished(spark, tmp_path):
     folder, output = write_files(tmp_path / "in", {"one.zip": SOUND}), tmp_path / "out"
-    write_files(output, {"one.zip/a.csv": "half a fi"})
+    write_files(output / FILES, {"one.zip/a.csv": "half a fi"})
     run_extract(spark, folder, str(output))
-    assert files_below(output) == {f"one.zip/{name}": text for name, text in MEMBERS.items()}
+    written = {f"one.zip/{name}": text for name, text in MEMBERS.items()}
+    assert files_below(output / FILES) == written
 
 
 def test_no_member_escapes_hides_or_replaces_another(spark, tmp_path):
@@ -74,12 +75,12 @@ def test_no_member_escapes_hides_or_replaces_another(spark, tmp_path):
     ]
     archive = zipped((name, f"{HEADER}\nV{number}") for number, name in enumerate(names))
     output = tmp_path / "deep" / "out"
-    run_extract(spark, write_files(tmp_path / "in", {"evil.zip": archive}), str(output))
+    ArchiveFolder(spark, write_files(tmp_path / "in", {"evil.zip": archive})).unpack(str(output))
 
     written = [path for path in tmp_path.rglob("*") if path.is_file() and path.suffix != ".zip"]
     assert len(written) == len(names)
     assert all(path.is_relative_to(output / "evil.zip") for path in written)
-    vins = read_listing_csv(spark.read, str(output)).select("vin")
+    vins = read_listing_csv(spark, str(output)).select("vin")
     assert_same_rows(vins, [(f"V{number}",) for number in range(len(names))])
 
 

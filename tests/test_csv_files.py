@@ -43,7 +43,7 @@ RECORDS = [(name, *record) for name in FIRST_LINE_NO for _, record, _ in LINES]
 
 
 def test_fields_bind_by_position_and_bad_values_become_null(spark, tmp_path):
-    assert_same_rows(read_listing_csv(spark.read, write_files(tmp_path, FILES)), RECORDS)
+    assert_same_rows(read_listing_csv(spark, write_files(tmp_path, FILES)), RECORDS)
 
 
 def test_zipped_files_give_the_same_records(spark, tmp_path):
@@ -52,7 +52,7 @@ def test_zipped_files_give_the_same_records(spark, tmp_path):
 
 
 def test_a_folder_without_files_gives_no_records(spark, tmp_path):
-    assert read_listing_csv(spark.read, str(tmp_path)).count() == 0
+    assert read_listing_csv(spark, str(tmp_path)).count() == 0
 
 
 def test_each_line_is_accepted_or_quarantined(spark, tmp_path):

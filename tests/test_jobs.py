@@ -61,7 +61,9 @@ def test_strict_cleaning_fails_on_a_bad_date(spark, lastseen):
 
 def test_a_second_transform_replaces_every_output(spark, tmp_path, caplog):
     output = f"{tmp_path}/out"
-    main(["transform", write_files(tmp_path / "old", {"a.csv": learnable_csv("OLD", 40)}), output])
+    old = write_files(tmp_path / "old", {"a.zip": zipped([("a.csv", learnable_csv("OLD", 40))])})
+    main(["transform", old, output, "--zipped"])
+    assert spark.read.parquet(f"{output}/{transform.SCORED}").count() == 40
     texts = {"a.csv": learnable_csv("A", 300), "b/b.csv": learnable_csv("B", 200)}
     files = write_files(tmp_path / "new", texts)
     with caplog.at_level(logging.INFO):
@@ -114,12 +116,21 @@ def test_load_then_price_a_request(spark, tmp_path, capsys, home):
     with pytest.raises(SystemExit, match="invalid"):
         main(["price", *serving, "--mileage", "NaN", *form])
 
+    write_rows(tmp_path / transform.SCORED / "part.parquet", [scored("B", 10.0)], SCORED_LISTING)
+    main(["upsert", str(tmp_path), *serving])
+    main(["price-list", f"{tmp_path}/ranges", *serving])
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/ranges"),
+        [(2, "A", 900.0, 1, None, 6.0), (10, "B", 900.0, 1, 6.0, None)],
+    )
+
 
 def test_upserting_twice_changes_no_car(spark, tmp_path, awkward_dir):
     table = load.cars_in_folder(spark, f"{tmp_path}/cars")
     table.replace(read_table(spark, awkward_dir, "cars"))
     export = read_table(spark, awkward_dir, "scored_listings")
-    once = load.upsert(export, table, f"{tmp_path}/rejected").drop("origin").collect()
+    load.upsert(export, table, f"{tmp_path}/rejected")
+    once = table.read().collect()
     load.upsert(export, table, f"{tmp_path}/rejected")
     assert_same_rows(table.read(), once)
 

@@ -63,12 +63,22 @@ def test_a_failed_load_leaves_the_old_rows(spark, served):
     assert_same_rows(served.read(), [car("old")])
 
 
-def test_rows_that_a_repeated_task_writes_twice_are_loaded_once(spark, monkeypatch):
+def test_rows_that_a_repeated_task_writes_twice_are_loaded_once(spark, served, monkeypatch):
     append = JdbcTable._append
     monkeypatch.setattr(JdbcTable, "_append", lambda *args: (append(*args), append(*args)))
-    with scratch_table(spark, StructType.fromDDL(PAIR), "id") as table:
-        table.replace(small_table(spark, [("a", 1), ("b", None)], PAIR))
-        assert_same_rows(table.read(), [("a", 1), ("b", None)])
+    rows = [car(f"V{number}") for number in range(5000)] + [car("odd", None, math.nan)]
+    served.replace(cars(spark, *rows))
+    assert_same_rows(served.read(), rows)
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        served.replace(cars(spark, car("twice", "S1"), car("twice", "S2")))
+
+
+def test_an_upsert_keeps_the_other_rows(spark, served):
+    served.replace(cars(spark, car("kept"), car("changed")))
+    offered = [car("changed", None), car("kept "), *[car(f"new {n}") for n in range(5000)]]
+    for _ in range(2):
+        served.upsert(cars(spark, *offered))
+    assert_same_rows(served.read(), [car("kept"), *offered])
 
 
 def test_a_parallel_read_returns_every_row_once(spark, served):

@@ -9,6 +9,7 @@ from lotwise.jobs.load import cars_in_folder
 from lotwise.jobs.merge import ListingStore
 from lotwise.listings.cleaning import drop_incomplete, with_market_dates
 from lotwise.models.store import ModelStore
+from lotwise.operators.dedup import drop_copies
 from lotwise.plans import streams_sql
 from lotwise.plans.inputs import cleaned_listings, saved_forest
 from lotwise.quoting.lookup import QuoteDesk
@@ -16,12 +17,12 @@ from lotwise.quoting.requests import checked_requests
 from lotwise.schemas import CLEANED_LISTING, TABLES
 from lotwise.sources.csv_files import read_listing_csv
 from lotwise.sources.keyed_table import KeyedTable
-from lotwise.sources.tables import read_table, small_table
+from lotwise.sources.tables import parquet_stream, read_table, small_table
 from lotwise.streaming import monitors
 from lotwise.streaming.listings import LIVE_CAR
 from lotwise.streaming.live_pricing import LivePricing
 from lotwise.streaming.quotes import QUOTE, BatchLog
-from lotwise.streaming.runner import StreamRunner
+from lotwise.streaming.runner import StreamRunner, wait_for
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.test_csv_files import FILES
@@ -129,11 +130,22 @@ def test_model_error(spark, replay, output, tmp_path, awkward_dir):
     assert_matches_sql(stored, awkward_dir, streams_sql.STREAM_MODEL_ERROR)
 
 
+def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(spark, tmp_path, output):
+    flood = spark.range(30_000).selectExpr("if(id < 10, nullif(id, 0), 7) AS key")
+    flood.write.parquet(f"{tmp_path}/landing")
+    once = drop_copies(parquet_stream(spark, f"{tmp_path}/landing", flood.schema), "key")
+    query = StreamRunner(f"{tmp_path}/progress").append("once", once, output)
+    wait_for(query)
+    assert_same_rows(spark.read.parquet(output), flood.distinct())
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 100
+
+
 def test_each_csv_file_is_ingested_once(spark, tmp_path, output):
     for files in (FILES, {"later/more.csv": made_up.learnable_csv("V", 20)}, {}):
         landing = made_up.write_files(tmp_path / "landing", files)
         main(["stream", "ingest", landing, output, f"{tmp_path}/progress"])
-    expected = with_market_dates(drop_incomplete(read_listing_csv(spark.read, landing)))
+    expected = with_market_dates(drop_incomplete(read_listing_csv(spark, landing)))
     assert expected.count() == 24
     assert_same_rows(spark.read.parquet(output), expected)
 
