@@ -11,12 +11,22 @@ from lotwise.session import build_session
 
 log = logging.getLogger(__name__)
 
+_HEADER_CHECK = "org.apache.spark.sql.catalyst.csv.CSVHeaderChecker"
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Wrong arguments and failed jobs end with a non-zero exit status."""
     parser = argparse.ArgumentParser(
         prog="lotwise", description="Clean, price, publish and quote vehicle listings on Spark."
     )
+    parser.add_argument(
+        "--conf",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a Spark setting; may be given several times",
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for group in (batch, streams, queries):
         group.add_commands(commands)
@@ -24,8 +34,17 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("lotwise").setLevel(logging.INFO)
-    spark = build_session(f"lotwise {args.command}")
+    spark = build_session(f"lotwise {args.command}", settings=dict(args.conf))
+    # Header names are ignored on purpose, so a warning about them for every file is only noise.
+    spark._jvm.org.apache.logging.log4j.core.config.Configurator.setLevel(_HEADER_CHECK, "ERROR")
     started = time.monotonic()
     with temporary_scratch(spark):
         args.run(spark, args)
     log.info("%s finished in %.1f s", args.command, time.monotonic() - started)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not KEY=VALUE")
+    return key, value

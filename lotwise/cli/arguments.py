@@ -4,11 +4,13 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.jobs.load import DEFAULT_TABLE, cars_in_database, cars_in_folder
 from lotwise.listings.serving import ServingTable
+from lotwise.sources.filesystem import Location
 from lotwise.sources.jdbc import Database
+from lotwise.sources.keyed_table import KeyedTable
 
 PASSWORD_VARIABLE = "LOTWISE_DB_PASSWORD"
 
@@ -41,3 +43,17 @@ def serving_table(spark: SparkSession, args: Namespace) -> ServingTable:
     password = os.environ.get(PASSWORD_VARIABLE)
     database = Database(args.serving, args.user, password, args.connections)
     return cars_in_database(spark, database, args.table)
+
+
+def served_cars(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The rows of that table. A mistyped folder must not pass for a table without cars."""
+    table = serving_table(spark, args)
+    if isinstance(table, KeyedTable) and not table.exists():
+        raise SystemExit(f"{args.serving} holds no serving table")
+    return table.read()
+
+
+def require_files(spark: SparkSession, folder: str) -> None:
+    """Stop before a missing delivery replaces good output with empty tables."""
+    if not Location(spark, folder).names():
+        raise SystemExit(f"{folder} holds no files")

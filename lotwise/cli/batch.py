@@ -5,7 +5,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.cli.arguments import add_command, add_serving_arguments, serving_table
+from lotwise.cli.arguments import (
+    add_command,
+    add_serving_arguments,
+    require_files,
+    served_cars,
+    serving_table,
+)
 from lotwise.jobs import load
 from lotwise.jobs.end_to_end import run_all
 from lotwise.jobs.extract import run_extract
@@ -84,6 +90,7 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
 
 def _transform(spark: SparkSession, args: Namespace) -> None:
     """Clean the listings, train the price model, price them all and summarise them."""
+    require_files(spark, args.input_dir)
     settings = ForestSettings(num_trees=args.trees, max_depth=args.depth)
     run_transform(spark, args.input_dir, args.output_dir, args.strict, settings, args.zipped)
 
@@ -124,18 +131,18 @@ def _upsert(spark: SparkSession, args: Namespace) -> None:
 
 def _quote(spark: SparkSession, args: Namespace) -> None:
     """Answer a table of price requests from the serving table."""
-    run_quotes(_requests(spark, args), serving_table(spark, args), args.output)
+    run_quotes(_requests(spark, args), served_cars(spark, args), args.output)
 
 
 def _price_list(spark: SparkSession, args: Namespace) -> None:
     """List the mileage ranges of the serving table, each with the price that it is quoted at."""
-    write_table(mileage_ranges(serving_table(spark, args).read()), args.output)
+    write_table(mileage_ranges(served_cars(spark, args)), args.output)
 
 
 def _price(spark: SparkSession, args: Namespace) -> None:
     """Answer a single price request from the serving table."""
     form = {name: getattr(args, name) for name in FORM_FIELDS}
-    quote = quote_form(serving_table(spark, args), **form)
+    quote = quote_form(served_cars(spark, args), **form)
     if quote.status == "invalid":
         raise SystemExit("the request is invalid")
     print(f"predicted price {quote.price_text}, asking price minus that {quote.diff_text}")
@@ -143,6 +150,7 @@ def _price(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Extract, transform, load and quote, going on from the first unfinished stage."""
+    require_files(spark, args.input_dir)
     requests, table = _requests(spark, args), serving_table(spark, args)
     run_all(spark, args.input_dir, requests, args.work_dir, table)
 

@@ -5,7 +5,7 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lotwise.cli.arguments import Command, add_command, add_serving_arguments, serving_table
+from lotwise.cli.arguments import Command, add_command, add_serving_arguments, served_cars
 from lotwise.jobs.merge import ListingStore
 from lotwise.models.node_forest import NodeForest
 from lotwise.models.store import ModelStore
@@ -75,7 +75,7 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 
 def _quotes(spark: SparkSession, args: Namespace) -> None:
     """Answer arriving price requests from the serving table."""
-    requests, cars = _arrivals(spark, args, PRICE_REQUEST), serving_table(spark, args).read()
+    requests, cars = _arrivals(spark, args, PRICE_REQUEST), served_cars(spark, args)
     wait_for(start_quoting(requests, cars, BatchLog(spark, args.output_dir, QUOTE), _runner(args)))
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.columns import ColumnOrName, as_column
 
-_STARTS_WITH_YEAR = r"\A[\x00-\x20]*+(?!0000)[0-9]{4}(?![0-9])"
+_BLANKS = r"[\x00-\x20]*+"
+_DATE = rf"(?s)\A{_BLANKS}(?!0000)\d\d\d\d(?:-\d\d?+(?:-\d\d?+(?:[ T].*+)?+)?+)?+{_BLANKS}\z"
 
 
 def parse_date(text: ColumnOrName) -> Column:
@@ -15,7 +16,7 @@ def parse_date(text: ColumnOrName) -> Column:
     which in a listing are typing errors.
     """
     text = as_column(text)
-    return F.when(text.rlike(_STARTS_WITH_YEAR), text.try_cast("date"))
+    return F.when(text.rlike(_DATE), text.try_cast("date"))
 
 
 def hour_start(time: ColumnOrName) -> Column:

@@ -31,7 +31,7 @@ def run_all(
         "extract": lambda: run_extract(spark, archive_dir, extracted),
         "transform": lambda: run_transform(spark, extracted, work_dir),
         "load": lambda: run_load(spark, work_dir, table),
-        "quote": lambda: run_quotes(requests, table, quotes),
+        "quote": lambda: run_quotes(requests, table.read(), quotes),
     }
     delivery = Location(spark, archive_dir).qualified()
     for name, run in stages.items():

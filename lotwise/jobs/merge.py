@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from lotwise.functions.columns import first_that_applies
 from lotwise.listings.stock import summarize_stock, summarize_touched_stock
 from lotwise.listings.updates import RECENCY, rejected_updates, winning_updates
-from lotwise.operators.joins import paired_by_key, without_keys
+from lotwise.operators.joins import paired_with_larger, without_keys
 from lotwise.schemas import CLEANED_LISTING, STOCK_SUMMARY, extended
 from lotwise.scratch import materialize
 from lotwise.sources.keyed_table import KeyedTable
@@ -49,16 +49,12 @@ class ListingStore:
         old ones, so the next run finds the same stock numbers touched.
         """
         stored = self.listings.read()
-        before = stored.select(
-            "vin", F.struct("stocknum", F.struct(*RECENCY).alias("recency")).alias("before")
-        )
-        newer = paired_by_key(winners.select(MERGED_LISTING.names), before, "vin").where(
-            F.isnull("before") | (F.struct(*RECENCY) > F.col("before.recency"))
-        )
-        touched = None
-        if self.summary.exists():
-            newer = materialize(newer)
-            touched = self._refresh_summary(stored, newer)
+        if not self.summary.exists():
+            # Only a listing that came from an update can outrank one, so the export isn't read.
+            self.listings.upsert(_newer(winners, stored.where(F.isnotnull("update_id"))))
+            return None
+        newer = materialize(_newer(winners, stored))
+        touched = self._refresh_summary(stored, newer)
         self.listings.upsert(newer)
         return touched
 
@@ -73,6 +69,14 @@ class ListingStore:
         action = first_that_applies(
             {"delete": F.col("emptied"), "update": F.col("known")}, otherwise="insert"
         )
-        return paired_by_key(fresh, known, "stocknum").select(
+        return paired_with_larger(fresh, known, "stocknum").select(
             "stocknum", action.alias("action"), *STOCK_SUMMARY.names[1:]
         )
+
+
+def _newer(winners: DataFrame, stored: DataFrame) -> DataFrame:
+    """The updates that outrank their stored listing, each with what that was ``before``."""
+    recency = F.struct(*RECENCY).alias("recency")
+    before = stored.select("vin", F.struct("stocknum", recency).alias("before"))
+    paired = paired_with_larger(winners.select(MERGED_LISTING.names), before, "vin")
+    return paired.where(F.isnull("before") | (recency > F.col("before.recency")))

@@ -2,22 +2,20 @@
 
 from pyspark.sql import DataFrame, Row
 
-from lotwise.listings.serving import ServingTable
 from lotwise.quoting.lookup import QuoteDesk, as_shown
 from lotwise.quoting.requests import FORM_FIELDS, checked_requests
 from lotwise.schemas import PRICE_REQUEST
 from lotwise.sources.tables import small_table, write_table
 
 
-def run_quotes(requests: DataFrame, table: ServingTable, output_path: str) -> DataFrame:
-    """Answer every request from the serving table and store the quotes."""
-    quotes = QuoteDesk(table.read()).quote(checked_requests(requests))
+def run_quotes(requests: DataFrame, cars: DataFrame, output_path: str) -> DataFrame:
+    """Answer every request from the served cars and store the quotes."""
+    quotes = QuoteDesk(cars).quote(checked_requests(requests))
     return write_table(as_shown(quotes), output_path)
 
 
-def quote_form(table: ServingTable, **fields: str) -> Row:
+def quote_form(cars: DataFrame, **fields: str) -> Row:
     """Answer one filled-in form; ``fields`` are its four values as they were typed."""
-    cars = table.read()
     form = (1, None, "POST", *[fields.get(name) for name in FORM_FIELDS])
     request = small_table(cars.sparkSession, [form], PRICE_REQUEST.toDDL())
     return as_shown(QuoteDesk(cars).quote(checked_requests(request))).first()

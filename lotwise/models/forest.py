@@ -1,5 +1,6 @@
 """The random forest that prices listings."""
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -12,6 +13,8 @@ from lotwise.functions.numbers import is_finite
 from lotwise.models.cells import WEIGHT, training_cells
 from lotwise.models.features import FEATURES, LABEL, SEED
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -87,6 +90,7 @@ def fit_trees(train: DataFrame, learner: RandomForestRegressor | GBTRegressor) -
     """Fit one of MLlib's tree ensembles to the rows, by way of their ``training_cells``."""
     cells = training_cells(train, learner.getMaxBins())
     if cells is None:
+        log.warning("there are no listings to learn from, so the model will give no prices")
         return PriceModel()
     learner = learner.setLabelCol(LABEL).setWeightCol(WEIGHT)
     return PriceModel(Pipeline(stages=[feature_assembler(), learner]).fit(cells))

@@ -18,7 +18,9 @@ _HASH = "_key_hash"
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes of uncompressed rows that an operator may send to every executor."""
-    return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    default = 0 if switched_off else _DEFAULT_BROADCAST_BYTES
+    return int(spark.conf.get(BROADCAST_SETTING, str(default)))
 
 
 def size_in_memory(rows: DataFrame) -> Column:
@@ -34,16 +36,16 @@ def lookup_join(
 
     The lookup is computed and measured first. If it is small it is broadcast and ``rows`` stay
     where they are. Otherwise only the lookup rows of the thousand most frequent keys are
-    broadcast, and the remaining rows, among which no key is common, are shuffled.
+    broadcast, and the remaining rows, among which no key is common, are shuffled. That reads
+    ``rows`` three times, so store them first if they are costly.
     """
     lookup = materialize(lookup)
     if lookup.agg(size_in_memory(lookup)).first()[0] <= broadcast_limit(rows.sparkSession):
         return _null_safe_join(rows, F.broadcast(lookup), keys, how)
 
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-    rows = materialize(rows).withColumn(_HASH, key_hash)
-    hashes = rows.freqItems([_HASH], 1 / _MAX_FREQUENT_KEYS).first()[0]
-    frequent = F.expr(f"{_HASH} IN ({', '.join(map(str, hashes))})") if hashes else F.lit(False)
+    rows = rows.withColumn(_HASH, key_hash)
+    frequent = _has_frequent_hash(rows)
     for_frequent = lookup.withColumn(_HASH, key_hash).where(frequent).drop(_HASH)
     in_place = _null_safe_join(rows.where(frequent), F.broadcast(for_frequent), keys, how)
     # Without the hint Spark would judge both sides by their compressed size.
@@ -61,6 +63,22 @@ def paired_by_key(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return _null_safe_join(rows, other, [key], "left")
 
 
+def paired_with_larger(rows: DataFrame, larger: DataFrame, key: str) -> DataFrame:
+    """``paired_by_key`` for a few rows, which are read twice, and a much larger table.
+
+    A left join can't broadcast its left side, so it would shuffle the larger table. Cutting that
+    down to the rows' keys first leaves it where it is, if Spark finds those keys few enough.
+    """
+    return paired_by_key(rows, _null_safe_join(larger, rows.select(key), [key], "left_semi"), key)
+
+
+def _has_frequent_hash(rows: DataFrame) -> Column:
+    repeated = rows.groupBy(_HASH).count().where("count > 1")
+    commonest = repeated.orderBy(F.desc("count")).take(_MAX_FREQUENT_KEYS)
+    hashes = ", ".join(str(row[_HASH]) for row in commonest)
+    return F.expr(f"{_HASH} IN ({hashes})") if hashes else F.lit(False)
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_other_{key}" for key in keys}
     same = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.columns import ColumnOrName, array_of, as_column
 from lotwise.functions.numbers import midpoint
-from lotwise.operators.bins import approx_cuts, with_bin
+from lotwise.operators.bins import with_bin
 from lotwise.operators.joins import broadcast_limit, lookup_join, size_in_memory
 from lotwise.operators.ordered import following, ordered_scan, previous
+from lotwise.operators.sketches import approx_cuts
 from lotwise.scratch import materialize
 
 _SECTIONS = 64

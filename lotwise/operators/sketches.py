@@ -1,10 +1,28 @@
-"""Finding the values that hold a large share of a table."""
+"""Summaries of fixed size, which every task builds for its own rows and one task merges."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.functions.columns import ColumnOrName, array_of, as_column
+
+_MAX_SKETCHES = 4096
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """All rows, in few enough partitions that merging one sketch of each stays a small job."""
+    return rows.coalesce(_MAX_SKETCHES)
+
+
+def approx_cuts(value: ColumnOrName, bins: int, accuracy: int) -> Column:
+    """Aggregate: ``bins - 1`` of the values, in order, that divide them about equally.
+
+    The rank of each cut is off by at most ``1 / accuracy`` of the rows. Null without values.
+    """
+    shares = array_of(cut / bins for cut in range(1, bins))
+    return F.percentile_approx(as_column(value).cast("double"), shares, accuracy)
+
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """The non-null values of each text column that are on at least ``share`` of the rows.
@@ -14,7 +32,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     ``value``, ``row_count`` and ``total_rows``.
     """
     total = rows.count()
-    candidates = rows.freqItems(list(columns), share / 2).first()
+    candidates = for_sketching(rows).freqItems(list(columns), share / 2).first()
     entries = []
     for name, values in zip(columns, candidates):
         listed = F.col(name).isin([value for value in values if value is not None])

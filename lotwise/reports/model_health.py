@@ -10,10 +10,10 @@ from lotwise.functions.numbers import band, is_finite
 from lotwise.models.features import FEATURES, LABEL, held_out_side, side, train_side
 from lotwise.models.metrics import residual, rmse
 from lotwise.models.node_forest import NodeForest
-from lotwise.operators.bins import approx_cuts
 from lotwise.operators.dedup import least_row_per_key
 from lotwise.operators.nearest import NearestLookup
 from lotwise.operators.ordered import value_positions
+from lotwise.operators.sketches import approx_cuts, for_sketching
 from lotwise.sources.tables import small_table
 
 SEGMENT_WIDTHS = {"mileage": 10_000, "msrp": 10_000, "days_on_market": 30}
@@ -77,11 +77,10 @@ def drift(old: DataFrame, new: DataFrame, bins: int = 10) -> DataFrame:
     )
 
 
-def feature_bins(train: DataFrame, bins: int = 32) -> DataFrame:
+def feature_bins(train: DataFrame, bins: int = 32, accuracy: int = 10_000) -> DataFrame:
     """Estimated cut points that divide each feature into equally filled bins."""
-    sketched = train.agg(
-        F.count("*").alias("value_count"), *[approx_cuts(f, bins).alias(f) for f in FEATURES]
-    )
+    cuts = [approx_cuts(feature, bins, accuracy).alias(feature) for feature in FEATURES]
+    sketched = for_sketching(train).agg(F.count("*").alias("value_count"), *cuts)
     return (
         sketched.unpivot("value_count", list(FEATURES), "feature", "cuts")
         .select("feature", "value_count", F.posexplode("cuts").alias("place", "cut_value"))

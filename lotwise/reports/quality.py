@@ -16,8 +16,8 @@ from lotwise.listings.cleaning import (
     survivors,
     with_market_dates,
 )
-from lotwise.operators.frequent import frequent_values
 from lotwise.operators.joins import lookup_join
+from lotwise.operators.sketches import for_sketching, frequent_values
 from lotwise.operators.trimming import trimmed_outliers
 from lotwise.schemas import AMOUNTS, DATES, RAW_LISTING
 from lotwise.sources.tables import small_table
@@ -152,7 +152,7 @@ def monthly_vehicles(raw: DataFrame, sketch_bits: int = 14) -> DataFrame:
     calendar month to work through.
     """
     months = (
-        raw.where(F.isnotnull("vin"))
+        for_sketching(raw.where(F.isnotnull("vin")))
         .groupBy(F.trunc(parse_date("lastseen"), "month").alias("month_start"))
         .agg(
             F.count("*").alias("row_count"),

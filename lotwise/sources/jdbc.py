@@ -1,6 +1,5 @@
 """Keyed tables in a SQL database, written and read by many tasks at once."""
 
-import logging
 import math
 import re
 import uuid
@@ -17,8 +16,6 @@ from pyspark.sql.types import StructType
 from lotwise.session import runs_in_one_process
 from lotwise.sources.sql_dialects import dialect_for
 
-log = logging.getLogger(__name__)
-
 URL_SETTING = "spark.lotwise.database.url"
 
 _COPY = "copy_mark"
@@ -111,14 +108,12 @@ class JdbcTable:
         failure at any point leaves the old content.
         """
         self.create_if_absent()
-        offered = rows.count()
-        log.info("loading %d rows into %s", offered, self.name)
         staging = f"{self.name}_load_{uuid.uuid4().hex[:12]}"
         columns = ", ".join(f'"{name}"' for name in self._types)
         self.execute(f'CREATE TABLE {staging} ({self._definitions()}, "{_COPY}" DOUBLE PRECISION)')
         try:
             self._append(rows, staging)
-            source = self._without_copies(staging, offered)
+            source = self._without_copies(staging, rows.count())
             self.execute(
                 make_room(staging),
                 f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {source}",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from lotwise.operators.dedup import greatest_row_per_key
-from lotwise.operators.joins import paired_by_key, without_keys
+from lotwise.operators.joins import paired_with_larger, without_keys
 from lotwise.schemas import extended
 from lotwise.sources.filesystem import Location, VersionLog
 from lotwise.sources.tables import small_table
@@ -49,8 +49,8 @@ class KeyedTable:
         before, written = self._rows({**current, "changes": earlier}), self._latest_changes([last])
         kept = without_keys(before, written, self.key).withColumn("origin", F.lit("kept"))
         known = before.select(self.key, F.lit("updated").alias("origin"))
-        marked = paired_by_key(_not_deleted(written), known, self.key).fillna("inserted", "origin")
-        return kept.unionByName(marked)
+        marked = paired_with_larger(_not_deleted(written), known, self.key)
+        return kept.unionByName(marked.fillna("inserted", "origin"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which hold each key once, the whole table."""

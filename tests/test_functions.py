@@ -28,6 +28,7 @@ def check(spark):
 def test_dates(check):
     may_7 = ["2023-05-07", "2023-5-7", " 2023-05-07 ", "2023-05-07 14:05", "2023-05-07T23:00-08:00"]
     unreadable = [None, "", "n/a", "2023-02-29", "20230507", "05/07/2023", "12023", "-2023", "0000"]
+    unreadable += ["2023-05-", "2023-05 10:00", "2023-05-07\x7f", "٢٠٢٣"]
     check(
         parse_date,
         "string",

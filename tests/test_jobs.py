@@ -40,14 +40,22 @@ def update(update_id, vin, stocknum, price):
 
 
 @pytest.mark.parametrize(
-    "argv", [[], ["transform"], ["transform", "a", "b", "c"], ["query", "unknown", "a"]]
+    "line", ["", "transform", "transform a b c", "query unknown a", "--conf x transform a b"]
 )
-def test_wrong_arguments_give_usage_and_failure(argv, capsys):
+def test_wrong_arguments_give_usage_and_failure(line, capsys):
     with pytest.raises(SystemExit) as failure:
-        main(argv)
+        main(line.split())
     assert failure.value.code == 2 and "usage:" in capsys.readouterr().err
 
 
+def test_an_empty_folder_is_neither_a_delivery_nor_a_serving_table(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no files"):
+        main(["transform", str(tmp_path), f"{tmp_path}/out"])
+    with pytest.raises(SystemExit, match="no serving table"):
+        main(["price-list", f"{tmp_path}/out", str(tmp_path)])
+    assert not list(tmp_path.iterdir())
+
+
 @pytest.mark.parametrize("lastseen", ["n/a", None])
 def test_strict_cleaning_fails_on_a_bad_date(spark, lastseen):
     sound = ("A", "S", "2023-01-05", "2023-01-01", 1.0, 1.0, 1.0)
@@ -97,7 +105,7 @@ def test_tuning_saves_the_best_model_with_its_settings(spark, tmp_path, sample_d
 
 
 @pytest.mark.parametrize("home", ["database", "folder"])
-def test_load_then_price_a_request(spark, tmp_path, capsys, home):
+def test_load_then_price_a_request(spark, tmp_path, capsys, caplog, home):
     rows = [scored("A"), scored("B", 3.5, 1250.5), scored("C"), scored("C"), scored(None)]
     write_rows(tmp_path / transform.SCORED / "part.parquet", rows, SCORED_LISTING)
     serving = [f"{tmp_path}/cars"]
@@ -106,6 +114,7 @@ def test_load_then_price_a_request(spark, tmp_path, capsys, home):
     form = ["--msrp", "1", "--days-on-market", "2.0", "--ask-price", "0"]
 
     main(["load", str(tmp_path), *serving])
+    assert "2 rows to load; 3 set aside" in caplog.text
     rejected = spark.read.parquet(f"{tmp_path}/{load.REJECTED}").select("vin", "problem")
     assert_same_rows(rejected, [("C", "repeated"), ("C", "repeated"), (None, "missing")])
     with pytest.raises(SystemExit, match="refused"):
@@ -159,8 +168,9 @@ def test_a_whole_run_goes_on_from_the_first_unfinished_stage(spark, tmp_path, mo
     assert_same_rows(
         quotes.select("status", "matched_vin", "price_diff"), [("invalid", None, None), *answered]
     )
+    other = write_files(tmp_path / "other", {"good.zip": zipped(members)})
     with pytest.raises(ValueError, match="another delivery"):
-        main(["run", f"{tmp_path}/other", *argv[2:]])
+        main(["run", other, *argv[2:]])
 
 
 @pytest.mark.parametrize("stopped_at", ["summary", "listings"])

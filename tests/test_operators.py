@@ -15,18 +15,19 @@ from lotwise.operators import ordered
 from lotwise.operators.bins import with_bin
 from lotwise.operators.box_tree import BoxTree
 from lotwise.operators.dedup import greatest_row_per_key, least_row_per_key
-from lotwise.operators.frequent import frequent_values
-from lotwise.operators.joins import lookup_join
+from lotwise.operators.joins import BROADCAST_SETTING, lookup_join
 from lotwise.operators.keys import screen_keys
 from lotwise.operators.nearest import NearestLookup
 from lotwise.operators.nearest_point import nearest_point_join
 from lotwise.operators.peer_sweep import weight_before_and_below
 from lotwise.operators.peers import peer_standing
 from lotwise.operators.runs import value_runs
+from lotwise.operators.sketches import frequent_values
 from lotwise.operators.spans import daily_totals
 from lotwise.operators.trimming import trimmed_outliers
 from lotwise.sources.tables import small_table
 from tests.compare import assert_same_rows
+from tests.conftest import session_settings
 
 
 @pytest.fixture
@@ -52,6 +53,21 @@ def test_key_screening_loses_no_row(spark, either_size):
     assert_same_rows(rejected, [("b", "repeated"), ("b", "repeated"), (None, "missing")])
 
 
+@pytest.mark.parametrize(
+    "settings, shuffled",
+    [
+        ({}, False),
+        ({BROADCAST_SETTING: "100000"}, True),
+        ({"spark.sql.autoBroadcastJoinThreshold": "-1"}, True),
+    ],
+)
+def test_a_lookup_is_judged_by_its_uncompressed_size(spark, capsys, settings, shuffled):
+    lookup = spark.range(200).withColumn("text", F.repeat(F.lit("x"), 1000))
+    with session_settings(spark, settings):
+        lookup_join(spark.range(500), lookup, ["id"]).explain()
+    assert ("SortMergeJoin" in capsys.readouterr().out) == shuffled
+
+
 def test_lookup_join_spreads_a_frequent_key(spark, as_if_large):
     rows = small_table(spark, [("hot",)] * 4000 + [("rare",), (None,), ("absent",)], "key string")
     lookup = small_table(spark, [("hot", 1), ("rare", 2), (None, 3)], "key string, value int")

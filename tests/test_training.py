@@ -146,7 +146,11 @@ def test_a_single_listing_reaches_every_tree(stored):
     assert priced.predicted_price == pytest.approx(priced.askprice)
 
 
-def test_exported_nodes_price_like_the_fitted_forest(spark, stored, forest, either_size):
+@pytest.mark.parametrize("grid_cells", [0, 32**3], ids=["walked", "looked_up"])
+def test_exported_nodes_price_like_the_fitted_forest(
+    spark, stored, forest, monkeypatch, grid_cells
+):
+    monkeypatch.setattr("lotwise.models.node_forest.MAX_GRID_CELLS", grid_cells)
     exported = NodeForest.from_nodes(export_nodes(spark, forest))
     assert_same_rows(exported.predict(stored), forest.predict(stored))
 
