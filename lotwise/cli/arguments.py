@@ -55,5 +55,5 @@ def served_cars(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def require_files(spark: SparkSession, folder: str) -> None:
     """Stop before a missing delivery replaces good output with empty tables."""
-    if not Location(spark, folder).names():
+    if not Location(spark, folder).has_entries():
         raise SystemExit(f"{folder} holds no files")

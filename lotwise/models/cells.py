@@ -21,7 +21,7 @@ WEIGHT = "weight"
 
 _DIGITS = 3
 _HEAVIEST_SHARE = 1 / 4096
-_FEWEST_ROWS = 32
+_FEWEST_PARTS = 32
 _PARTITIONS = 4
 
 
@@ -31,9 +31,9 @@ def training_cells(train: DataFrame, bins: int) -> DataFrame | None:
     Each feature is moved to the nearest of ``bins`` typical values. MLlib splits halfway between
     the values it is given, which is where the bins meet, so its trees apply to unbinned features.
 
-    A cell with a large share of the rows is divided into equal parts, so that no bootstrap sample
-    misses all of it. MLlib draws those samples by position. The layout therefore depends on the
-    cells alone: the same rows give the same model on any cluster, also after losing a partition.
+    A cell with a large share of the rows is divided into equal parts, so that a bootstrap sample
+    hardly ever misses all of it. MLlib draws those samples by position. The layout therefore
+    depends on the cells alone: the same rows give the same model, however they are partitioned.
     """
     rows, typical = _typical_values(train, bins)
     if rows == 0:
@@ -43,7 +43,7 @@ def training_cells(train: DataFrame, bins: int) -> DataFrame | None:
         halfway = [low / 2 + high / 2 for low, high in pairwise(values)]
         binned = with_bin(binned, feature, feature, halfway, cut_in_bin_below=True)
 
-    heaviest = min(math.ceil(rows * _HEAVIEST_SHARE), rows / _FEWEST_ROWS)
+    heaviest = min(math.ceil(rows * _HEAVIEST_SHARE), rows / _FEWEST_PARTS)
     copies = F.ceil(F.col("rows") / heaviest).cast("int")
     return (
         binned.groupBy(*FEATURES)

@@ -20,11 +20,17 @@ class Location:
         return self._files.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._files.exists(self._path)
 
     def is_folder(self) -> bool:
+        """Whether the path, which must exist, is a folder."""
         return self._files.getFileStatus(self._path).isDirectory()
 
+    def has_entries(self) -> bool:
+        """Whether the folder exists and holds anything, without listing all of it."""
+        return self.exists() and self._files.listStatusIterator(self._path).hasNext()
+
     def size(self) -> int:
         """The bytes in the file, or in all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()
@@ -36,6 +42,7 @@ class Location:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
     def read_json(self) -> Any:
+        """The content of a file that ``create_json`` wrote."""
         stream = self._files.open(self._path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -69,17 +76,26 @@ class VersionLog:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = f"{folder}/_versions"
+        self._last_seen = 0
 
     def latest(self) -> dict | None:
         """The last record, with its number under ``version``."""
-        names = [name for name in self._at().names() if name.endswith(".json")]
-        return self._at(names[-1]).read_json() if names else None
+        # A stream adds a record per batch, so the folder is listed only once.
+        if not self._last_seen:
+            names = Location(self._spark, self._folder).names()
+            numbers = [name.removesuffix(".json") for name in names if name.endswith(".json")]
+            self._last_seen = max(map(int, numbers), default=0)
+        version = self._last_seen
+        while self._record(version + 1).exists():
+            version += 1
+        self._last_seen = version
+        return self._record(version).read_json() if version else None
 
     def append(self, record: dict, after: dict | None) -> dict:
         """Make ``record`` the successor of ``after``; fails if that already has one."""
         record = {**record, "version": after["version"] + 1 if after else 1}
-        self._at(f"{record['version']:012d}.json").create_json(record)
+        self._record(record["version"]).create_json(record)
         return record
 
-    def _at(self, name: str = "") -> Location:
-        return Location(self._spark, f"{self._folder}/{name}")
+    def _record(self, version: int) -> Location:
+        return Location(self._spark, f"{self._folder}/{version:012d}.json")

@@ -211,6 +211,7 @@ def test_nearest_point_join(spark, either_size):
     distance, nearest = brute_force_nearest(probes, points, np.array(list(weights.values())))
     expected = zip(range(len(probes)), distance.tolist(), nearest.tolist())
     assert_same_rows(matches.select("id", "distance", "point.id"), expected)
+    assert nearest_point_join(table(probes[:0]), table(points), weights, ["id"]).count() == 0
 
 
 def test_weight_before_and_below():

@@ -128,6 +128,15 @@ def test_a_failed_write_changes_nothing(spark, keyed):
     assert_same_rows(keyed.read(), [("a", 1)])
 
 
+def test_a_reader_follows_the_versions_of_another_writer(spark, tmp_path):
+    reader, writer = VersionLog(spark, str(tmp_path)), VersionLog(spark, str(tmp_path))
+    current = None
+    for new_versions in (0, 2, 0, 3):
+        for _ in range(new_versions):
+            current = writer.append({}, current)
+        assert reader.latest() == current
+
+
 def test_a_second_writer_of_the_same_version_is_refused(spark, tmp_path):
     log = VersionLog(spark, str(tmp_path))
     first = log.append({"by": "one"}, None)
