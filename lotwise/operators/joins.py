@@ -90,6 +90,8 @@ def _value_bytes(value: Column, data_type: T.DataType) -> Column | int:
         return 16 + F.coalesce(F.octet_length(value), F.lit(0))
     if isinstance(data_type, T.StructType):
         return sum((_value_bytes(value[field.name], field.dataType) for field in data_type), 16)
+    if isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.NumericType):
+        return 24 + 8 * F.coalesce(F.array_size(value), F.lit(0)).cast("bigint")
     if isinstance(data_type, (T.ArrayType, T.MapType)):
         raise TypeError(f"can't measure a column of type {data_type.simpleString()}")
     return 8

@@ -54,6 +54,11 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for work that is far larger than its rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 5
 ) -> list[Result]:
