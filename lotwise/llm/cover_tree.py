@@ -123,6 +123,8 @@ def threshold_pairs(
                 yield ours[rows], theirs[columns], cosines[rows, columns]
                 continue
             near = _touching(our_units, our_level.radii[ours] + reach, their_balls)
+            if left is right:
+                near &= ours[:, None] <= theirs
             if (alive := near.any(axis=1)).any():
                 their_children = right.children(depth, theirs[near[alive].any(axis=0)])
                 waiting.append((depth + 1, left.children(depth, ours[alive]), their_children))
