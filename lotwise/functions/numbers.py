@@ -59,13 +59,6 @@ def round_up_to(value: ColumnOrName, step: float) -> Column:
     return nearest + F.when(nearest < value, float(step)).otherwise(0.0)
 
 
-def leading_digits(value: ColumnOrName, digits: int) -> Column:
-    """A finite value cut to a whole number of which only the first ``digits`` are not zero."""
-    value = as_column(value)
-    dropped = F.greatest(F.floor(F.log10(F.abs(value))) + 1 - digits, F.lit(0))
-    return value - value % F.pow(10, dropped)
-
-
 def midpoint(low: ColumnOrName, high: ColumnOrName) -> Column:
     """The number halfway between two others; halving first avoids overflow."""
     return as_column(low) / 2 + as_column(high) / 2

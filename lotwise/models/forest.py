@@ -1,19 +1,18 @@
 """The random forest that prices listings."""
 
-import logging
+import math
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import is_finite
-from lotwise.models.cells import WEIGHT, training_cells
 from lotwise.models.features import FEATURES, LABEL, SEED
 
-log = logging.getLogger(__name__)
+_MOST_ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -32,7 +31,10 @@ DEFAULT_FOREST = ForestSettings()
 
 @dataclass(frozen=True)
 class PriceModel:
-    """A fitted MLlib pipeline. Without rows to learn from it has no stages and gives no prices."""
+    """A fitted MLlib pipeline of assembler, trees and price range.
+
+    Without rows to learn from it has no stages, gives no prices and can't be saved.
+    """
 
     pipeline: PipelineModel = field(default_factory=lambda: PipelineModel([]))
 
@@ -40,6 +42,15 @@ class PriceModel:
     def is_trained(self) -> bool:
         return bool(self.pipeline.stages)
 
+    @property
+    def trees(self) -> Transformer:
+        return self.pipeline.stages[1]
+
+    @property
+    def price_range(self) -> Transformer:
+        """Holds the column ``prediction`` between the lowest and highest price learned from."""
+        return PipelineModel(self.pipeline.stages[2:])
+
     @classmethod
     def load(cls, path: str) -> "PriceModel":
         """Load a saved model; the folder holds everything, the order of the features too."""
@@ -47,6 +58,8 @@ class PriceModel:
 
     def save(self, path: str) -> None:
         """Save the model, replacing an earlier one."""
+        if not self.is_trained:
+            raise ValueError("a model that has learned nothing must not replace a saved one")
         self.pipeline.write().overwrite().save(path)
 
     def predict(self, rows: DataFrame, name: str = "predicted_price") -> DataFrame:
@@ -65,7 +78,7 @@ class PriceModel:
         """Each feature's mean share of the error that a tree's splits remove."""
         if not self.is_trained:
             return dict.fromkeys(FEATURES, 0.0)
-        shares = self.pipeline.stages[-1].featureImportances.toArray().tolist()
+        shares = self.trees.featureImportances.toArray().tolist()
         return dict(zip(FEATURES, shares, strict=True))
 
 
@@ -87,10 +100,28 @@ def fit_forest(train: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> P
 
 
 def fit_trees(train: DataFrame, learner: RandomForestRegressor | GBTRegressor) -> PriceModel:
-    """Fit one of MLlib's tree ensembles to the rows, by way of their ``training_cells``."""
-    cells = training_cells(train, learner.getMaxBins())
-    if cells is None:
-        log.warning("there are no listings to learn from, so the model will give no prices")
+    """Fit one of MLlib's tree ensembles to all of the rows.
+
+    MLlib draws its samples by position. So the rows are laid out by their content, in a number of
+    partitions that follows from their count: the same rows give the same model, however they
+    arrive. A tree whose sample of a handful of rows came out empty says 0, which is why the last
+    stage holds prices within the range that was learned from.
+    """
+    rows = train.select(*[name for name in ("vin", *FEATURES, LABEL) if name in train.columns])
+    count, lowest, highest = rows.agg(F.count("*"), F.min(LABEL), F.max(LABEL)).first()
+    if count == 0:
         return PriceModel()
-    learner = learner.setLabelCol(LABEL).setWeightCol(WEIGHT)
-    return PriceModel(Pipeline(stages=[feature_assembler(), learner]).fit(cells))
+    laid_out = (
+        rows.select(F.xxhash64(*rows.columns).alias("place"), *FEATURES, LABEL)
+        .repartition(training_partitions(count), "place")
+        .sortWithinPartitions("place", *FEATURES, LABEL)
+    )
+    held = f"least(greatest(prediction, {float(lowest)!r}D), {float(highest)!r}D) AS prediction"
+    price_range = SQLTransformer(statement=f"SELECT * EXCEPT (prediction), {held} FROM __THIS__")
+    stages = [feature_assembler(), learner.setLabelCol(LABEL), price_range]
+    return PriceModel(Pipeline(stages=stages).fit(laid_out))
+
+
+def training_partitions(rows: int) -> int:
+    """Every task sends statistics for each level of the trees, so small inputs get few tasks."""
+    return math.ceil(max(math.sqrt(rows) / 128, rows / _MOST_ROWS_PER_TASK))

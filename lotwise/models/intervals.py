@@ -34,11 +34,14 @@ class IntervalModel:
 
 
 def fit_intervals(train: DataFrame, coverage: float = 0.9) -> IntervalModel:
-    """Fit a forest on part of the rows and size the margins by its errors on the others."""
-    fitting = draw() < _FITTING_DRAWS
+    """Fit a forest on part of the rows and size the margins by its errors on the others.
+
+    The rows with the lowest draw are always among the first part, so that it is never empty. If no
+    others are left, the margins are 0.
+    """
+    lowest = train.agg(F.min(draw())).first()[0] or 0
+    fitting = draw() < max(_FITTING_DRAWS, lowest + 1)
     model = fit_forest(train.where(fitting), _SETTINGS)
-    if not model.is_trained:
-        model = fit_forest(train, _SETTINGS)
     tail = (1 - coverage) / 2
     strays = F.percentile_approx(residual() / _scale(), [tail, 1 - tail])
     low, high = model.predict(train.where(~fitting)).agg(strays).first()[0] or (0.0, 0.0)

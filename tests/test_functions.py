@@ -75,11 +75,6 @@ def test_rounding_up_to_a_step(check):
     check(lambda x: numbers.round_up_to(x, 10), "double", cases)
 
 
-def test_leading_digits(check):
-    cases = {0.0: 0.0, 5e-324: 0.0, 37.5: 37.0, 999.0: 999.0, 42_599.0: 42_500.0, -1234.0: -1230.0}
-    check(lambda x: numbers.leading_digits(x, 3), "double", cases)
-
-
 def test_bands(check):
     cases = {-5.0: 0, 9999.9: 0, 10_000.0: 1, 1e300: 20, None: None, math.nan: None, math.inf: None}
     check(lambda x: numbers.band(x, 10_000, 20), "double", cases)

@@ -8,26 +8,28 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import Pipeline
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from lotwise.models.cells import training_cells
-from lotwise.models.features import FEATURES, held_out_side, train_side
+from lotwise.models import intervals
+from lotwise.models.boosting import fit_boosted_trees
+from lotwise.models.features import FEATURES, draw, held_out_side, train_side
 from lotwise.models.forest import (
     ForestSettings,
     PriceModel,
     feature_assembler,
     fit_forest,
-    fit_trees,
+    training_partitions,
 )
 from lotwise.models.linear import fit_least_squares
 from lotwise.models.metrics import measure_rmse
 from lotwise.models.node_forest import NodeForest, export_nodes
 from lotwise.models.rule_tree import THRESHOLD_STEPS
 from lotwise.models.store import ModelStore
-from lotwise.models.validation import price_out_of_fold
+from lotwise.models.validation import price_out_of_fold, tuning_fold
 from lotwise.plans import shared_sql, stages, stages_sql, training
 from lotwise.plans.inputs import stored_examples
+from lotwise.session import run_concurrently
 from lotwise.sources.filesystem import VersionLog
 from lotwise.sources.tables import small_table
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
@@ -102,47 +104,54 @@ def fit_on_rows(rows, learner) -> PriceModel:
     return PriceModel(pipeline.fit(rows))
 
 
+def made_up_cars(spark, rows, mileage, msrp, price):
+    return spark.range(rows).selectExpr(
+        "string(id) AS vin",
+        f"double({mileage}) AS mileage",
+        f"double({msrp}) AS msrp",
+        "pmod(hash(id, 3), 90) AS days_on_market",
+        f"{price} + pmod(hash(id, 4), 500) AS askprice",
+    )
+
+
 @pytest.mark.parametrize(
-    "learner",
+    "mileage, msrp, price",
     [
-        lambda: RandomForestRegressor(numTrees=1, bootstrap=False, featureSubsetStrategy="all"),
-        lambda: GBTRegressor(maxIter=3, maxDepth=3),
+        ("pmod(hash(id), 150000)", "if(id % 100 = 0, 250000, 25000 + id % 10 * 1000)", "0.8 * msrp"),
+        ("100000 + id % 1000", "25000 + pmod(hash(id), 9000)", "30 * (101500 - mileage)"),
     ],
-    ids=["tree", "boosted"],
+    ids=["a_rare_list_price", "a_narrow_range_of_mileage"],
 )
-def test_cells_grow_the_same_trees_as_their_rows(spark, learner):
-    rows = spark.range(6000).selectExpr(
-        "pmod(hash(id, 1), 9) * 15000D AS mileage",
-        "pmod(hash(id, 2), 7) * 10000D AS msrp",
-        "pmod(hash(id, 3), 5) * 20 AS days_on_market",
-        "msrp * (1 - mileage / 2e5) - 30 * days_on_market + pmod(hash(id), 5000) AS askprice",
-    )
-    from_cells, from_rows = fit_trees(rows, learner()), fit_on_rows(rows, learner())
-    assert_same_rows(from_cells.predict(rows), from_rows.predict(rows))
+def test_the_trees_see_each_value_as_it_is(spark, mileage, msrp, price):
+    cars = made_up_cars(spark, 20_000, mileage, msrp, price)
+    flat = cars.agg(F.stddev_pop("askprice")).first()[0]
+    fitted, plain = fit_forest(cars), fit_on_rows(cars, RandomForestRegressor(seed=42))
+    assert measure_rmse(fitted.predict(cars)) < 0.7 * flat
+    assert measure_rmse(fit_boosted_trees(cars, num_trees=2).predict(cars)) < 0.7 * flat
+    assert fitted.importances() == pytest.approx(plain.importances(), abs=0.15)
 
 
-def test_the_forest_is_as_good_as_one_fitted_on_the_rows(stored, forest):
+def test_bootstrap_samples_are_drawn_over_the_rows(spark):
+    cars = made_up_cars(spark, 400_000, "id % 1000", "25000 + pmod(hash(id), 50000)", "msrp")
+    roots = export_nodes(spark, fit_forest(cars, ForestSettings(max_depth=1))).where("node_no = 1")
+    standard_error = cars.agg(F.stddev("askprice")).first()[0] / math.sqrt(400_000)
+    assert 0.5 < roots.agg(F.stddev("node_price")).first()[0] / standard_error < 1.5
+    assert [training_partitions(rows) for rows in (1, 400_000, 10**12)] == [1, 5, 500_000]
+
+
+def test_the_forest_is_as_good_as_a_plain_fit(stored, forest):
     plain = fit_on_rows(train_side(stored), RandomForestRegressor(seed=42))
     tested = held_out_side(stored)
     assert measure_rmse(forest.predict(tested)) < 1.15 * measure_rmse(plain.predict(tested))
     assert forest.importances() == pytest.approx(plain.importances(), abs=0.1)
 
 
-def test_cells_are_few_and_light_and_account_for_every_row(spark):
-    rows = spark.range(300_000).selectExpr(
-        "if(id % 3 = 0, 0, id) AS n",
-        *[f"double(hash(n, '{feature}')) AS {feature}" for feature in FEATURES],
-        "double(id) AS askprice",
-    )
-    cells = training_cells(rows, bins=8).toPandas()
-    assert len(cells) <= 8**3 + 4096 and cells.weight.max() <= math.ceil(300_000 / 4096)
-    assert cells.weight.sum() == pytest.approx(300_000)
-    assert (cells.weight * cells.askprice).sum() == pytest.approx(sum(range(300_000)))
-
-
-def test_a_single_listing_reaches_every_tree(stored):
+def test_a_single_listing_sets_every_price(stored):
     only = small_table(stored.sparkSession, [stored.first()], stored.schema.toDDL())
-    (priced,) = fit_forest(only).predict(only).collect()
+    fitted = fit_forest(only)
+    (priced,) = fitted.predict(only).collect()
+    nodes = export_nodes(only.sparkSession, fitted).collect()
+    assert {node.node_price for node in nodes} == {priced.askprice}
     assert priced.predicted_price == pytest.approx(priced.askprice)
 
 
@@ -155,14 +164,6 @@ def test_exported_nodes_price_like_the_fitted_forest(
     assert_same_rows(exported.predict(stored), forest.predict(stored))
 
 
-def test_a_cut_back_forest_equals_its_upper_nodes(spark, stored, forest):
-    nodes = export_nodes(spark, forest)
-    upper = NodeForest.from_nodes(nodes.where("tree_id < 3 AND node_no < 8"))
-    shapes = {"upper": (3, 2), "whole": (20, 5)}
-    priced = NodeForest.from_nodes(nodes).predict_cut_back(stored, shapes)
-    assert_same_rows(priced, forest.predict(upper.predict(stored, "upper"), "whole"))
-
-
 def test_fitted_trees_are_complete_and_differ(spark, sample_dir, train):
     trees = training.forest_fit(spark, sample_dir).collect()
     assert sorted(tree.tree_id for tree in trees) == list(range(20))
@@ -199,13 +200,21 @@ def test_prices_are_suggested_for_exactly_the_unpriced_vehicles(spark, sample_di
     assert_same_rows(suggested, forest.predict(suggested.drop("suggested_price")))
 
 
-def test_tuning_picks_the_least_error(spark, sample_dir, train, good_enough):
+def test_tuning_picks_the_least_error_of_real_fits(spark, sample_dir, stored, train, good_enough):
     grid = training.tune_forest(spark, sample_dir).orderBy("cv_rmse").collect()
     assert {row[:3] for row in grid} == set(product((20, 40), (5, 10), [len(train)]))
     assert [row.is_best for row in grid] == [True, False, False, False]
     assert [row.test_rmse is None for row in grid] == [False, True, True, True]
     assert grid[0].test_rmse < good_enough
 
+    def refitted(row) -> float:
+        rows, settings = train_side(stored), ForestSettings(row.num_trees, row.max_depth)
+        folds = [tuning_fold(3) == number for number in range(3)]
+        models = [(fit_forest(rows.where(~fold), settings), fold) for fold in folds]
+        return np.mean([measure_rmse(model.predict(rows.where(fold))) for model, fold in models])
+
+    assert [row.cv_rmse for row in grid] == pytest.approx(run_concurrently(spark, refitted, grid))
+
 
 def test_out_of_fold_prices_beat_the_mean_in_every_fold(spark, sample_dir, listings, held_out):
     priced = training.out_of_fold_prices(spark, sample_dir).toPandas()
@@ -254,6 +263,16 @@ def test_ranges_hold_most_prices_and_are_narrow(spark, sample_dir, train, good_e
     assert error(ranges.askprice, ranges.predicted_price) < good_enough
 
 
+@pytest.mark.parametrize("lowest_draw", [0, 60])
+def test_ranges_are_sized_on_rows_that_the_forest_never_saw(stored, monkeypatch, lowest_draw):
+    fitted_on, sized_on, predict = [], [], PriceModel.predict
+    monkeypatch.setattr(intervals, "fit_forest", lambda *x: fitted_on.append(x[0]) or fit_forest(*x))
+    monkeypatch.setattr(PriceModel, "predict", lambda *x: sized_on.append(x[1]) or predict(*x))
+    rows = train_side(stored).where(draw() >= lowest_draw)
+    assert intervals.fit_intervals(rows).model.is_trained
+    assert_same_rows(fitted_on[-1].union(sized_on[-1]), rows)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_linear_baseline_equals_numpy(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
