@@ -8,14 +8,23 @@ from lotwise.sources.tables import write_table
 # Where the outputs go, below the output folder.
 FILES = "files"
 MANIFEST = "manifest"
+CORRUPT = "corrupt_archives"
 
 
 def run_extract(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Unpack each sound archive into its own folder and log the corrupt ones.
+    """Unpack each sound archive into its own folder and list the corrupt ones with their faults.
 
     Returns the stored manifest, which lists every file written and every archive that gave none.
+    ``FILES`` then holds exactly those files, whatever an earlier run put there.
     """
-    archives = ArchiveFolder(spark, input_dir)
-    archives.report_corrupt()
-    archives.unpack(f"{output_dir}/{FILES}")
-    return write_table(archives.manifest(), f"{output_dir}/{MANIFEST}")
+    return extract(delivered_archives(spark, input_dir, output_dir), output_dir)
+
+
+def delivered_archives(spark: SparkSession, input_dir: str, output_dir: str) -> ArchiveFolder:
+    """The archives in ``input_dir``, whose corrupt ones will be listed below ``output_dir``."""
+    return ArchiveFolder(spark, input_dir, report_path=f"{output_dir}/{CORRUPT}")
+
+
+def extract(archives: ArchiveFolder, output_dir: str) -> DataFrame:
+    """``run_extract`` for archives that are listed already."""
+    return write_table(archives.unpack(output_dir, FILES), f"{output_dir}/{MANIFEST}")

@@ -12,7 +12,7 @@ from lotwise.session import side_by_side
 from lotwise.sources.csv_files import (
     has_all_fields,
     read_numbered_lines,
-    split_fields,
+    with_fields,
     with_typed_amounts,
 )
 from lotwise.sources.tables import write_table
@@ -41,7 +41,7 @@ def _checked(lines: DataFrame) -> DataFrame:
     for name, parse in parsers.items():
         faults[f"bad_{name}"] = F.isnotnull(name) & parse(name).isNull()
     return (
-        lines.select("*", split_fields("line_text"))
+        with_fields(lines, "line_text")
         .withColumn("reasons", all_that_apply(faults))
         .withColumn("line_text", F.when(F.col("reasons") != "", F.col("line_text")))
     )

@@ -1,11 +1,10 @@
-"""A folder of delivered ZIP archives, checked, read or unpacked by the executors."""
+"""A folder of delivered ZIP archives, listed, checked and read or unpacked by the executors."""
 
 import logging
 import uuid
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
-import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,112 +13,135 @@ from pyspark.sql.types import StructType
 
 from lotwise.scratch import materialize
 from lotwise.sources import zip_tasks
-from lotwise.sources.csv_files import is_blank, split_fields, with_typed_amounts
+from lotwise.sources.csv_files import as_records, is_blank
 from lotwise.sources.filesystem import Location
+from lotwise.sources.tables import small_table, write_table
 
 log = logging.getLogger(__name__)
 
 PART_BYTES = 16 << 20
 
 _PACKED_BYTES_PER_TASK = 32 << 20
-_PART = "archive_name string, start int, stop int"
-_CHECKED = f"{_PART}, member_name string, size_bytes bigint, sha256 string, fault string"
-_CHUNK = "archive_name string, member_name string, chunk int, text binary"
+_LOGGED_FAULTS = 1000
+_ENTRY = "name string, size bigint, modified bigint, is_file boolean"
+_PART = "archive_name string, part int, entries binary, fault string"
+_READ = "archive_name string, member_name string, fault string"
+_CHUNK = f"{_READ}, offset bigint, text binary"
+_DRAFT = f"{_READ}, size_bytes bigint, sha256 string, draft string, target string"
 
 
 class ArchiveFolder:
-    """The archives in a folder, which are left in place.
+    """Every file in or below a folder, whatever its name, taken for an archive and left in place.
 
-    Creating it reads every archive in full once, because an archive counts only if all of it is
-    sound. The unit of work is a run of members of up to ``part_bytes``, so one large archive
-    keeps many tasks busy. Files whose names begin with '.' or '_' are skipped, as Spark does.
+    An archive counts only if all of it is sound. So its members are checked while they are
+    inflated, and what came of them is used only afterwards. The unit of work is a run of members of
+    up to ``part_bytes``, so one large archive keeps many tasks busy.
+
+    The corrupt archives are logged, and written as a table to ``report_path`` if that is given.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, part_bytes: int = PART_BYTES):
-        self._spark, self._folder = spark, _subtree(spark, folder)
-        entries = self._folder.get_file_info(fs.FileSelector(""))
-        files = [entry for entry in entries if entry.is_file and entry.base_name[0] not in "._"]
-        packed_bytes = sum(entry.size for entry in files)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        part_bytes: int = PART_BYTES,
+        report_path: str | None = None,
+    ):
+        self._spark, self._folder, self._report_path = spark, _subtree(spark, folder), report_path
+        self._files, packed_bytes, self.fingerprint = self._list_files()
         self._tasks = max(
             spark.sparkContext.defaultParallelism, packed_bytes // _PACKED_BYTES_PER_TASK
         )
         # A small delivery gets smaller runs, so that its largest archive is shared out too.
         self._part_bytes = min(part_bytes, max(packed_bytes // self._tasks, zip_tasks.CHUNK_BYTES))
-        names = pa.table({"archive_name": pa.array([f.base_name for f in files], pa.string())})
-        listing = partial(zip_tasks.list_parts, part_bytes=self._part_bytes)
-        parts = self._run(listing, spark.createDataFrame(names), _PART)
-        self._checked = materialize(self._run(zip_tasks.check_part, self._spread(parts), _CHECKED))
-
-    def corrupt(self) -> DataFrame:
-        """``archive_name`` and ``fault`` of each archive that can't be read in full."""
-        faults = self._checked.where(F.isnotnull("fault"))
-        return faults.groupBy("archive_name").agg(F.min("fault").alias("fault"))
-
-    def report_corrupt(self) -> None:
-        """Log a warning for each corrupt archive."""
-        for name, fault in self.corrupt().toLocalIterator():
-            log.warning("corrupt archive %s: %s", name, fault)
-
-    def manifest(self) -> DataFrame:
-        """A row with status 'ok' per file of a sound archive; 'corrupt' or 'empty' per other."""
-        files = self._sound().where(F.isnotnull("member_name")).withColumn("status", F.lit("ok"))
-        status = F.when(F.count("fault") > 0, "corrupt").when(F.count("member_name") == 0, "empty")
-        others = self._checked.groupBy("archive_name").agg(status.alias("status")).dropna()
-        return files.unionByName(others, allowMissingColumns=True).select(
-            "archive_name", "member_name", "status", "size_bytes", "sha256"
-        )
 
     def listings(self) -> DataFrame:
         """The records of the CSV members of all sound archives, with archive and member name."""
-        parts = self._sound_parts()
-        oversized = F.col("size_bytes") > self._part_bytes
-        chunks = self._run(zip_tasks.read_part, self._spread(parts.where(~oversized)), _CHUNK)
-        if not self._checked.where(oversized).isEmpty():
-            # One member can be inflated by one task only, but its text can be parsed by many.
-            large = self._run(zip_tasks.read_part, self._spread(parts.where(oversized)), _CHUNK)
-            chunks = chunks.union(
-                large.repartition(self._tasks, "archive_name", "member_name", "chunk")
-            )
-        origin = ["archive_name", "member_name"]
+        chunks, _ = self._inflate(zip_tasks.read_part, _CHUNK)
+        origin, beyond_a_run = ["archive_name", "member_name"], F.col("offset") > self._part_bytes
+        # One member can be inflated by one task only, but its text can be parsed by many.
+        shared_out = chunks.where(beyond_a_run).repartition(self._tasks, *origin, "offset")
         line = F.explode(F.split(F.col("text").cast("string"), "\n")).alias("line")
-        lines = chunks.select(*origin, line).where(~is_blank("line"))
-        return with_typed_amounts(lines.select(*origin, split_fields("line")))
+        lines = chunks.where(~beyond_a_run).union(shared_out).select(*origin, line)
+        return as_records(lines.where(~is_blank("line")))
 
-    def unpack(self, output_dir: str) -> None:
-        """Write the files of each sound archive to ``<output_dir>/<archive_name>/``."""
-        output, drafts = _subtree(self._spark, output_dir), f"_drafts-{uuid.uuid4().hex}"
+    def unpack(self, output_dir: str, name: str) -> DataFrame:
+        """Make ``<output_dir>/<name>`` hold the files of the sound archives, a folder for each.
+
+        What an earlier run left there is kept beside it as ``_earlier-...``, which Spark's readers
+        skip. Returns a row with status 'ok' per file, and 'corrupt' or 'empty' per other archive.
+        """
+        output, run = _subtree(self._spark, output_dir), uuid.uuid4().hex
+        drafts = f"_drafts-{run}"
         output.create_dir(drafts)
         try:
-            step = partial(zip_tasks.unpack_part, output=output, drafts=drafts)
-            self._run(step, self._spread(self._sound_parts()), _PART).count()
+            step = partial(zip_tasks.draft_part, drafts=fs.SubTreeFileSystem(drafts, output))
+            files, corrupt = self._inflate(step, _DRAFT)
+            if output.get_file_info(name).type != fs.FileType.NotFound:
+                Location(self._spark, f"{output_dir}/{name}").rename(f"_earlier-{run}")
+            output.create_dir(name)
+            moves = files.select(
+                F.concat(F.lit(f"{drafts}/"), "draft").alias("draft"),
+                F.concat(F.lit(f"{name}/"), "target").alias("target"),
+            )
+            keep = partial(zip_tasks.keep_draft, output)
+            _run(keep, moves.repartition(self._tasks, "draft"), "target string").count()
         finally:
             output.delete_dir(drafts)
-
-    def _sound(self) -> DataFrame:
-        return self._checked.join(self.corrupt(), "archive_name", "left_anti")
-
-    def _sound_parts(self) -> DataFrame:
-        """The runs to read, each with the size of its largest file."""
-        files = self._checked.where(F.isnotnull("member_name"))
-        parts = files.groupBy("archive_name", "start", "stop").agg(
-            F.max("size_bytes").alias("size_bytes")
+        status = F.when(F.isnotnull("member_name"), "ok").when(F.isnull("fault"), "empty")
+        return (
+            self._files.join(corrupt, "archive_name", "left")
+            .join(files.drop("fault"), "archive_name", "left")
+            .withColumn("status", status.otherwise("corrupt"))
+            .select("archive_name", "member_name", "status", "size_bytes", "sha256")
         )
-        return parts.join(self.corrupt(), "archive_name", "left_anti")
-
-    def _spread(self, parts: DataFrame) -> DataFrame:
-        return parts.repartition(self._tasks, "archive_name", "start")
-
-    def _run(self, step: Callable, work: DataFrame, columns: str) -> DataFrame:
-        schema = StructType.fromDDL(columns)
-        task = zip_tasks.as_arrow_task(partial(step, self._folder), to_arrow_schema(schema))
-        return work.mapInArrow(task, schema)
-
 
-def read_zipped_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV records of a folder's sound archives. The corrupt ones are logged."""
-    archives = ArchiveFolder(spark, folder)
-    archives.report_corrupt()
-    return archives.listings()
+    def _list_files(self) -> tuple[DataFrame, int, int]:
+        """The files' names, their bytes, and a number that changes with any name, size or date."""
+        levels, packed_bytes, fingerprint, subfolders = [], 0, 0, 1
+        folders = small_table(self._spark, [("",)], "name string")
+        while subfolders:
+            entries = materialize(_run(partial(zip_tasks.list_folder, self._folder), folders, _ENTRY))
+            subfolders, size, digest = entries.selectExpr(
+                "count_if(NOT is_file)",
+                "coalesce(sum(size) FILTER (WHERE is_file), 0)",
+                "coalesce(bit_xor(xxhash64(name, size, modified)) FILTER (WHERE is_file), 0)",
+            ).first()
+            packed_bytes, fingerprint = packed_bytes + size, fingerprint ^ digest
+            levels.append(entries.where("is_file").selectExpr("name AS archive_name"))
+            tasks = self._spark.sparkContext.defaultParallelism
+            folders = entries.where("NOT is_file").repartition(tasks, "name")
+        return reduce(DataFrame.union, levels), packed_bytes, fingerprint
+
+    def _inflate(self, step: Callable, columns: str) -> tuple[DataFrame, DataFrame]:
+        """The rows that ``step`` makes of the sound archives' members, and the corrupt archives."""
+        listing = partial(zip_tasks.list_parts, self._folder, part_bytes=self._part_bytes)
+        parts = _run(listing, self._files.repartition(self._tasks, "archive_name"), _PART)
+        parts = parts.repartition(self._tasks, "archive_name", "part")
+        rows = materialize(_run(partial(step, self._folder), parts, columns))
+
+        faults = rows.where(F.isnotnull("fault")).groupBy("archive_name")
+        faults = faults.agg(F.min("fault").alias("fault"))
+        corrupt = write_table(faults, self._report_path) if self._report_path else materialize(faults)
+        logged = corrupt.take(_LOGGED_FAULTS + 1)
+        for archive, fault in logged[:_LOGGED_FAULTS]:
+            log.warning("corrupt archive %s: %s", archive, fault)
+        if len(logged) > _LOGGED_FAULTS:
+            log.warning("more are listed in %s", corrupt.inputFiles()[0].rpartition("/")[0])
+        members = rows.where(F.isnotnull("member_name"))
+        return members.join(corrupt, "archive_name", "left_anti"), corrupt
+
+
+def read_zipped_listings(
+    spark: SparkSession, folder: str, report_path: str | None = None
+) -> DataFrame:
+    """The CSV records of a folder's sound archives. The corrupt ones are reported."""
+    return ArchiveFolder(spark, folder, report_path=report_path).listings()
+
+
+def _run(step: Callable, work: DataFrame, columns: str) -> DataFrame:
+    schema = StructType.fromDDL(columns)
+    return work.mapInArrow(zip_tasks.as_arrow_task(step, to_arrow_schema(schema)), schema)
 
 
 def _subtree(spark: SparkSession, folder: str) -> fs.FileSystem:

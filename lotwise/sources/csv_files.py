@@ -19,9 +19,10 @@ from lotwise.scratch import materialize
 from lotwise.session import FEW_LISTING_TASKS, session_defaults
 from lotwise.sources.tables import BATCH_BYTES
 
-_FIELDS_AS_TEXT = ", ".join(f"{name} string" for name in RAW_LISTING.names)
 _FILE_CHOICE = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": "true"}
-_DIALECT = {"escape": '"', "lineSep": "\n"}
+# Spark's CSV source splits large files and skips headers and blank lines, in streams too. Without
+# a quote, and with Unicode noncharacters for a separator, it hands each other line over whole.
+_WHOLE_LINES = {"header": True, "quote": "", "sep": "\ufdd0\ufdd1", "lineSep": "\n"}
 _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+[^,]*+'
 _SEVEN_FIELDS = rf"\A(?:{_FIELD},){{{len(RAW_LISTING) - 1}}}"
 
@@ -53,7 +54,7 @@ def read_numbered_lines(
     replace columns on the way there.
     """
     with session_defaults(spark, FEW_LISTING_TASKS):
-        text = spark.read.options(**_FILE_CHOICE).text(folder, lineSep=_DIALECT["lineSep"])
+        text = spark.read.options(**_FILE_CHOICE).text(folder, lineSep="\n")
     lines = text.select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -85,9 +86,19 @@ def read_numbered_lines(
     )
 
 
-def split_fields(line: ColumnOrName) -> Column:
-    """Select this for a line's seven fields as text columns; the line is parsed only once."""
-    return F.inline(F.array(F.from_csv(_without_return(line), _FIELDS_AS_TEXT, _DIALECT)))
+def as_records(lines: DataFrame) -> DataFrame:
+    """Replace ``line``, which may still end in the CR of a CRLF, by its seven typed fields."""
+    return with_typed_amounts(with_fields(lines, _without_return("line")).drop("line"))
+
+
+def with_fields(rows: DataFrame, line: ColumnOrName) -> DataFrame:
+    """Add the first seven fields of a line without its line end, as text. It is split only once."""
+    head = F.substring_index(line, ",", len(RAW_LISTING))
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
+    fields = F.when(head.contains('"'), with_quotes).otherwise(F.split(head, ","))
+    split = rows.select("*", F.explode(F.array(fields)).alias("_fields"))
+    names = enumerate(RAW_LISTING.names)
+    return split.select(*rows.columns, *[_unquoted(F.get("_fields", n)).alias(x) for n, x in names])
 
 
 def with_typed_amounts(fields: DataFrame) -> DataFrame:
@@ -106,9 +117,13 @@ def is_blank(line: ColumnOrName) -> Column:
 
 
 def _records(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    text = reader.schema(_FIELDS_AS_TEXT).options(header=True, **_DIALECT, **_FILE_CHOICE)
-    fields = [F.nullif(_without_return(name), F.lit("")).alias(name) for name in RAW_LISTING.names]
-    return with_typed_amounts(text.csv(folder).select(_file_name().alias("file_name"), *fields))
+    lines = reader.schema("line string").options(**_WHOLE_LINES, **_FILE_CHOICE).csv(folder)
+    return as_records(lines.select(_file_name().alias("file_name"), "line"))
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(field.startswith('"'), inside).otherwise(field), F.lit(""))
 
 
 def _without_return(text: ColumnOrName) -> Column:

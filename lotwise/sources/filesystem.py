@@ -61,6 +61,11 @@ class Location:
             self._files.delete(draft, False)
             raise FileExistsError(self.qualified())
 
+    def rename(self, name: str) -> None:
+        """Give it another name in the same folder."""
+        if not self._files.rename(self._path, self._new_path(self._path.getParent(), name)):
+            raise OSError(f"{self.qualified()} can't be renamed to {name}")
+
     def remove(self) -> None:
         """Delete it with all its content. Only for what the caller made itself in this run."""
         self._files.delete(self._path, True)

@@ -1,19 +1,21 @@
 """What a task does with its share of a ZIP archive. Spark has no ZIP codec of its own.
 
 Archives are opened in place on shared storage and members are streamed in chunks, so neither
-has to fit in memory.
+has to fit in memory. An archive's directory is parsed once, and each member is inflated once.
 """
 
 import hashlib
 import io
 import lzma
+import pickle
 import re
 import struct
 import uuid
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import nullcontext
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -26,6 +28,11 @@ ship_with_tasks(__name__)
 CHUNK_BYTES = 1 << 20
 
 _BATCH_ROWS = 4096
+_TEXT_BYTES_PER_ROW = 1 << 15
+_LEAST_ENTRY_BYTES = 256
+# Of a member's local header: the signature and the lengths of name and extra field.
+_LOCAL_HEADER = "<4s22xHH"
+_ENCRYPTED_OR_PATCHED, _UTF8_NAME = 0x61, 0x800
 _LONGEST_FILE_NAME = 200
 _LONGEST_PATH = 800
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
@@ -47,12 +54,23 @@ class StorageError(Exception):
     """The storage failed, not the archive. The task fails with it, so that Spark tries again."""
 
 
+class _Entry(NamedTuple):
+    """An entry of an archive. ``path`` is None unless it is a file, and the last of its name."""
+
+    info: zipfile.ZipInfo
+    path: str | None
+
+
 class _StoredFile(io.RawIOBase):
     """A seekable file whose read failures can't be mistaken for damage to its content."""
 
     def __init__(self, file: pa.NativeFile):
         self._file, self._size, self._position = file, file.size(), 0
 
+    def close(self) -> None:
+        self._file.close()
+        super().close()
+
     def readable(self) -> bool:
         return True
 
@@ -69,10 +87,8 @@ class _StoredFile(io.RawIOBase):
     def readinto(self, buffer) -> int:
         if self._position >= self._size:
             return 0
-        try:
-            data = self._file.read_at(min(len(buffer), self._size - self._position), self._position)
-        except OSError as error:
-            raise StorageError(str(error)) from error
+        size = min(len(buffer), self._size - self._position)
+        data = _on_storage(self._file.read_at, size, self._position)
         buffer[: len(data)] = data
         self._position += len(data)
         return len(data)
@@ -85,76 +101,77 @@ def open_folder(qualified_path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
 
 
+def list_folder(folder: fs.FileSystem, work: dict) -> Iterator[dict]:
+    """The files and folders directly in the one that is called ``name``."""
+    for entry in folder.get_file_info(fs.FileSelector(work["name"])):
+        details = {"size": entry.size, "modified": entry.mtime_ns, "is_file": entry.is_file}
+        yield {"name": entry.path, **details}
+
+
 def list_parts(folder: fs.FileSystem, work: dict, part_bytes: int) -> Iterator[dict]:
-    """Divide an archive's entries into runs of about ``part_bytes`` unpacked bytes."""
+    """Divide an archive's entries into runs of about ``part_bytes`` unpacked bytes.
+
+    A run carries its entries, so the task that reads it needn't parse the directory again.
+    """
     try:
-        with _open_archive(folder, work["archive_name"]) as archive:
-            sizes = [entry.file_size for entry in archive.infolist()]
-    except _DAMAGE:
-        sizes = []
+        with _open(folder, work["archive_name"]) as file, zipfile.ZipFile(file) as archive:
+            entries = _entries(archive)
+    except _DAMAGE as error:
+        yield {**work, "part": 0, "fault": repr(error)}
+        return
     start = size = 0
-    for stop, entry_size in enumerate(sizes[:-1], 1):
-        size += entry_size
+    for stop, (info, _) in enumerate(entries[:-1], 1):
+        size += max(info.file_size, _LEAST_ENTRY_BYTES)
         if size >= part_bytes:
-            yield {**work, "start": start, "stop": stop}
+            yield {**work, "part": start, "entries": pickle.dumps(entries[start:stop])}
             start, size = stop, 0
-    yield {**work, "start": start, "stop": len(sizes)}
+    yield {**work, "part": start, "entries": pickle.dumps(entries[start:])}
 
 
-def check_part(folder: fs.FileSystem, work: dict) -> Iterator[dict]:
-    """Read a run of entries in full: one row for the run, with any fault, and one per file."""
-    try:
-        with _open_archive(folder, work["archive_name"]) as archive:
-            for entry in archive.infolist()[work["start"] : work["stop"]]:
-                digest, size = hashlib.sha256(), 0
-                with archive.open(entry) as member:
-                    while chunk := member.read(CHUNK_BYTES):
-                        digest.update(chunk)
-                        size += len(chunk)
-                if _is_file(archive, entry):
-                    content = {"size_bytes": size, "sha256": digest.hexdigest()}
-                    yield {**work, "member_name": entry.filename, **content}
-    except _DAMAGE as error:
-        yield {**work, "fault": repr(error)}
-    else:
-        yield work
+def read_part(folder: fs.FileSystem, work: dict) -> Iterator[dict]:
+    """Check a run, and give the text below each CSV member's header in chunks of whole lines."""
 
+    def text_of(entry: _Entry, member: io.BufferedIOBase) -> Iterator[dict]:
+        if not entry.info.filename.lower().endswith(".csv"):
+            return
+        line = member.readline().removeprefix(_BYTE_ORDER_MARK)
+        while line and not line.strip(_BLANKS):
+            line = member.readline()
+        offset = 0
+        while text := member.read(_TEXT_BYTES_PER_ROW) + member.readline():
+            yield {"offset": offset, "text": text}
+            offset += len(text)
 
-def read_part(folder: fs.FileSystem, work: dict) -> Iterator[dict]:
-    """The text below the header of each CSV member of a run, in chunks of whole lines."""
-    with _open_archive(folder, work["archive_name"]) as archive:
-        for entry in _files_of_part(archive, work):
-            if not entry.filename.lower().endswith(".csv"):
-                continue
-            with archive.open(entry) as member:
-                line = member.readline().removeprefix(_BYTE_ORDER_MARK)
-                while line and not line.strip(_BLANKS):
-                    line = member.readline()
-                chunk_no = 0
-                while text := member.read(CHUNK_BYTES) + member.readline():
-                    chunk_no += 1
-                    yield {**work, "member_name": entry.filename, "chunk": chunk_no, "text": text}
-
-
-def unpack_part(
-    folder: fs.FileSystem, work: dict, output: fs.FileSystem, drafts: str
-) -> Iterator[dict]:
-    """Write a run's files below ``output``.
+    return _inflate(folder, work, text_of)
 
-    Each is written in the folder ``drafts`` and then moved, so it appears whole even if two
-    attempts of the task overlap.
-    """
-    with _open_archive(folder, work["archive_name"]) as archive:
-        names = archive.namelist()
-        parents = {name[: cut.start()] for name in names for cut in re.finditer("/", name)}
-        for entry in _files_of_part(archive, work):
-            target = f"{work['archive_name']}/{safe_path(entry.filename, parents)}"
-            draft = f"{drafts}/{uuid.uuid4().hex}"
-            with archive.open(entry) as member, output.open_output_stream(draft) as copy:
-                while chunk := member.read(CHUNK_BYTES):
-                    copy.write(chunk)
-            output.create_dir(target.rpartition("/")[0])
-            output.move(draft, target)
+
+def draft_part(folder: fs.FileSystem, work: dict, drafts: fs.FileSystem) -> Iterator[dict]:
+    """Check a run, and copy each file to a ``draft`` of its own, noting its size and digest."""
+
+    def copy(entry: _Entry, member: io.BufferedIOBase) -> Iterator[dict]:
+        draft, digest, size = uuid.uuid4().hex, hashlib.sha256(), 0
+        file = _on_storage(drafts.open_output_stream, draft)
+        try:
+            while chunk := member.read(CHUNK_BYTES):
+                _on_storage(file.write, chunk)
+                digest.update(chunk)
+                size += len(chunk)
+        finally:
+            _on_storage(file.close)
+        target = f"{safe_path(work['archive_name'])}/{entry.path}"
+        yield {"size_bytes": size, "sha256": digest.hexdigest(), "draft": draft, "target": target}
+
+    return _inflate(folder, work, copy)
+
+
+def keep_draft(output: fs.FileSystem, work: dict) -> Iterator[dict]:
+    """Move a ``draft`` to its ``target``, unless another attempt of the task has done so."""
+    output.create_dir(work["target"].rpartition("/")[0])
+    try:
+        output.move(work["draft"], work["target"])
+    except FileNotFoundError:
+        if not output.get_file_info(work["target"]).is_file:
+            raise
     yield work
 
 
@@ -186,7 +203,7 @@ def as_arrow_task(step: Callable[[dict], Iterator[dict]], schema: pa.Schema) ->
         for batch in batches:
             for row in (row for work in batch.to_pylist() for row in step(work)):
                 rows.append(row)
-                size += len(row.get("text", b""))
+                size += len(row.get("text") or row.get("entries") or b"")
                 if size >= CHUNK_BYTES or len(rows) >= _BATCH_ROWS:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, size = [], 0
@@ -196,22 +213,57 @@ def as_arrow_task(step: Callable[[dict], Iterator[dict]], schema: pa.Schema) ->
     return task
 
 
-@contextmanager
-def _open_archive(folder: fs.FileSystem, name: str) -> Iterator[zipfile.ZipFile]:
+def _inflate(
+    folder: fs.FileSystem, work: dict, use: Callable[[_Entry, io.BufferedIOBase], Iterator[dict]]
+) -> Iterator[dict]:
+    """Read a run in full: the rows that ``use`` makes of each file, then one with any ``fault``."""
+    archive, fault = {"archive_name": work["archive_name"]}, work.get("fault")
     try:
-        file = folder.open_input_file(name)
-        stored = _StoredFile(file)
-    except OSError as error:
-        raise StorageError(str(error)) from error
-    with file, zipfile.ZipFile(io.BufferedReader(stored, CHUNK_BYTES)) as archive:
-        yield archive
+        with nullcontext() if fault else _open(folder, work["archive_name"]) as file:
+            for entry in [] if fault else pickle.loads(work["entries"]):
+                entry = _Entry(*entry)
+                with _open_member(file, entry.info) as member:
+                    for row in use(entry, member) if entry.path else ():
+                        yield {**archive, "member_name": entry.info.filename, **row}
+                    while member.read(CHUNK_BYTES):
+                        pass
+    except _DAMAGE as error:
+        fault = repr(error)
+    yield {**archive, "fault": fault}
 
 
-def _files_of_part(archive: zipfile.ZipFile, work: dict) -> list[zipfile.ZipInfo]:
-    entries = archive.infolist()[work["start"] : work["stop"]]
-    return [entry for entry in entries if _is_file(archive, entry)]
+def _entries(archive: zipfile.ZipFile) -> list[tuple]:
+    """Plain tuples, which a task can unpickle without a copy of this package."""
+    parents = {name[: cut.start()] for name in archive.namelist() for cut in re.finditer("/", name)}
 
+    def path_of(info: zipfile.ZipInfo) -> str | None:
+        counts = not info.is_dir() and archive.getinfo(info.filename) is info
+        return safe_path(info.filename, parents) if counts else None
 
-def _is_file(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> bool:
-    """Whether the entry is a file, and the last of its name."""
-    return not entry.is_dir() and archive.getinfo(entry.filename) is entry
+    return [(info, path_of(info)) for info in archive.infolist()]
+
+
+def _open(folder: fs.FileSystem, name: str) -> io.BufferedReader:
+    stored = _on_storage(lambda: _StoredFile(folder.open_input_file(name)))
+    return io.BufferedReader(stored, CHUNK_BYTES)
+
+
+def _open_member(file: io.BufferedReader, info: zipfile.ZipInfo) -> zipfile.ZipExtFile:
+    """The member's content, which fails at its end if it doesn't match its checksum."""
+    file.seek(info.header_offset)
+    header = file.read(struct.calcsize(_LOCAL_HEADER))
+    signature, name_length, extra_length = struct.unpack(_LOCAL_HEADER, header)
+    name = file.read(name_length).decode("utf-8" if info.flag_bits & _UTF8_NAME else "cp437")
+    if signature != b"PK\x03\x04" or name != info.orig_filename:
+        raise zipfile.BadZipFile(f"the header of {info.filename} is damaged")
+    if info.flag_bits & _ENCRYPTED_OR_PATCHED:
+        raise zipfile.BadZipFile(f"{info.filename} is encrypted or a patch")
+    file.seek(extra_length, io.SEEK_CUR)
+    return zipfile.ZipExtFile(file, "r", info)
+
+
+def _on_storage(action: Callable, *arguments):
+    try:
+        return action(*arguments)
+    except OSError as error:
+        raise StorageError(str(error)) from error

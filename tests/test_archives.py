@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyarrow import fs
 
+from lotwise.jobs.extract import CORRUPT as CORRUPT_TABLE
 from lotwise.jobs.extract import FILES, run_extract
 from lotwise.sources import zip_tasks
 from lotwise.sources.archives import ArchiveFolder
@@ -55,9 +56,29 @@ def test_extract_writes_sound_archives_and_reports_the_others(spark, tmp_path, c
     assert files_below(output / FILES) == written
     assert {path.name for path in (output / FILES).iterdir()} == set(COPIES)
     assert all(name in caplog.text for name in CORRUPT)
+    reported = spark.read.parquet(str(output / CORRUPT_TABLE)).collect()
+    assert {row.archive_name for row in reported} == set(CORRUPT)
     assert {path.name for path in Path(folder).iterdir()} == set(DELIVERY)
 
 
+def test_hidden_and_nested_archives_are_read_too(spark, tmp_path):
+    names = ["x.zip", "_y.zip", ".w.zip", "2024/z.zip", "2024/_late/z.zip"]
+    archives = {name: zipped([("a.csv", f"{HEADER}\n{name}")]) for name in names}
+    manifest = run_extract(spark, write_files(tmp_path / "in", archives), f"{tmp_path}/out")
+    expected = [(name,) for name in names]
+    assert_same_rows(manifest.where("status = 'ok'").select("archive_name"), expected)
+    assert_same_rows(read_listing_csv(spark, f"{tmp_path}/out").select("vin"), expected)
+
+
+def test_after_a_rerun_the_files_are_those_of_the_manifest(spark, tmp_path):
+    output = tmp_path / "out"
+    for second in (SOUND, CORRUPT["checksum.zip"]):
+        delivery = {"one.zip": zipped([("b.csv", f"{HEADER}\nKEPT")]), "two.zip": second}
+        run_extract(spark, write_files(tmp_path / "in", delivery), str(output))
+    assert set(files_below(output / FILES)) == {"one.zip/b.csv"}
+    assert_same_rows(read_listing_csv(spark, str(output)).select("vin"), [("KEPT",)])
+
+
 def test_a_rerun_repairs_what_a_stop_left_unfinished(spark, tmp_path):
     folder, output = write_files(tmp_path / "in", {"one.zip": SOUND}), tmp_path / "out"
     write_files(output / FILES, {"one.zip/a.csv": "half a fi"})
@@ -75,11 +96,11 @@ def test_no_member_escapes_hides_or_replaces_another(spark, tmp_path):
     ]
     archive = zipped((name, f"{HEADER}\nV{number}") for number, name in enumerate(names))
     output = tmp_path / "deep" / "out"
-    ArchiveFolder(spark, write_files(tmp_path / "in", {"evil.zip": archive})).unpack(str(output))
+    ArchiveFolder(spark, write_files(tmp_path / "in", {"evil.zip": archive})).unpack(str(output), FILES)
 
     written = [path for path in tmp_path.rglob("*") if path.is_file() and path.suffix != ".zip"]
     assert len(written) == len(names)
-    assert all(path.is_relative_to(output / "evil.zip") for path in written)
+    assert all(path.is_relative_to(output / FILES / "evil.zip") for path in written)
     vins = read_listing_csv(spark, str(output)).select("vin")
     assert_same_rows(vins, [(f"V{number}",) for number in range(len(names))])
 
@@ -113,10 +134,27 @@ def test_random_damage_never_fails_the_task(tmp_path, method):
         damaged[rng.randrange(len(damaged))] = rng.choice([0, 1, 255, rng.randrange(256)])
         (tmp_path / "a.zip").write_bytes(damaged)
         for part in zip_tasks.list_parts(folder, {"archive_name": "a.zip"}, part_bytes=50):
-            assert list(zip_tasks.check_part(folder, part))
+            assert list(zip_tasks.read_part(folder, part))
 
 
 def test_a_storage_failure_is_not_taken_for_a_corrupt_archive(tmp_path):
     folder = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
     with pytest.raises(zip_tasks.StorageError):
-        list(zip_tasks.check_part(folder, {"archive_name": "gone.zip", "start": 0, "stop": 1}))
+        list(zip_tasks.list_parts(folder, {"archive_name": "gone.zip"}, part_bytes=1))
+
+    (tmp_path / "a.zip").write_bytes(STORED)
+    (part,) = zip_tasks.list_parts(folder, {"archive_name": "a.zip"}, part_bytes=10_000)
+    with pytest.raises(zip_tasks.StorageError):
+        list(zip_tasks.draft_part(folder, part, fs.SubTreeFileSystem("missing", folder)))
+
+
+def test_the_directory_is_parsed_once_and_each_member_is_inflated_once(tmp_path, monkeypatch):
+    names = [f"{number}.csv" for number in range(20)]
+    write_files(tmp_path, {"a.zip": zipped((name, HEADER) for name in names)})
+    folder = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    parts = list(zip_tasks.list_parts(folder, {"archive_name": "a.zip"}, part_bytes=1))
+    opened, member = [], zipfile.ZipExtFile
+    monkeypatch.delattr(zipfile, "ZipFile")
+    monkeypatch.setattr(zipfile, "ZipExtFile", lambda *x: opened.append(x[2].filename) or member(*x))
+    rows = [row for part in parts for row in zip_tasks.draft_part(folder, part, folder)]
+    assert len(parts) == 20 and opened == names and not any(row.get("fault") for row in rows)

@@ -1,7 +1,7 @@
 import math
 
 from lotwise.jobs.quarantine import run_quarantine
-from lotwise.sources.archives import ArchiveFolder
+from lotwise.sources.archives import read_zipped_listings
 from lotwise.sources.csv_files import read_listing_csv, read_numbered_lines
 from tests.compare import assert_same_rows
 from tests.conftest import session_settings
@@ -29,6 +29,9 @@ LINES = [
         "bad_firstseen,bad_lastseen,bad_msrp,bad_askprice,bad_mileage",
     ),
     (f"G,a\rb,{DAY},{DAY},3,call,1", ("G", "a\rb", DAY, DAY, 3.0, None, 1.0), "bad_askprice"),
+    ('H\r,"S\r",,,,,', ("H\r", "S\r", *[None] * 5), ""),
+    ("I\0,back\\slash" + "," * 21_000, ("I\0", "back\\slash", *[None] * 5), ""),
+    ('"J",""""' + "," * 21_000, ("J", '"', *[None] * 5), ""),
 ]
 TEXTS = [text for text, _, _ in LINES]
 FILES = {
@@ -48,7 +51,7 @@ def test_fields_bind_by_position_and_bad_values_become_null(spark, tmp_path):
 
 def test_zipped_files_give_the_same_records(spark, tmp_path):
     folder = write_files(tmp_path, {"all.zip": zipped(FILES.items())})
-    assert_same_rows(ArchiveFolder(spark, folder).listings().drop("archive_name"), RECORDS)
+    assert_same_rows(read_zipped_listings(spark, folder).drop("archive_name"), RECORDS)
 
 
 def test_a_folder_without_files_gives_no_records(spark, tmp_path):
