@@ -30,25 +30,28 @@ def size_in_memory(rows: DataFrame) -> Column:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", skewed: bool = True
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row, or a few, per key. Null matches null.
 
     The lookup is computed and measured first. If it is small it is broadcast and ``rows`` stay
     where they are. Otherwise only the lookup rows of the thousand most frequent keys are
     broadcast, and the remaining rows, among which no key is common, are shuffled. That reads
-    ``rows`` three times, so store them first if they are costly.
+    ``rows`` three times, so store them first if they are costly. Where keys are not expected to be
+    ``skewed``, the rows are read once, and a frequent key is left to adaptive execution to split.
     """
     lookup = materialize(lookup)
     if lookup.agg(size_in_memory(lookup)).first()[0] <= broadcast_limit(rows.sparkSession):
         return _null_safe_join(rows, F.broadcast(lookup), keys, how)
+    # Without the hint Spark would judge both sides by their compressed size.
+    if not skewed:
+        return _null_safe_join(rows, lookup.hint("merge"), keys, how)
 
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
     rows = rows.withColumn(_HASH, key_hash)
     frequent = _has_frequent_hash(rows)
     for_frequent = lookup.withColumn(_HASH, key_hash).where(frequent).drop(_HASH)
     in_place = _null_safe_join(rows.where(frequent), F.broadcast(for_frequent), keys, how)
-    # Without the hint Spark would judge both sides by their compressed size.
     shuffled = _null_safe_join(rows.where(~frequent), lookup.hint("merge"), keys, how)
     return in_place.union(shuffled).drop(_HASH)
 

@@ -5,19 +5,23 @@ size, wherever the groups end. The window runs within each slice, and the few gr
 cut, at most two per slice, get what they miss from a small table of per-slice summaries.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotwise.functions.columns import ColumnOrName, as_column
 from lotwise.functions.numbers import midpoint
 from lotwise.scratch import materialize
+from lotwise.session import shuffle_partitions
 
 SLICE = "_slice"
 
 _GROUP = "_group"
+_FEWEST_ROWS_PER_SLICE, _MOST_ROWS_PER_SLICE = 25_000, 2_000_000
+_SAMPLED_PER_SLICE, _MOST_SAMPLED = 200, 4_000_000
 
 
 @dataclass(frozen=True)
@@ -87,14 +91,30 @@ def ordered_scan(
 
 
 def slice_in_order(rows: DataFrame, order: Sequence[str], slices: int | None = None) -> DataFrame:
-    """Add ``SLICE``, the number of the row's range of ``order``. Storing it keeps it stable."""
-    ranges = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
-    return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
+    """Store the rows and add ``SLICE``, the number of the row's range of ``order``.
+
+    The ranges are cut at values from a sample. A row's slice thus follows from its own values, so
+    nothing is shuffled here and a repeated task gives the same numbers. Unless it is given, the
+    number of slices follows the number of rows.
+    """
+    rows = materialize(rows)
+    count = rows.count()
+    slices = min(slices or _slices_for(rows.sparkSession, count), count) or 1
+    number = F.lit(0)
+    if slices > 1:
+        place = F.struct(*order)
+        cuts = _cuts(rows.select(place.alias("place")), count, slices)
+        number = F.aggregate(
+            F.lit([1 << power for power in reversed(range((slices - 1).bit_length()))]),
+            number,
+            lambda low, step: F.when(F.get(cuts, low + step - 1) <= place, low + step).otherwise(low),
+        )
+    return rows.select("*", number.alias(SLICE, metadata={"slices": slices}))
 
 
 def count_slices(sliced: DataFrame) -> int:
     """The number of partitions that gives each slice one of its own."""
-    return 1 + (sliced.agg(F.max(SLICE)).first()[0] or 0)
+    return sliced.schema[SLICE].metadata["slices"]
 
 
 def scan_slices(
@@ -150,6 +170,22 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     return middle.groupBy(*keys).agg(midpoint(F.min(value), F.max(value)).alias(name))
 
 
+def _slices_for(spark: SparkSession, rows: int) -> int:
+    """Like Spark's own partitions, slices are made very small only if coalescing is off."""
+    coalescing = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+    useful = rows // _FEWEST_ROWS_PER_SLICE if coalescing else rows
+    return max(min(useful, shuffle_partitions(spark)), math.ceil(rows / _MOST_ROWS_PER_SLICE))
+
+
+def _cuts(places: DataFrame, count: int, slices: int) -> Column:
+    """A constant, sorted array of the places at which the second and later slices begin."""
+    share = min(_SAMPLED_PER_SLICE * slices, _MOST_SAMPLED, count) / count
+    sample = places.sample(share, seed=1).agg(F.sort_array(F.collect_list("place")).alias("all"))
+    cut = f"n -> get(all, int(n * size(all) div {slices}))"
+    cuts = sample.select(F.to_json(F.expr(f"transform(sequence(1L, {slices - 1}L), {cut})")))
+    return F.sort_array(F.from_json(F.lit(cuts.first()[0]), sample.schema["all"].dataType))
+
+
 def _carried_across_cuts(
     rows: DataFrame, order: Sequence[str], scans: dict[str, Scan]
 ) -> DataFrame:

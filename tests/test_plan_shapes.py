@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from lotwise.operators import ordered
 from lotwise.plans import market, quotes, scoring
 from lotwise.plans.inputs import cleaned_listings
 
@@ -37,6 +38,15 @@ def test_a_single_request_needs_no_shuffle(plan_of):
     assert "ReadSchema: struct<vin:string,mileage:bigint,predicted_price:double>" in plan
 
 
+def test_an_ordered_scan_shuffles_its_rows_once(spark, plan_of, as_if_large, monkeypatch):
+    stored, materialize = [], ordered.materialize
+    monkeypatch.setattr(ordered, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    rows = spark.range(1000).selectExpr("id % 3 AS key", "id")
+    plan = plan_of(lambda *_: ordered.ordered_scan(rows, ["key"], ["id"], place=ordered.position()))
+    assert [shuffles(plan_of(lambda *_: written)) for written in stored] == [0]
+    assert shuffles(plan[: plan.index("BroadcastExchange")]) == 1 and "from_json" not in plan
+
+
 def test_deals_are_cut_to_ten_before_the_shuffle(plan_of):
     plan = plan_of(market.best_deals)
     assert plan.index("Exchange") < plan.index("row_number(), 10, Partial")
