@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.columns import first_that_applies
-from lotwise.functions.numbers import band, is_finite
+from lotwise.functions.numbers import is_finite
 from lotwise.listings.cleaning import with_market_dates
 from lotwise.listings.placeholders import is_real_price, is_real_vin
 from lotwise.models.node_forest import NodeForest
@@ -16,16 +16,12 @@ from lotwise.operators.dedup import greatest_row_per_key, least_row_per_key
 from lotwise.scratch import materialize
 
 _OFFER = ("vin", "firstseen")
-_LAST_WEEK = 26
 # A few mistyped future dates must not move the end of the export.
 _END_OF_EXPORT = "percentile_disc(0.999) WITHIN GROUP (ORDER BY last_day)"
 
 
 def price_cuts(raw: DataFrame) -> DataFrame:
-    """By week on the market, how often and by how much a price has fallen since the last sighting.
-
-    The last row, week 26, also holds all later weeks.
-    """
+    """By week on the market, how often and how far a price fell since the last sighting."""
     daily = _sightings(raw).groupBy(*_OFFER, "days_on_market").agg(F.min("askprice").alias("price"))
     # An offer now has one row per day at most, so the calendar bounds this window.
     before = F.lag("price").over(Window.partitionBy(*_OFFER).orderBy("days_on_market"))
@@ -33,7 +29,7 @@ def price_cuts(raw: DataFrame) -> DataFrame:
     return (
         daily.withColumn("before", before)
         .where(F.isnotnull("before"))
-        .groupBy(band("days_on_market", 7, _LAST_WEEK).alias("week_on_market"))
+        .groupBy(F.expr("int(days_on_market div 7)").alias("week_on_market"))
         .agg(
             F.count("*").alias("sightings"),
             (F.count(cut) / F.count("*")).alias("cut_share"),

@@ -33,7 +33,7 @@ def test_cuts_are_counted_within_an_offer_only(spark):
     rows += [sighting(1, 400, 950.0), sighting(1, 2, 500.0, opened=500)]
     rows += [sighting(0, 1, 1000.0), sighting(0, 2, 10.0)]
     cuts = lifecycle.price_cuts(small_table(spark, rows, RAW_LISTING.toDDL()))
-    assert_same_rows(cuts, [(1, 2, 0.5, 100.0, 0.1), (26, 1, 0.0, None, None)])
+    assert_same_rows(cuts, [(1, 2, 0.5, 100.0, 0.1), (57, 1, 0.0, None, None)])
 
 
 def test_an_offer_that_may_still_be_open_never_counts_as_closed(spark):
