@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lotwise.functions.columns import first_that_applies
-from lotwise.listings.stock import summarize_stock, summarize_touched_stock
+from lotwise.listings.stock import PARTIAL_SUMS, partial_sums, summarize_sums
 from lotwise.listings.updates import RECENCY, rejected_updates, winning_updates
-from lotwise.operators.joins import paired_with_larger, without_keys
+from lotwise.operators.joins import lookup_join, paired_with_larger, without_keys
 from lotwise.schemas import CLEANED_LISTING, STOCK_SUMMARY, extended
 from lotwise.scratch import materialize
-from lotwise.sources.keyed_table import KeyedTable
+from lotwise.session import side_by_side
+from lotwise.sources.keyed_table import KeyedTable, bucket_of
 from lotwise.sources.tables import write_table
 
 MERGED_LISTING = extended(CLEANED_LISTING, observed_at=T.TimestampNTZType(), update_id=T.LongType())
@@ -19,12 +20,19 @@ MERGED_LISTING = extended(CLEANED_LISTING, observed_at=T.TimestampNTZType(), upd
 class ListingStore:
     """The cleaned listings in a folder, each with the update that it came from, if any.
 
-    Once ``build_summary`` has been called, every merge also refreshes the stock summary.
+    Once ``build_summary`` has been called, every merge also refreshes the stock summary. For that
+    the store keeps ``sums`` per stock number and bucket of vins. A merge reads the listings in the
+    buckets of its own vins, sums these up afresh, and adds the stored sums of the other buckets.
+    Nothing is ever subtracted, so a replaced infinite or huge amount leaves no trace.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.listings = KeyedTable(spark, f"{folder}/listings", MERGED_LISTING, "vin")
-        self.summary = KeyedTable(spark, f"{folder}/stock_summary", STOCK_SUMMARY, "stocknum")
+        def table(name: str, schema: T.StructType, key: str, bucket_by: str) -> KeyedTable:
+            return KeyedTable(spark, f"{folder}/{name}", schema, key, bucket_by)
+
+        self.listings = table("listings", MERGED_LISTING, "vin", bucket_by="vin")
+        self.sums = table("stock_sums", PARTIAL_SUMS, "part", bucket_by="part.stocknum")
+        self.summary = table("stock_summary", STOCK_SUMMARY, "stocknum", bucket_by="stocknum")
 
     def start_from(self, cleaned: DataFrame) -> None:
         """Replace the listings with those of a full export."""
@@ -34,7 +42,8 @@ class ListingStore:
 
     def build_summary(self) -> None:
         """Compute the whole stock summary from the stored listings."""
-        self.summary.replace(summarize_stock(self.listings.read()))
+        self.sums.replace(partial_sums(_with_part(self.listings.read())))
+        self.summary.replace(summarize_sums(self.sums.read()))
 
     def merge(self, updates: DataFrame, rejected_path: str) -> DataFrame | None:
         """Set incomplete updates aside and ``apply`` the latest other one of each vin."""
@@ -45,30 +54,35 @@ class ListingStore:
         """Store each update, one per vin, unless its listing came from the same or a later one.
 
         Returns the touched summary rows with their ``action``, or None if no summary is kept. The
-        summary is written first: after a stop between the two writes the listings are still the
-        old ones, so the next run finds the same stock numbers touched.
+        listings are written last: after a stop before that they are still the old ones, so the
+        next run finds the same stock numbers touched.
         """
-        stored = self.listings.read()
+        winners = materialize(winners.select(MERGED_LISTING.names))
+        stored = self.listings.read(near=winners)
         if not self.summary.exists():
             # Only a listing that came from an update can outrank one, so the export isn't read.
             self.listings.upsert(_newer(winners, stored.where(F.isnotnull("update_id"))))
             return None
+        if not self.sums.exists():
+            self.build_summary()
         newer = materialize(_newer(winners, stored))
-        touched = self._refresh_summary(stored, newer)
+        touched = self._refresh_summary(_fresh_sums(stored, newer))
         self.listings.upsert(newer)
         return touched
 
-    def _refresh_summary(self, stored: DataFrame, newer: DataFrame) -> DataFrame:
-        left_behind = newer.where(F.isnotnull("before")).select("before.stocknum")
-        merged = without_keys(stored, newer, "vin").unionByName(newer.drop("before"))
-        fresh = materialize(
-            summarize_touched_stock(merged, newer.select("stocknum").union(left_behind))
-        )
-        known = self.summary.read().select("stocknum", F.lit(True).alias("known"))
-        self.summary.upsert(fresh, delete_when=F.col("emptied"))
-        action = first_that_applies(
-            {"delete": F.col("emptied"), "update": F.col("known")}, otherwise="insert"
+    def _refresh_summary(self, fresh_sums: DataFrame) -> DataFrame:
+        touched = fresh_sums.select("part.stocknum").distinct()
+        others = without_keys(self.sums.read(near=fresh_sums), fresh_sums, "part")
+        others = others.join(touched, F.col("part.stocknum").eqNullSafe(touched.stocknum), "left_semi")
+        fresh = materialize(summarize_sums(others.unionByName(fresh_sums)))
+        known = self.summary.read(near=fresh).select("stocknum", F.lit(True).alias("known"))
+        emptied = F.col("listings") == 0
+        side_by_side(
+            fresh.sparkSession,
+            lambda: self.sums.upsert(fresh_sums, delete_when=emptied),
+            lambda: self.summary.upsert(fresh, delete_when=emptied),
         )
+        action = first_that_applies({"delete": emptied, "update": F.col("known")}, "insert")
         return paired_with_larger(fresh, known, "stocknum").select(
             "stocknum", action.alias("action"), *STOCK_SUMMARY.names[1:]
         )
@@ -78,5 +92,18 @@ def _newer(winners: DataFrame, stored: DataFrame) -> DataFrame:
     """The updates that outrank their stored listing, each with what that was ``before``."""
     recency = F.struct(*RECENCY).alias("recency")
     before = stored.select("vin", F.struct("stocknum", recency).alias("before"))
-    paired = paired_with_larger(winners.select(MERGED_LISTING.names), before, "vin")
+    paired = paired_with_larger(winners, before, "vin")
     return paired.where(F.isnull("before") | (recency > F.col("before.recency")))
+
+
+def _fresh_sums(stored: DataFrame, newer: DataFrame) -> DataFrame:
+    """The sums, after the merge, of each part that a listing joins or leaves."""
+    left_behind = newer.where(F.isnotnull("before")).select("vin", "before.stocknum")
+    touched = _with_part(newer.select("vin", "stocknum").union(left_behind)).select("part")
+    members = lookup_join(_with_part(stored), touched.distinct(), ["part"], "left_semi")
+    merged = without_keys(members, newer, "vin").unionByName(_with_part(newer.drop("before")))
+    return materialize(partial_sums(merged, also=touched))
+
+
+def _with_part(listings: DataFrame) -> DataFrame:
+    return listings.withColumn("part", F.struct("stocknum", bucket_of("vin").alias("bucket")))

@@ -16,6 +16,8 @@ SERVING_RENAMES = {"askprice": "price"}
 class ServingTable(Protocol):
     """Where served cars are kept: a ``JdbcTable`` or a ``KeyedTable``."""
 
+    def identity(self) -> str: ...
+
     def replace(self, rows: DataFrame) -> None: ...
 
     def upsert(self, rows: DataFrame) -> None: ...

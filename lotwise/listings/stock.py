@@ -1,36 +1,51 @@
 """The summary of listings per stock number."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lotwise.operators.joins import lookup_join
+from lotwise.schemas import extended
+
+PARTIAL_SUMS = extended(
+    T.StructType(),
+    part=extended(T.StructType(), stocknum=T.StringType(), bucket=T.IntegerType()),
+    price_sum=T.DoubleType(),
+    mileage_sum=T.DoubleType(),
+    listings=T.LongType(),
+    vins=T.LongType(),
+)
 
 
 def summarize_stock(listings: DataFrame) -> DataFrame:
     """Mean asking price, mean mileage and the number of non-null vins per stock number."""
-    return listings.groupBy("stocknum").agg(*_figures())
+    return listings.groupBy("stocknum").agg(
+        F.mean("askprice").alias("avg_price"),
+        F.mean("mileage").alias("avg_mileage"),
+        F.count("vin").alias("num_listings"),
+    )
 
 
-def summarize_touched_stock(listings: DataFrame, touched: DataFrame) -> DataFrame:
-    """The summary rows of the stock numbers in ``touched``; ``emptied`` where none is left.
+def partial_sums(cleaned: DataFrame, also: DataFrame | None = None) -> DataFrame:
+    """The ``PARTIAL_SUMS`` of cleaned listings by their ``part`` of a stock number.
 
-    The rows are computed afresh from the listings. Adjusting stored sums instead would let a
-    replaced infinite or huge amount linger.
+    The parts in ``also`` get a row even if they have no listing.
     """
-    touched = touched.select("stocknum")
-    members = lookup_join(
-        listings.select("stocknum", "vin", "askprice", "mileage", F.lit(True).alias("listed")),
-        touched.distinct(),
-        ["stocknum"],
-        "left_semi",
+    if also is not None:
+        cleaned = cleaned.unionByName(also, allowMissingColumns=True)
+    return cleaned.groupBy("part").agg(
+        F.sum("askprice").alias("price_sum"),
+        F.sum("mileage").alias("mileage_sum"),
+        F.count("askprice").alias("listings"),
+        F.count("vin").alias("vins"),
     )
-    groups = members.unionByName(touched, allowMissingColumns=True).groupBy("stocknum")
-    return groups.agg(*_figures(), (F.count("listed") == 0).alias("emptied"))
 
 
-def _figures() -> list[Column]:
-    return [
-        F.mean("askprice").alias("avg_price"),
-        F.mean("mileage").alias("avg_mileage"),
-        F.count("vin").alias("num_listings"),
-    ]
+def summarize_sums(sums: DataFrame) -> DataFrame:
+    """``summarize_stock`` from partial sums, with each stock number's count of ``listings``."""
+    listings = F.sum("listings")
+    return sums.groupBy("part.stocknum").agg(
+        F.try_divide(F.sum("price_sum"), listings).alias("avg_price"),
+        F.try_divide(F.sum("mileage_sum"), listings).alias("avg_mileage"),
+        F.sum("vins").alias("num_listings"),
+        listings.alias("listings"),
+    )

@@ -4,6 +4,8 @@ A result that several passes read is written there as Parquet. Unlike a cache it
 loss of an executor, and later passes read only the columns they need.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -55,6 +57,8 @@ def _shared_root(spark: SparkSession) -> str:
     if not root:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="lotwise-"))
+        own_folder = tempfile.mkdtemp(prefix="lotwise-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
         root = context.getCheckpointDir()
     return Location(spark, root).qualified()

@@ -1,5 +1,6 @@
 """Keyed tables in a SQL database, written and read by many tasks at once."""
 
+import hashlib
 import math
 import re
 import uuid
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lotwise.scratch import materialize
 from lotwise.session import runs_in_one_process
 from lotwise.sources.sql_dialects import dialect_for
 
@@ -61,6 +63,10 @@ class JdbcTable:
         self._dialect = dialect_for(database.url)
         self._types = self._dialect.column_types(schema, key)
 
+    def identity(self) -> str:
+        """What tells this table from others. The URL is hashed, as it may hold a password."""
+        return f"{hashlib.sha256(self.database.url.encode()).hexdigest()[:8]}/{self.name}"
+
     def create_if_absent(self) -> None:
         """Create the table with its primary key. An existing table is left as it is."""
         try:
@@ -112,6 +118,8 @@ class JdbcTable:
         columns = ", ".join(f'"{name}"' for name in self._types)
         self.execute(f'CREATE TABLE {staging} ({self._definitions()}, "{_COPY}" DOUBLE PRECISION)')
         try:
+            # Stored, the rows are computed once, and counting them reads only file footers.
+            rows = materialize(rows)
             self._append(rows, staging)
             source = self._without_copies(staging, rows.count())
             self.execute(
@@ -123,8 +131,7 @@ class JdbcTable:
 
     def _append(self, rows: DataFrame, staging: str) -> None:
         stored = self._dialect.to_stored(rows, self.schema, self.key)
-        # The shuffle limits the connections without limiting the tasks that compute the rows.
-        shares = stored.repartition(self.database.connections, self.key)
+        shares = stored.coalesce(self.database.connections)
         # Unlike Spark's rand, this gives other numbers when a task is run again.
         mark = F.reflect(F.lit("java.lang.Math"), F.lit("random")).cast("double")
         shares.withColumn(_COPY, mark).write.option("batchsize", self.database.batch_size).jdbc(

@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructType
 
 from lotwise.operators.dedup import greatest_row_per_key
 from lotwise.operators.joins import paired_with_larger, without_keys
@@ -13,12 +13,20 @@ from lotwise.schemas import extended
 from lotwise.sources.filesystem import Location, VersionLog
 from lotwise.sources.tables import small_table
 
+BUCKETS = 4096
+
+_BUCKET = "_bucket"
 _DELETED = "_deleted"
 _AGE = "_change_no"
 _MAX_CHANGE_SETS = 8
 _EMPTY = {"version": 0, "base": None, "changes": []}
 
 
+def bucket_of(column: str) -> Column:
+    """The bucket, below ``BUCKETS``, of the column's value."""
+    return F.pmod(F.xxhash64(column), F.lit(BUCKETS)).cast("int")
+
+
 class KeyedTable:
     """One row per key (null is a key), stored as a base plus the change sets written since.
 
@@ -26,19 +34,42 @@ class KeyedTable:
     sets are folded together now and then, and into the base once they have grown to half its
     size. Every write goes to a new folder and takes effect in one step, and repeating an upsert
     leaves the same rows, so a job can simply be run again after a stop.
+
+    With ``bucket_by`` the files are laid out by a hash of that column, so that Parquet can skip the
+    buckets that a reader doesn't need.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: str,
+        bucket_by: str | None = None,
+    ):
         self.spark, self.path, self.schema, self.key = spark, path, schema, key
+        self._bucket_by = bucket_by
         self._log = VersionLog(spark, path)
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
         return self._log.latest() is not None
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes don't affect the returned DataFrame."""
-        return self._rows(self._log.latest() or _EMPTY)
+    def identity(self) -> str:
+        """What tells this table from others."""
+        return Location(self.spark, self.path).qualified()
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows. Later writes don't affect the returned DataFrame.
+
+        With ``near``, rows may be left out that share no bucket with any of those.
+        """
+        wanted = "true"
+        if near is not None:
+            (buckets,) = near.agg(F.collect_set(bucket_of(self._bucket_by))).first()
+            if 2 * len(buckets) < BUCKETS:
+                wanted = f"{_BUCKET} IS NULL OR {_BUCKET} IN ({', '.join(map(str, [-1, *buckets]))})"
+        return self._rows(self._log.latest() or _EMPTY, wanted)
 
     def read_with_origin(self) -> DataFrame:
         """The current rows, with ``origin`` 'inserted', 'updated' or 'kept' by the last write."""
@@ -83,18 +114,18 @@ class KeyedTable:
             return layout
         return {"base": self._store(self._rows(layout)), "changes": []}
 
-    def _rows(self, layout: dict) -> DataFrame:
+    def _rows(self, layout: dict, wanted: str = "true") -> DataFrame:
         if layout["base"] is None:
             return small_table(self.spark, [], self.schema.toDDL())
-        base = self._load(layout["base"], self.schema)
+        base = self._load(layout["base"], self.schema, wanted)
         if not layout["changes"]:
             return base
-        changes = self._latest_changes(layout["changes"])
+        changes = self._latest_changes(layout["changes"], wanted)
         return without_keys(base, changes, self.key).unionByName(_not_deleted(changes))
 
-    def _latest_changes(self, folders: list[str]) -> DataFrame:
+    def _latest_changes(self, folders: list[str], wanted: str = "true") -> DataFrame:
         schema = extended(self.schema, **{_DELETED: BooleanType()})
-        sets = [self._load(folder, schema) for folder in folders]
+        sets = [self._load(folder, schema, wanted) for folder in folders]
         if len(sets) == 1:
             return sets[0]
         numbered = [rows.withColumn(_AGE, F.lit(age)) for age, rows in enumerate(sets)]
@@ -103,11 +134,15 @@ class KeyedTable:
 
     def _store(self, rows: DataFrame) -> str:
         folder = f"rows-{uuid.uuid4().hex}"
+        if self._bucket_by:
+            rows = rows.withColumn(_BUCKET, bucket_of(self._bucket_by))
+            rows = rows.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET)
         rows.write.parquet(f"{self.path}/{folder}")
         return folder
 
-    def _load(self, folder: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}")
+    def _load(self, folder: str, schema: StructType, wanted: str) -> DataFrame:
+        reader = self.spark.read.schema(extended(schema, **{_BUCKET: IntegerType()}))
+        return reader.parquet(f"{self.path}/{folder}").where(wanted).drop(_BUCKET)
 
     def _size(self, folder: str) -> int:
         return Location(self.spark, f"{self.path}/{folder}").size()

@@ -1,20 +1,22 @@
 """Retraining as sightings arrive, while requests are answered from whichever version is live."""
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotwise.jobs.load import cars_in_folder, run_load
 from lotwise.jobs.merge import ListingStore
-from lotwise.jobs.transform import store_prices
-from lotwise.quoting.lookup import QuoteDesk
+from lotwise.listings.serving import as_served
+from lotwise.models.features import examples, held_out_side, train_side
+from lotwise.models.forest import fit_forest
+from lotwise.models.metrics import measure_rmse
+from lotwise.quoting.lookup import QuoteDesk, answering_cars
 from lotwise.quoting.requests import checked_requests
-from lotwise.schemas import CLEANED_LISTING
 from lotwise.scratch import temporary_scratch
+from lotwise.session import side_by_side
 from lotwise.sources.filesystem import VersionLog
+from lotwise.sources.tables import write_table
 from lotwise.streaming.quotes import QUOTE, BatchLog
 from lotwise.streaming.runner import StreamRunner
 
@@ -29,12 +31,15 @@ class LivePricing:
     A version is a model with the serving table that it priced. It is built in a folder of its own
     and goes live in one step, so a request is never answered from half of one. The two streams
     share nothing but that folder and may run in different applications.
+
+    Versions take turns in ``kept_versions`` folders, so storage doesn't grow with their number.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder = spark, folder
+    def __init__(self, spark: SparkSession, folder: str, kept_versions: int = 3):
+        if kept_versions < 2:
+            raise ValueError("the next version needs a folder beside that of the live one")
+        self._spark, self._folder, self._kept_versions = spark, folder, kept_versions
         self._versions = VersionLog(spark, folder)
-        self._desk: tuple[int, QuoteDesk] | None = None
         self.store = ListingStore(spark, folder)
         self.quotes = BatchLog(spark, f"{folder}/quotes", f"{QUOTE}, version int, test_rmse double")
 
@@ -66,19 +71,34 @@ class LivePricing:
                 self._publish(batch_no)
 
     def _publish(self, batch_no: int) -> None:
-        live, name = self.live_version(), f"versions/{uuid.uuid4().hex}"
+        live, listings = self.live_version(), self.store.listings.read()
+        model = fit_forest(train_side(examples(listings)))
+        if live and not model.is_trained:
+            log.error("there is nothing to learn from, so version %d stays live", live["version"])
+            return
+        turn = (live.get("turn", -1) + 1) % self._kept_versions if live else 0
+        name = f"versions/{turn}"
         folder = f"{self._folder}/{name}"
-        pricing = store_prices(self.store.listings.read().select(CLEANED_LISTING.names), folder)
-        run_load(self._spark, folder, cars_in_folder(self._spark, f"{folder}/cars"))
-        record = {"folder": name, "batch": batch_no, "test_rmse": pricing.test_rmse}
+
+        def store_cars() -> None:
+            # The store holds each vin once, so only a missing one could break the key.
+            cars = as_served(model.predict(listings.where(F.isnotnull("vin"))))
+            write_table(answering_cars(write_table(cars, f"{folder}/cars")), f"{folder}/answering")
+
+        test_rmse, *_ = side_by_side(
+            self._spark,
+            lambda: measure_rmse(model.predict(held_out_side(examples(listings)))),
+            lambda: model.is_trained and model.save(f"{folder}/model"),
+            store_cars,
+        )
+        record = {"folder": name, "turn": turn, "batch": batch_no, "test_rmse": test_rmse}
         log.info("version %d is live", self._versions.append(record, live)["version"])
 
     def _answer(self, requests: DataFrame, batch_no: int) -> None:
         live = self.live_version()
-        if self._desk is None or self._desk[0] != live["version"]:
-            cars = cars_in_folder(self._spark, f"{self._folder}/{live['folder']}/cars")
-            self._desk = live["version"], QuoteDesk(cars.read())
-        version, desk = self._desk
-        source = {"version": F.lit(version), "test_rmse": F.lit(live["test_rmse"]).cast("double")}
+        one_per_mileage = self._spark.read.parquet(f"{self._folder}/{live['folder']}/answering")
+        error = F.lit(live["test_rmse"]).cast("double")
+        source = {"version": F.lit(live["version"]), "test_rmse": error}
         with temporary_scratch(self._spark):
-            self.quotes.write(desk.quote(requests).withColumns(source), batch_no)
+            quotes = QuoteDesk(one_per_mileage).quote(requests)
+            self.quotes.write(quotes.withColumns(source), batch_no)

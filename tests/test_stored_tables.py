@@ -56,6 +56,19 @@ def test_a_reload_replaces_the_rows_and_keeps_the_key(spark, served):
         served.execute(f"""INSERT INTO {served.name} ("vin") VALUES ('new')""")
 
 
+def test_a_load_computes_its_rows_once(spark, served):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = [car(f"V{number}") for number in range(50)]
+    served.replace(cars(spark, *rows).mapInArrow(counted, SERVED_CAR))
+    assert computed.value == served.read().count() == 50
+
+
 def test_a_failed_load_leaves_the_old_rows(spark, served):
     served.replace(cars(spark, car("old")))
     with pytest.raises(Py4JJavaError, match="duplicate key"):

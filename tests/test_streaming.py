@@ -163,8 +163,22 @@ def test_requests_are_answered_from_the_version_that_is_live(
 
         live = pricing.live_version()
         assert live["version"] == part + 2
-        desk = QuoteDesk(cars_in_folder(spark, f"{output}/{live['folder']}/cars").read())
+        desk = QuoteDesk(spark.read.parquet(f"{output}/{live['folder']}/cars"))
         checked = checked_requests(small_table(spark, requests, TABLES["price_requests"].toDDL()))
         for quote in desk.quote(checked).select(pricing.quotes.read().columns[:-2]).collect():
             expected.setdefault(quote.request_id, (*quote, live["version"], live["test_rmse"]))
     assert_same_rows(pricing.quotes.read(), expected.values())
+
+
+def test_only_so_many_versions_are_kept(spark, output, tmp_path, awkward_dir):
+    pricing, landing = LivePricing(spark, output, kept_versions=2), tmp_path / "landing"
+    pricing.start_from(cleaned_listings(spark, awkward_dir))
+    updates, schema = made_up.awkward_tables()["listing_updates"], TABLES["listing_updates"]
+    for part in range(2):
+        made_up.write_rows(landing / f"{part}.parquet", updates[part::2], schema)
+        arrivals = parquet_stream(spark, str(landing), schema)
+        wait_for(pricing.start_retraining(arrivals, StreamRunner(f"{tmp_path}/progress")))
+    live = pricing.live_version()
+    assert live["version"] == 3 and len(list(Path(output, "versions").iterdir())) == 2
+    served = spark.read.parquet(f"{output}/{live['folder']}/cars")
+    assert_same_rows(served.select("vin"), pricing.store.listings.read().select("vin").dropna())
