@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, Row
 
-from lotwise.quoting.lookup import QuoteDesk, as_shown
-from lotwise.quoting.requests import FORM_FIELDS, checked_requests
+from lotwise.quoting.lookup import QuoteDesk, as_shown, nearest_car, with_answer
+from lotwise.quoting.requests import FORM_FIELDS, checked_forms, checked_requests
 from lotwise.schemas import PRICE_REQUEST
 from lotwise.sources.tables import small_table, write_table
 
+_CAR = "car struct<vin: string, mileage: bigint, predicted_price: double>"
+
 
 def run_quotes(requests: DataFrame, cars: DataFrame, output_path: str) -> DataFrame:
     """Answer every request from the served cars and store the quotes."""
@@ -15,7 +17,13 @@ def run_quotes(requests: DataFrame, cars: DataFrame, output_path: str) -> DataFr
 
 
 def quote_form(cars: DataFrame, **fields: str) -> Row:
-    """Answer one filled-in form; ``fields`` are its four values as they were typed."""
-    form = (1, None, "POST", *[fields.get(name) for name in FORM_FIELDS])
-    request = small_table(cars.sparkSession, [form], PRICE_REQUEST.toDDL())
-    return as_shown(QuoteDesk(cars).quote(checked_requests(request))).first()
+    """Answer one filled-in form; ``fields`` are its four values as they were typed.
+
+    A valid form costs one scan of the cars, which are neither shuffled nor stored.
+    """
+    spark, form = cars.sparkSession, (1, None, "POST", *[fields.get(name) for name in FORM_FIELDS])
+    checked = checked_forms(small_table(spark, [form], PRICE_REQUEST.toDDL()))
+    request = checked.first()
+    car = nearest_car(cars, request.mileage).first() if request.is_valid else None
+    matched = small_table(spark, [(*request, car and car[:3])], f"{checked.schema.toDDL()}, {_CAR}")
+    return as_shown(with_answer(matched)).first()

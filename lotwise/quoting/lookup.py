@@ -65,22 +65,28 @@ class QuoteDesk:
         return self._lookup.join(requests, "mileage", name)
 
     def quote(self, checked: DataFrame) -> DataFrame:
-        """Add the answer to each checked request. A positive ``price_diff`` means overpriced.
-
-        ``status`` is 'ok', 'invalid' (with nulls) or, without any candidate, 'no_match' (with
-        both amounts 0).
-        """
-        valid = F.col("is_valid")
-        nothing = F.when(valid, 0.0)
-        status = first_that_applies({"invalid": ~valid, "no_match": F.isnull("car")}, "ok")
-        return self._lookup.join(checked, F.when(valid, F.col("mileage")), "car").select(
-            *checked.columns,
-            status.alias("status"),
-            F.col("car.vin").alias("matched_vin"),
-            F.col("car.mileage").alias("matched_mileage"),
-            F.coalesce("car.predicted_price", nothing).alias("predicted_price"),
-            F.coalesce(F.expr("ask_price - car.predicted_price"), nothing).alias("price_diff"),
-        )
+        """Add the answer to each checked request, as in ``with_answer``."""
+        wanted = F.when(F.col("is_valid"), F.col("mileage"))
+        return with_answer(self._lookup.join(checked, wanted, "car"))
+
+
+def with_answer(matched: DataFrame) -> DataFrame:
+    """Turn each checked request's ``car`` into its answer. A positive ``price_diff`` is overpriced.
+
+    ``status`` is 'ok', 'invalid' (with nulls) or, without any candidate, 'no_match' (with both
+    amounts 0).
+    """
+    valid = F.col("is_valid")
+    nothing = F.when(valid, 0.0)
+    status = first_that_applies({"invalid": ~valid, "no_match": F.isnull("car")}, "ok")
+    return matched.select(
+        *matched.drop("car").columns,
+        status.alias("status"),
+        F.col("car.vin").alias("matched_vin"),
+        F.col("car.mileage").alias("matched_mileage"),
+        F.coalesce("car.predicted_price", nothing).alias("predicted_price"),
+        F.coalesce(F.expr("ask_price - car.predicted_price"), nothing).alias("price_diff"),
+    )
 
 
 def as_shown(quotes: DataFrame) -> DataFrame:

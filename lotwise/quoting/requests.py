@@ -17,8 +17,22 @@ def checked_requests(log: DataFrame) -> DataFrame:
     0 or more. A field that fails is null. Fields are typed before repeats are dropped, so that
     pasted text is never shuffled.
     """
+    return _judged(drop_copies(_typed(log), "request_id"))
+
+
+def checked_forms(forms: DataFrame) -> DataFrame:
+    """``checked_requests`` for rows that hold no repeats, without a shuffle."""
+    return _judged(_typed(forms))
+
+
+def valid_requests(log: DataFrame) -> DataFrame:
+    """``request_id`` and the four typed fields of each valid request."""
+    return checked_requests(log).where("is_valid").select("request_id", *FORM_FIELDS)
+
+
+def _typed(log: DataFrame) -> DataFrame:
     days = parse_form_integer("days_on_market")
-    typed = log.select(
+    return log.select(
         "request_id",
         "requested_at",
         F.when(F.col("http_method") == "POST", True).alias("http_method"),
@@ -27,16 +41,14 @@ def checked_requests(log: DataFrame) -> DataFrame:
         F.when(days >= 0, days).alias("days_on_market"),
         parse_form_decimal("ask_price").alias("ask_price"),
     )
+
+
+def _judged(typed: DataFrame) -> DataFrame:
     checked = ("http_method", *FORM_FIELDS)
-    return drop_copies(typed, "request_id").select(
+    return typed.select(
         "request_id",
         "requested_at",
         all_of(F.isnotnull(name) for name in checked).alias("is_valid"),
         all_that_apply({name: F.isnull(name) for name in checked}).alias("failed_fields"),
         *FORM_FIELDS,
     )
-
-
-def valid_requests(log: DataFrame) -> DataFrame:
-    """``request_id`` and the four typed fields of each valid request."""
-    return checked_requests(log).where("is_valid").select("request_id", *FORM_FIELDS)
