@@ -1,11 +1,17 @@
 """Queries on prices and inventory."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lotwise.jobs.reconcile import run_reconciliation
 from lotwise.plans.inputs import cleaned_listings, saved_forest
-from lotwise.reports import lifecycle, market
+from lotwise.reports import lifecycle, market, sales
+from lotwise.scratch import scratch_folder
 from lotwise.sources.tables import read_table
 
+EXPORT_END = date(2024, 3, 31)
+
 
 def best_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten served cars per mileage band that are offered furthest below their prediction."""
@@ -57,3 +63,16 @@ def relisted_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored export's vehicles that are on offer again, with miles driven and price change."""
     earlier = read_table(spark, data_dir, "scored_listings")
     return lifecycle.relistings(earlier, cleaned_listings(spark, data_dir))
+
+
+def offer_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each offer of the export was sold, was withdrawn or is still open."""
+    raw, sold = (read_table(spark, data_dir, name) for name in ("raw_listings", "dealer_sales"))
+    return run_reconciliation(raw, sold, EXPORT_END, scratch_folder(spark, "reconciled"))
+
+
+def predictions_vs_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By month, how far asking prices, the saved forest and quotes were from the prices paid."""
+    names = ("raw_listings", "dealer_sales", "cars")
+    raw, sold, cars = (read_table(spark, data_dir, name) for name in names)
+    return sales.errors_against_sales(raw, sold, saved_forest(spark, data_dir), cars)

@@ -1,6 +1,6 @@
 """The market queries as plain SQL."""
 
-from lotwise.plans.shared_sql import CLEANED, FINITE_AMOUNTS, band_of, dated, forest_priced
+from lotwise.plans.shared_sql import CLEANED, FINITE_AMOUNTS, band_of, dated, forest_priced, matched
 
 _MILEAGE_BAND = band_of("mileage", 10_000, 20)
 
@@ -69,7 +69,7 @@ _REAL = "length(vin) >= 11 AND regexp_matches(vin, '[1-9]') AND isfinite(askpric
 _SIGHTINGS = f"(SELECT * FROM {dated('raw_listings')} WHERE {_REAL} AND days_on_market >= 0)"
 
 PRICE_CUTS_BY_AGE = f"""
-SELECT {band_of("days_on_market", 7, 26)} AS week_on_market, count(*) AS sightings,
+SELECT days_on_market // 7 AS week_on_market, count(*) AS sightings,
        avg((price < was)::INT) AS cut_share, avg(was - price) FILTER (price < was) AS avg_cut,
        avg((was - price) / was) FILTER (price < was) AS avg_relative_cut
 FROM (SELECT days_on_market, min(askprice) AS price,
@@ -111,3 +111,43 @@ JOIN (SELECT * FROM scored_listings WHERE {_REAL} AND isfinite(mileage)
      ) o USING (vin)
 WHERE n.firstseen > o.lastseen
 """
+
+_DATED_SIGHTINGS = f"""(
+    SELECT * FROM {dated("raw_listings")} WHERE vin IS NOT NULL AND firstseen <= lastseen)"""
+
+OFFER_OUTCOMES = f"""
+WITH offers AS (
+    SELECT vin, firstseen, max(lastseen) AS lastseen FROM {_DATED_SIGHTINGS} GROUP BY ALL),
+assigned AS (
+    SELECT s.*, o.firstseen, o.lastseen
+    FROM dealer_sales s JOIN offers o ON o.vin = s.vin AND o.firstseen <= s.sold_on
+    QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY o.firstseen DESC) = 1),
+first_sales AS (
+    SELECT * EXCLUDE (lastseen) FROM assigned WHERE sold_on - lastseen <= 14
+    QUALIFY row_number() OVER (PARTITION BY vin, firstseen ORDER BY sold_on, sale_id) = 1)
+SELECT vin, firstseen, lastseen,
+       CASE WHEN sale_id IS NOT NULL THEN 'sold' WHEN lastseen >= DATE '2024-03-31' THEN 'open'
+            ELSE 'withdrawn' END AS outcome,
+       CAST(least(lastseen, sold_on) - firstseen AS INT) AS days_listed,
+       sale_id, sold_on, price_paid
+FROM offers LEFT JOIN first_sales USING (vin, firstseen)
+"""
+
+_SOLD_SIGHTINGS = f"""(
+    SELECT sold_on, price_paid, askprice, msrp, mileage, days_on_market, true AS is_valid
+    FROM ({OFFER_OUTCOMES}) o JOIN {_DATED_SIGHTINGS} s USING (vin, firstseen)
+    WHERE isfinite(price_paid) AND price_paid > 1 AND {FINITE_AMOUNTS}
+    QUALIFY row_number() OVER (
+        PARTITION BY vin, firstseen
+        ORDER BY s.lastseen DESC, askprice DESC, msrp DESC, mileage DESC) = 1)"""
+
+PREDICTIONS_VS_SALES = f"""
+SELECT CAST(date_trunc('month', sold_on) AS DATE) AS month_start, method, count(*) AS sale_count,
+       avg(estimate - price_paid) AS avg_error, sqrt(avg(pow(estimate - price_paid, 2))) AS rmse,
+       median(abs(estimate - price_paid) / price_paid) AS median_error_share
+FROM (
+    SELECT sold_on, price_paid, unnest(['asking', 'model', 'lookup']) AS method,
+           unnest([askprice, predicted_price, car.price]) AS estimate
+    FROM {matched(forest_priced(_SOLD_SIGHTINGS), "cars")})
+WHERE estimate IS NOT NULL GROUP BY ALL
+"""

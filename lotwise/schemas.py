@@ -38,6 +38,7 @@ PRICE_REQUEST = T.StructType(
 FOREST_NODE = T.StructType(
     _columns(tree_id=_BIGINT, node_no=_BIGINT, feature=_TEXT, threshold=_DOUBLE, node_price=_DOUBLE)
 )
+DEALER_SALE = T.StructType(_columns(sale_id=_BIGINT, vin=_TEXT, sold_on=_DATE, price_paid=_DOUBLE))
 
 TABLES = {
     "raw_listings": RAW_LISTING,
@@ -46,6 +47,7 @@ TABLES = {
     "cars": SERVED_CAR,
     "price_requests": PRICE_REQUEST,
     "forest_nodes": FOREST_NODE,
+    "dealer_sales": DEALER_SALE,
 }
 
 

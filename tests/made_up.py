@@ -48,7 +48,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     }
     for rows in tables.values():
         rng.shuffle(rows)
-    return tables
+    sales = [_sale(rng, number, rng.choice(tables["raw_listings"])) for number in range(600)]
+    return {**tables, "dealer_sales": _with_repeats(rng, sales)}
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
@@ -153,6 +154,14 @@ def _request(rng: random.Random, number: int) -> tuple:
     return number, _time(rng, 1), _mostly(rng, "POST", ["GET", "post", "POST "], 0.05), *fields
 
 
+def _sale(rng: random.Random, number: int, sighting: tuple) -> tuple:
+    vin, _, _, lastseen, *_ = sighting
+    day = _day(rng) if lastseen in _ODD_DATES else date.fromisoformat(lastseen)
+    sold_on = _mostly(rng, day + timedelta(rng.choice([-40, -3, 0, 14, 15])), [None])
+    price = _mostly(rng, 500.0 * rng.randrange(90), [*_ODD_AMOUNTS, 1.0])
+    return number, _mostly(rng, vin, _ODD_VINS), sold_on, price
+
+
 def _broken_forest(rng: random.Random) -> list[tuple]:
     """Trees with missing nodes, unknown features and missing thresholds; the last has no root."""
     steps = {"mileage": 2500.0, "msrp": 2500.0, "days_on_market": 2.0}
