@@ -6,6 +6,7 @@ import time
 from collections.abc import Sequence
 
 from lotwise.cli import batch, queries, streams
+from lotwise.listings.delivery import DeliveryRefused
 from lotwise.scratch import temporary_scratch
 from lotwise.session import build_session
 
@@ -38,8 +39,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     # Header names are ignored on purpose, so a warning about them for every file is only noise.
     spark._jvm.org.apache.logging.log4j.core.config.Configurator.setLevel(_HEADER_CHECK, "ERROR")
     started = time.monotonic()
-    with temporary_scratch(spark):
-        args.run(spark, args)
+    try:
+        with temporary_scratch(spark):
+            args.run(spark, args)
+    except DeliveryRefused as refusal:
+        raise SystemExit(str(refusal)) from refusal
     log.info("%s finished in %.1f s", args.command, time.monotonic() - started)
 
 

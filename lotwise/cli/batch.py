@@ -1,6 +1,7 @@
 """Commands for the batch jobs."""
 
 from argparse import Namespace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,24 +14,27 @@ from lotwise.cli.arguments import (
     serving_table,
 )
 from lotwise.jobs import load
+from lotwise.jobs.deliver import publish_delivery
 from lotwise.jobs.end_to_end import run_all
 from lotwise.jobs.extract import run_extract
 from lotwise.jobs.merge import ListingStore
 from lotwise.jobs.quarantine import run_quarantine
 from lotwise.jobs.quote import quote_form, run_quotes
+from lotwise.jobs.reconcile import run_reconciliation
 from lotwise.jobs.retrain import run_retraining, run_tuning
-from lotwise.jobs.transform import CLEANED, MODEL, SCORED, run_scoring, run_transform
+from lotwise.jobs.transform import CLEANED, MODEL, read_delivery, run_scoring, run_transform
 from lotwise.models.forest import DEFAULT_FOREST, ForestSettings
 from lotwise.models.store import ModelStore
 from lotwise.quoting.lookup import mileage_ranges
 from lotwise.quoting.requests import FORM_FIELDS
-from lotwise.schemas import LISTING_UPDATE, PRICE_REQUEST
+from lotwise.schemas import DEALER_SALE, LISTING_UPDATE, PRICE_REQUEST, RAW_LISTING
 from lotwise.sources.tables import write_table
 
 _ARCHIVES = "folder of ZIP archives"
 _CSV_FILES = "folder of listing CSV files"
 _OUTPUT = "folder to write to"
 _TRANSFORMED = "output folder of the transform command"
+_ZIPPED = "read ZIP archives without unpacking them"
 _REQUESTS = "Parquet table of price requests"
 
 
@@ -41,7 +45,7 @@ def add_commands(commands) -> None:
     add("quarantine", _quarantine, input_dir=_CSV_FILES, output_dir=_OUTPUT)
 
     option = add("transform", _transform, input_dir=_CSV_FILES, output_dir=_OUTPUT).add_argument
-    option("--zipped", action="store_true", help="read ZIP archives without unpacking them")
+    option("--zipped", action="store_true", help=_ZIPPED)
     option("--strict", action="store_true", help="fail on a missing or unreadable date")
     option("--trees", type=int, default=DEFAULT_FOREST.num_trees, help="number of trees")
     option("--depth", type=int, default=DEFAULT_FOREST.max_depth, help="greatest depth")
@@ -65,6 +69,10 @@ def add_commands(commands) -> None:
     for name in FORM_FIELDS:
         parser.add_argument(f"--{name.replace('_', '-')}", required=True)
 
+    parser = add("deliver", _deliver, input_dir=_CSV_FILES, output_dir=_OUTPUT)
+    add_serving_arguments(parser)
+    parser.add_argument("--zipped", action="store_true", help=_ZIPPED)
+
     parser = add("run", _run, input_dir=_ARCHIVES, requests=_REQUESTS, work_dir=_OUTPUT)
     add_serving_arguments(parser)
 
@@ -77,6 +85,15 @@ def add_commands(commands) -> None:
     )
     parser.add_argument("--start-from", help=f"{_TRANSFORMED}; replaces the stored listings first")
 
+    parser = add(
+        "reconcile",
+        _reconcile,
+        export="Parquet table of raw listings",
+        sales="Parquet table of reported sales",
+        output_dir=_OUTPUT,
+    )
+    parser.add_argument("export_end", type=date.fromisoformat, help="last day that the export covers")
+
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Unpack every sound ZIP archive and report the corrupt ones."""
@@ -117,7 +134,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     if not args.all_or_nothing:
         load.run_load(spark, args.input_dir, table)
         return
-    outcome = load.reload(_scored(spark, args), table)
+    outcome = load.reload(load.read_scored(spark, args.input_dir), table)
     print(outcome)
     if outcome.status == "refused":
         raise SystemExit("the load was refused")
@@ -125,8 +142,8 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Add or replace the scored listings in the serving table and keep its other cars."""
-    table = serving_table(spark, args)
-    load.upsert(_scored(spark, args), table, f"{args.input_dir}/{load.REJECTED}")
+    scored, table = load.read_scored(spark, args.input_dir), serving_table(spark, args)
+    load.upsert(scored, table, f"{args.input_dir}/{load.REJECTED}")
 
 
 def _quote(spark: SparkSession, args: Namespace) -> None:
@@ -148,6 +165,12 @@ def _price(spark: SparkSession, args: Namespace) -> None:
     print(f"predicted price {quote.price_text}, asking price minus that {quote.diff_text}")
 
 
+def _deliver(spark: SparkSession, args: Namespace) -> None:
+    """Transform and load a delivery, unless it has nothing to read or to learn from."""
+    records = read_delivery(spark, args.input_dir, args.output_dir, args.zipped)
+    publish_delivery(records, args.output_dir, serving_table(spark, args))
+
+
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Extract, transform, load and quote, going on from the first unfinished stage."""
     require_files(spark, args.input_dir)
@@ -165,8 +188,12 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     store.merge(spark.read.schema(LISTING_UPDATE).parquet(args.updates), args.rejected)
 
 
-def _scored(spark: SparkSession, args: Namespace) -> DataFrame:
-    return spark.read.parquet(f"{args.input_dir}/{SCORED}")
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Tell which offers were sold, withdrawn or are open, and list the sales that match none."""
+    raw = spark.read.schema(RAW_LISTING).parquet(args.export)
+    sales = spark.read.schema(DEALER_SALE).parquet(args.sales)
+    offers = run_reconciliation(raw, sales, args.export_end, args.output_dir)
+    offers.groupBy("outcome").count().show()
 
 
 def _requests(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -5,12 +5,12 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.jobs.extract import run_extract
+from lotwise.jobs.extract import FILES, delivered_archives, extract
 from lotwise.jobs.load import run_load
 from lotwise.jobs.quote import run_quotes
 from lotwise.jobs.transform import run_transform
 from lotwise.listings.serving import ServingTable
-from lotwise.sources.filesystem import Location
+from lotwise.sources.filesystem import Location, VersionLog
 
 log = logging.getLogger(__name__)
 
@@ -23,26 +23,35 @@ def run_all(
 ) -> DataFrame:
     """Take one delivery of archives all the way to quotes, and return those as stored.
 
-    ``work_dir`` belongs to this delivery. Each stage reads what the one before stored there and
-    leaves a mark when it is done, so a second call goes on from the first unfinished stage.
+    ``work_dir`` belongs to this delivery folder. Each stage reads what the one before stored there
+    and notes what it was finished for. A second call goes on from the first stage that is
+    unfinished, or whose archives or serving table have changed since. The requests are always
+    answered anew. A delivery with nothing to learn from raises ``DeliveryRefused``, and leaves the
+    tables, the model and the quotes as they were.
     """
-    extracted, quotes = f"{work_dir}/{EXTRACTED}", f"{work_dir}/{QUOTES}"
-    stages = {
-        "extract": lambda: run_extract(spark, archive_dir, extracted),
-        "transform": lambda: run_transform(spark, extracted, work_dir),
-        "load": lambda: run_load(spark, work_dir, table),
-        "quote": lambda: run_quotes(requests, table.read(), quotes),
-    }
-    delivery = Location(spark, archive_dir).qualified()
-    for name, run in stages.items():
-        mark = Location(spark, f"{work_dir}/_finished/{name}.json")
-        if not mark.exists():
-            started = time.monotonic()
-            run()
-            mark.create_json({"delivery": delivery})
-            log.info("%s finished in %.1f s", name, time.monotonic() - started)
-        elif mark.read_json()["delivery"] == delivery:
+    progress = VersionLog(spark, f"{work_dir}/_progress")
+    noted, delivery = progress.latest(), Location(spark, archive_dir).qualified()
+    if noted and noted["delivery"] != delivery:
+        raise ValueError(f"{work_dir} holds the work on another delivery")
+
+    extracted = f"{work_dir}/{EXTRACTED}"
+    archives = delivered_archives(spark, archive_dir, extracted)
+    stages = [
+        ("extract", archives.fingerprint, lambda: extract(archives, extracted)),
+        ("transform", None, lambda: run_transform(spark, f"{extracted}/{FILES}", work_dir)),
+        ("load", table.identity(), lambda: run_load(spark, work_dir, table)),
+    ]
+    finished = []
+    for name, subject, run in stages:
+        if noted and [name, subject] in noted["finished"]:
             log.info("%s was finished before", name)
-        else:
-            raise ValueError(f"{work_dir} holds the work on another delivery")
-    return spark.read.parquet(quotes)
+            finished.append([name, subject])
+            continue
+        # What later stages stored is outdated from here on, even if this one is stopped.
+        noted = progress.append({"delivery": delivery, "finished": list(finished)}, noted)
+        started = time.monotonic()
+        run()
+        finished.append([name, subject])
+        noted = progress.append({"delivery": delivery, "finished": list(finished)}, noted)
+        log.info("%s finished in %.1f s", name, time.monotonic() - started)
+    return run_quotes(requests, table.read(), f"{work_dir}/{QUOTES}")

@@ -61,6 +61,8 @@ def either_size(request, spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001")
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 

@@ -8,21 +8,25 @@ from datetime import date, datetime
 import pytest
 
 from lotwise.cli import main
-from lotwise.jobs import end_to_end, load, transform
+from lotwise.jobs import end_to_end, load, reconcile, transform
 from lotwise.jobs.merge import ListingStore
+from lotwise.jobs.quote import quote_form
 from lotwise.jobs.retrain import run_tuning
 from lotwise.listings.cleaning import clean
 from lotwise.listings.stock import summarize_stock
 from lotwise.models.forest import PriceModel
 from lotwise.plans.inputs import cleaned_listings
+from lotwise.quoting.lookup import QuoteDesk, as_shown
+from lotwise.quoting.requests import FORM_FIELDS, checked_requests
 from lotwise.schemas import LISTING_UPDATE, PRICE_REQUEST, RAW_LISTING, SCORED_LISTING
 from lotwise.scratch import CHECKPOINT_SETTING, materialize, temporary_scratch
 from lotwise.session import side_by_side
 from lotwise.sources.filesystem import Location
 from lotwise.sources.jdbc import session_database
+from lotwise.sources.keyed_table import KeyedTable
 from lotwise.sources.tables import read_table, small_table
 from tests.compare import assert_same_rows
-from tests.made_up import learnable_csv, write_files, write_rows, zipped
+from tests.made_up import HEADER, learnable_csv, write_files, write_rows, zipped
 
 NOON = datetime(2024, 4, 1, 12)
 
@@ -99,7 +103,7 @@ def test_retraining_on_the_same_export_promotes_only_once(spark, tmp_path, sampl
 
 def test_tuning_saves_the_best_model_with_its_settings(spark, tmp_path, sample_dir):
     report = run_tuning(cleaned_listings(spark, sample_dir), str(tmp_path), [7], [1, 4])
-    forest = PriceModel.load(f"{tmp_path}/{transform.MODEL}").pipeline.stages[-1]
+    forest = PriceModel.load(f"{tmp_path}/{transform.MODEL}").trees
     assert report.where("is_best").first()[:2] == (7, 4)
     assert (forest.getNumTrees, forest.getMaxDepth()) == (7, 4)
 
@@ -156,7 +160,7 @@ def test_a_whole_run_goes_on_from_the_first_unfinished_stage(spark, tmp_path, mo
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(end_to_end, "run_load", stop)
         main(argv)
-    monkeypatch.setattr(end_to_end, "run_extract", stop)
+    monkeypatch.setattr(end_to_end, "extract", stop)
     monkeypatch.setattr(end_to_end, "run_transform", stop)
     main(argv)
 
@@ -173,7 +177,107 @@ def test_a_whole_run_goes_on_from_the_first_unfinished_stage(spark, tmp_path, mo
         main(["run", other, *argv[2:]])
 
 
-@pytest.mark.parametrize("stopped_at", ["summary", "listings"])
+def test_bad_deliveries_change_nothing_and_new_input_never_gets_old_quotes(spark, tmp_path):
+    work, cars, requests = tmp_path / "work", tmp_path / "cars", tmp_path / "requests.parquet"
+
+    def run(archive: bytes, forms: int, serving=cars) -> list:
+        rows = [(number, NOON, "POST", "5", "1", "1", "1") for number in range(forms)]
+        write_rows(requests, rows, PRICE_REQUEST)
+        if archive:
+            write_files(tmp_path / "in", {"a.zip": archive})
+        main(["run", *map(str, [tmp_path / "in", requests, work, serving])])
+        quotes = spark.read.parquet(str(work / end_to_end.QUOTES)).collect()
+        return [quote.matched_vin[:3] for quote in quotes]
+
+    def stored_files() -> dict:
+        paths = [*work.glob("stage*/**/*"), *work.glob("quotes/*"), *cars.rglob("*")]
+        return {path: path.stat().st_mtime_ns for path in paths}
+
+    good = zipped([("a.csv", learnable_csv("OLD", 50))])
+    assert run(good, forms=1) == ["OLD"]
+    assert run(b"", forms=3, serving=tmp_path / "other cars") == ["OLD"] * 3
+
+    before, archives = stored_files(), str(tmp_path / "in")
+    undated = write_files(tmp_path / "undated", {"a.csv": f"{HEADER}\nV,S,,,3,2,1"})
+    unpriced = write_files(tmp_path / "unpriced", {"a.csv": f"{HEADER}\nV,S"})
+    for reason, argv in [
+        ("no_records", ["transform", archives, work]),
+        ("no_train_rows", ["deliver", undated, work, cars]),
+        ("no_records", ["score", archives, work, work]),
+        ("no_complete_records", ["score", unpriced, work, work]),
+    ]:
+        with pytest.raises(SystemExit, match=reason):
+            main(list(map(str, argv)))
+    with pytest.raises(Exception, match="no readable"):
+        main(["transform", undated, str(work), "--strict"])
+    # Cut off on purpose.
+    with pytest.raises(SystemExit, match="no_records"):
+        run(good[:-30], forms=2)
+    with pytest.raises(ValueError, match="learned nothing"):
+        PriceModel().save(str(work / transform.MODEL))
+    assert stored_files() == before
+
+    assert run(zipped([("a.csv", learnable_csv("NEW", 50))]), forms=2) == ["NEW"] * 2
+
+
+def test_an_empty_scored_table_is_not_loaded(spark, tmp_path):
+    write_rows(tmp_path / transform.SCORED / "part.parquet", [], SCORED_LISTING)
+    with pytest.raises(SystemExit, match="no_records"):
+        main(["load", str(tmp_path), f"{tmp_path}/cars"])
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_one_form_is_answered_like_a_table_of_them(spark, request, monkeypatch, tables):
+    cars = read_table(spark, request.getfixturevalue(tables), "cars")
+    forms = [(mileage, "1", "2", "9000") for mileage in ("0", "1.5", "3750", "1e300", "x", None)]
+    log = [(number, NOON, "POST", *form) for number, form in enumerate(forms)]
+    checked = checked_requests(small_table(spark, log, PRICE_REQUEST.toDDL()))
+    in_bulk = sorted(as_shown(QuoteDesk(cars).quote(checked)).collect())
+
+    monkeypatch.setattr("lotwise.scratch.write_table", stop)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    last_job = max(jobs())
+    singly = [quote_form(cars, **dict(zip(FORM_FIELDS, form, strict=True))) for form in forms]
+    assert [quote[1:] for quote in singly] == [quote[1:] for quote in in_bulk]
+    assert max(jobs()) - last_job <= sum(quote.status != "invalid" for quote in singly)
+
+
+def test_each_sale_lands_in_exactly_one_table(spark, tmp_path, awkward_dir):
+    tables = [f"{awkward_dir}/{name}.parquet" for name in ("raw_listings", "dealer_sales")]
+    for _ in range(2):
+        main(["reconcile", *tables, str(tmp_path), "2024-01-31"])
+    shown, others = (
+        spark.read.parquet(f"{tmp_path}/{name}").select("sale_id").dropna()
+        for name in (reconcile.OFFERS, reconcile.UNMATCHED_SALES)
+    )
+    assert 0 < shown.count() < 600
+    assert_same_rows(shown.union(others), [(number,) for number in range(600)])
+
+
+def test_a_merge_of_one_row_reads_only_its_buckets(spark, tmp_path, monkeypatch):
+    store = ListingStore(spark, f"{tmp_path}/store")
+    store.start_from(
+        spark.range(200_000).selectExpr(
+            "concat('V', id) AS vin",
+            "concat('S', id % 20000) AS stocknum",
+            "if(id = 7, double('inf'), id) AS askprice",
+            "5D AS mileage",
+        )
+    )
+    store.build_summary()
+    loaded, load_files = [], KeyedTable._load
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "_load", lambda *x: loaded.append(load_files(*x)) or loaded[-1])
+        one = small_table(spark, [update(1, "V7", "S8", 1.0)], LISTING_UPDATE.toDDL())
+        assert store.merge(one, f"{tmp_path}/rejected").count() == 2
+    assert len(loaded) == 3
+    for rows in loaded:
+        assert rows.count() < 300
+        assert "In(_bucket" in rows._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(store.summary.read(), summarize_stock(store.listings.read()))
+
+
+@pytest.mark.parametrize("stopped_at", ["sums", "summary", "listings"])
 def test_a_merge_can_be_stopped_and_repeated(spark, tmp_path, awkward_dir, monkeypatch, stopped_at):
     updates, rejected = read_table(spark, awkward_dir, "listing_updates"), f"{tmp_path}/rejected"
     store = ListingStore(spark, f"{tmp_path}/store")
