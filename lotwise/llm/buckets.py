@@ -3,10 +3,12 @@
 A group of near copies fills its buckets with pairs that are nearly all links, and nearly all
 needless. So each member is first tried against one central member of the bucket, its pivot, which
 connects such a group in linear work. What is left are pairs with a member outside the pivot's
-component. All of those are tried, in tiles of bounded size, so no connection is lost and no
-bucket, however large, falls to one task.
+component. Where those members are very many, random further pivots thin them out for as long as
+that pays. Then all remaining pairs are tried, in tiles of bounded size, so no connection is lost
+and no bucket, however large, falls to one task.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -17,6 +19,8 @@ from lotwise.scratch import materialize
 
 Step = Callable[[DataFrame], DataFrame]
 
+_CROWDED = "outer_blocks > 2"
+
 
 def connect_within_buckets(entries: DataFrame, try_pivots: Step, try_tiles: Step) -> DataFrame:
     """``node`` and ``component`` for the nodes that have a link to a node in one of their buckets.
@@ -25,9 +29,9 @@ def connect_within_buckets(entries: DataFrame, try_pivots: Step, try_tiles: Step
     chosen, and ``load``, the share of one block of a tile that the node takes up.
 
     ``try_pivots`` gets distinct pairs (``node``, ``pivot``) and returns the links (``a``, ``b``)
-    among them. ``try_tiles`` gets rows of ``tile``, ``bucket``, ``node``, ``component``, ``on_left``
-    and ``on_right``. It tries each tile's left nodes against its right nodes and returns links
-    between their components. Where a block meets itself, its nodes are on both sides.
+    among them. ``try_tiles`` gets rows of ``tile``, ``bucket``, ``node``, ``component``,
+    ``on_left`` and ``on_right``. It tries each tile's left nodes against its right nodes and
+    returns links between their components. Where a block meets itself, its nodes are on both sides.
     """
     pivots = entries.groupBy("bucket").agg(
         F.max(F.struct("centrality", "node"))["node"].alias("pivot"), F.count("*").alias("size")
@@ -37,16 +41,36 @@ def connect_within_buckets(entries: DataFrame, try_pivots: Step, try_tiles: Step
     stars = members.where("node != pivot").select("node", "pivot").distinct()
     labels = connected_components(try_pivots(stars))
 
-    members = relabel(relabel(members, labels, "node", "component"), labels, "pivot")
-    members = materialize(members.withColumn("outside", F.expr("component != pivot")))
-    shapes = members.groupBy("bucket").agg(
+    crowding_before = math.inf
+    while True:
+        placed, shapes = _placed(members, labels)
+        crowded_blocks = f"sum(outer_blocks) FILTER (WHERE {_CROWDED})"
+        buckets, crowding = shapes.selectExpr("count(*)", crowded_blocks).first()
+        if not buckets:
+            return labels
+        if not crowding or crowding > 0.75 * crowding_before:
+            return join_components(labels, try_tiles(_tiles(placed.join(shapes, "bucket"))))
+        crowding_before = crowding
+        links = try_pivots(_random_stars(placed.join(shapes.where(_CROWDED), "bucket"), crowding))
+        labels = join_components(labels, relabel(relabel(links, labels, "a"), labels, "b"))
+
+
+def _placed(members: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members with their components, and the blocks of each bucket that has several."""
+    placed = relabel(relabel(members, labels, "node", "component"), labels, "pivot")
+    placed = materialize(placed.withColumn("outside", F.expr("component != pivot")).drop("pivot"))
+    shapes = placed.groupBy("bucket").agg(
         F.expr("ceil(sum(if(outside, load, 0)))").alias("outer_blocks"),
         F.expr("ceil(sum(if(outside, 0, load)))").alias("inner_blocks"),
     )
-    shapes = materialize(shapes.where("outer_blocks > 0"))
-    if shapes.isEmpty():
-        return labels
-    return join_components(labels, try_tiles(_tiles(members.join(shapes, "bucket"))))
+    return placed, materialize(shapes.where("outer_blocks > 0"))
+
+
+def _random_stars(members: DataFrame, seed: int) -> DataFrame:
+    drawn = F.min_by(F.struct("node", "component"), F.xxhash64(F.lit(seed), "bucket", "node"))
+    pivots = materialize(members.groupBy("bucket").agg(drawn.alias("drawn")))
+    apart = members.join(pivots, "bucket").where("component != drawn.component")
+    return apart.selectExpr("node", "drawn.node pivot").distinct()
 
 
 def _tiles(members: DataFrame) -> DataFrame:
