@@ -1,9 +1,9 @@
 """Scoring documents by masked pseudo-likelihood, under a window network trained on the corpus.
 
 Every word is masked in turn and predicted from its neighbours on both sides. The network gives the
-probability of the word's class, and corpus counts give that of the word within its class. The sum
-of the logarithms is the document's pseudo-log-likelihood: high for fluent text of the corpus's
-kind, and low for junk or for words out of order.
+probability of the word's class, and corpus counts give that of the word within its class and of a
+rare word's spelling. The sum of the logarithms is the document's pseudo-log-likelihood: low for
+gibberish and for words out of order, and high for fluent text, but also for mere repetition.
 """
 
 from collections.abc import Iterator
@@ -60,10 +60,10 @@ class MaskedModel:
     weights: np.ndarray
 
     def within_class(self) -> np.ndarray:
-        """For each token, the log-probability of one of its words given its class."""
+        """The log-probability of each token given its class."""
         counts = self.vocabulary.counts
         of_class = np.bincount(self.classes, counts)[self.classes]
-        return np.log(counts / of_class / self.vocabulary.spellings)
+        return np.log(counts / of_class)
 
 
 def train_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
@@ -72,7 +72,7 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
     In each step, every task trains a copy on its share of the texts, and Spark averages the copies
     weight by weight, in proportion to the words they saw. So the weights depend somewhat on the
     partitioning. Null and empty texts teach nothing and repeated ones count each time. Without any
-    words the model finds all words equally likely.
+    words the model finds all forms and all bytes equally likely.
     """
     texts = docs.select(valid_text())
     vocabulary = count_vocabulary(texts, training.vocabulary_size)
@@ -99,24 +99,25 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     The perplexity is exp(-log_likelihood / n_tokens), so it compares texts of different lengths.
     A null or wordless text has 0 tokens, a log-likelihood of 0 and a null perplexity. Every word of
     a long text is scored, unknown ones as rare words. Equal texts get equal scores up to rounding,
-    whatever their ids, null included. An empty table gives no rows, and further columns are ignored.
+    whatever their ids, null included. An empty table gives no rows. Further columns are ignored.
     """
     rows = docs.select(doc_id(), valid_text())
     columns = "doc_id bigint, n_tokens bigint, log_likelihood double"
     scored = rows.mapInArrow(partial(_score, model=model), columns)
-    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    per_token = F.try_divide("log_likelihood", "n_tokens")
+    return scored.withColumn("pseudo_perplexity", F.exp(-per_token))
 
 
 class _MaskedTexts:
     """Texts as tokens, laid out with gaps so that no window reaches into another text."""
 
     def __init__(self, texts: pa.StringArray, model: MaskedModel):
-        words, self.bounds = split_words(texts)
-        self.tokens = model.vocabulary.tokens(words)
+        self.words, self.bounds = split_words(texts)
+        self.tokens = model.vocabulary.tokens(self.words)
         window = model.shape.window
         starts = self.bounds[:-1] + window * np.arange(1, len(texts) + 1)
         self._places = span_positions(starts, np.diff(self.bounds))
-        self._inputs = np.full(len(words) + window * (len(texts) + 1), _BEYOND_THE_TEXT)
+        self._inputs = np.full(len(self.words) + window * (len(texts) + 1), _BEYOND_THE_TEXT)
         self._inputs[self._places] = model.inputs[self.tokens]
         self._sides = np.array([*range(-window, 0), *range(1, window + 1)])
         self._classes = model.classes[self.tokens]
@@ -146,7 +147,8 @@ def _train_copy(
         order = draws.permutation(len(masked.tokens))
         for start in range(0, len(order), training.batch_size):
             chosen = order[start : start + training.batch_size]
-            network.learn(*masked.masking(chosen), training.rate * len(chosen) / training.batch_size)
+            fullness = len(chosen) / training.batch_size
+            network.learn(*masked.masking(chosen), training.rate * fullness)
         seen += len(order)
     if seen:
         size = len(network.weights)
@@ -159,7 +161,8 @@ def _score(batches: Batches, model: MaskedModel) -> Iterator[pa.RecordBatch]:
     network, within_class = WindowNetwork(model.shape, model.weights), model.within_class()
     for batch, texts in text_batches(batches):
         masked = _MaskedTexts(texts, model)
-        scores = within_class[masked.tokens]
+        scores = model.vocabulary.spelling_scores(masked.words, masked.tokens)
+        scores += within_class[masked.tokens]
         for start in range(0, len(scores), _TOKENS_AT_ONCE):
             some = slice(start, start + _TOKENS_AT_ONCE)
             scores[some] += network.log_probabilities(*masked.masking(some))

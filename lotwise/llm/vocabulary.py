@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.batches import Batches, text_batches, utf8_bytes
+from lotwise.llm.batches import Batches, span_sums, text_batches, utf8_bytes
 from lotwise.llm.words import split_words
 from lotwise.scratch import materialize
 from lotwise.session import ship_with_tasks
@@ -20,23 +20,34 @@ ship_with_tasks(__name__)
 FORMS = 6
 LONGEST_WORD_BYTES = 64
 
+# No word holds a space, so that byte stands for a word's beginning and end.
+_EDGE = 0x20
+
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A token for each of the ``words``, then one for the rare words of each form.
 
-    ``counts`` holds each token's occurrences, and ``spellings`` the different words it stands for.
+    ``counts`` holds each token's occurrences. ``spelling`` holds the log-probability of each byte
+    after each other in rare words, so that a likely new word costs less than gibberish.
     """
 
     words: pa.StringArray
     counts: np.ndarray
-    spellings: np.ndarray
+    spelling: np.ndarray
 
     def tokens(self, words: pa.StringArray) -> np.ndarray:
         """The token of each word."""
         found = pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy()
         return np.where(found >= 0, found, len(self.words) + word_forms(words))
 
+    def spelling_scores(self, words: pa.StringArray, tokens: np.ndarray) -> np.ndarray:
+        """The log-probability of each word given its token, which is 0 unless the word is rare."""
+        rare, scores = tokens >= len(self.words), np.zeros(len(words))
+        pairs, bounds = _byte_pairs(words.filter(rare))
+        scores[rare] = span_sums(self.spelling.ravel()[pairs], bounds)
+        return scores
+
     def classes(self, count: int) -> np.ndarray:
         """Each token's class. Tokens are lined up by form and frequency and cut into equal masses,
         so a frequent word has a class of its own."""
@@ -52,7 +63,7 @@ def count_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
     """Count every word of every text and keep the most frequent, ``size`` at most.
 
     Words that tie at the limit, occur once or are longer than ``LONGEST_WORD_BYTES`` are rare. Each
-    form gets one rare word more than was seen, so that no word is impossible.
+    form and each pair of bytes counts once more than it was seen, so that no word is impossible.
     """
     partial_counts = texts.mapInArrow(_count_words, "word string, form int, n bigint")
     counts = materialize(partial_counts.groupBy("word", "form").agg(F.sum("n").alias("n")))
@@ -63,14 +74,16 @@ def count_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
     frequent = eligible & (F.col("n") >= int(fitting[-1])) if len(fitting) else F.lit(False)
 
     kept = counts.where(frequent).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    rare = np.ones((2, FORMS), np.int64)
-    by_form = counts.where(~frequent).groupBy("form").agg(F.sum("n"), F.count("*"))
-    for form, *seen in by_form.collect():
-        rare[:, form] += seen
+    rare, by_form, by_pair = counts.where(~frequent), np.ones(FORMS, np.int64), np.ones((256, 256))
+    for form, seen in rare.groupBy("form").sum("n").collect():
+        by_form[form] += seen
+    pairs = rare.select("word").mapInArrow(_count_byte_pairs, "pair bigint, n bigint")
+    for pair, seen in pairs.groupBy("pair").sum("n").collect():
+        by_pair.flat[pair] += seen
     return Vocabulary(
         words=kept["word"].combine_chunks().cast(pa.string()),
-        counts=np.concatenate([kept["n"].to_numpy(), rare[0]]),
-        spellings=np.concatenate([np.ones(len(kept), np.int64), rare[1]]),
+        counts=np.concatenate([kept["n"].to_numpy(), by_form]),
+        spelling=np.log(by_pair / by_pair.sum(axis=1, keepdims=True)).astype(np.float32),
     )
 
 
@@ -87,3 +100,18 @@ def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
     for _, texts in text_batches(batches):
         words, counts = split_words(texts)[0].value_counts().flatten()
         yield pa.record_batch({"word": words, "form": word_forms(words), "n": counts})
+
+
+def _count_byte_pairs(batches: Batches) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << 16, np.int64)
+    for batch in batches:
+        pairs, _ = _byte_pairs(batch.column("word").cast(pa.string()))
+        counts += np.bincount(pairs, minlength=len(counts))
+    yield pa.record_batch({"pair": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+
+def _byte_pairs(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's neighbouring bytes, edges included, as 16-bit numbers; and each word's bounds."""
+    data, bounds = utf8_bytes(words)
+    edged = np.insert(data, bounds, _EDGE).astype(np.uint16)
+    return edged[:-1] << 8 | edged[1:], bounds + np.arange(len(bounds))

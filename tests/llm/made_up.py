@@ -70,6 +70,10 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def word_counts(data_dir: str) -> dict[int, int]:
+    return {row["doc_id"]: len(words_of(row["text"])) for row in table_rows(data_dir, "documents")}
+
+
 def least_reachable(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:
     """For each node, the least node of its connected component."""
     parents = {node: node for node in nodes}

@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from lotwise.llm import queries
 from lotwise.llm.masked_lm import Training, score_documents, train_masked_model
 from lotwise.llm.vocabulary import FORMS, count_vocabulary
 from lotwise.llm.window_network import Shape, WindowNetwork
-from tests.llm.made_up import ODD_TEXTS, documents, table_rows, with_clashing_columns, words_of
+from tests.llm.made_up import ODD_TEXTS, documents, with_clashing_columns, word_counts, words_of
 
 
 def paired_words(seed: int, pairs: int = 30) -> str:
@@ -27,29 +28,35 @@ def model(spark):
 
 
 def test_backpropagation_agrees_with_finite_differences():
-    shape, draws = Shape(inputs=5, window=2, embedding=3, hidden=4, classes=3), np.random.default_rng(1)
+    shape = Shape(inputs=5, window=2, embedding=3, hidden=4, classes=3)
+    draws = np.random.default_rng(1)
     weights = draws.normal(size=len(shape.initial_weights(np.ones(3), seed=1)))
     batch = draws.integers(5, size=(7, 4)), draws.integers(3, size=7)
 
     def loss(at: np.ndarray) -> float:
         return -WindowNetwork(shape, at).log_probabilities(*batch).mean()
 
-    slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
+    steps = 1e-6 * np.eye(len(weights))
+    slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in steps]
     assert np.allclose(WindowNetwork(shape, weights).gradient(*batch), slopes, atol=1e-6)
 
 
 def test_the_vocabulary_counts_every_word_and_keeps_its_bound(spark):
-    texts = documents(spark, [(1, "a a a a b b b c c d d"), (2, "a Once 2nd, " + f"{'x' * 65} " * 9)])
+    too_long = f"{'x' * 65} " * 9
+    texts = documents(spark, [(1, "a a a a b b b c c d d"), (2, f"a Once 2nd, {too_long}")])
     vocabulary = count_vocabulary(texts.select("text"), size=3)
     assert vocabulary.words.to_pylist() == ["a", "b"] and vocabulary.counts[:2].tolist() == [5, 3]
-    assert vocabulary.counts.sum() == 23 + FORMS and vocabulary.spellings.sum() == 7 + FORMS
+    assert vocabulary.counts.sum() == 23 + FORMS
+    words = pa.array(["a", "xxxx", "q#7z"])
+    known, likely, gibberish = vocabulary.spelling_scores(words, vocabulary.tokens(words))
+    assert 0 == known > likely > gibberish
 
 
-def test_the_probabilities_of_all_words_add_up_to_one(model):
+def test_the_probabilities_of_all_tokens_and_of_all_bytes_add_up_to_one(model):
     contexts = np.tile([0, 3, 5, 2], (len(model.classes), 1))
     by_class = WindowNetwork(model.shape, model.weights).log_probabilities(contexts, model.classes)
-    total = np.exp(by_class + model.within_class()) @ model.vocabulary.spellings
-    assert total == pytest.approx(1, abs=1e-4)
+    assert np.exp(by_class + model.within_class()).sum() == pytest.approx(1, abs=1e-4)
+    assert np.allclose(np.exp(model.vocabulary.spelling).sum(axis=1), 1)
 
 
 def test_held_out_words_are_predicted_from_both_sides(spark, model):
@@ -64,13 +71,16 @@ def test_held_out_words_are_predicted_from_both_sides(spark, model):
 def test_scores_of_odd_long_and_repeated_rows_are_sums_over_their_words(spark, model):
     texts = [*ODD_TEXTS, paired_words(1, 3000)]
     docs = with_clashing_columns(documents(spark, [*enumerate(texts), (4, "one"), (None, "one")]))
-    scored, network = score_documents(docs, model).collect(), WindowNetwork(model.shape, model.weights)
+    scored = score_documents(docs, model).collect()
+    network = WindowNetwork(model.shape, model.weights)
     assert len(scored) == len(texts) + 2
     for row in scored:
         words = words_of(texts[4 if row.doc_id is None else row.doc_id])
         tokens = model.vocabulary.tokens(pa.array(words, pa.string()))
         inputs, total = [0, 0, *model.inputs[tokens], 0, 0], model.within_class()[tokens].sum()
         for at, token in enumerate(tokens):
+            spelt = f" {words[at]} ".encode() if token >= len(model.vocabulary.words) else b""
+            total += sum(model.vocabulary.spelling[pair] for pair in pairwise(spelt))
             context = np.array([inputs[at : at + 2] + inputs[at + 3 : at + 5]])
             total += network.log_probabilities(context, model.classes[[token]])[0]
         assert (row.n_tokens, row.log_likelihood) == (len(words), pytest.approx(total, rel=1e-3))
@@ -81,12 +91,11 @@ def test_a_model_of_no_text_still_scores(spark):
     nothing = documents(spark, [])
     untrained = train_masked_model(nothing)
     assert score_documents(nothing, untrained).isEmpty()
-    scored = score_documents(documents(spark, [(1, "Any 3 words")]), untrained).first()
-    assert scored.pseudo_perplexity == pytest.approx(FORMS)
+    scored = score_documents(documents(spark, [(1, "A 3 w")]), untrained).first()
+    assert scored.pseudo_perplexity == pytest.approx(FORMS * 256**2, rel=1e-5)
 
 
 def test_the_pseudo_likelihood_query(spark, sample_dir):
     scored = queries.pseudo_likelihood(spark, sample_dir).collect()
-    sizes = {row["doc_id"]: len(words_of(row["text"])) for row in table_rows(sample_dir, "documents")}
-    assert {row.doc_id: row.n_tokens for row in scored} == sizes
+    assert {row.doc_id: row.n_tokens for row in scored} == word_counts(sample_dir)
     assert all(-math.inf < row.log_likelihood < 0 for row in scored)
