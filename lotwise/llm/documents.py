@@ -40,7 +40,7 @@ def beside_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
     Packing keeps the documents' own column names from clashing with any others.
     """
-    return lookup_join(keyed(docs, F.struct("*").alias("row")), decisions, KEY)
+    return lookup_join(keyed(docs, F.struct("*").alias("row")), decisions, KEY, skewed=False)
 
 
 def in_copies(docs: DataFrame, decisions: DataFrame, copies: Column) -> DataFrame:
@@ -57,7 +57,7 @@ def in_copies(docs: DataFrame, decisions: DataFrame, copies: Column) -> DataFram
     evenly = F.expr("wanted % given = 0")
     counted = rows.where(evenly).select("row", F.expr("wanted div given").alias("copies"))
     if not changes.where(~evenly).isEmpty():
-        numbered = materialize(rows.where(~evenly).withColumn("tie", F.monotonically_increasing_id()))
+        numbered = rows.where(~evenly).withColumn("tie", F.monotonically_increasing_id())
         shares = ordered_scan(numbered, KEY, ["tie"], place=position())
         counted = counted.union(shares.select("row", F.expr("(wanted + given - place) div given")))
     repeated = counted.select("row", F.explode(F.expr("array_repeat(0, int(copies))")))

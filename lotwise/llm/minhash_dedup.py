@@ -61,7 +61,8 @@ def near_duplicates(
     sets = materialize(sets.select(node, "digest", "copies", "first.*"))
 
     needed = collisions_needed(threshold, miss_rate)
-    labels = _link_sets(_with_prefixes(sets, needed), texts, Fraction(str(threshold)), needed, width)
+    suspects = _with_prefixes(sets, needed)
+    labels = _link_sets(suspects, texts, Fraction(str(threshold)), needed, width)
     groups = sets.join(least_in_component(sets, labels, "doc_id"), "node", "left")
     groups = groups.select("digest", F.coalesce("least", "doc_id").alias("least"))
     component = F.when(linkable, F.col("least")).otherwise(F.col("doc_id"))
@@ -74,13 +75,13 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
-    """The rows that ``near_duplicates`` keeps, with all their columns. Of repeated rows one stays."""
+    """The rows that ``near_duplicates`` keeps, with all their columns, repeated rows once."""
     verdicts = near_duplicates(docs, threshold, width)
     return in_copies(docs, verdicts, F.max("kept"))
 
 
 def collisions_needed(threshold: float, miss_rate: float) -> int:
-    """The most collisions that a pair at the threshold falls short of no more often than allowed."""
+    """The most collisions that a pair at the threshold misses no more often than allowed."""
     if not 0 < threshold <= 1 or (1 - threshold) ** COORDINATES > miss_rate:
         raise ValueError(f"{COORDINATES} coordinates can't find a similarity of {threshold}")
     chances = (
@@ -94,6 +95,7 @@ def _with_prefixes(sets: DataFrame, needed: int) -> DataFrame:
     """The sets that are in enough shared lists to have a partner, with their prefix ``buckets``."""
     postings = sets.select("node", F.explode("signature").alias("bucket"))
     lists = postings.groupBy("bucket").agg(F.count("*").alias("length")).where("length > 1")
+    prefix = F.slice("lists.bucket", 1, F.size("lists") - needed + 1)
     shared = (
         postings.join(materialize(lists), "bucket")
         .groupBy("node")
@@ -102,15 +104,15 @@ def _with_prefixes(sets: DataFrame, needed: int) -> DataFrame:
             F.sum("length").alias("collisions"),
         )
         .where(F.size("lists") >= needed)
-        .selectExpr("node", "collisions", f"slice(lists.bucket, 1, size(lists) - {needed} + 1) buckets")
+        .select("node", "collisions", prefix.alias("buckets"))
     )
-    return materialize(lookup_join(sets, shared, ["node"], "inner"))
+    return materialize(lookup_join(sets, shared, ["node"], "inner", skewed=False))
 
 
 def _link_sets(
     suspects: DataFrame, texts: DataFrame, threshold: Fraction, needed: int, width: int
 ) -> DataFrame:
-    wanted = lookup_join(texts, suspects.select(*KEY, "node"), KEY, "inner")
+    wanted = lookup_join(texts, suspects.select(*KEY, "node"), KEY, "inner", skewed=False)
     wanted = wanted.select("node", "text").dropDuplicates(["node"])
     serialize = partial(shingles.serialize_sets, width=width)
     full_sets = materialize(wanted.mapInArrow(serialize, "node bigint, shingles binary"))
@@ -128,13 +130,14 @@ def _link_sets(
         pairs = stars.join(suspects.select("node", "signature"), "node").join(pivots, "pivot")
         sides = pairs.where(F.size(F.array_intersect("signature", "theirs")) >= needed).selectExpr(
             "xxhash64(pivot, pmod(xxhash64(node), blocks)) tile",
-            "stack(2, node, array(pivot), pivot, cast(array() AS array<bigint>)) AS (node, partners)",
+            "stack(2, node, array(pivot), pivot, array_repeat(pivot, 0)) AS (node, partners)",
         )
         return confirm(sides.distinct().withColumn("component", F.col("node")))
 
     def try_tiles(tiles: DataFrame) -> DataFrame:
-        prefix = f"aggregate(buckets, 0L, (bits, b) -> bits | shiftleft(1L, pmod(b, {COORDINATES})))"
-        rows = tiles.join(suspects.selectExpr("node", "signature", f"{prefix} prefix"), "node")
+        bit = f"shiftleft(1L, pmod(bucket, {COORDINATES}))"
+        prefix = f"aggregate(buckets, 0L, (bits, bucket) -> bits | {bit}) prefix"
+        rows = tiles.join(suspects.selectExpr("node", "signature", prefix), "node")
         count = partial(shingles.count_collisions, needed=needed)
         return confirm(_by_tile(rows).mapInArrow(count, _CANDIDATES))
 
