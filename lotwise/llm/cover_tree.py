@@ -38,7 +38,7 @@ def distance_at(cosine: np.ndarray | float) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Level:
-    """A level's nodes. Each covers the points from its ``start``, its own, up to the next node's."""
+    """A level's nodes. Each covers the points from its own, at its start, to the next node's."""
 
     starts: np.ndarray
     radii: np.ndarray
@@ -152,7 +152,7 @@ def _touching(units: np.ndarray, radii: np.ndarray, other_balls: np.ndarray) ->
 
 
 def _greedy_cover(units: np.ndarray, radius: float) -> np.ndarray:
-    """For each point, the first centre within the radius. Uncovered points become centres in turn."""
+    """Each point's first centre within the radius. Uncovered points become centres in turn."""
     owners = np.full(len(units), -1)
     for start in range(0, len(units), _NODES_AT_ONCE):
         points = start + np.flatnonzero(owners[start : start + _NODES_AT_ONCE] < 0)

@@ -28,6 +28,9 @@ ship_with_tasks(__name__)
 Weighting = Callable[[DataFrame], DataFrame]
 
 _LEAST_KNAPSACK = 1 << 16
+_QUOTAS = (
+    "source string, size bigint, source_size bigint, target double, repeats bigint, extra bigint"
+)
 
 
 def weights_by_name(weights: Mapping[str | None, float], default: float = 0.0) -> Weighting:
@@ -66,10 +69,10 @@ def plan_mix(
     times its source's size, and the excess is divided among the others until none is above.
     ``size`` is a document's length in tokens, by default its number of words.
 
-    Returns ``doc_id``, ``row_hash``, ``source``, ``size``, ``source_size``, the source's ``target``,
-    ``copies`` and ``taken``, which is copies times size. A source's ``taken`` adds up to its rounded
-    target whenever the knapsack finds lengths for that, and otherwise misses it by at most half
-    its longest document. The plan depends on the rows and the seed, not on their partitioning.
+    Returns ``doc_id``, ``row_hash``, ``source``, ``size``, ``source_size``, the source's
+    ``target``, ``copies`` and ``taken``, which is copies times size. A source's ``taken`` adds up
+    to its rounded target whenever the knapsack finds lengths for that, and otherwise misses it by
+    at most half its longest document. The plan depends on the rows and the seed alone.
 
     A null source is a source of its own. A null or empty text has size 0 and is taken as often as
     its source is repeated whole; a long one is taken whole or not at all. Documents of equal
@@ -92,11 +95,8 @@ def plan_mix(
         quotas = quotas.append_column("repeats", pa.repeat(repeats, len(rows)))
         return quotas.append_column("extra", pa.array(extra))
 
-    columns = (
-        "source string, size bigint, source_size bigint, target double, repeats bigint, extra bigint"
-    )
     by_source = lookup_join(lengths, targets, ["source"]).groupBy("source")
-    quotas = by_source.applyInArrow(fit_source, columns)
+    quotas = by_source.applyInArrow(fit_source, _QUOTAS)
     drawn = sized.withColumn("draw", F.xxhash64(F.lit(seed), *KEY))
     placed = ordered_scan(drawn, ["source", "size"], ["draw", *KEY], place=position())
     copies = F.expr("repeats + int(place <= extra)")

@@ -30,7 +30,7 @@ def judge_quality(
     least_spread: float = 0.1,
     min_group_size: int = 50,
 ) -> DataFrame:
-    """Per row: its key, ``lang``, ``source``, its statistics, ``base_failed``, ``distance``, ``kept``.
+    """Per row: its key, group and statistics, and ``base_failed``, ``distance`` and ``kept``.
 
     The base rules fail a text of fewer than ``MIN_WORDS`` words, or with more than
     ``MAX_REPEAT_PERCENT`` of them in repeated passages. All other texts of a language and source
@@ -81,7 +81,8 @@ def _widening_groups() -> Column:
 def _peer_groups(passed: DataFrame, min_group_size: int) -> DataFrame:
     """For each language and source, the narrowest ``group`` that is large enough."""
     counts = passed.groupBy("lang", "source").count()
-    choices = materialize(counts.select("*", F.posexplode(_widening_groups()).alias("width", "group")))
+    widening = F.posexplode(_widening_groups()).alias("width", "group")
+    choices = materialize(counts.select("*", widening))
     sizes = choices.groupBy("group").agg(F.sum("count").alias("size"))
     large = lookup_join(choices, sizes.where(F.col("size") >= min_group_size), ["group"], "inner")
     return large.groupBy("lang", "source").agg(F.min_by("group", "width").alias("group"))

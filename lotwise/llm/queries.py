@@ -91,7 +91,7 @@ def packed(docs: DataFrame) -> DataFrame:
 
 
 def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that occur, exactly or nearly, earlier in the corpus."""
+    """Each document's text without the lines that have occurred before, exactly or nearly."""
     cleaned = dedup_lines(_read(spark, data_dir, "documents").select("doc_id", "text"))
     n_removed = F.size("removed_lines").cast("bigint").alias("n_removed")
     return cleaned.select("doc_id", "n_lines", n_removed, "removed_lines", "text")

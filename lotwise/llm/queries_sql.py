@@ -16,13 +16,15 @@ windows AS (
     SELECT doc_id, place, count(*) OVER (PARTITION BY doc_id, five) AS occurrences
     FROM (
         SELECT doc_id, unnest(range(1, len(words) - 3)) AS place,
-               unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS five
+               unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)])
+                   AS five
         FROM texts
     )
 ),
 repeats AS (
     SELECT doc_id, count(DISTINCT covered) AS n
-    FROM (SELECT doc_id, unnest(range(place, place + 5)) AS covered FROM windows WHERE occurrences > 1)
+    FROM (SELECT *, unnest(range(place, place + 5)) AS covered FROM windows)
+    WHERE occurrences > 1
     GROUP BY doc_id
 ),
 lines AS (

@@ -72,8 +72,9 @@ def fit_mcd(points: DataFrame, dimensions: int, support: float, least_spread: fl
 
 def squared_distance(dimensions: int) -> Column:
     """The squared Mahalanobis distance of ``x`` under the estimate in the same row."""
+    offsets = [f"(x[{j}] - center[{j}])" for j in range(dimensions)]
     rows = [
-        " + ".join(f"whitening[{i * dimensions + j}] * (x[{j}] - center[{j}])" for j in range(i + 1))
+        " + ".join(f"whitening[{i * dimensions + j}] * {offsets[j]}" for j in range(i + 1))
         for i in range(dimensions)
     ]
     return F.expr(" + ".join(f"pow({row}, 2)" for row in rows))
@@ -97,7 +98,8 @@ def chi2_quantile(probability: float, degrees: int) -> float:
 
 def _around_medians(points: DataFrame, dimensions: int, least_spread: float) -> DataFrame:
     """A diagonal first estimate. Normal data has 1.349 deviations between its quartiles."""
-    quartiles = [f"percentile_approx(x[{i}], array(0.25, 0.5, 0.75)) q{i}" for i in range(dimensions)]
+    shares = "array(0.25, 0.5, 0.75)"
+    quartiles = [f"percentile_approx(x[{i}], {shares}) q{i}" for i in range(dimensions)]
     whitening = [
         f"1 / hypot((q{i}[2] - q{i}[0]) / 1.349D, {least_spread!r}D)" if i == j else "0D"
         for i in range(dimensions)
@@ -125,7 +127,8 @@ def _moments_of_nearest(
     center = weights @ np.array(rings["sums"].to_pylist())
     rows, columns = zip(*_cells(dimensions), strict=True)
     second = np.zeros((dimensions, dimensions))
-    second[rows, columns] = second[columns, rows] = weights @ np.array(rings["products"].to_pylist())
+    products = np.array(rings["products"].to_pylist())
+    second[rows, columns] = second[columns, rows] = weights @ products
     return center, second - np.outer(center, center)
 
 

@@ -125,11 +125,9 @@ def confirm_links(batches: Batches, threshold: Fraction) -> Iterator[pa.RecordBa
         nodes, components = batch.column("node").to_numpy(), batch.column("component").to_numpy()
         partners = batch.column("partners").to_numpy(zero_copy_only=False)
         sets = [np.frombuffer(value.as_buffer(), np.uint64) for value in batch.column("shingles")]
-        links = [
-            link
-            for rows in tiles
-            for link in _forest(nodes[rows], components[rows], partners[rows], sets[rows], threshold)
-        ]
+        links = []
+        for rows in tiles:
+            links += _forest(nodes[rows], components[rows], partners[rows], sets[rows], threshold)
         ends = np.array(links, np.int64).reshape(-1, 2)
         yield pa.record_batch({"a": ends[:, 0], "b": ends[:, 1]})
 

@@ -113,7 +113,7 @@ def _require_byte_level_bpe(definition: dict) -> None:
     model = definition["model"]
     if model.get("type") != "BPE" or "ByteLevel" not in json.dumps(definition["pre_tokenizer"]):
         raise ValueError("only byte-level BPE tokenizers can be counted by their merges")
-    options = [model.get(name) for name in ("dropout", "ignore_merges", "continuing_subword_prefix")]
+    options = list(map(model.get, ("dropout", "ignore_merges", "continuing_subword_prefix")))
     for added in definition["added_tokens"]:
         options += [added["lstrip"], added["rstrip"], added["single_word"]]
         options.append(added["normalized"] and definition["normalizer"])

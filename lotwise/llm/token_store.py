@@ -122,7 +122,7 @@ def read_token_store(spark: SparkSession, folder: str, where: Column | None = No
     with open_file(f"{folder}/dictionary.zdict") as file:
         dictionary = file.read()
     if hashlib.sha256(dictionary).hexdigest() != manifest["dictionary_sha256"]:
-        raise ValueError(f"the dictionary in {folder} is not the one that the frames were made with")
+        raise ValueError(f"the dictionary in {folder} is not that of its frames")
 
     def read_frames(batches: Batches) -> Iterator[pa.RecordBatch]:
         decompress = zstandard.ZstdDecompressor(_loaded(dictionary)).decompress

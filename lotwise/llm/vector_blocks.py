@@ -28,7 +28,7 @@ def as_matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
 
 
 def spread_centres(units: np.ndarray, count: int) -> np.ndarray:
-    """Up to ``count`` of the points, each the furthest from those before: a level of a cover tree."""
+    """Up to ``count`` points, each the furthest from those before: a level of a cover tree."""
     chosen, nearest = [], np.full(len(units), -np.inf)
     for _ in range(min(count, len(units))):
         chosen.append(nearest.argmin())
@@ -41,7 +41,8 @@ def place_in_cells(batches: Batches, centres: np.ndarray) -> Iterator[pa.RecordB
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
             rows = batch.slice(start, _ROWS_AT_ONCE)
-            cosines = unit_vectors(as_matrix(rows.column("embedding"), centres.shape[1])) @ centres.T
+            vectors = as_matrix(rows.column("embedding"), centres.shape[1])
+            cosines = unit_vectors(vectors) @ centres.T
             rows = rows.append_column("cell", pa.array(cosines.argmax(axis=1), pa.int64()))
             yield rows.append_column("distance", pa.array(distance_at(cosines.max(axis=1))))
 
@@ -80,13 +81,14 @@ class Forest:
                 yield pa.record_batch({**ends, "cosine": cosines})
 
     def sum_up_pairs(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """Per meeting and linked ``node``: its ``n_links`` there, and a ``root`` that it reaches."""
+        """Per meeting and linked ``node``: its ``n_links`` there, and a ``root`` it reaches."""
         for left, right in self._meetings(batches):
             nodes, copies = np.concatenate([left.labels, right.labels]).T
             shift = 0 if left is right else len(left.labels)
             links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
             if shift and all_within(left, right, self.threshold):
-                links[:shift], links[shift:], roots[:] = copies[shift:].sum(), copies[:shift].sum(), 0
+                links[:shift], links[shift:] = copies[shift:].sum(), copies[:shift].sum()
+                roots[:] = 0
             else:
                 for ours, theirs, _ in threshold_pairs(left, right, self.threshold):
                     np.add.at(links, ours, copies[theirs + shift])

@@ -70,7 +70,7 @@ def list_packages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_index(packages: DataFrame, strict: bool = True) -> DataFrame:
-    """A row per indexed record: ``package``, ``position``, ``length``, ``url``, ``timestamp``, ``mime``.
+    """Each indexed record's ``package``, ``position``, ``length``, ``url``, date and media type.
 
     A package that is damaged, has no index or holds its archives deflated fails the job. Unless
     ``strict``, it gives a row with an ``error`` instead. Null and repeated paths are ignored.
@@ -88,10 +88,10 @@ def read_records(index: DataFrame, strict: bool = True) -> DataFrame:
     ``original_id`` of the record that does. A damaged record fails the job; unless ``strict``, it
     gives a row with an ``error`` instead.
     """
-    ranges = index.select("package", "position", "length", "error")
-    ranges = ranges.repartitionByRange(shuffle_partitions(index.sparkSession), "package", "position")
+    place, tasks = ["package", "position"], shuffle_partitions(index.sparkSession)
+    ranges = index.select(*place, "length", "error").repartitionByRange(tasks, *place)
     fetch = partial(package_files.fetch_records, strict=strict)
-    in_order = ranges.sortWithinPartitions("package", "position")
+    in_order = ranges.sortWithinPartitions(*place)
     return in_order.mapInArrow(fetch, from_arrow_schema(package_files.RECORDS))
 
 
@@ -103,7 +103,8 @@ def with_originals(records: DataFrame, *columns: str) -> DataFrame:
     records = materialize(records)
     revisited = records.selectExpr("original_id record_id").distinct()
     originals = records.join(revisited, "record_id", "left_semi").dropDuplicates(["record_id"])
-    originals = originals.select(F.expr("record_id original_id"), F.struct(*columns).alias("original"))
+    original = F.struct(*columns).alias("original")
+    originals = originals.select(F.col("record_id").alias("original_id"), original)
     return lookup_join(records, originals, ["original_id"])
 
 

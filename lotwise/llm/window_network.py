@@ -25,7 +25,7 @@ class Shape:
     classes: int
 
     def layers(self, weights: np.ndarray) -> list[np.ndarray]:
-        """Views of the flat vector: embeddings, hidden weights and bias, output weights and bias."""
+        """Views of the flat vector: the embeddings, then each layer's weights and bias."""
         shapes = self._layer_shapes()
         parts = np.split(weights, np.cumsum(list(map(math.prod, shapes)))[:-1])
         return [part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)]
@@ -51,7 +51,7 @@ class Shape:
 
 
 class WindowNetwork:
-    """A task's own copy of the network. ``contexts`` has a row of input numbers per masked token."""
+    """A task's own copy of the network. ``contexts`` has a row of inputs per masked token."""
 
     def __init__(self, shape: Shape, weights: np.ndarray):
         self.shape, self.weights = shape, weights.copy()

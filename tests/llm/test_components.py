@@ -15,7 +15,8 @@ def test_a_sorted_chain_a_star_loops_and_random_links(spark, as_if_large):
     labels = connected_components(small_table(spark, links, "a bigint, b bigint"))
     found = least_in_component(labels.selectExpr("node", "node own"), labels, "own").collect()
     real = [(a, b) for a, b in links if a != b]
-    assert sorted(found) == sorted(least_reachable({n for ends in real for n in ends}, real).items())
+    nodes = {node for ends in real for node in ends}
+    assert sorted(found) == sorted(least_reachable(nodes, real).items())
 
 
 def test_no_links(spark):

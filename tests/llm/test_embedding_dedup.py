@@ -62,22 +62,26 @@ def test_the_traversal_prunes_where_the_data_allow(monkeypatch):
 def test_links_and_components_across_many_blocks(spark, as_if_large):
     vectors = clustered(1, 500, 16)
     vectors = np.concatenate([vectors, vectors[:20], np.tile(vectors[7], (200, 1))])
-    vectors = np.concatenate([vectors, vectors[3] + np.random.default_rng(1).normal(0, 1e-3, (300, 16))])
+    near_copies = np.random.default_rng(1).normal(vectors[3], 1e-3, (300, 16))
+    vectors = np.concatenate([vectors, near_copies])
     linked = unit_vectors(vectors) @ unit_vectors(vectors).T >= 0.95
     least = least_reachable(range(len(vectors)), np.argwhere(np.triu(linked)).tolist())
     table = small_table(spark, enumerate(vectors.tolist()), COLUMNS)
 
     found = near_duplicate_vectors(table, block_rows=32).collect()
-    assert sorted(found) == [(key, linked[key].sum() - 1, own, key == own) for key, own in least.items()]
+    expected = [(key, linked[key].sum() - 1, own, key == own) for key, own in least.items()]
+    assert sorted(found) == expected
     pairs = similar_pairs(table.where("vec_id < 520"), block_rows=64).collect()
-    assert sorted(list(row[:2]) for row in pairs) == np.argwhere(np.triu(linked[:500, :500], 1)).tolist()
+    between_different = np.argwhere(np.triu(linked[:500, :500], 1)).tolist()
+    assert sorted(list(row[:2]) for row in pairs) == between_different
 
 
 def test_odd_and_repeated_rows(spark):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0], [-math.inf, 1.0]]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan]]
+    unusable += [[math.inf, 0.0], [-math.inf, 1.0]]
     rows = list(enumerate(unusable * 2))
-    rows += [(20, [1e300, 0.0]), (21, [1e-300]), (22, [1.0, 0.1]), (22, [1.0, 0.1]), (None, [2.0, 0.0])]
-    rows.append((23, [-1.0, 0.0]))
+    rows += [(20, [1e300, 0.0]), (21, [1e-300]), (22, [1.0, 0.1]), (22, [1.0, 0.1])]
+    rows += [(None, [2.0, 0.0]), (23, [-1.0, 0.0])]
     found = near_duplicate_vectors(with_clashing_columns(small_table(spark, rows, COLUMNS)))
     expected = [(key, 0, key, True) for key in [*range(14), 23]]
     expected += [(key, 4, 20, key == 20) for key in (20, 21, 22, 22, None)]

@@ -39,9 +39,11 @@ def found_groups(docs, threshold: float) -> list[tuple]:
 
 def test_odd_long_and_borderline_texts(spark):
     numbered = [f"w{number}" for number in range(104)]
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "two words", "words two", "É", "é", "a b c d", "a b c d e"]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "two words", "words two"]
+    texts += ["É", "é", "a b c d", "a b c d e"]
     texts += [" ".join(numbered), " ".join(numbered[:89]), " ".join(numbered[16:])]
-    texts += [prose(1, 50_000), edited(prose(1, 50_000), 1, 500), prose(1, 25_000) + prose(2, 25_000)]
+    texts += [prose(1, 50_000), edited(prose(1, 50_000), 1, 500)]
+    texts.append(prose(1, 25_000) + prose(2, 25_000))
     expected = plain_groups(texts, 85)
     assert [row[2] for row in expected[-6:]] == [29, 29, 31, 32, 32, 34]
     assert found_groups(with_clashing_columns(documents(spark, enumerate(texts))), 0.85) == expected
@@ -76,7 +78,8 @@ def test_an_empty_table(spark):
 
 
 def test_the_collisions_needed_follow_the_threshold():
-    assert collisions_needed(0.8, 1e-6) < collisions_needed(0.85, 1e-6) < collisions_needed(0.85, 0.01)
+    assert collisions_needed(0.8, 1e-6) < collisions_needed(0.85, 1e-6)
+    assert collisions_needed(0.85, 1e-6) < collisions_needed(0.85, 0.01)
     assert collisions_needed(1, 1e-6) == 64
     with pytest.raises(ValueError):
         collisions_needed(0.1, 1e-6)

@@ -23,8 +23,8 @@ from tests.llm.made_up import (
     ODD_TEXTS,
     documents,
     prose,
-    table_rows,
     with_clashing_columns,
+    word_counts,
     words_of,
 )
 
@@ -52,13 +52,16 @@ def totals(rows: list, column: str) -> Counter:
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.dictionaries(st.integers(0, 40), st.integers(0, 5), min_size=1, max_size=4), st.integers(0, 300))
+@given(
+    stock=st.dictionaries(st.integers(0, 40), st.integers(0, 5), min_size=1, max_size=4),
+    budget=st.integers(0, 300),
+)
 def test_the_knapsack_comes_as_near_as_any_choice(stock, budget):
     lengths, counts = np.array(sorted(stock.items())).T
     taken = bounded_knapsack(lengths, counts, budget, seed=1)
     choices = product(*[range(count + 1) for count in counts])
     assert ((0 <= taken) & (taken <= counts)).all()
-    assert abs(lengths @ taken - budget) == min(abs(lengths @ choice - budget) for choice in choices)
+    assert abs(lengths @ taken - budget) == min(abs(lengths @ x - budget) for x in choices)
 
 
 def test_a_budget_of_trillions_is_met_exactly_and_evenly():
@@ -115,7 +118,7 @@ def test_nothing_to_mix(spark, rows):
 
 def test_the_source_mix_query(spark, sample_dir):
     planned = queries.source_mix(spark, sample_dir).collect()
-    sizes = {row["doc_id"]: len(words_of(row["text"])) for row in table_rows(sample_dir, "documents")}
+    sizes = word_counts(sample_dir)
     targets = plain_targets(totals(planned, "size"))
     assert {row.doc_id: row.size for row in planned} == sizes
     assert {row.source: row.target for row in planned} == pytest.approx(targets)

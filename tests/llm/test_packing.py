@@ -9,7 +9,14 @@ from hypothesis import strategies as st
 
 from lotwise.llm import queries
 from lotwise.llm.packing import MIXED, harmonic_sequences, pack_documents, padded_sequences
-from tests.llm.made_up import ODD_TEXTS, documents, plan_of, prose, table_rows, with_clashing_columns
+from tests.llm.made_up import (
+    ODD_TEXTS,
+    documents,
+    plan_of,
+    prose,
+    table_rows,
+    with_clashing_columns,
+)
 
 
 def sequence_lengths(pieces: list, capacity: int) -> list[int]:

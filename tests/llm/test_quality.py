@@ -69,7 +69,8 @@ def test_the_estimate_follows_the_majority_of_each_group(spark):
     draws, covariance = np.random.default_rng(1), np.array([[1.0, 0.9], [0.9, 1.0]])
     clean = draws.multivariate_normal([5, -5], covariance, 6000)
     spoilt = np.concatenate([clean[:3500], draws.normal([11, -12], 1, (1500, 2))])
-    rows = [(group, x.tolist()) for group, xs in enumerate([clean, spoilt, np.ones((9, 2))]) for x in xs]
+    groups = [clean, spoilt, np.ones((9, 2))]
+    rows = [(group, x.tolist()) for group, members in enumerate(groups) for x in members]
     points = small_table(spark, rows, "group bigint, x array<double>")
     fitted = {}
     for row in fit_mcd(points, 2, support=0.6, least_spread=0.01).collect():
@@ -102,6 +103,7 @@ def test_a_text_is_judged_among_its_own_kind(spark, as_if_large):
 
 def test_the_quality_outliers_query_agrees_with_the_labels(spark, sample_dir):
     verdicts = {row.doc_id: row for row in queries.quality_outliers(spark, sample_dir).collect()}
-    labelled = [(label["quality"], verdicts[label["doc_id"]]) for label in table_rows(sample_dir, "labels")]
+    labels = table_rows(sample_dir, "labels")
+    labelled = [(label["quality"], verdicts[label["doc_id"]]) for label in labels]
     assert np.mean([row.kept for good, row in labelled if good and not row.base_failed]) > 0.97
     assert np.mean([row.kept for good, row in labelled if not good]) < 0.1

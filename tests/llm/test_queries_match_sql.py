@@ -23,4 +23,5 @@ def test_on_the_sample_tables(spark, sample_dir, query, statement):
     for table in ("documents", "embeddings"):
         database.register(table, pq.read_table(f"{sample_dir}/{table}.parquet"))
     stated = database.sql(statement)
-    assert Counter(query(spark, sample_dir).select(*stated.columns).collect()) == Counter(stated.fetchall())
+    returned = query(spark, sample_dir).select(*stated.columns)
+    assert Counter(returned.collect()) == Counter(stated.fetchall())

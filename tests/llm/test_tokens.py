@@ -17,10 +17,18 @@ from lotwise.llm import queries, tokenizing
 from lotwise.llm.token_counts import MergeCounter, count_merges, count_tokens
 from lotwise.llm.token_store import read_token_store, write_token_store
 from lotwise.llm.tokenizing import Encoder, TokenizerFile
-from tests.llm.made_up import ODD_TEXTS, documents, plan_of, prose, table_rows, with_clashing_columns
+from tests.llm.made_up import (
+    ODD_TEXTS,
+    documents,
+    plan_of,
+    prose,
+    table_rows,
+    with_clashing_columns,
+)
 
 FRAGMENTS = [*" \n\t\r \u0085 　\x1f'sa1.é日😀", "  ", "'ll", " the", "<|endoftext|>"]
-TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=25).map("".join)
+PIECES = st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")
+TEXTS = st.lists(PIECES, max_size=25).map("".join)
 LONG_TEXTS = [prose(1, 60_000, 40), "a" * 100_001, " " * 5000 + "x"]
 
 
@@ -66,7 +74,7 @@ def test_counts_of_odd_long_and_repeated_rows(spark, tokenizer, ids_of):
 def test_a_tokenizer_that_normalises_and_marks_word_ends(spark):
     other = TokenizerFile.read("word_bpe_49k.json")
     texts = [text or "" for text in ODD_TEXTS] + [prose(2, 200, 9)]
-    expected = [encoding.ids for encoding in other.load().encode_batch(texts, add_special_tokens=False)]
+    expected = [each.ids for each in other.load().encode_batch(texts, add_special_tokens=False)]
     assert not other.splits_at_spaces
     assert [ids[:-1].tolist() for ids in Encoder(other, 0).encode(pa.array(texts))] == expected
     counts = count_tokens(documents(spark, enumerate(texts)), other).collect()
@@ -122,7 +130,8 @@ def test_the_dictionary_shrinks_short_documents_and_damage_is_noticed(
 ):
     rows = [(key, f"{prose(key % 7, 30)} {prose(key, 5)}") for key in range(600)]
     write_token_store(documents(spark, rows), str(tmp_path), tokenizer, 2, dictionary_bytes=8192)
-    alone = sum(len(zstandard.compress(np.array(ids_of(text), "<u2").tobytes())) for _, text in rows)
+    arrays = [np.array(ids_of(text), "<u2").tobytes() for _, text in rows]
+    alone = sum(len(zstandard.compress(array)) for array in arrays)
     shards = list(tmp_path.glob("frames/*.zst"))
     assert sum(shard.stat().st_size for shard in shards) < alone / 2
 
@@ -142,4 +151,5 @@ def test_the_stored_token_ids_query(spark, sample_dir, ids_of):
         ids = np.array([*ids_of(row["text"]), 2], "<u4")
         expected.append((row["doc_id"], start, len(ids), zlib.crc32(ids)))
         start += len(ids)
-    assert sorted(row[:4] for row in queries.stored_token_ids(spark, sample_dir).collect()) == expected
+    read_back = queries.stored_token_ids(spark, sample_dir).collect()
+    assert sorted(row[:4] for row in read_back) == expected

@@ -1,4 +1,4 @@
-"""Packages survive a round trip, agree with the standard library's ZIP code and show their damage."""
+"""Packages survive a round trip, agree with Python's own ZIP code and show their damage."""
 
 import base64
 import gzip
@@ -69,8 +69,9 @@ def test_a_cut_off_file_has_no_directory():
 
 
 def test_odd_long_and_repeated_pages_come_back(spark, tmp_path, as_if_large):
-    # The third and fourth are made up to look like the start of another record or header.
-    texts = [prose(1, 400_000), "\r\n\r\n", "x\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", *ODD_TEXTS]
+    # This text and the last URL are made up to look like the start of another record or header.
+    misleading = "x\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
+    texts = [prose(1, 400_000), "\r\n\r\n", misleading, *ODD_TEXTS]
     urls = ["https://www.example.org/ü", None, "", "http://example.org/a b\r\nWARC-Type: revisit"]
     pages = [(1 + key, urls[key % 4], text) for key, text in enumerate(texts * 2)]
     pages += [pages[0], pages[-1], (None, None, "one"), (None, None, "only here")]
@@ -91,7 +92,8 @@ def test_packages_are_plain_zip_files_and_the_index_selects_records(spark, tmp_p
     write_packages(table, str(folder), CAPTURED, min_revisit_bytes=3)
     with zipfile.ZipFile(*folder.glob("*.wacz")) as package:
         for resource in json.loads(package.read("datapackage.json"))["resources"]:
-            assert resource["hash"][7:] == hashlib.sha256(package.read(resource["path"])).hexdigest()
+            digest = hashlib.sha256(package.read(resource["path"])).hexdigest()
+            assert resource["hash"] == f"sha256:{digest}"
         assert gzip.decompress(package.read("archive/data.warc.gz")).count(b"WARC/1.1\r\n") == 4
         assert package.read("indexes/index.cdxj").startswith(b"org,example)/0 20240506070809 {")
 
@@ -107,7 +109,8 @@ def test_packages_are_plain_zip_files_and_the_index_selects_records(spark, tmp_p
 def test_other_writers_packages_and_damaged_ones(spark, tmp_path):
     def package(digest: str, method: int = zipfile.ZIP_STORED) -> bytes:
         record = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Payload-Digest: sha1:{digest}\r\n"
-        record += "Content-Type: text/plain;\r\n charset=ascii\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
+        record += "Content-Type: text/plain;\r\n charset=ascii\r\n"
+        record += "Content-Length: 2\r\n\r\nhi\r\n\r\n"
         entry = json.dumps({"filename": "b.warc", "offset": "4", "length": str(len(record))})
         index = gzip.compress(b"!meta 0 {}\n") + gzip.compress(f"key 2020 {entry}\n".encode())
         return zipped(
