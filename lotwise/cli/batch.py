@@ -92,7 +92,7 @@ def add_commands(commands) -> None:
         sales="Parquet table of reported sales",
         output_dir=_OUTPUT,
     )
-    parser.add_argument("export_end", type=date.fromisoformat, help="last day that the export covers")
+    parser.add_argument("export_end", type=date.fromisoformat, help="last day of the export")
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:

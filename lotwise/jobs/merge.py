@@ -73,7 +73,7 @@ class ListingStore:
     def _refresh_summary(self, fresh_sums: DataFrame) -> DataFrame:
         touched = fresh_sums.select("part.stocknum").distinct()
         others = without_keys(self.sums.read(near=fresh_sums), fresh_sums, "part")
-        others = others.join(touched, F.col("part.stocknum").eqNullSafe(touched.stocknum), "left_semi")
+        others = others.join(touched, F.expr("part.stocknum <=> stocknum"), "left_semi")
         fresh = materialize(summarize_sums(others.unionByName(fresh_sums)))
         known = self.summary.read(near=fresh).select("stocknum", F.lit(True).alias("known"))
         emptied = F.col("listings") == 0

@@ -104,11 +104,7 @@ def slice_in_order(rows: DataFrame, order: Sequence[str], slices: int | None = N
     if slices > 1:
         place = F.struct(*order)
         cuts = _cuts(rows.select(place.alias("place")), count, slices)
-        number = F.aggregate(
-            F.lit([1 << power for power in reversed(range((slices - 1).bit_length()))]),
-            number,
-            lambda low, step: F.when(F.get(cuts, low + step - 1) <= place, low + step).otherwise(low),
-        )
+        number = _cuts_up_to(place, cuts, slices - 1)
     return rows.select("*", number.alias(SLICE, metadata={"slices": slices}))
 
 
@@ -186,6 +182,16 @@ def _cuts(places: DataFrame, count: int, slices: int) -> Column:
     return F.sort_array(F.from_json(F.lit(cuts.first()[0]), sample.schema["all"].dataType))
 
 
+def _cuts_up_to(place: Column, cuts: Column, count: int) -> Column:
+    """How many of the ``count`` cuts lie at or before the place, by binary search."""
+
+    def advanced(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
+
+    steps = [1 << power for power in reversed(range(count.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advanced)
+
+
 def _carried_across_cuts(
     rows: DataFrame, order: Sequence[str], scans: dict[str, Scan]
 ) -> DataFrame:

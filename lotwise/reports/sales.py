@@ -61,7 +61,7 @@ def errors_against_sales(
         F.date_diff("last.lastseen", "firstseen").alias("days_on_market"),
     )
     priced = QuoteDesk(cars).match(forest.predict(sightings, "model"))
-    priced = priced.withColumns({"asking": F.col("askprice"), "lookup": F.col("car.predicted_price")})
+    priced = priced.selectExpr("*", "askprice AS asking", "car.predicted_price AS lookup")
     methods, key = ["asking", "model", "lookup"], ["month_start", "method"]
     error = F.col("estimate") - F.col("price_paid")
     errors = materialize(

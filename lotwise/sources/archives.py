@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lotwise.scratch import materialize
+from lotwise.scratch import materialize, scratch_folder
 from lotwise.sources import zip_tasks
 from lotwise.sources.csv_files import as_records, is_blank
 from lotwise.sources.filesystem import Location
@@ -100,8 +100,9 @@ class ArchiveFolder:
         """The files' names, their bytes, and a number that changes with any name, size or date."""
         levels, packed_bytes, fingerprint, subfolders = [], 0, 0, 1
         folders = small_table(self._spark, [("",)], "name string")
+        list_folder = partial(zip_tasks.list_folder, self._folder)
         while subfolders:
-            entries = materialize(_run(partial(zip_tasks.list_folder, self._folder), folders, _ENTRY))
+            entries = materialize(_run(list_folder, folders, _ENTRY))
             subfolders, size, digest = entries.selectExpr(
                 "count_if(NOT is_file)",
                 "coalesce(sum(size) FILTER (WHERE is_file), 0)",
@@ -122,12 +123,13 @@ class ArchiveFolder:
 
         faults = rows.where(F.isnotnull("fault")).groupBy("archive_name")
         faults = faults.agg(F.min("fault").alias("fault"))
-        corrupt = write_table(faults, self._report_path) if self._report_path else materialize(faults)
+        report_path = self._report_path or scratch_folder(self._spark, "corrupt")
+        corrupt = write_table(faults, report_path)
         logged = corrupt.take(_LOGGED_FAULTS + 1)
         for archive, fault in logged[:_LOGGED_FAULTS]:
             log.warning("corrupt archive %s: %s", archive, fault)
         if len(logged) > _LOGGED_FAULTS:
-            log.warning("more are listed in %s", corrupt.inputFiles()[0].rpartition("/")[0])
+            log.warning("further corrupt archives are listed in %s", report_path)
         members = rows.where(F.isnotnull("member_name"))
         return members.join(corrupt, "archive_name", "left_anti"), corrupt
 

@@ -68,7 +68,9 @@ class KeyedTable:
         if near is not None:
             (buckets,) = near.agg(F.collect_set(bucket_of(self._bucket_by))).first()
             if 2 * len(buckets) < BUCKETS:
-                wanted = f"{_BUCKET} IS NULL OR {_BUCKET} IN ({', '.join(map(str, [-1, *buckets]))})"
+                numbers = ", ".join(map(str, buckets)) or "NULL"
+                # Files that were written without buckets are always read.
+                wanted = f"{_BUCKET} IS NULL OR {_BUCKET} IN ({numbers})"
         return self._rows(self._log.latest() or _EMPTY, wanted)
 
     def read_with_origin(self) -> DataFrame:

@@ -96,7 +96,8 @@ def test_no_member_escapes_hides_or_replaces_another(spark, tmp_path):
     ]
     archive = zipped((name, f"{HEADER}\nV{number}") for number, name in enumerate(names))
     output = tmp_path / "deep" / "out"
-    ArchiveFolder(spark, write_files(tmp_path / "in", {"evil.zip": archive})).unpack(str(output), FILES)
+    folder = write_files(tmp_path / "in", {"evil.zip": archive})
+    ArchiveFolder(spark, folder).unpack(str(output), FILES)
 
     written = [path for path in tmp_path.rglob("*") if path.is_file() and path.suffix != ".zip"]
     assert len(written) == len(names)
@@ -155,6 +156,7 @@ def test_the_directory_is_parsed_once_and_each_member_is_inflated_once(tmp_path,
     parts = list(zip_tasks.list_parts(folder, {"archive_name": "a.zip"}, part_bytes=1))
     opened, member = [], zipfile.ZipExtFile
     monkeypatch.delattr(zipfile, "ZipFile")
-    monkeypatch.setattr(zipfile, "ZipExtFile", lambda *x: opened.append(x[2].filename) or member(*x))
+    monkeypatch.setattr(zipfile, "ZipExtFile", lambda *x: opened.append(x[2]) or member(*x))
     rows = [row for part in parts for row in zip_tasks.draft_part(folder, part, folder)]
-    assert len(parts) == 20 and opened == names and not any(row.get("fault") for row in rows)
+    assert [entry.filename for entry in opened] == names
+    assert len(parts) == 20 and not any(row.get("fault") for row in rows)

@@ -40,7 +40,7 @@ def test_a_single_request_needs_no_shuffle(plan_of):
 
 def test_an_ordered_scan_shuffles_its_rows_once(spark, plan_of, as_if_large, monkeypatch):
     stored, materialize = [], ordered.materialize
-    monkeypatch.setattr(ordered, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    monkeypatch.setattr(ordered, "materialize", lambda x: stored.append(x) or materialize(x))
     rows = spark.range(1000).selectExpr("id % 3 AS key", "id")
     plan = plan_of(lambda *_: ordered.ordered_scan(rows, ["key"], ["id"], place=ordered.position()))
     assert [shuffles(plan_of(lambda *_: written)) for written in stored] == [0]

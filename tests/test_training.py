@@ -117,7 +117,7 @@ def made_up_cars(spark, rows, mileage, msrp, price):
 @pytest.mark.parametrize(
     "mileage, msrp, price",
     [
-        ("pmod(hash(id), 150000)", "if(id % 100 = 0, 250000, 25000 + id % 10 * 1000)", "0.8 * msrp"),
+        ("pmod(hash(id), 150000)", "1000 * if(id % 100 = 0, 250, 25 + id % 10)", "0.8 * msrp"),
         ("100000 + id % 1000", "25000 + pmod(hash(id), 9000)", "30 * (101500 - mileage)"),
     ],
     ids=["a_rare_list_price", "a_narrow_range_of_mileage"],
@@ -265,12 +265,12 @@ def test_ranges_hold_most_prices_and_are_narrow(spark, sample_dir, train, good_e
 
 @pytest.mark.parametrize("lowest_draw", [0, 60])
 def test_ranges_are_sized_on_rows_that_the_forest_never_saw(stored, monkeypatch, lowest_draw):
-    fitted_on, sized_on, predict = [], [], PriceModel.predict
-    monkeypatch.setattr(intervals, "fit_forest", lambda *x: fitted_on.append(x[0]) or fit_forest(*x))
+    learned, sized_on, predict = [], [], PriceModel.predict
+    monkeypatch.setattr(intervals, "fit_forest", lambda *x: learned.append(x[0]) or fit_forest(*x))
     monkeypatch.setattr(PriceModel, "predict", lambda *x: sized_on.append(x[1]) or predict(*x))
     rows = train_side(stored).where(draw() >= lowest_draw)
     assert intervals.fit_intervals(rows).model.is_trained
-    assert_same_rows(fitted_on[-1].union(sized_on[-1]), rows)
+    assert_same_rows(learned[-1].union(sized_on[-1]), rows)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
