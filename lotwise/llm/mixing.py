@@ -28,6 +28,7 @@ ship_with_tasks(__name__)
 Weighting = Callable[[DataFrame], DataFrame]
 
 _LEAST_KNAPSACK = 1 << 16
+_MEDIANS_IN_KNAPSACK = 8
 _QUOTAS = (
     "source string, size bigint, source_size bigint, target double, repeats bigint, extra bigint"
 )
@@ -123,7 +124,8 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int)
     choice favours neither long nor short documents. The knapsack fills what remains.
     """
     taken = np.zeros(len(lengths), np.int64)
-    reserve = max(_LEAST_KNAPSACK, 2 * int(lengths[-1]))
+    median = int(lengths[np.searchsorted(np.cumsum(counts), counts.sum() / 2)])
+    reserve = max(_LEAST_KNAPSACK, _MEDIANS_IN_KNAPSACK * median)
     total, spread = int(lengths @ counts), max(budget - reserve, 0)
     passed = spent = 0
     for at in np.flatnonzero(lengths)[::-1]:
