@@ -25,13 +25,14 @@ from lotwise.scratch import materialize
 BLOCKS = 5
 EQUAL_BLOCKS = 3
 BLOCK_BITS = 16
+BLOCK_RANGES = [-(2**63) + number * (2**64 - 1) // BLOCKS for number in range(BLOCKS + 1)]
 # Fewer words than this in the equal blocks would bring together all lines that have "of the".
 LEAST_VOTES = 3
 
 _BLOCK_NAMES = [f"block_{number}" for number in range(BLOCKS)]
 _LINE = ["digest", *_BLOCK_NAMES]
 _LINES_PER_TILE_SIDE = 256
-_EDIT_BANDS = (16, 256)
+_EDIT_BANDS = (16, 128, 1024)
 
 
 def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
@@ -59,8 +60,8 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """``dedup_lines`` without added columns, and without the documents that it has left blank."""
-    cleaned = _cleaned(docs, min_similarity)
-    return _unpacked(cleaned.where(F.isnull("removed") | F.col("text").rlike(WORD)), text=F.col("text"))
+    kept = _cleaned(docs, min_similarity).where(F.isnull("removed") | F.col("text").rlike(WORD))
+    return _unpacked(kept, text=F.col("text"))
 
 
 def repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
@@ -83,25 +84,37 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
 
 def normalised_words(line: Column) -> Column:
     """The line's runs of letters and digits, in lower case."""
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{javaLetterOrDigit}\p{M}]+"), 0)
 
 
 def with_simhash(rows: DataFrame) -> DataFrame:
-    """Add the SimHash of the array ``words``, as a column per block.
+    """Add the SimHash of the words whose ``hashes`` are given, as a column per block.
 
-    Above its bits, a block holds the number of words that voted on it, up to ``LEAST_VOTES``.
+    Each block takes the hashes of one range. Above its bits, it holds the number of words that
+    voted on it, up to ``LEAST_VOTES``. Lambdas are interpreted, so they do only the counting.
     """
-    hashed = rows.withColumn("hashes", F.expr("array_distinct(transform(words, w -> xxhash64(w)))"))
-    voters = {
-        name: F.expr(f"filter(hashes, h -> pmod(h, {BLOCKS}L) = {number}L)")
-        for number, name in enumerate(_BLOCK_NAMES)
-    }
-    blocks = [
-        f"""if(size({name}) < 128, {_majority_bits(name, 8)}, {_majority_bits(name, 32)})
-            + shiftleft(least(size({name}), {LEAST_VOTES}), {BLOCK_BITS}) {name}"""
-        for name in _BLOCK_NAMES
+    # Sorted in among the hashes, the ends of the ranges show where each block's voters lie.
+    ends = [f"bigint('{end}')" for end in BLOCK_RANGES]
+    line_up = f"sort_array(array_union(hashes, array({', '.join(ends)})))"
+    ordered = rows.selectExpr("*", f"{line_up} line_up")
+    places = [f"int(array_position(line_up, {end})) end_{n}" for n, end in enumerate(ends)]
+    voters = [
+        f"slice(line_up, end_{n} + 1, end_{n + 1} - end_{n} - 1) {name}"
+        for n, name in enumerate(_BLOCK_NAMES)
     ]
-    return hashed.withColumns(voters).selectExpr(*rows.columns, *blocks)
+    narrow, blocks = [], []
+    for name in _BLOCK_NAMES:
+        few = f"size({name}) < 128"
+        narrow += [f"if({few}, {_counters(name, 8, bit)}, 0) {name}_{bit}" for bit in (0, 1)]
+        quick = [_majorities(f"{name}_{bit}", name, 8, bit) for bit in (0, 1)]
+        safe = [
+            _majorities(_counters(name, 32, shift), name, 32, shift)
+            for shift in (byte + bit for byte in range(0, 32, 8) for bit in (0, 1))
+        ]
+        votes = f"shiftleft(least(size({name}), {LEAST_VOTES}), {BLOCK_BITS})"
+        blocks.append(f"if({few}, {' + '.join(quick)}, {' + '.join(safe)}) + {votes} {name}")
+    counted = ordered.selectExpr("*", *places).selectExpr("*", *voters).selectExpr("*", *narrow)
+    return counted.selectExpr(*rows.columns, *blocks)
 
 
 def block_keys() -> Column:
@@ -115,29 +128,28 @@ def block_keys() -> Column:
     return F.expr(f"array({', '.join(keys)})")
 
 
-def _majority_bits(hashes: str, counter_bits: int) -> str:
-    """SQL for the majority of the hashes in the two lowest bits of each of their eight bytes.
+def _counters(voters: str, width: int, shift: int) -> str:
+    """SQL that counts the ones at every ``width``-th bit from ``shift`` on, side by side in a long.
 
-    One sum of masked hashes keeps several counters side by side. Narrow counters need fewer passes
-    and wide ones can't overflow; the bits are the same.
+    Narrow counters need fewer passes, and wide ones can't overflow.
     """
-    places = range(0, 64, counter_bits)
-    mask, full = sum(1 << place for place in places), (1 << counter_bits) - 1
-    passes = []
-    for shift in (byte + bit for byte in range(0, counter_bits, 8) for bit in (0, 1)):
-        bits = " + ".join(
-            f"if(2 * (shiftright(sums, {place}) & {full}L) > size({hashes}), "
-            f"{1 << ((place + shift) // 8 * 2 + shift % 8)}, 0)"
-            for place in places
-        )
-        add = f"(sums, h) -> sums + (shiftright(h, {shift}) & {mask}L)"
-        passes.append(f"aggregate({hashes}, 0L, {add}, sums -> {bits})")
-    return " + ".join(passes)
+    mask = sum(1 << place for place in range(0, 64, width))
+    return f"aggregate({voters}, 0L, (sums, h) -> sums + (shiftright(h, {shift}) & {mask}L))"
+
+
+def _majorities(counters: str, voters: str, width: int, shift: int) -> str:
+    """SQL for those counters' bits of a block, which has the two lowest bits of each byte."""
+    return " + ".join(
+        f"if(2 * (shiftright({counters}, {place}) & {(1 << width) - 1}L) > size({voters}), "
+        f"{1 << ((place + shift) // 8 * 2 + shift % 8)}, 0)"
+        for place in range(0, 64, width)
+    )
 
 
 def _fingerprints(lines: DataFrame) -> DataFrame:
-    hashed = with_simhash(lines.withColumn("words", normalised_words(F.col("line"))))
-    digest = F.when(F.size("words") > 0, F.xxhash64("words")).alias("digest")
+    hashes = F.transform(normalised_words(F.col("line")), lambda word: F.xxhash64(word))
+    hashed = with_simhash(lines.select(*KEY, "line_no", hashes.alias("hashes")))
+    digest = F.when(F.size("hashes") > 0, F.xxhash64("hashes")).alias("digest")
     return hashed.select(*KEY, "line_no", digest, *_BLOCK_NAMES)
 
 

@@ -2,12 +2,18 @@
 
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from pyspark.sql import functions as F
 
 from lotwise.llm import line_dedup
-from lotwise.llm.line_dedup import block_keys, dedup_lines, drop_repeated_lines, with_simhash
+from lotwise.llm.line_dedup import (
+    BLOCK_RANGES,
+    block_keys,
+    dedup_lines,
+    drop_repeated_lines,
+    with_simhash,
+)
 from lotwise.sources.tables import small_table
 from tests.llm.made_up import (
     CLASHING,
@@ -31,15 +37,16 @@ def edit_distance(one: str, other: str) -> int:
 
 def simhashed(spark, lines: list[str]) -> list:
     rows = small_table(spark, [(line.split(),) for line in lines], "words array<string>")
-    hashes = F.transform("words", lambda word: F.xxhash64(word))
-    return with_simhash(rows).withColumns({"keys": block_keys(), "hashes": hashes}).collect()
+    rows = rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    return with_simhash(rows).withColumn("keys", block_keys()).collect()
 
 
 def test_each_block_is_the_majority_of_its_words(spark):
     for row in simhashed(spark, [prose(words, words) for words in (1, 4, 30, 800, 5000)]):
-        for block in range(5):
-            voters = {value for value in row.hashes if value % 5 == block}
-            ones = [sum(value >> (bit // 2 * 8 + bit % 2) & 1 for value in voters) for bit in range(16)]
+        for block, (low, high) in enumerate(pairwise(BLOCK_RANGES)):
+            voters = {value for value in row.hashes if low < value < high}
+            places = [8 * byte + bit for byte in range(8) for bit in (0, 1)]
+            ones = [sum(value >> place & 1 for value in voters) for place in places]
             bits = sum((2 * count > len(voters)) << bit for bit, count in enumerate(ones))
             assert row[f"block_{block}"] == bits | min(len(voters), 3) << 16
 
@@ -59,7 +66,8 @@ def test_crowded_buckets_lose_no_link(spark, as_if_large, monkeypatch):
     lines.append(prose(3, 14))
     for seed in range(15):
         lines.append(edited(lines[-1], seed, 1))
-    lines += [prose(seed, 10) for seed in range(10, 40)] + [f"  {line.upper()}!" for line in lines[::9]]
+    lines += [prose(seed, 10) for seed in range(10, 40)]
+    lines += [f"  {line.upper()}!" for line in lines[::9]]
 
     normalised = [" ".join(re.findall(r"\w+", line.lower())) for line in lines]
     keys = [set(row.keys) - {None} for row in simhashed(spark, normalised)]
@@ -102,7 +110,7 @@ def test_documents_that_are_left_blank_go(spark):
     docs = documents(spark, [(1, "a b\nc"), (2, "A, b\n\nC."), (3, ""), (4, None), (5, "c\nd")])
     kept = drop_repeated_lines(docs)
     assert kept.columns == docs.columns
-    assert sorted(row[:2] for row in kept.collect()) == [(1, "a b\nc"), (3, ""), (4, None), (5, "d")]
+    assert dict(row[:2] for row in kept.collect()) == {1: "a b\nc", 3: "", 4: None, 5: "d"}
 
 
 def test_an_empty_table(spark):
