@@ -194,17 +194,36 @@ def _similar_groups(distinct: DataFrame, lines: DataFrame, min_similarity: float
 
 
 def _similar(line: Column, other: Column, min_similarity: float) -> Column:
-    """Edit distance costs length times its bound, so narrow bounds are tried first."""
+    """Edit distance costs length times its bound. So what both lines begin and end with is cut
+    off, which leaves the distance as it is, and narrow bounds are tried first."""
     longer = F.greatest(F.length(line), F.length(other))
     allowed = F.floor(longer * (1 - min_similarity) + 1e-6).cast("int")
+    at_least = F.abs(F.length(line) - F.length(other))
 
-    def within(edits: Column) -> Column:
-        return F.call_function("levenshtein", line, other, edits) >= 0
+    def near(pair: Column) -> Column:
+        def within(edits: Column) -> Column:
+            return F.call_function("levenshtein", pair[0], pair[1], edits) >= 0
 
-    verdict = within(allowed)
-    for band in reversed(_EDIT_BANDS):
-        verdict = ((allowed > band) & within(F.lit(band))) | verdict
-    return verdict
+        verdict = within(allowed)
+        for band in reversed(_EDIT_BANDS):
+            verdict = ((allowed > 2 * (at_least + band)) & within(at_least + band)) | verdict
+        return pair[0].contains(pair[1]) | pair[1].contains(pair[0]) | verdict
+
+    both_ends = F.array(F.lit("start"), F.lit("end"))
+    trimmed_near = F.aggregate(both_ends, F.array(line, other), lambda pair, _: _turned(pair), near)
+    return F.when(at_least <= allowed, trimmed_near)
+
+
+def _turned(pair: Column) -> Column:
+    """Both lines without their common start, which a binary search finds, and reversed."""
+    shorter = F.least(F.length(pair[0]), F.length(pair[1]))
+
+    def extended(length: Column, power: Column) -> Column:
+        longer = length + F.pow(2, power).cast("int")
+        return F.when(F.left(pair[0], longer) == F.left(pair[1], longer), longer).otherwise(length)
+
+    common = F.aggregate(F.sequence(F.floor(F.log2(shorter + 1)), F.lit(0)), F.lit(0), extended)
+    return _let(common, lambda n: F.transform(pair, lambda line: F.reverse(F.substr(line, n + 1))))
 
 
 def _cleaned(docs: DataFrame, min_similarity: float) -> DataFrame:
