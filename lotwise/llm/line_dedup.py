@@ -76,9 +76,14 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     )
     distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
     groups = least_in_component(distinct, _similar_groups(distinct, lines, min_similarity), "first")
-    originals = lookup_join(distinct, groups, ["node"]).where("copies > 1 OR least IS NOT NULL")
-    originals = originals.select(*_LINE, F.coalesce("least", "first").alias("original"))
-    matched = lookup_join(occurrences, originals, _LINE, "inner")
+    identity = ["digest", F.xxhash64(*_BLOCK_NAMES).alias("simhash")]
+    originals = (
+        lookup_join(distinct, groups, ["node"], skewed=False)
+        .where("copies > 1 OR least != first")
+        .select(*identity, F.coalesce("least", "first").alias("original"))
+    )
+    occurrences = occurrences.select(*KEY, "line_no", *identity)
+    matched = lookup_join(occurrences, originals, ["digest", "simhash"], "inner")
     return matched.where(place != F.col("original")).select(*KEY, "line_no", "original")
 
 
@@ -159,16 +164,18 @@ def _similar_groups(distinct: DataFrame, lines: DataFrame, min_similarity: float
     posted = posted.where("bucket IS NOT NULL")
     shared = posted.groupBy("bucket").count().where("count > 1").select("bucket")
     entries = materialize(
-        lookup_join(posted, shared, ["bucket"], "left_semi").select(
+        lookup_join(posted, shared, ["bucket"], "left_semi", skewed=False).select(
             "bucket",
             "node",
             F.col("copies").alias("centrality"),
             F.lit(1 / _LINES_PER_TILE_SIDE).alias("load"),
         )
     )
-    wanted = lookup_join(distinct, entries.select("node").distinct(), ["node"], "left_semi")
+    nodes = entries.select("node").distinct()
+    wanted = lookup_join(distinct, nodes, ["node"], "left_semi", skewed=False)
     wanted = wanted.select("first.*", "node", *_BLOCK_NAMES)
-    fetched = lookup_join(lines, wanted, [*KEY, "line_no"], "inner").dropDuplicates(["node"])
+    fetched = lookup_join(lines, wanted, [*KEY, "line_no"], "inner", skewed=False)
+    fetched = fetched.dropDuplicates(["node"])
     normalised = F.array_join(normalised_words(F.col("line")), " ").alias("line")
     texts = materialize(fetched.select("node", normalised, block_keys().alias("keys")))
     similar = _similar(F.col("line"), F.col("other_line"), min_similarity)
