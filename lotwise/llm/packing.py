@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from lotwise.llm.batches import Batches, text_batches
 from lotwise.llm.documents import doc_id, valid_text
-from lotwise.llm.tokenizing import Encoder, TokenizerFile
+from lotwise.llm.tokenizing import Encoder, TokenizerFile, one_per_worker
 from lotwise.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -77,12 +77,13 @@ def pack_documents(
     """
     if capacity < 1 or classes < 1:
         raise ValueError("capacity and classes must be at least 1")
+    encoder = one_per_worker(docs.sparkSession, lambda: Encoder(tokenizer, end_id))
 
     def pack(batches: Batches) -> Iterator[pa.RecordBatch]:
         batches = filter(len, batches)
         if (first := next(batches, None)) is None:
             return
-        documents = _encoded(chain([first], batches), Encoder(tokenizer, end_id))
+        documents = _encoded(chain([first], batches), encoder())
         sequences = harmonic_sequences(documents, capacity, classes, slack)
         numbered = enumerate(sequences, first.column("task")[0].as_py() << 32)
         while some := list(islice(numbered, 1 + _TOKENS_PER_BATCH // capacity)):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from lotwise.llm.batches import Batches, span_sums, text_batches
 from lotwise.llm.documents import doc_id, valid_text
-from lotwise.llm.tokenizing import Chunker, TokenizerFile
+from lotwise.llm.tokenizing import Chunker, TokenizerFile, one_per_worker
 from lotwise.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -22,7 +22,7 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` for every row, under a byte-level BPE.
 
     The counts are those of the ``tokenizers`` library with no special tokens added; a special
-    string within a text is one token. Nothing is shuffled, and a task merges each distinct word
+    string within a text is one token. Nothing is shuffled, and a worker merges each distinct word
     once for as long as it remembers it.
 
     A null or empty text has 0 bytes and tokens. Texts and words of any length are counted whole,
@@ -31,19 +31,15 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     are ignored.
     """
     _require_byte_level_bpe(json.loads(tokenizer.definition))
+    counter = one_per_worker(docs.sparkSession, lambda: MergeCounter(tokenizer))
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        counter, chunker = MergeCounter(tokenizer), Chunker(tokenizer)
-        per_chunk = np.zeros(0, np.int32)
         for batch, texts in text_batches(batches):
-            chunks = chunker.cut(texts)
-            unseen = np.fromiter(map(counter.count, chunks.unseen.to_pylist()), np.int32)
-            per_chunk = np.concatenate([per_chunk[: chunks.n_known], unseen])
             yield pa.record_batch(
                 {
                     "doc_id": batch.column("doc_id"),
                     "n_bytes": pc.binary_length(texts).cast(pa.int64()),
-                    "n_tokens": span_sums(per_chunk[chunks.numbers], chunks.bounds),
+                    "n_tokens": counter().count_all(texts),
                 }
             )
 
@@ -64,6 +60,14 @@ class MergeCounter:
         self._words = tokenizer.pre_tokenizer.pre_tokenize_str
         added = sorted((token["content"] for token in definition["added_tokens"]), key=len)
         self._between_specials = re.compile("|".join(map(re.escape, added[::-1])) or "(?!)").split
+        self._chunker, self._per_chunk = Chunker(file), np.zeros(0, np.int32)
+
+    def count_all(self, texts: pa.StringArray) -> np.ndarray:
+        """The number of tokens in each text, merging only the chunks that are new."""
+        chunks = self._chunker.cut(texts)
+        unseen = np.fromiter(map(self.count, chunks.unseen.to_pylist()), np.int32)
+        self._per_chunk = np.concatenate([self._per_chunk[: chunks.n_known], unseen])
+        return span_sums(self._per_chunk[chunks.numbers], chunks.bounds)
 
     def count(self, text: str) -> int:
         """The number of tokens in the text."""

@@ -14,7 +14,7 @@ context that a long frame would have had. A store is a folder of:
 
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from lotwise.llm.batches import Batches, bounds_of, run_starts, text_batches
 from lotwise.llm.documents import doc_id, valid_text
 from lotwise.llm.storage import create_file, new_folder, open_file, read_ranges
-from lotwise.llm.tokenizing import Encoder, TokenizerFile
+from lotwise.llm.tokenizing import Encoder, TokenizerFile, one_per_worker
 from lotwise.session import ship_with_tasks
 from lotwise.sources.filesystem import Location
 
@@ -65,7 +65,8 @@ def write_token_store(
     folder = new_folder(spark, folder)
     id_type = "<u2" if max(end_id, *tokenizer.load().get_vocab().values()) < 1 << 16 else "<u4"
     texts = docs.select(doc_id(), valid_text())
-    samples = _sample_of_ids(texts, sample_size, tokenizer, end_id, id_type)
+    encoder = one_per_worker(spark, lambda: Encoder(tokenizer, end_id))
+    samples = _sample_of_ids(texts, sample_size, encoder, id_type)
     dictionary = _train_dictionary(samples, dictionary_bytes, level)
     with create_file(f"{folder}/dictionary.zdict") as file:
         file.write(dictionary)
@@ -75,12 +76,11 @@ def write_token_store(
         if (first := next(slices, None)) is None:
             return
         shard = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.zst"
-        encoder = Encoder(tokenizer, end_id)
         compressor = zstandard.ZstdCompressor(level, _loaded(dictionary), write_checksum=True)
         tokens = 0
         with create_file(f"{folder}/frames/{shard}") as file:
             for batch, strings in chain([first], slices):
-                documents = encoder.encode(strings)
+                documents = encoder().encode(strings)
                 frames = [compressor.compress(ids.astype(id_type).tobytes()) for ids in documents]
                 offsets = file.tell() + bounds_of(list(map(len, frames)))
                 starts = tokens + bounds_of(list(map(len, documents)))
@@ -151,12 +151,11 @@ def read_token_store(spark: SparkSession, folder: str, where: Column | None = No
 
 
 def _sample_of_ids(
-    texts: DataFrame, size: int, tokenizer: TokenizerFile, end_id: int, id_type: str
+    texts: DataFrame, size: int, encoder: Callable[[], Encoder], id_type: str
 ) -> list[bytes]:
     def serialize(batches: Batches) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer, end_id)
         for _, strings in text_batches(batches):
-            arrays = [ids.astype(id_type).tobytes() for ids in encoder.encode(strings)]
+            arrays = [ids.astype(id_type).tobytes() for ids in encoder().encode(strings)]
             yield pa.record_batch({"ids": pa.array(arrays, pa.binary())})
 
     draw = F.xxhash64("doc_id", "text")

@@ -1,18 +1,22 @@
 """Token ids as the ``tokenizers`` library gives them, with each distinct word encoded once.
 
 A byte-level BPE never merges across the place where white space follows something else. Texts are
-cut there into chunks, which are mostly a space and a word. A task sends only the chunks that it
+cut there into chunks, which are mostly a space and a word. A worker sends only the chunks that it
 has not met yet through the tokenizer, and assembles the texts' ids by array lookups.
 """
 
 import json
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from lotwise.llm.batches import bounds_of, span_positions, strings_between, utf8_bytes
@@ -20,7 +24,9 @@ from lotwise.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_REMEMBERED_BYTES = 12 << 20
+Tool = TypeVar("Tool")
+
+_REMEMBERED_BYTES = 24 << 20
 _CHUNKS_PER_CALL = 256
 
 
@@ -70,18 +76,20 @@ class Chunker:
         cuts[text_bounds] = True
         places = np.flatnonzero(cuts)
         known = self._known if self._known.nbytes < _REMEMBERED_BYTES else self._known[:0]
-        coded = pa.concat_arrays([known, strings_between(data, places)]).dictionary_encode()
-        self._known = coded.dictionary
-        return Chunks(
-            numbers=coded.indices.to_numpy()[len(known) :],
-            bounds=np.searchsorted(places, text_bounds),
-            n_known=len(known),
-            unseen=coded.dictionary[len(known) :],
-        )
+        coded = strings_between(data, places).dictionary_encode()
+        # The known chunks are looked up among these, not the reverse, to keep the hash table small.
+        met_again = pc.index_in(known, value_set=coded.dictionary).fill_null(-1).to_numpy()
+        numbers = np.full(len(coded.dictionary), -1, np.int32)
+        numbers[met_again[met_again >= 0]] = np.flatnonzero(met_again >= 0)
+        unseen = coded.dictionary.filter(numbers < 0)
+        numbers[numbers < 0] = len(known) + np.arange(len(unseen))
+        self._known = pa.concat_arrays([known, unseen])
+        bounds = np.searchsorted(places, text_bounds)
+        return Chunks(numbers[coded.indices.to_numpy()], bounds, len(known), unseen)
 
 
 class Encoder:
-    """One task's tokenizer. No special tokens are added, apart from ``end_id`` after each text."""
+    """Adds no special tokens, apart from ``end_id`` after each text."""
 
     def __init__(self, file: TokenizerFile, end_id: int):
         self._tokenizer, self._chunker, self._end_id = file.load(), Chunker(file), end_id
@@ -120,6 +128,21 @@ class Encoder:
         return np.fromiter(chain.from_iterable(lists), np.uint32), bounds_of(list(map(len, lists)))
 
 
+def one_per_worker(spark: SparkSession, make: Callable[[], Tool]) -> Callable[[], Tool]:
+    """``make``, but called once in each Python worker, so that its next task finds the words known.
+
+    A worker runs one task at a time, and keeps a broadcast value for as long as its tasks use it.
+    """
+    slot = spark.sparkContext.broadcast([])
+
+    def get() -> Tool:
+        if not slot.value:
+            slot.value.append(make())
+        return slot.value[0]
+
+    return get
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """For each position, whether a space or line feed there follows what is surely not blank.
 
