@@ -88,7 +88,8 @@ def read_numbered_lines(
 
 def as_records(lines: DataFrame) -> DataFrame:
     """Replace ``line``, which may still end in the CR of a CRLF, by its seven typed fields."""
-    return with_typed_amounts(with_fields(lines, _without_return("line")).drop("line"))
+    lines = lines.withColumn("line", _without_return("line"))
+    return with_typed_amounts(with_fields(lines, "line").drop("line"))
 
 
 def with_fields(rows: DataFrame, line: ColumnOrName) -> DataFrame:
@@ -128,7 +129,8 @@ def _unquoted(field: Column) -> Column:
 
 def _without_return(text: ColumnOrName) -> Column:
     text = as_column(text)
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    all_but_one_byte = F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - 1)
+    return F.when(text.endswith("\r"), all_but_one_byte.cast("string")).otherwise(text)
 
 
 def _file_name() -> Column:
