@@ -9,7 +9,6 @@ block. Here it reaches two blocks at most, so by the pigeonhole principle three
 lines are joined on each choice of three blocks. Edit distance then decides.
 """
 
-from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from lotwise.llm.buckets import connect_within_buckets
 from lotwise.llm.components import least_in_component
 from lotwise.llm.documents import KEY, beside_decisions, keyed
+from lotwise.llm.edit_similarity import is_similar, let
 from lotwise.llm.words import WORD
 from lotwise.operators.joins import lookup_join
 from lotwise.scratch import materialize
@@ -32,7 +32,6 @@ LEAST_VOTES = 3
 _BLOCK_NAMES = [f"block_{number}" for number in range(BLOCKS)]
 _LINE = ["digest", *_BLOCK_NAMES]
 _LINES_PER_TILE_SIDE = 256
-_EDIT_BANDS = (16, 128, 1024)
 
 
 def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
@@ -178,7 +177,7 @@ def _similar_groups(distinct: DataFrame, lines: DataFrame, min_similarity: float
     fetched = fetched.dropDuplicates(["node"])
     normalised = F.array_join(normalised_words(F.col("line")), " ").alias("line")
     texts = materialize(fetched.select("node", normalised, block_keys().alias("keys")))
-    similar = _similar(F.col("line"), F.col("other_line"), min_similarity)
+    similar = is_similar(F.col("line"), F.col("other_line"), min_similarity)
 
     def try_pivots(stars: DataFrame) -> DataFrame:
         pivots = texts.selectExpr("node pivot", "line other_line")
@@ -200,44 +199,11 @@ def _similar_groups(distinct: DataFrame, lines: DataFrame, min_similarity: float
     return connect_within_buckets(entries, try_pivots, try_tiles)
 
 
-def _similar(line: Column, other: Column, min_similarity: float) -> Column:
-    """Edit distance costs length times its bound. So what both lines begin and end with is cut
-    off, which leaves the distance as it is, and narrow bounds are tried first."""
-    longer = F.greatest(F.length(line), F.length(other))
-    allowed = F.floor(longer * (1 - min_similarity) + 1e-6).cast("int")
-    at_least = F.abs(F.length(line) - F.length(other))
-
-    def near(pair: Column) -> Column:
-        def within(edits: Column) -> Column:
-            return F.call_function("levenshtein", pair[0], pair[1], edits) >= 0
-
-        verdict = within(allowed)
-        for band in reversed(_EDIT_BANDS):
-            verdict = ((allowed > 2 * (at_least + band)) & within(at_least + band)) | verdict
-        return pair[0].contains(pair[1]) | pair[1].contains(pair[0]) | verdict
-
-    both_ends = F.array(F.lit("start"), F.lit("end"))
-    trimmed_near = F.aggregate(both_ends, F.array(line, other), lambda pair, _: _turned(pair), near)
-    return F.when(at_least <= allowed, trimmed_near)
-
-
-def _turned(pair: Column) -> Column:
-    """Both lines without their common start, which a binary search finds, and reversed."""
-    shorter = F.least(F.length(pair[0]), F.length(pair[1]))
-
-    def extended(length: Column, power: Column) -> Column:
-        longer = length + F.pow(2, power).cast("int")
-        return F.when(F.left(pair[0], longer) == F.left(pair[1], longer), longer).otherwise(length)
-
-    common = F.aggregate(F.sequence(F.floor(F.log2(shorter + 1)), F.lit(0)), F.lit(0), extended)
-    return _let(common, lambda n: F.transform(pair, lambda line: F.reverse(F.substr(line, n + 1))))
-
-
 def _cleaned(docs: DataFrame, min_similarity: float) -> DataFrame:
     removed = repeated_lines(docs, min_similarity).groupBy(*KEY)
     removed = removed.agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
     text = F.col("row.text").cast("string")
-    shortened = F.when(F.isnotnull("removed"), _let(F.split(text, "\n"), _without_removed))
+    shortened = F.when(F.isnotnull("removed"), let(F.split(text, "\n"), _without_removed))
     return beside_decisions(docs, removed).withColumn("text", shortened.otherwise(text))
 
 
@@ -251,8 +217,3 @@ def _unpacked(rows: DataFrame, **results: Column) -> DataFrame:
 def _without_removed(lines: Column) -> Column:
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
     return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once even where it is used inside a lambda."""
-    return F.transform(F.array(value), use)[0]
