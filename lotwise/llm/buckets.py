@@ -19,7 +19,7 @@ from lotwise.scratch import materialize
 
 Step = Callable[[DataFrame], DataFrame]
 
-_CROWDED = "outer_blocks > 2"
+_CROWDED = "outer_blocks > 8"
 
 
 def connect_within_buckets(entries: DataFrame, try_pivots: Step, try_tiles: Step) -> DataFrame:

@@ -50,7 +50,7 @@ def test_odd_long_and_borderline_texts(spark):
 
 
 def test_crowded_lists_lose_no_link(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(minhash_dedup, "_SETS_PER_BLOCK", 16)
+    monkeypatch.setattr(minhash_dedup, "_SETS_PER_BLOCK", 6)
     # Copies around the threshold whose original is absent, a chain, and a common passage.
     texts = [edited(prose(1, 200), seed, 1 + seed % 4) for seed in range(150)]
     texts += [edited(texts[3 + 4 * seed], 1000 + seed, 1) for seed in range(20)]
