@@ -6,7 +6,8 @@ from itertools import combinations, pairwise
 
 from pyspark.sql import functions as F
 
-from lotwise.llm import line_dedup
+from lotwise import scratch
+from lotwise.llm import line_dedup, queries
 from lotwise.llm.line_dedup import (
     BLOCK_RANGES,
     block_keys,
@@ -21,7 +22,9 @@ from tests.llm.made_up import (
     documents,
     edited,
     least_reachable,
+    plan_of,
     prose,
+    table_rows,
     with_clashing_columns,
 )
 
@@ -60,7 +63,7 @@ def test_one_changed_word_leaves_a_common_key_and_other_lines_have_none(spark):
 
 
 def test_crowded_buckets_lose_no_link(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(line_dedup, "_LINES_PER_TILE_SIDE", 4)
+    monkeypatch.setattr(line_dedup, "_LINES_PER_TILE_SIDE", 1)
     lines = [edited(prose(1, 9), seed, 1 + seed % 2) for seed in range(70)]
     lines += [f"{prose(2, 8)} {'xyz'[seed % 3] * (20 + seed)}" for seed in range(24)]
     lines.append(prose(3, 14))
@@ -113,5 +116,21 @@ def test_documents_that_are_left_blank_go(spark):
     assert dict(row[:2] for row in kept.collect()) == {1: "a b\nc", 3: "", 4: None, 5: "d"}
 
 
+def test_the_query_leaves_no_line_twice_and_runs_no_python(spark, sample_dir, monkeypatch):
+    steps, write_table = [], scratch.write_table
+    monkeypatch.setattr(scratch, "write_table", lambda *x: steps.append(x[0]) or write_table(*x))
+    result = queries.fuzzy_line_dedup(spark, sample_dir)
+    given = {row["doc_id"]: row["text"].split("\n") for row in table_rows(sample_dir, "documents")}
+    staying = Counter()
+    for row in result.collect():
+        lines = enumerate(given.pop(row.doc_id))
+        kept = [line for number, line in lines if number not in row.removed_lines]
+        assert row.text == "\n".join(kept) and row.n_lines == len(kept) + row.n_removed
+        staying.update(line for line in kept if re.search(r"\w", line))
+    assert not given and set(staying.values()) == {1}
+    unwanted = re.compile("Python|Arrow|Pandas|Cartesian|NestedLoop")
+    assert not any(unwanted.search(plan_of(step)) for step in [*steps, result])
+
+
 def test_an_empty_table(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()

@@ -14,6 +14,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from lotwise.llm import queries, tokenizing
+from lotwise.llm.__main__ import main
 from lotwise.llm.token_counts import MergeCounter, count_merges, count_tokens
 from lotwise.llm.token_store import read_token_store, write_token_store
 from lotwise.llm.tokenizing import Encoder, TokenizerFile
@@ -98,6 +99,11 @@ def test_the_token_counts_query(spark, sample_dir, ids_of):
     assert "Exchange" not in plan_of(result)
 
 
+def test_a_query_can_be_run_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["token_counts", sample_dir, f"{tmp_path}/counts.parquet"])
+    assert len(table_rows(tmp_path, "counts")) == len(table_rows(sample_dir, "documents"))
+
+
 def stored(spark, folder, where=None) -> list[tuple]:
     rows = sorted(read_token_store(spark, str(folder), where).collect(), key=lambda row: row.start)
     return [(row.doc_id, row.start, np.frombuffer(row.ids, "<u4").tolist()) for row in rows]
