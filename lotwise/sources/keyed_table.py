@@ -10,6 +10,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StructType
 from lotwise.operators.dedup import greatest_row_per_key
 from lotwise.operators.joins import paired_with_larger, without_keys
 from lotwise.schemas import extended
+from lotwise.session import shuffle_partitions
 from lotwise.sources.filesystem import Location, VersionLog
 from lotwise.sources.tables import small_table
 
@@ -35,8 +36,8 @@ class KeyedTable:
     size. Every write goes to a new folder and takes effect in one step, and repeating an upsert
     leaves the same rows, so a job can simply be run again after a stop.
 
-    With ``bucket_by`` the files are laid out by a hash of that column, so that Parquet can skip the
-    buckets that a reader doesn't need.
+    With ``bucket_by`` each file holds a range of that column's hash buckets, in order, so that
+    Parquet can skip the files and pages that a reader doesn't need.
     """
 
     def __init__(
@@ -138,7 +139,9 @@ class KeyedTable:
         folder = f"rows-{uuid.uuid4().hex}"
         if self._bucket_by:
             rows = rows.withColumn(_BUCKET, bucket_of(self._bucket_by))
-            rows = rows.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET)
+            files = min(shuffle_partitions(self.spark), BUCKETS)
+            in_ranges = rows.repartitionById(files, F.expr(f"int({_BUCKET} * {files} / {BUCKETS})"))
+            rows = in_ranges.sortWithinPartitions(_BUCKET)
         rows.write.parquet(f"{self.path}/{folder}")
         return folder
 

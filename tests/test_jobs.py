@@ -272,8 +272,11 @@ def test_a_merge_of_one_row_reads_only_its_buckets(spark, tmp_path, monkeypatch)
         assert store.merge(one, f"{tmp_path}/rejected").count() == 2
     assert len(loaded) == 3
     for rows in loaded:
-        assert rows.count() < 300
-        assert "In(_bucket" in rows._jdf.queryExecution().executedPlan().toString()
+        assert len(rows.collect()) < 300
+        scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+        # Parquet skips whole pages, of 20,000 rows at most, and two buckets may lie on four.
+        assert "_bucket" in scan.metadata().apply("PushedFilters")
+        assert scan.metrics().apply("numOutputRows").value() <= 80_000
     assert_same_rows(store.summary.read(), summarize_stock(store.listings.read()))
 
 
