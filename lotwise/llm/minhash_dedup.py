@@ -27,7 +27,7 @@ _SKETCHES = (
     "doc_id bigint, row_hash bigint, n_shingles bigint, digest binary, signature array<bigint>"
 )
 _CANDIDATES = "tile bigint, node bigint, component bigint, partners array<bigint>"
-_SETS_PER_BLOCK = 512
+_SETS_PER_BLOCK = 256
 _SHINGLES_PER_BLOCK = 1 << 20
 
 
