@@ -26,6 +26,8 @@ def text_batches(batches: Batches) -> Iterator[tuple[pa.RecordBatch, pa.StringAr
         ends = np.cumsum(pc.binary_length(texts).to_numpy())
         for start, stop in pairwise([*run_starts(ends // _TEXT_BYTES), len(batch)]):
             yield batch[start:stop], texts[start:stop]
+        # Arrow would otherwise keep its high-water mark for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def sorted_groups(batches: Batches, key: str) -> Iterator[tuple[pa.RecordBatch, list[slice]]]:
@@ -68,7 +70,9 @@ def span_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def span_positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All positions of the given spans, one span after the other."""
     bounds = bounds_of(lengths)
-    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+    positions = np.repeat(starts - bounds[:-1], lengths)
+    positions += np.arange(bounds[-1], dtype=np.min_scalar_type(-bounds[-1] - 1))
+    return positions
 
 
 def utf8_bytes(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:

@@ -9,7 +9,6 @@ import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 from typing import TypeVar
 
@@ -26,7 +25,7 @@ ship_with_tasks(__name__)
 
 Tool = TypeVar("Tool")
 
-_REMEMBERED_BYTES = 24 << 20
+_REMEMBERED_BYTES = 16 << 20
 _CHUNKS_PER_CALL = 256
 
 
@@ -84,6 +83,7 @@ class Chunker:
         unseen = coded.dictionary.filter(numbers < 0)
         numbers[numbers < 0] = len(known) + np.arange(len(unseen))
         self._known = pa.concat_arrays([known, unseen])
+        pa.default_memory_pool().release_unused()
         bounds = np.searchsorted(places, text_bounds)
         return Chunks(numbers[coded.indices.to_numpy()], bounds, len(known), unseen)
 
@@ -124,8 +124,11 @@ class Encoder:
 
     def _encode_each(self, strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         encode = self._tokenizer.encode_batch_fast
-        lists = [encode([text], add_special_tokens=False)[0].ids for text in strings.to_pylist()]
-        return np.fromiter(chain.from_iterable(lists), np.uint32), bounds_of(list(map(len, lists)))
+        arrays = [
+            np.array(encode([text], add_special_tokens=False)[0].ids, np.uint32)
+            for text in strings.to_pylist()
+        ]
+        return np.concatenate([self._ids[:0], *arrays]), bounds_of(list(map(len, arrays)))
 
 
 def one_per_worker(spark: SparkSession, make: Callable[[], Tool]) -> Callable[[], Tool]:
