@@ -3,6 +3,7 @@
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -12,26 +13,36 @@ from pyspark.sql import DataFrame
 
 from lotwise.llm.batches import Batches, span_sums, text_batches
 from lotwise.llm.documents import doc_id, valid_text
+from lotwise.llm.piece_models import PieceModelFile
 from lotwise.llm.tokenizing import Chunker, TokenizerFile, one_per_worker
 from lotwise.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# SentencePiece writes a space as U+2581. A word is what follows a run of them, with that run.
+_MARKED_WORD = re.compile("▁*[^▁]+|▁+")
+_REMEMBERED_WORDS = 1 << 18
+_REMEMBERED_CHARS = 32
 
-def count_tokens(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
-    """``doc_id``, ``n_bytes`` and ``n_tokens`` for every row, under a byte-level BPE.
 
-    The counts are those of the ``tokenizers`` library with no special tokens added; a special
-    string within a text is one token. Nothing is shuffled, and a worker merges each distinct word
-    once for as long as it remembers it.
+def count_tokens(docs: DataFrame, tokenizer: TokenizerFile | PieceModelFile) -> DataFrame:
+    """``doc_id``, ``n_bytes`` and ``n_tokens`` for every row, under a byte-pair tokenizer.
+
+    The counts are those of the file's own library with no special tokens added. A special string
+    within a text is one token to ``tokenizers`` and ordinary text to ``sentencepiece``. Nothing is
+    shuffled, and a worker merges each distinct word once for as long as it remembers it.
 
     A null or empty text has 0 bytes and tokens. Texts and words of any length are counted whole,
     in n log n steps. Of two pairs of equal rank the left one merges first. Repeated rows and rows
     without an id are counted like any other, an empty table gives no rows, and further columns
     are ignored.
     """
-    _require_byte_level_bpe(json.loads(tokenizer.definition))
-    counter = one_per_worker(docs.sparkSession, lambda: MergeCounter(tokenizer))
+    if isinstance(tokenizer, PieceModelFile):
+        ranks = tokenizer.piece_ranks()
+        counter = one_per_worker(docs.sparkSession, lambda: PieceCounter(tokenizer, ranks))
+    else:
+        _require_byte_level_bpe(json.loads(tokenizer.definition))
+        counter = one_per_worker(docs.sparkSession, lambda: MergeCounter(tokenizer))
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches):
@@ -81,7 +92,41 @@ class MergeCounter:
         return total
 
 
-def count_merges(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
+class PieceCounter:
+    """Merges characters into a SentencePiece model's pieces. The library only normalises.
+
+    A character that is no piece never merges, and counts as its UTF-8 bytes.
+    """
+
+    def __init__(self, file: PieceModelFile, piece_ranks: dict[str, float]):
+        self._normalize, self._pieces = file.load().normalize, piece_ranks.keys()
+        self._ranks = {
+            (piece[:cut], piece[cut:]): rank
+            for piece, rank in piece_ranks.items()
+            for cut in range(1, len(piece))
+        }
+        self._words_stay_apart = all(map(_MARKED_WORD.fullmatch, piece_ranks))
+        self._remembered = lru_cache(_REMEMBERED_WORDS)(self._count_word)
+
+    def count_all(self, texts: pa.StringArray) -> np.ndarray:
+        """The number of tokens in each text."""
+        return np.fromiter(map(self.count, texts.to_pylist()), np.int64)
+
+    def count(self, text: str) -> int:
+        """The number of tokens in the text. It is merged whole if a piece may span two words."""
+        marked = self._normalize(text)
+        words = _MARKED_WORD.findall(marked) if self._words_stay_apart else [marked]
+        return sum(
+            self._remembered(word) if len(word) <= _REMEMBERED_CHARS else self._count_word(word)
+            for word in words
+        )
+
+    def _count_word(self, word: str) -> int:
+        symbols = sum(1 if char in self._pieces else len(char.encode()) for char in word)
+        return symbols - count_merges(list(word), self._ranks)
+
+
+def count_merges(symbols: list[str], ranks: dict[tuple[str, str], float]) -> int:
     """Merge the adjacent pair of lowest rank, in place, until none has a rank; say how often.
 
     The symbols form a doubly linked list and the pairs wait in a heap. A merge outdates the

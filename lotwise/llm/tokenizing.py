@@ -29,6 +29,11 @@ _REMEMBERED_BYTES = 16 << 20
 _CHUNKS_PER_CALL = 256
 
 
+def tokenizer_path(name: str, folder: str | None = None) -> Path:
+    """Where a tokenizer's file is: in ``folder``, by default ``$TOKENIZER_DIR``, if relative."""
+    return Path(folder or os.environ.get("TOKENIZER_DIR", ""), name)
+
+
 @dataclass(frozen=True)
 class TokenizerFile:
     """The content of a ``tokenizers`` JSON file. It travels with the tasks."""
@@ -39,7 +44,7 @@ class TokenizerFile:
     @classmethod
     def read(cls, name: str, folder: str | None = None) -> "TokenizerFile":
         """Read the file. A relative name lies in ``folder``, by default ``$TOKENIZER_DIR``."""
-        definition = Path(folder or os.environ.get("TOKENIZER_DIR", ""), name).read_text("utf-8")
+        definition = tokenizer_path(name, folder).read_text("utf-8")
         return cls(definition, _splits_at_spaces(json.loads(definition)))
 
     def load(self) -> Tokenizer:
