@@ -9,7 +9,7 @@ import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime
-from itertools import chain, tee
+from itertools import chain, islice, tee
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -64,19 +64,26 @@ _DAMAGE = (ValueError, KeyError, TypeError, EOFError, zlib.error, gzip.BadGzipFi
 _BATCH_BYTES, _ROW_BYTES = 8 << 20, 1024
 
 
-def write_package(
-    batches: Batches, folder: str, captured: datetime, level: int
+def write_pages(
+    batches: Batches, folder: str, captured: datetime, level: int, package_records: int
 ) -> Iterator[pa.RecordBatch]:
-    """Stream a task's pages into one package. Another attempt of the task replaces the file."""
+    """Stream a task's pages into packages. Another attempt of the task replaces the same files."""
     pages = _rows(batches)
-    if (first := next(pages, None)) is None:
-        return
+    for number, first in enumerate(pages):
+        path = f"{folder}/pages-{TaskContext.get().partitionId():08d}-{number:04d}.wacz"
+        own_pages = chain([first], islice(pages, package_records - 1))
+        n_records = write_package(path, own_pages, captured, level)
+        yield pa.record_batch({"package": [path], "n_records": [n_records]})
+
+
+def write_package(path: str, pages: Iterable[dict], captured: datetime, level: int) -> int:
+    """Write one package and count its records. Its index waits in memory, to be sorted."""
     index: list[str] = []
     listing = [{"format": "json-pages-1.0", "id": "pages", "title": "All Pages"}]
 
     def records() -> Iterator[bytes]:
         offset = 0
-        for page in chain([first], pages):
+        for page in pages:
             headers = page_headers(page, captured)
             record = format_record(headers, page["payload"], level)
             index.append(index_line(headers, _ARCHIVE_NAME, offset, len(record)))
@@ -84,7 +91,6 @@ def write_package(
             offset += len(record)
             yield record
 
-    path = f"{folder}/pages-{TaskContext.get().partitionId():08d}.wacz"
     with create_file(path) as file, zipfile.ZipFile(file, "w", zipfile.ZIP_STORED) as package:
         resources = [_add(package, _ARCHIVE_FOLDER + _ARCHIVE_NAME, records())]
         resources.append(_add(package, "indexes/index.cdxj", map(str.encode, sorted(index))))
@@ -92,7 +98,7 @@ def write_package(
         resources.append(_add(package, "pages/pages.jsonl", lines))
         contents = {"profile": "data-package", "wacz_version": "1.1.1", "resources": resources}
         _add(package, "datapackage.json", [json.dumps(contents).encode()])
-    yield pa.record_batch({"package": [path], "n_records": [len(index)]})
+    return len(index)
 
 
 def list_index(batches: Batches, strict: bool) -> Iterator[pa.RecordBatch]:

@@ -21,19 +21,27 @@ from lotwise.session import shuffle_partitions
 
 
 def write_packages(
-    pages: DataFrame, folder: str, captured: datetime, min_revisit_bytes: int = 0, level: int = 4
+    pages: DataFrame,
+    folder: str,
+    captured: datetime,
+    min_revisit_bytes: int = 0,
+    level: int = 4,
+    package_records: int = 100_000,
 ) -> DataFrame:
     """Write a record per row of ``page_id``, ``url`` and ``html`` into packages in a new folder.
 
     The payload is the HTML in UTF-8, and ``captured`` is the records' date in UTC. Of pages with
     equal payloads of at least ``min_revisit_bytes``, that with the largest id is a response and the
-    others are revisits of it. Returns the table of each ``package`` and its ``n_records``.
+    others are revisits of it. Returns the table of each ``package`` and its ``n_records``. A task
+    starts another package after ``package_records``, which bounds the index that it has to hold.
 
     Null HTML is an empty payload, and a long one is written whole. A page without a URL has its
     record id for one, and white space in a URL is percent-encoded. A null id is the smallest, and
     of equal ids the one with the largest URL is the response. Repeated rows give the same record
     again. An empty table gives no package, and further columns are ignored.
     """
+    if package_records < 1:
+        raise ValueError("a package must hold at least one record")
     folder = new_folder(pages.sparkSession, folder)
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select(
@@ -59,7 +67,13 @@ def write_packages(
             "original"
         ),
     )
-    write = partial(package_files.write_package, folder=folder, captured=captured, level=level)
+    write = partial(
+        package_files.write_pages,
+        folder=folder,
+        captured=captured,
+        level=level,
+        package_records=package_records,
+    )
     return materialize(records.mapInArrow(write, "package string, n_records bigint"))
 
 

@@ -139,3 +139,14 @@ def test_other_writers_packages_and_damaged_ones(spark, tmp_path):
 def test_the_packaged_pages_query(spark, sample_dir):
     pages = [(row["page_id"], row["url"], row["html"]) for row in table_rows(sample_dir, "pages")]
     assert Counter(queries.packaged_pages(spark, sample_dir).collect()) == plain_records(pages)
+
+
+def test_a_task_with_many_pages_writes_several_packages(spark, tmp_path):
+    rows = [(key, f"https://example.org/{key}", f"page {key % 7}") for key in range(25)]
+    pages = small_table(spark, rows, PAGES).coalesce(1)
+    packages = write_packages(pages, str(tmp_path), CAPTURED, package_records=10)
+    assert [row.n_records for row in sorted(packages.collect())] == [10, 10, 5]
+    records = read_records(read_index(list_packages(spark, str(tmp_path)))).collect()
+    payloads = {row.record_id: row.payload for row in records}
+    read_back = [(row.page_id, payloads[row.original_id or row.record_id]) for row in records]
+    assert sorted(read_back) == [(key, html.encode()) for key, _, html in rows]
