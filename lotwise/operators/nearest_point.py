@@ -20,7 +20,7 @@ from lotwise.operators.box_tree import BoxTree, coordinates, with_nearest
 from lotwise.operators.dedup import least_row_per_key
 from lotwise.operators.joins import broadcast_limit, size_in_memory
 from lotwise.operators.ordered import SLICE, slice_in_order
-from lotwise.operators.sketches import approx_cuts, for_sketching
+from lotwise.operators.sketches import column_cuts
 from lotwise.schemas import extended
 from lotwise.scratch import materialize
 
@@ -90,8 +90,8 @@ def _with_cells(points: DataFrame, axes: list[str], scale: np.ndarray, slices: i
 
     Each axis is divided in proportion to its weighted spread, so that cells come out near cubes.
     """
-    sketches = [approx_cuts(axis, _QUANTILES, accuracy=4 * _QUANTILES) for axis in axes]
-    quantiles = np.array(for_sketching(points).agg(*sketches).first())
+    sketched = column_cuts(points, axes, _QUANTILES, sketch_size=4 * _QUANTILES)
+    quantiles = np.array(sketched.select(*axes).first())
     spread = scale * (quantiles[:, -_QUANTILES // 8] - quantiles[:, _QUANTILES // 8])
     parts = np.ones(len(axes), dtype=int)
     while parts.prod() < slices:

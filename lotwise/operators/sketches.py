@@ -1,27 +1,57 @@
-"""Summaries of fixed size, which every task builds for its own rows and one task merges."""
+"""Summaries of fixed size, which every task builds for its own rows.
 
+They are merged in two levels: the tasks are dealt into lanes, each lane merges the sketches of its
+tasks, and then the lanes are merged. So the scan keeps all its tasks, and none has to merge a
+sketch from each of them.
+"""
+
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lotwise.functions.columns import ColumnOrName, array_of, as_column
 
-_MAX_SKETCHES = 4096
+_LANES = 256
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """All rows, in few enough partitions that merging one sketch of each stays a small job."""
-    return rows.coalesce(_MAX_SKETCHES)
+def by_lane(rows: DataFrame, *keys: ColumnOrName) -> GroupedData:
+    """The groups of a first level of aggregation, whose results are then merged by ``keys``."""
+    return rows.withColumn("_lane", F.spark_partition_id() % _LANES).groupBy(*keys, "_lane")
 
 
 def approx_cuts(value: ColumnOrName, bins: int, accuracy: int) -> Column:
     """Aggregate: ``bins - 1`` of the values, in order, that divide them about equally.
 
-    The rank of each cut is off by at most ``1 / accuracy`` of the rows. Null without values.
+    The rank of each cut is off by at most ``1 / accuracy`` of the rows. Null without values. This
+    merges in one level; for the rows of very many tasks use ``column_cuts``.
+    """
+    return F.percentile_approx(as_column(value).cast("double"), _shares(bins), accuracy)
+
+
+def column_cuts(rows: DataFrame, columns: Sequence[str], bins: int, sketch_size: int) -> DataFrame:
+    """One row: ``row_count``, and per column ``bins - 1`` values that divide it about equally.
+
+    The cuts come from KLL sketches, which are randomised. A cut's rank is off by more than
+    ``3 / sketch_size`` of the rows about once in a hundred times. A column without values gives
+    null.
     """
-    shares = array_of(cut / bins for cut in range(1, bins))
-    return F.percentile_approx(as_column(value).cast("double"), shares, accuracy)
+    sketches = [
+        F.kll_sketch_agg_double(F.col(name).cast("double"), sketch_size).alias(name)
+        for name in columns
+    ]
+    lanes = by_lane(rows).agg(F.count("*").alias("row_count"), *sketches)
+    merged = lanes.agg(
+        F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
+        *[F.kll_merge_agg_double(name, sketch_size).alias(name) for name in columns],
+    )
+
+    def cuts(name: str) -> Column:
+        quantiles = F.kll_sketch_get_quantile_double(name, _shares(bins))
+        return F.when(F.kll_sketch_get_n_double(name) > 0, quantiles).alias(name)
+
+    return merged.select("row_count", *map(cuts, columns))
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
@@ -32,18 +62,26 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     ``value``, ``row_count`` and ``total_rows``.
     """
     total = rows.count()
-    candidates = for_sketching(rows).freqItems(list(columns), share / 2).first()
-    entries = []
-    for name, values in zip(columns, candidates):
-        listed = F.col(name).isin([value for value in values if value is not None])
-        entries.append(
-            F.struct(F.lit(name).alias("column_name"), F.when(listed, F.col(name)).alias("value"))
-        )
+    values = rows.unpivot([], list(columns), "column_name", "value").where(F.isnotnull("value"))
+    # The summary's counts are off by under a quarter of the share, so few values can outrank one
+    # that reaches it.
+    listed = math.ceil(2 / share)
+    tracked = 8 * listed
+    summaries = (
+        by_lane(values, "column_name")
+        .agg(F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("summary"))
+        .groupBy("column_name")
+        .agg(F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"))
+    )
+    candidates = summaries.selectExpr(f"inline(approx_top_k_estimate(summary, {listed}))")
     return (
-        rows.select(F.inline(F.array(*entries)))
-        .where(F.isnotnull("value"))
+        values.where(F.col("value").isin([row.item for row in candidates.collect()]))
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("row_count"))
         .where(F.col("row_count") >= total * share * (1 - 1e-12))
         .withColumn("total_rows", F.lit(total).cast("bigint"))
     )
+
+
+def _shares(bins: int) -> Column:
+    return array_of(cut / bins for cut in range(1, bins))

@@ -13,7 +13,7 @@ from lotwise.models.node_forest import NodeForest
 from lotwise.operators.dedup import least_row_per_key
 from lotwise.operators.nearest import NearestLookup
 from lotwise.operators.ordered import value_positions
-from lotwise.operators.sketches import approx_cuts, for_sketching
+from lotwise.operators.sketches import column_cuts
 from lotwise.sources.tables import small_table
 
 SEGMENT_WIDTHS = {"mileage": 10_000, "msrp": 10_000, "days_on_market": 30}
@@ -77,14 +77,13 @@ def drift(old: DataFrame, new: DataFrame, bins: int = 10) -> DataFrame:
     )
 
 
-def feature_bins(train: DataFrame, bins: int = 32, accuracy: int = 10_000) -> DataFrame:
+def feature_bins(train: DataFrame, bins: int = 32, sketch_size: int = 16_384) -> DataFrame:
     """Estimated cut points that divide each feature into equally filled bins."""
-    cuts = [approx_cuts(feature, bins, accuracy).alias(feature) for feature in FEATURES]
-    sketched = for_sketching(train).agg(F.count("*").alias("value_count"), *cuts)
     return (
-        sketched.unpivot("value_count", list(FEATURES), "feature", "cuts")
-        .select("feature", "value_count", F.posexplode("cuts").alias("place", "cut_value"))
-        .selectExpr("feature", "place + 1 AS cut_no", "value_count", "cut_value")
+        column_cuts(train, FEATURES, bins, sketch_size)
+        .unpivot("row_count", list(FEATURES), "feature", "cuts")
+        .select("feature", "row_count", F.posexplode("cuts").alias("place", "cut_value"))
+        .selectExpr("feature", "place + 1 AS cut_no", "row_count AS value_count", "cut_value")
     )
 
 

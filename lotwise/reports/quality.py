@@ -17,7 +17,7 @@ from lotwise.listings.cleaning import (
     with_market_dates,
 )
 from lotwise.operators.joins import lookup_join
-from lotwise.operators.sketches import for_sketching, frequent_values
+from lotwise.operators.sketches import by_lane, frequent_values
 from lotwise.operators.trimming import trimmed_outliers
 from lotwise.schemas import AMOUNTS, DATES, RAW_LISTING
 from lotwise.sources.tables import small_table
@@ -151,14 +151,16 @@ def monthly_vehicles(raw: DataFrame, sketch_bits: int = 14) -> DataFrame:
     Only one HyperLogLog sketch per task and month is shuffled; the running union has one row per
     calendar month to work through.
     """
+    month = F.trunc(parse_date("lastseen"), "month").alias("month_start")
     months = (
-        for_sketching(raw.where(F.isnotnull("vin")))
-        .groupBy(F.trunc(parse_date("lastseen"), "month").alias("month_start"))
+        by_lane(raw.where(F.isnotnull("vin")).select("vin", month), "month_start")
         .agg(
             F.count("*").alias("row_count"),
             F.hll_sketch_agg(F.xxhash64("vin"), sketch_bits).alias("sketch"),
         )
         .where(F.isnotnull("month_start"))
+        .groupBy("month_start")
+        .agg(F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch"))
     )
     so_far = F.hll_union_agg("sketch").over(Window.orderBy("month_start"))
     return months.select(
