@@ -1,30 +1,32 @@
 """Near-duplicate embeddings, found exactly by the dual traversal of cover trees.
 
-Equal vectors are reduced to one. The top level of the index is a set of centres spread over a
-bounded sample. Every vector joins its nearest centre, a crowded cell is dealt into blocks, and each
-block gets a cover tree in the shared folder. Two blocks meet in a task unless covering radii rule
-it out. Pruning never loses a pair, but how much it saves depends on the data: among directions
-that are spread evenly over many dimensions nothing can be ruled out early, and the work grows with
-the square of their number.
+Equal vectors are reduced to one. The upper levels of the index are nested cells: centres are spread
+over a bounded sample of a cell, each of its vectors joins the nearest, and a child that is still
+crowded is divided in the same way. The others are dealt into a few blocks, and each block gets a
+cover tree in the shared folder. Two blocks meet in a task unless covering radii rule it out.
+Pruning never loses a pair, but how much it saves depends on the data: among directions that are
+spread evenly over many dimensions nothing can be ruled out early, and the work grows with the
+square of their number.
 """
 
 import math
-from functools import partial
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.components import connected_components, least_in_component
-from lotwise.llm.cover_tree import unit_vectors
-from lotwise.llm.vector_blocks import Forest, as_matrix, place_in_cells, spread_centres
+from lotwise.llm.cover_tree import distance_at
+from lotwise.llm.vector_blocks import ROOT, Forest
+from lotwise.operators.joins import lookup_join
 from lotwise.scratch import materialize, scratch_folder
-from lotwise.session import ship_with_tasks, shuffle_partitions
-
-ship_with_tasks(__name__)
+from lotwise.session import shuffle_partitions
 
+_POINT = ["node", "copies", "embedding"]
 _SAMPLED_PER_CENTRE = 8
+_LEAST_SAMPLE = 64
+_MOST_PARTS = 4
+_MOST_LEVELS = 4
 
 
 def near_duplicate_vectors(
@@ -36,8 +38,8 @@ def near_duplicate_vectors(
     counts a row's links, ``component_id`` is the least id that links reach, and that row is kept.
     Tasks pass on counts and spanning trees, so a group of copies is never expanded into its pairs.
 
-    ``block_rows`` and ``max_centres`` shape the index and don't change the result. The centres are
-    chosen from a sample of at most eight vectors for each.
+    ``block_rows`` and ``max_centres`` shape the index and don't change the result. A cell has at
+    most ``max_centres`` children, chosen from a sample of about eight vectors for each and 64 more.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing
     and is kept. A shorter vector counts as filled up with zeros. Repeated rows are links of each
@@ -115,34 +117,51 @@ def _index(
     """The index of the points, and a table of the blocks that have to meet, spread over tasks."""
     spark = points.sparkSession
     count, dimensions = points.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    # Cells are a little smaller than a block on average, so that few need two.
-    wanted = min(max_centres, math.ceil(1.25 * count / block_rows))
-    sample = _sample(points, count, _SAMPLED_PER_CENTRE * wanted)
-    centres = spread_centres(unit_vectors(as_matrix(sample, dimensions or 1)), wanted)
-
-    rows = points.select("node", "copies", "embedding")
-    columns = f"{rows.schema.toDDL()}, cell bigint, distance double"
-    placed = materialize(rows.mapInArrow(partial(place_in_cells, centres=centres), columns))
-    cells = placed.groupBy("cell").agg(
-        F.max("distance").alias("radius"), F.ceil(F.count("*") / block_rows).alias("parts")
+    forest = Forest(scratch_folder(spark, "trees"), dimensions or 1, threshold)
+    # In a cell this narrow the covering radii prove all pairs to be links, so dividing is no gain.
+    worth_dividing = F.col("radius") > float(distance_at(threshold)) / 8
+    parts = F.ceil(F.col("size") / block_rows)
+
+    crowded = points.select(*_POINT, F.lit(ROOT).alias("cell"), F.lit(count).alias("size"))
+    dealt = []
+    for level in range(1, _MOST_LEVELS + 1):
+        placed = _in_children(crowded, forest, block_rows, max_centres)
+        divided = worth_dividing & (parts > _MOST_PARTS) & F.lit(level < _MOST_LEVELS)
+        children = _stored_children(placed, forest, F.when(divided, 0).otherwise(parts))
+        rows = lookup_join(placed, children, ["cell", "child"], "inner")
+        rows = rows.withColumn("cell", F.concat_ws(".", "cell", "child"))
+        block = F.expr("concat_ws('-', cell, pmod(xxhash64(node), parts)) block")
+        dealt.append(rows.where("parts > 0").select(*_POINT, block))
+        if children.where("parts = 0").isEmpty():
+            break
+        crowded = rows.where("parts = 0")
+
+    blocks = reduce(DataFrame.union, dealt).repartition(shuffle_partitions(spark), "block")
+    meetings = blocks.groupBy("block").applyInArrow(
+        lambda block: forest.index_block(block), "block string, partners array<string>"
+    )
+    return forest, materialize(meetings).repartition(shuffle_partitions(spark), "block", "partners")
+
+
+def _in_children(rows: DataFrame, forest: Forest, block_rows: int, max_centres: int) -> DataFrame:
+    """Divide each ``cell`` of ``size`` rows: its points, with their ``child`` and ``distance``."""
+    # Children are a little smaller than a block on average, so that few need two.
+    wanted = F.least(F.ceil(1.25 * F.col("size") / block_rows), F.lit(max_centres))
+    draw = F.pmod(F.xxhash64("cell", "node"), "size")
+    sample = rows.where(draw < _SAMPLED_PER_CENTRE * wanted + _LEAST_SAMPLE)
+    by_cell = sample.select("cell", "node", "embedding", wanted.alias("wanted")).groupBy("cell")
+    materialize(by_cell.applyInArrow(lambda cell: forest.store_centres(cell), "cell string"))
+
+    points = rows.select(*_POINT, "cell").sortWithinPartitions("cell")
+    columns = f"{points.schema.toDDL()}, child bigint, distance double"
+    return materialize(points.mapInArrow(forest.place_in_children, columns))
+
+
+def _stored_children(placed: DataFrame, forest: Forest, parts: Column) -> DataFrame:
+    """Each child's covering ``radius``, ``size`` and ``parts``, once the forest has them too."""
+    children = placed.groupBy("cell", "child").agg(
+        F.max("distance").alias("radius"), F.count("*").alias("size")
     )
-    radii, parts = np.zeros(len(centres)), np.zeros(len(centres), np.int64)
-    for cell in cells.collect():
-        radii[cell.cell], parts[cell.cell] = cell.radius, cell.parts
-    forest = Forest(scratch_folder(spark, "trees"), centres, radii, parts, threshold)
-
-    def index_block(block: pa.Table) -> pa.Table:
-        return forest.index_block(block)
-
-    parts_of_cell = f"get(array({', '.join(map(str, [*parts, 1]))}), int(cell))"
-    blocks = placed.withColumn("part", F.expr(f"pmod(xxhash64(node), {parts_of_cell})"))
-    blocks = blocks.repartition(shuffle_partitions(spark), "cell", "part").groupBy("cell", "part")
-    meetings = materialize(blocks.applyInArrow(index_block, "block string, partners array<string>"))
-    return forest, meetings.repartition(shuffle_partitions(spark), "block", "partners")
-
-
-def _sample(points: DataFrame, count: int, size: int) -> pa.ListArray:
-    """At most ``size`` vectors, and at least one if there are any."""
-    drawn = points.where(F.pmod("digest.high", F.lit(max(count, 1))) < 2 * size + 64)
-    rows = drawn.orderBy("digest.low").select("embedding").limit(size).toArrow()
-    return rows["embedding"].combine_chunks()
+    by_cell = children.withColumn("parts", parts).groupBy("cell")
+    columns = "cell string, child bigint, radius double, size bigint, parts bigint"
+    return materialize(by_cell.applyInArrow(lambda cell: forest.store_children(cell), columns))

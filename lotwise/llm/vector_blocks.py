@@ -1,19 +1,23 @@
 """What tasks do with blocks of vectors: place them in cells, index them and compare them."""
 
+import io
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from lotwise.llm.batches import Batches
+from lotwise.llm.batches import Batches, run_starts
 from lotwise.llm.cover_tree import CoverTree, all_within, distance_at, threshold_pairs, unit_vectors
 from lotwise.llm.storage import create_file, open_file
 from lotwise.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# The cell of all points. A child's name is its parent's, a dot and its own number.
+ROOT = "0"
+
 _ROWS_AT_ONCE = 1024
 _PARTNERS_PER_ROW = 8
 _ROUNDING = 1e-6
@@ -36,42 +40,55 @@ def spread_centres(units: np.ndarray, count: int) -> np.ndarray:
     return units[chosen]
 
 
-def place_in_cells(batches: Batches, centres: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Add the ``cell`` of the nearest centre and the ``distance`` to it."""
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS_AT_ONCE):
-            rows = batch.slice(start, _ROWS_AT_ONCE)
-            vectors = as_matrix(rows.column("embedding"), centres.shape[1])
-            cosines = unit_vectors(vectors) @ centres.T
-            rows = rows.append_column("cell", pa.array(cosines.argmax(axis=1), pa.int64()))
-            yield rows.append_column("distance", pa.array(distance_at(cosines.max(axis=1))))
-
-
 @dataclass(frozen=True)
 class Forest:
-    """The top level of the index. Each cell's points lie in ``parts`` blocks, a tree file each."""
+    """Nested cells with cover trees below them, as files in a folder that all executors share.
+
+    A divided cell has a file with its children's centres, covering radii and ``parts``. A child's
+    points lie in that many blocks, a tree file each. A child of 0 parts is divided in turn.
+    """
 
     folder: str
-    centres: np.ndarray
-    radii: np.ndarray
-    parts: np.ndarray
+    dimensions: int
     threshold: float
 
+    def store_centres(self, sample: pa.Table) -> pa.Table:
+        """Spread the ``wanted`` number of centres over a sample of one ``cell``."""
+        cell, wanted = sample["cell"][0].as_py(), sample["wanted"][0].as_py()
+        vectors = as_matrix(sample.sort_by("node")["embedding"].combine_chunks(), self.dimensions)
+        self._store_arrays(f"{cell}-centres", centres=spread_centres(unit_vectors(vectors), wanted))
+        return pa.table({"cell": [cell]})
+
+    def place_in_children(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """Add the nearest ``child`` of each row's ``cell``, and the ``distance`` to its centre."""
+        for batch in batches:
+            cells = batch.column("cell").dictionary_encode()
+            for start, stop in pairwise([*run_starts(cells.indices.to_numpy()), len(batch)]):
+                centres = self._arrays(f"{cells[start].as_py()}-centres")["centres"]
+                for at in range(start, stop, _ROWS_AT_ONCE):
+                    rows = batch[at : min(at + _ROWS_AT_ONCE, stop)]
+                    vectors = as_matrix(rows.column("embedding"), self.dimensions)
+                    cosines = unit_vectors(vectors) @ centres.T
+                    rows = rows.append_column("child", pa.array(cosines.argmax(axis=1), pa.int64()))
+                    yield rows.append_column("distance", pa.array(distance_at(cosines.max(axis=1))))
+
+    def store_children(self, children: pa.Table) -> pa.Table:
+        """Store what a descent has to know of one ``cell``'s children, and pass them on."""
+        cell = children["cell"][0].as_py()
+        columns = {name: children[name].to_numpy() for name in ("child", "radius", "parts")}
+        centres = self._arrays(f"{cell}-centres")["centres"][columns["child"]]
+        self._store_arrays(f"{cell}-children", centres=centres, **columns)
+        return children
+
     def index_block(self, rows: pa.Table) -> pa.Table:
-        """Store a block's tree and list the blocks, from itself on, that it has to meet."""
-        cell, part = rows["cell"][0].as_py(), rows["part"][0].as_py()
-        rows = rows.sort_by("node")
-        vectors = as_matrix(rows["embedding"].combine_chunks(), self.centres.shape[1])
+        """Store a block's tree and list the blocks, from its own name on, that it has to meet."""
+        block, rows = rows["block"][0].as_py(), rows.sort_by("node")
+        vectors = as_matrix(rows["embedding"].combine_chunks(), self.dimensions)
         tree = CoverTree.build(vectors, np.column_stack([rows["node"], rows["copies"]]))
-        with create_file(f"{self.folder}/{cell}-{part}.npz") as file:
-            file.write(tree.to_bytes())
-        partners = (
-            f"{other}-{other_part}"
-            for other in self._cells_in_reach(cell, tree.units)
-            for other_part in range(part if other == cell else 0, self.parts[other])
-        )
+        self._write(block, tree.to_bytes())
+        partners = (other for other in self._blocks_in_reach(ROOT, tree.units) if other >= block)
         lists = list(iter(lambda: list(islice(partners, _PARTNERS_PER_ROW)), []))
-        return pa.table({"block": [f"{cell}-{part}"] * len(lists), "partners": lists})
+        return pa.table({"block": [block] * len(lists), "partners": lists})
 
     def list_pairs(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """The nodes ``a`` and ``b`` and the ``cosine`` of each pair at or above the threshold."""
@@ -97,16 +114,22 @@ class Forest:
             summary = pa.record_batch({"node": nodes, "n_links": links, "root": nodes[roots]})
             yield summary.filter(links > 0)
 
-    def _cells_in_reach(self, cell: int, units: np.ndarray) -> np.ndarray:
-        """A cell is out of a point's reach beyond its covering radius, and also if the point is so
-        much nearer to its own centre that its partners are too."""
+    def _blocks_in_reach(self, cell: str, units: np.ndarray) -> Iterator[str]:
+        """A child is out of a point's reach beyond its covering radius, and also if the point is so
+        much nearer to another child's centre that its partners are too."""
+        children, near = self._arrays(f"{cell}-children"), []
         reach = distance_at(self.threshold) + _ROUNDING
-        needed = np.zeros(len(self.centres) - cell, bool)
         for start in range(0, len(units), _ROWS_AT_ONCE):
-            distances = distance_at(units[start : start + _ROWS_AT_ONCE] @ self.centres[cell:].T)
-            bounds = reach + np.minimum(self.radii[cell:], distances[:, :1] + reach)
-            needed |= (distances <= bounds).any(axis=0)
-        return cell + np.flatnonzero(needed)
+            distances = distance_at(units[start : start + _ROWS_AT_ONCE] @ children["centres"].T)
+            nearest = distances.min(axis=1, keepdims=True)
+            near.append(distances <= reach + np.minimum(children["radius"], nearest + reach))
+        for child, parts, reaching in zip(children["child"], children["parts"], np.vstack(near).T):
+            if not reaching.any():
+                continue
+            if parts:
+                yield from (f"{cell}.{child}-{part}" for part in range(parts))
+            else:
+                yield from self._blocks_in_reach(f"{cell}.{child}", units[reaching])
 
     def _meetings(self, batches: Batches) -> Iterator[tuple[CoverTree, CoverTree]]:
         for batch in batches:
@@ -116,8 +139,23 @@ class Forest:
                     yield own, own if partner == row["block"] else self._load(partner)
 
     def _load(self, block: str) -> CoverTree:
-        with open_file(f"{self.folder}/{block}.npz") as file:
-            return CoverTree.from_bytes(file.read())
+        return CoverTree.from_bytes(self._read(block))
+
+    def _arrays(self, name: str) -> dict[str, np.ndarray]:
+        return dict(np.load(io.BytesIO(self._read(name))))
+
+    def _store_arrays(self, name: str, **arrays: np.ndarray) -> None:
+        stream = io.BytesIO()
+        np.savez(stream, **arrays)
+        self._write(name, stream.getvalue())
+
+    def _read(self, name: str) -> bytes:
+        with open_file(f"{self.folder}/{name}.npz") as file:
+            return file.read()
+
+    def _write(self, name: str, data: bytes) -> None:
+        with create_file(f"{self.folder}/{name}.npz") as file:
+            file.write(data)
 
 
 def _united(roots: np.ndarray, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
