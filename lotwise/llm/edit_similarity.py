@@ -10,6 +10,7 @@ _SHORT_CHARS = 48
 _LONG_CHARS = 256
 _DRIFT_CHARS = 256
 _SPARE_STEPS = 2
+_QUICK_EDITS = 400
 
 
 def is_similar(line: Column, other: Column, min_similarity: float) -> Column:
@@ -18,10 +19,13 @@ def is_similar(line: Column, other: Column, min_similarity: float) -> Column:
     Spark's ``levenshtein`` takes quadratic time whatever its bound, so two upper bounds are tried
     first. One compares the lines word by word. The other halves long lines, again and again, at
     text that they share, and compares the pieces. Only if both are too high are the lines compared
-    whole.
+    whole. Most unrelated lines are refused before that, by their beginnings: cutting equally many
+    characters off the ends of both never raises their distance.
     """
     longer = F.greatest(F.length(line), F.length(other))
-    allowed = F.floor(longer * (1 - min_similarity) + 1e-6).cast("int")
+    allowed = allowed_edits(longer, min_similarity)
+    cut = F.greatest(longer - (allowed * 1.6).cast("int") - 4, F.lit(0))
+    beginnings = [F.left(one, F.length(one) - cut) for one in (line, other)]
 
     def summed(pieces: Column) -> Column:
         return F.aggregate(pieces, F.lit(0), lambda n, pair: n + _word_by_word(pair[0], pair[1]))
@@ -30,12 +34,18 @@ def is_similar(line: Column, other: Column, min_similarity: float) -> Column:
     piece_by_piece = F.aggregate(steps, F.array(F.array(line, other)), _halved, summed)
     return (
         F.when(F.abs(F.length(line) - F.length(other)) > allowed, False)
+        .when((allowed <= _QUICK_EDITS) & (F.levenshtein(*beginnings) > allowed), False)
         .when(_word_by_word(line, other) <= allowed, True)
         .when((longer > _LONG_CHARS) & (piece_by_piece <= allowed), True)
         .otherwise(F.call_function("levenshtein", line, other, allowed) >= 0)
     )
 
 
+def allowed_edits(longer: Column, min_similarity: float) -> Column:
+    """The greatest edit distance of two similar lines, given the length of the longer."""
+    return F.floor(longer * (1 - min_similarity) + 1e-6).cast("int")
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once even where it is used inside a lambda."""
     return F.transform(F.array(value), use)[0]

@@ -6,7 +6,8 @@ A line is normalised to its lower-case words of letters and digits. Its SimHash
 16 bits. The projections are sparse: each distinct word votes on the bits of one block, chosen by
 its hash. With dense projections one changed word in ten flips a seventh of all bits, in every
 block. Here it reaches two blocks at most, so by the pigeonhole principle three stay equal, and
-lines are joined on each choice of three blocks. Edit distance then decides.
+lines are joined on each choice of three blocks. Lines that differ in more words meet under the many
+small blocks of ``line_keys``. Edit distance then decides.
 """
 
 from itertools import combinations
@@ -17,10 +18,12 @@ from pyspark.sql import functions as F
 from lotwise.llm.buckets import connect_within_buckets
 from lotwise.llm.components import least_in_component
 from lotwise.llm.documents import KEY, beside_decisions, keyed
-from lotwise.llm.edit_similarity import is_similar, let
+from lotwise.llm.edit_similarity import allowed_edits, is_similar, let
+from lotwise.llm.line_keys import with_gram_keys
 from lotwise.llm.words import WORD
 from lotwise.operators.joins import lookup_join
 from lotwise.scratch import materialize
+from lotwise.session import shuffle_partitions
 
 BLOCKS = 5
 EQUAL_BLOCKS = 3
@@ -37,7 +40,7 @@ _LINES_PER_TILE_SIDE = 256
 def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """``docs`` with only the first occurrence of each group of similar lines left in ``text``.
 
-    Two normalised lines are linked if they are equal, or if they share a key of ``block_keys``
+    Two normalised lines are linked if they are equal, or if they share a key of ``with_keys``
     and 1 - edit distance / longer length is at least ``min_similarity``. Of each connected group
     the occurrence with the least ``doc_id`` and line number stays, unchanged. Adds ``n_lines``,
     the lines before, and ``removed_lines``, the numbers from 0 of those that went. Columns that
@@ -132,6 +135,12 @@ def block_keys() -> Column:
     return F.expr(f"array({', '.join(keys)})")
 
 
+def with_keys(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """A row for each key, as ``bucket``, of each normalised ``line`` and its SimHash blocks."""
+    posted = lines.withColumn("bucket", F.explode(block_keys())).where("bucket IS NOT NULL")
+    return posted.unionByName(with_gram_keys(lines, min_similarity))
+
+
 def _counters(voters: str, width: int, shift: int) -> str:
     """SQL that counts the ones at every ``width``-th bit from ``shift`` on, side by side in a long.
 
@@ -158,9 +167,14 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
 
 
 def _similar_groups(distinct: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
-    """The components of the distinct lines. Only lines that share a key have their text fetched."""
-    posted = distinct.select("node", "copies", F.explode(block_keys()).alias("bucket"))
-    posted = posted.where("bucket IS NOT NULL")
+    """The components of the distinct lines. Texts are joined only to the pairs that are tried."""
+    wanted = distinct.select("first.*", "node", "copies", *_BLOCK_NAMES)
+    fetched = lookup_join(lines, wanted, [*KEY, "line_no"], "inner", skewed=False)
+    fetched = fetched.repartition(shuffle_partitions(lines.sparkSession), "node")
+    fetched = fetched.dropDuplicates(["node"])
+    normalised = F.array_join(normalised_words(F.col("line")), " ").alias("line")
+    texts = materialize(fetched.select("node", "copies", *_BLOCK_NAMES, normalised))
+    posted = with_keys(texts, min_similarity).select("node", "copies", "bucket")
     shared = posted.groupBy("bucket").count().where("count > 1").select("bucket")
     entries = materialize(
         lookup_join(posted, shared, ["bucket"], "left_semi", skewed=False).select(
@@ -170,31 +184,32 @@ def _similar_groups(distinct: DataFrame, lines: DataFrame, min_similarity: float
             F.lit(1 / _LINES_PER_TILE_SIDE).alias("load"),
         )
     )
-    nodes = entries.select("node").distinct()
-    wanted = lookup_join(distinct, nodes, ["node"], "left_semi", skewed=False)
-    wanted = wanted.select("first.*", "node", *_BLOCK_NAMES)
-    fetched = lookup_join(lines, wanted, [*KEY, "line_no"], "inner", skewed=False)
-    fetched = fetched.dropDuplicates(["node"])
-    normalised = F.array_join(normalised_words(F.col("line")), " ").alias("line")
-    texts = materialize(fetched.select("node", normalised, block_keys().alias("keys")))
-    similar = is_similar(F.col("line"), F.col("other_line"), min_similarity)
+    lengths = materialize(texts.select("node", F.length("line").alias("length")))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        # Without the hints Spark would broadcast the texts by their compressed size.
+        ours = texts.select("node", "line").hint("merge")
+        theirs = texts.selectExpr("node other_node", "line other_line").hint("merge")
+        similar = is_similar(F.col("line"), F.col("other_line"), min_similarity)
+        return pairs.join(ours, "node").join(theirs, "other_node").where(similar)
 
     def try_pivots(stars: DataFrame) -> DataFrame:
-        pivots = texts.selectExpr("node pivot", "line other_line")
-        pairs = stars.join(texts, "node").join(pivots, "pivot")
-        return pairs.where(similar).selectExpr("node a", "pivot b")
+        pairs = linked(stars.withColumnRenamed("pivot", "other_node"))
+        return pairs.selectExpr("node a", "other_node b")
 
     def try_tiles(tiles: DataFrame) -> DataFrame:
-        tiles = materialize(tiles.join(texts, "node"))
-        others = [f"{name} other_{name}" for name in ("node", "component", "line", "keys")]
-        right = tiles.where("on_right").selectExpr("tile", *others)
-        # A pair that shares several keys is tried under the first.
-        untried = F.expr(
-            """component != other_component AND (node < other_node OR NOT on_right)
-               AND bucket = array_min(array_intersect(keys, other_keys))"""
+        tiles = materialize(tiles.drop("bucket").join(lengths, "node"))
+        others = [f"{name} other_{name}" for name in ("node", "component", "length")]
+        right = tiles.where("on_right").selectExpr("tile", *others).hint("merge")
+        allowed = allowed_edits(F.greatest("length", "other_length"), min_similarity)
+        pairs = (
+            tiles.where("on_left")
+            .join(right, "tile")
+            .where("component != other_component AND (node < other_node OR NOT on_right)")
+            .where(F.expr("abs(length - other_length)") <= allowed)
+            .selectExpr("node", "other_node", "component a", "other_component b")
         )
-        pairs = tiles.where("on_left").join(right, "tile").where(F.when(untried, similar))
-        return pairs.selectExpr("component a", "other_component b").distinct()
+        return linked(pairs.distinct()).select("a", "b").distinct()
 
     return connect_within_buckets(entries, try_pivots, try_tiles)
 

@@ -62,6 +62,17 @@ def test_one_changed_word_leaves_a_common_key_and_other_lines_have_none(spark):
     assert not any(own & other for own, other in combinations(keys[:300], 2))
 
 
+def test_lines_that_differ_in_many_words_go(spark):
+    lines = [prose(seed, 15 + seed % 60) for seed in range(120)]
+    pairs = [(x, edited(x, seed, len(x.split()) // 6)) for seed, x in enumerate(lines)]
+    others = [prose(seed, 20) for seed in range(200, 220)]
+    pairs += [(x, edited(x, seed, 8)) for seed, x in enumerate(others)]
+    similar = {at for at, x in enumerate(pairs) if 5 * edit_distance(*x) <= max(map(len, x))}
+    cleaned = dedup_lines(documents(spark, enumerate(map("\n".join, pairs)))).collect()
+    assert 80 < len(similar) < len(pairs)
+    assert {row.doc_id for row in cleaned if row.removed_lines} == similar
+
+
 def test_crowded_buckets_lose_no_link(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(line_dedup, "_LINES_PER_TILE_SIDE", 1)
     lines = [edited(prose(1, 9), seed, 1 + seed % 2) for seed in range(70)]
@@ -73,11 +84,10 @@ def test_crowded_buckets_lose_no_link(spark, as_if_large, monkeypatch):
     lines += [f"  {line.upper()}!" for line in lines[::9]]
 
     normalised = [" ".join(re.findall(r"\w+", line.lower())) for line in lines]
-    keys = [set(row.keys) - {None} for row in simhashed(spark, normalised)]
     links = [
         (a, b)
         for (a, x), (b, y) in combinations(enumerate(normalised), 2)
-        if x == y or keys[a] & keys[b] and 10 * edit_distance(x, y) <= max(len(x), len(y))
+        if x == y or 10 * edit_distance(x, y) <= max(len(x), len(y))
     ]
     least = least_reachable(range(len(lines)), links)
     assert 40 < len(set(least.values())) < len(lines) - 40
