@@ -19,7 +19,7 @@ from lotwise.llm.buckets import connect_within_buckets
 from lotwise.llm.components import least_in_component
 from lotwise.llm.documents import KEY, beside_decisions, keyed
 from lotwise.llm.edit_similarity import allowed_edits, is_similar, let
-from lotwise.llm.line_keys import with_gram_keys
+from lotwise.llm.line_keys import deletion_keys, with_gram_keys
 from lotwise.llm.words import WORD
 from lotwise.operators.joins import lookup_join
 from lotwise.scratch import materialize
@@ -30,6 +30,7 @@ EQUAL_BLOCKS = 3
 BLOCK_BITS = 16
 BLOCK_RANGES = [-(2**63) + number * (2**64 - 1) // BLOCKS for number in range(BLOCKS + 1)]
 # Fewer words than this in the equal blocks would bring together all lines that have "of the".
+# Lines that are left without a key of their words meet under those of their characters.
 LEAST_VOTES = 3
 
 _BLOCK_NAMES = [f"block_{number}" for number in range(BLOCKS)]
@@ -137,7 +138,8 @@ def block_keys() -> Column:
 
 def with_keys(lines: DataFrame, min_similarity: float) -> DataFrame:
     """A row for each key, as ``bucket``, of each normalised ``line`` and its SimHash blocks."""
-    posted = lines.withColumn("bucket", F.explode(block_keys())).where("bucket IS NOT NULL")
+    keys = F.concat(block_keys(), deletion_keys(F.col("line"), min_similarity))
+    posted = lines.withColumn("bucket", F.explode(keys)).where("bucket IS NOT NULL")
     return posted.unionByName(with_gram_keys(lines, min_similarity))
 
 

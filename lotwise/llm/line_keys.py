@@ -5,6 +5,8 @@ that order are a block. Its key also says in which order they stand in the line,
 and chance seldom does. Two lines with the share J of their n-grams in common agree in a block with
 a probability of about J ** 4, however long they are and however many words differ. One equal block
 is enough.
+
+In the shortest lines two edits can spoil most n-grams, so these meet under their subsequences.
 """
 
 import math
@@ -21,6 +23,8 @@ _GRAMS_PER_BLOCK = 4
 # The n-gram width for pairs whose longer line has at least so many characters. Narrow n-grams
 # survive more edits, but unrelated long lines have too many of them in common.
 _WIDTHS = {0: 3, 50: 4, 150: 5}
+# From here on a similarity of 0.8 allows a third edit.
+_SHORT_CHARS = 15
 
 
 def with_gram_keys(lines: DataFrame, min_similarity: float) -> DataFrame:
@@ -52,10 +56,32 @@ def with_gram_keys(lines: DataFrame, min_similarity: float) -> DataFrame:
     return rows.selectExpr(*lines.columns, f"xxhash64({', '.join(parts)}) bucket")
 
 
+def deletion_keys(line: Column, min_similarity: float) -> Column:
+    """For a short line, hashes of what is left after as many deletions as it may have edits, up to
+    two. Similar short lines that are at most two edits apart always have one in common."""
+
+    def shortened(text: Column) -> Column:
+        places = F.sequence(F.lit(1), F.length(text) + 1)
+        return F.transform(places, lambda at: F.overlay(text, F.lit(""), at, 1))
+
+    def delete(texts: Column, _: Column) -> Column:
+        return F.array_distinct(F.flatten(F.transform(texts, shortened)))
+
+    edits = F.least(allowed_edits(F.length(line), min_similarity), F.lit(2))
+    rests = F.aggregate(F.array_repeat(F.lit(0), edits), F.array(line), delete)
+    keys = F.transform(rests, lambda rest: F.xxhash64(rest))
+    return F.when(F.length(line) < _SHORT_CHARS, keys).otherwise(F.array())
+
+
 def _widths(line: Column, min_similarity: float) -> Column:
-    """The n-gram widths that the line, or a longer similar line, calls for."""
+    """The n-gram widths that the line, or a longer similar line, calls for.
+
+    There are none where ``deletion_keys`` is sure to find every similar line.
+    """
     length, widths = F.length(line), []
+    covered = allowed_edits(F.lit(_SHORT_CHARS - 1), min_similarity) <= 2
     for least, beyond in pairwise([*_WIDTHS, math.inf]):
-        shortest = least - allowed_edits(F.lit(least), min_similarity)
+        longer = F.when(covered, max(least, _SHORT_CHARS)).otherwise(least)
+        shortest = longer - allowed_edits(longer, min_similarity)
         widths.append(F.when((length >= shortest) & (length < beyond), _WIDTHS[least]))
     return F.array_compact(F.array(*widths))

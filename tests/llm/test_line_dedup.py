@@ -1,5 +1,6 @@
 """Line deduplication equals a plain comparison of all pairs of lines."""
 
+import random
 import re
 from collections import Counter
 from itertools import combinations, pairwise
@@ -73,6 +74,22 @@ def test_lines_that_differ_in_many_words_go(spark):
     assert {row.doc_id for row in cleaned if row.removed_lines} == similar
 
 
+def test_short_and_unspaced_lines_equal_a_comparison_of_all_pairs(spark):
+    # Footers and strings of letters, made up for the test.
+    lines = ["page 1", "page 2", "copyright 2023", "copyright 2024", "menu", "menus", "mend"]
+    lines += [f"last updated {year}" for year in (1999, 2019)]
+    lines += [f"この文章は試験のために作られた架空の例です第{n}版" for n in (1, 22)]
+    draws = random.Random(1)
+    lines += ["".join(draws.choices("ab", k=draws.randint(1, 14))) for _ in range(120)]
+    links = [
+        (a, b)
+        for (a, x), (b, y) in combinations(enumerate(lines), 2)
+        if 5 * edit_distance(x, y) <= max(len(x), len(y))
+    ]
+    kept = drop_repeated_lines(documents(spark, enumerate(lines))).collect()
+    assert {row.doc_id for row in kept} == set(least_reachable(range(len(lines)), links).values())
+
+
 def test_crowded_buckets_lose_no_link(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(line_dedup, "_LINES_PER_TILE_SIDE", 1)
     lines = [edited(prose(1, 9), seed, 1 + seed % 2) for seed in range(70)]
