@@ -2,7 +2,7 @@
 
 Every word is masked in turn and predicted from its neighbours on both sides. The network gives the
 probability of the word's class, and corpus counts give that of the word within its class and of a
-rare word's spelling. The sum of the logarithms is the document's pseudo-log-likelihood: low for
+new word's spelling. The sum of the logarithms is the document's pseudo-log-likelihood: low for
 gibberish and for words out of order, and high for fluent text, but also for mere repetition.
 """
 
@@ -15,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.batches import Batches, span_positions, span_sums, text_batches
+from lotwise.llm.batches import Batches, bounds_of, span_positions, span_sums, text_batches
 from lotwise.llm.documents import doc_id, valid_text
 from lotwise.llm.vocabulary import Vocabulary, count_vocabulary
 from lotwise.llm.window_network import Shape, WindowNetwork
 from lotwise.llm.words import split_words
+from lotwise.operators.joins import lookup_join
+from lotwise.scratch import materialize
 from lotwise.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -33,7 +35,8 @@ class Training:
     """The size of the model, which bounds what is sent to tasks, and how it is trained.
 
     The ``embedded_words`` most frequent words have an input embedding of their own; the others
-    share that of their class. An epoch learns from every word once, in ``merges`` steps.
+    share that of their class. An epoch learns from every word once, in ``merges`` steps. Words
+    beyond ``vocabulary_size`` share the class of their form, and their counts are joined in Spark.
     """
 
     vocabulary_size: int = 1 << 17
@@ -72,7 +75,8 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
     In each step, every task trains a copy on its share of the texts, and Spark averages the copies
     weight by weight, in proportion to the words they saw. So the weights depend somewhat on the
     partitioning. Null and empty texts teach nothing and repeated ones count each time. Without any
-    words the model finds all forms and all bytes equally likely.
+    words the model finds all forms and all bytes equally likely. The counts of its rare words are a
+    scratch table, so a model trained inside ``temporary_scratch`` must be used there.
     """
     texts = docs.select(valid_text())
     vocabulary = count_vocabulary(texts, training.vocabulary_size)
@@ -98,12 +102,18 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     The perplexity is exp(-log_likelihood / n_tokens), so it compares texts of different lengths.
     A null or wordless text has 0 tokens, a log-likelihood of 0 and a null perplexity. Every word of
-    a long text is scored, unknown ones as rare words. Equal texts get equal scores up to rounding,
+    a long text is scored, unknown ones by spelling. Equal texts get equal scores up to rounding,
     whatever their ids, null included. An empty table gives no rows. Further columns are ignored.
     """
     rows = docs.select(doc_id(), valid_text())
-    columns = "doc_id bigint, n_tokens bigint, log_likelihood double"
-    scored = rows.mapInArrow(partial(_score, model=model), columns)
+    columns = "doc_id bigint, n_tokens bigint, as_spelt double, rare_words array<string>"
+    spelt = rows.mapInArrow(partial(_score, model=model), columns)
+    spelt = materialize(spelt.withColumn("row", F.monotonically_increasing_id()))
+    rare = spelt.select("row", F.explode("rare_words").alias("word"))
+    counted = lookup_join(rare, model.vocabulary.tail, ["word"], "inner")
+    gains = counted.groupBy("row").agg(F.sum("gain").alias("gain"))
+    scored = lookup_join(spelt.drop("rare_words"), gains, ["row"], skewed=False)
+    scored = scored.selectExpr("doc_id", "n_tokens", "as_spelt + coalesce(gain, 0) log_likelihood")
     per_token = F.try_divide("log_likelihood", "n_tokens")
     return scored.withColumn("pseudo_perplexity", F.exp(-per_token))
 
@@ -166,10 +176,13 @@ def _score(batches: Batches, model: MaskedModel) -> Iterator[pa.RecordBatch]:
         for start in range(0, len(scores), _TOKENS_AT_ONCE):
             some = slice(start, start + _TOKENS_AT_ONCE)
             scores[some] += network.log_probabilities(*masked.masking(some))
+        rare = masked.tokens >= len(model.vocabulary.words)
+        rare_bounds = bounds_of(span_sums(rare, masked.bounds)).astype(np.int32)
         yield pa.record_batch(
             {
                 "doc_id": batch.column("doc_id"),
                 "n_tokens": np.diff(masked.bounds),
-                "log_likelihood": span_sums(scores, masked.bounds),
+                "as_spelt": span_sums(scores, masked.bounds),
+                "rare_words": pa.ListArray.from_arrays(rare_bounds, masked.words.filter(rare)),
             }
         )

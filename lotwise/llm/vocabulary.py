@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +31,21 @@ class Vocabulary:
 
     ``counts`` holds each token's occurrences. ``spelling`` holds the log-probability of each byte
     after each other in rare words, so that a likely new word costs less than gibberish.
+    ``spelt_shares`` holds, per form, the log-share of its token that is left for new words.
+
+    Rare words that recur keep their counts in ``tail``, a stored table that grows with the corpus
+    and is not sent to tasks. Its ``gain`` turns the spelling score of a ``word`` into the logarithm
+    of its count over that of its token.
     """
 
     words: pa.StringArray
     counts: np.ndarray
     spelling: np.ndarray
+    spelt_shares: np.ndarray
+    tail: DataFrame
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "tail"}
 
     def tokens(self, words: pa.StringArray) -> np.ndarray:
         """The token of each word."""
@@ -42,10 +53,11 @@ class Vocabulary:
         return np.where(found >= 0, found, len(self.words) + word_forms(words))
 
     def spelling_scores(self, words: pa.StringArray, tokens: np.ndarray) -> np.ndarray:
-        """The log-probability of each word given its token, which is 0 unless the word is rare."""
+        """The log-probability of each word given its token: 0, or if rare that of a new word."""
         rare, scores = tokens >= len(self.words), np.zeros(len(words))
         pairs, bounds = _byte_pairs(words.filter(rare))
         scores[rare] = span_sums(self.spelling.ravel()[pairs], bounds)
+        scores[rare] += self.spelt_shares[tokens[rare] - len(self.words)]
         return scores
 
     def classes(self, count: int) -> np.ndarray:
@@ -60,10 +72,11 @@ class Vocabulary:
 
 
 def count_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
-    """Count every word of every text and keep the most frequent, ``size`` at most.
+    """Count every word of every text and give tokens to the most frequent, ``size`` at most.
 
     Words that tie at the limit, occur once or are longer than ``LONGEST_WORD_BYTES`` are rare. Each
     form and each pair of bytes counts once more than it was seen, so that no word is impossible.
+    A word that occurs once is scored as a new one, since masking it hides its only occurrence.
     """
     partial_counts = texts.mapInArrow(_count_words, "word string, form int, n bigint")
     counts = materialize(partial_counts.groupBy("word", "form").agg(F.sum("n").alias("n")))
@@ -75,15 +88,22 @@ def count_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
 
     kept = counts.where(frequent).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     rare, by_form, by_pair = counts.where(~frequent), np.ones(FORMS, np.int64), np.ones((256, 256))
-    for form, seen in rare.groupBy("form").sum("n").collect():
+    spelt = np.ones(FORMS, np.int64)
+    totals = rare.groupBy("form").agg(F.sum("n"), F.count_if(F.col("n") == 1))
+    for form, seen, seen_once in totals.collect():
         by_form[form] += seen
+        spelt[form] += seen_once
     pairs = rare.select("word").mapInArrow(_count_byte_pairs, "pair bigint, n bigint")
     for pair, seen in pairs.groupBy("pair").sum("n").collect():
         by_pair.flat[pair] += seen
+    spelling = np.log(by_pair / by_pair.sum(axis=1, keepdims=True)).astype(np.float32)
+    gains = partial(_gains, spelling=spelling, spelt=spelt)
     return Vocabulary(
         words=kept["word"].combine_chunks().cast(pa.string()),
         counts=np.concatenate([kept["n"].to_numpy(), by_form]),
-        spelling=np.log(by_pair / by_pair.sum(axis=1, keepdims=True)).astype(np.float32),
+        spelling=spelling,
+        spelt_shares=np.log(spelt / by_form),
+        tail=materialize(rare.where("n > 1").mapInArrow(gains, "word string, gain double")),
     )
 
 
@@ -110,6 +130,15 @@ def _count_byte_pairs(batches: Batches) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"pair": np.flatnonzero(counts), "n": counts[counts > 0]})
 
 
+def _gains(batches: Batches, spelling: np.ndarray, spelt: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = batch.column("word").cast(pa.string())
+        pairs, bounds = _byte_pairs(words)
+        by_count = np.log(batch.column("n").to_numpy() / spelt[batch.column("form").to_numpy()])
+        by_spelling = span_sums(spelling.ravel()[pairs], bounds)
+        yield pa.record_batch({"word": words, "gain": by_count - by_spelling})
+
+
 def _byte_pairs(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """Each word's neighbouring bytes, edges included, as 16-bit numbers; and each word's bounds."""
     data, bounds = utf8_bytes(words)

@@ -87,6 +87,22 @@ def test_scores_of_odd_long_and_repeated_rows_are_sums_over_their_words(spark, m
         assert (row.pseudo_perplexity is None) == (not words)
 
 
+def test_words_without_a_token_are_scored_by_their_own_counts(spark, either_size):
+    counts = {"the": 40, "cat": 8, "dog": 4, "émeu": 2, "x" * 65: 3, "once": 1}
+    corpus = documents(spark, [(None, f"{word} " * n) for word, n in counts.items()])
+    unigrams = train_masked_model(corpus, Training(vocabulary_size=1, epochs=0))
+    texts = ["cat", "dog émeu", "dog émeu", f"the {'x' * 65} cat", "dog dog the dog"]
+    scored = score_documents(documents(spark, [(None, text) for text in texts]), unigrams)
+    total = sum(counts.values()) + FORMS
+    expected = [sum(math.log(counts[word] / total) for word in text.split()) for text in texts]
+    found = [row.log_likelihood for row in scored.orderBy("n_tokens").collect()]
+    assert found == pytest.approx(expected, rel=1e-5)
+
+    spelling = sum(unigrams.vocabulary.spelling[pair] for pair in pairwise(b" new "))
+    new = score_documents(documents(spark, [(1, "new")]), unigrams).first()
+    assert new.log_likelihood == pytest.approx(math.log(2 / total) + spelling, rel=1e-5)
+
+
 def test_a_model_of_no_text_still_scores(spark):
     nothing = documents(spark, [])
     untrained = train_masked_model(nothing)
