@@ -14,9 +14,13 @@ from lotwise.llm.line_dedup import (
     block_keys,
     dedup_lines,
     drop_repeated_lines,
+    keys_in_parts,
     with_simhash,
+    with_sketches,
 )
+from lotwise.llm.line_keys import can_align
 from lotwise.sources.tables import small_table
+from tests.conftest import session_settings
 from tests.llm.made_up import (
     CLASHING,
     ODD_TEXTS,
@@ -117,6 +121,52 @@ def test_crowded_buckets_lose_no_link(spark, as_if_large, monkeypatch):
         assert row.text == "\n".join(lines[at] for at in own if least[at] == at)
 
 
+def test_lines_whose_common_text_lies_too_far_apart_are_not_compared(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "is_similar", lambda *_: F.lit(True))
+    # Strings of ideographs, made up for the test.
+    a, b, c = ("".join(chr(0x4E00 + 200 * n + at) for at in range(200)) for n in range(3))
+    lines = [a + b[:70], c[:70] + a, c[100:110] + a + b[100:160]]
+    kept = drop_repeated_lines(documents(spark, enumerate(lines))).collect()
+    assert {row.doc_id for row in kept} == {0, 1}
+
+
+def test_keys_stay_aligned_when_all_allowed_edits_shift_them(spark):
+    # Strings of ideographs, made up for the test. The last padding takes two units of UTF-16.
+    draws, rows = random.Random(1), []
+    cases = [(size, "x") for size in (40, 120, 400, 1600, 6400, 280_000)] + [(400, "𠀀")]
+    for case, (size, padding) in enumerate(cases):
+        line = "".join(chr(0x4E00 + draws.randrange(9000)) for _ in range(size))
+        rows += [(case, False, line), (case, True, padding * (size // 4) + line)]
+    lines = small_table(spark, rows, "pair int, padded boolean, line string")
+    sketches, found = scratch.materialize(with_sketches(lines, 0.8)), set()
+    for keys in keys_in_parts(sketches, 0.8, parts=2):
+        others = ["pair", "bucket", "length other_length", "gaps other_gaps"]
+        met = keys.where("padded").join(keys.where("NOT padded").selectExpr(*others), others[:2])
+        found.update(met.select("pair", can_align(0.8)).distinct().collect())
+    assert found == {(case, True) for case in range(len(cases))}
+
+
+def test_parts_and_the_draw_for_crowds_lose_no_link(spark, monkeypatch):
+    for name, value in {"_LINES_PER_PART": 40, "_THINNING": 2, "_CROWD_IN_DRAW": 3}.items():
+        monkeypatch.setattr(line_dedup, name, value)
+    lines = [prose(seed, 12 + 9 * seed) for seed in range(40)]
+    lines += [edited(line, seed, 1 + seed // 2) for seed, line in enumerate(lines)]
+    lines += [edited(lines[2], seed, 1) for seed in range(30)]
+    kept = drop_repeated_lines(documents(spark, enumerate(lines))).collect()
+    assert {row.doc_id for row in kept} == set(range(40))
+
+
+def test_each_part_of_the_keys_is_shuffled_once(spark, monkeypatch):
+    steps, write_table = [], scratch.write_table
+    monkeypatch.setattr(scratch, "write_table", lambda *x: steps.append(x[0]) or write_table(*x))
+    monkeypatch.setattr(line_dedup, "_LINES_PER_PART", 1)
+    dedup_lines(documents(spark, [(seed, prose(seed, 60)) for seed in range(2)]))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plans = [plan_of(step) for step in steps]
+    sifting = [plan for plan in plans if re.search(r"SortMergeJoin \[bucket.*LeftSemi", plan)]
+    assert [plan.count("ReusedExchange") for plan in sifting] == [1, 1, 1]
+
+
 def test_odd_long_and_repeated_rows(spark):
     footer, long_line, many = prose(1, 20), prose(2, 4000), prose(3, 120_000, 8)
     unchanged = [(key, text, text) for key, text in enumerate(ODD_TEXTS)]
