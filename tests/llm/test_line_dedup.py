@@ -2,8 +2,10 @@
 
 import random
 import re
+import time
 from collections import Counter
 from itertools import combinations, pairwise
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -209,5 +211,26 @@ def test_the_query_leaves_no_line_twice_and_runs_no_python(spark, sample_dir, mo
     assert not any(unwanted.search(plan_of(step)) for step in [*steps, result])
 
 
+def test_the_shuffle_files_of_finished_steps_are_released(spark, monkeypatch):
+    manager = spark._jsc.sc().env().blockManager().diskBlockManager()
+    folders, write_table, left = list(manager.localDirsString()), scratch.write_table, []
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    def watched(rows, path):
+        before = shuffle_files()
+        stored = write_table(rows, path)
+        deadline = time.monotonic() + (0 if left else 5)
+        while shuffle_files() - before and time.monotonic() < deadline:
+            time.sleep(0.01)
+        left.extend(shuffle_files() - before)
+        return stored
+
+    monkeypatch.setattr(scratch, "write_table", watched)
+    docs = documents(spark, [(seed, edited(prose(1, 30), seed, 1)) for seed in range(3)])
+    assert line_dedup.repeated_lines(docs).count() == 2 and not left
+
+
 def test_an_empty_table(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
