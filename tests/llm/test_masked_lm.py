@@ -8,11 +8,19 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from lotwise import scratch
 from lotwise.llm import queries
 from lotwise.llm.masked_lm import Training, score_documents, train_masked_model
 from lotwise.llm.vocabulary import FORMS, count_vocabulary
 from lotwise.llm.window_network import Shape, WindowNetwork
-from tests.llm.made_up import ODD_TEXTS, documents, with_clashing_columns, word_counts, words_of
+from tests.llm.made_up import (
+    ODD_TEXTS,
+    documents,
+    plan_of,
+    with_clashing_columns,
+    word_counts,
+    words_of,
+)
 
 
 def paired_words(seed: int, pairs: int = 30) -> str:
@@ -103,6 +111,16 @@ def test_words_without_a_token_are_scored_by_their_own_counts(spark, either_size
     assert new.log_likelihood == pytest.approx(math.log(2 / total) + spelling, rel=1e-5)
 
 
+def test_rare_words_are_read_once_and_joined_alike_at_any_size(
+    spark, model, either_size, monkeypatch
+):
+    steps, write_table = [], scratch.write_table
+    monkeypatch.setattr(scratch, "write_table", lambda *x: steps.append(x[0]) or write_table(*x))
+    scored = score_documents(documents(spark, [(1, "open1 unheard of shut1")]), model)
+    (join,) = [plan for plan in map(plan_of, [*steps, scored]) if "explode(rare_words" in plan]
+    assert join.count("explode(rare_words") == 1 and "Broadcast" not in join
+
+
 def test_a_model_of_no_text_still_scores(spark):
     nothing = documents(spark, [])
     untrained = train_masked_model(nothing)
