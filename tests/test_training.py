@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from lotwise.models import intervals
+from lotwise.models import intervals, validation
 from lotwise.models.boosting import fit_boosted_trees
 from lotwise.models.features import FEATURES, draw, held_out_side, train_side
 from lotwise.models.forest import (
@@ -19,11 +19,12 @@ from lotwise.models.forest import (
     PriceModel,
     feature_assembler,
     fit_forest,
+    fits_at_once,
     training_partitions,
 )
 from lotwise.models.linear import fit_least_squares
 from lotwise.models.metrics import measure_rmse
-from lotwise.models.node_forest import NodeForest, export_nodes
+from lotwise.models.node_forest import NodeForest, export_nodes, predict_at_depths
 from lotwise.models.rule_tree import THRESHOLD_STEPS
 from lotwise.models.store import ModelStore
 from lotwise.models.validation import price_out_of_fold, tuning_fold
@@ -216,6 +217,35 @@ def test_tuning_picks_the_least_error_of_real_fits(spark, sample_dir, stored, tr
     assert [row.cv_rmse for row in grid] == pytest.approx(run_concurrently(spark, refitted, grid))
 
 
+def drawn_listings(spark, rows: int):
+    features = [f"double(pmod(xxhash64(id, '{name}'), 1000)) {name}" for name in FEATURES]
+    price = "2000 + msrp - mileage askprice"
+    return spark.range(rows).selectExpr("string(id) vin", *features, price)
+
+
+def test_tuning_grows_each_size_once_per_fold(spark, monkeypatch):
+    models = []
+    monkeypatch.setattr(
+        validation, "fit_forest", lambda *x: models.append(model := fit_forest(*x)) or model
+    )
+    errors = validation.cross_validate(drawn_listings(spark, 300), [3], [6, 1, 2], folds=2)
+    assert list(errors) == [ForestSettings(3, depth) for depth in (1, 2, 6)]
+    assert len(set(errors.values())) == 3
+    assert [(m.trees.getMaxDepth(), m.trees.getCacheNodeIds()) for m in models] == [(6, True)] * 2
+
+
+@pytest.mark.parametrize("size", [2, 400])
+def test_the_top_of_a_deep_forest_is_the_shallow_forest(spark, size):
+    train = drawn_listings(spark, size)
+    rows = drawn_listings(spark, 500).withColumn("msrp", F.expr("if(vin = '7', NULL, msrp)"))
+    (top,) = predict_at_depths(fit_forest(train, ForestSettings(max_depth=8)), rows, [3])
+    assert_same_rows(top, fit_forest(train, ForestSettings(max_depth=3)).predict(rows))
+
+
+def test_large_fits_take_turns():
+    assert [fits_at_once(rows) for rows in (0, 1000, 8_000_000, 10**9)] == [3, 3, 2, 1]
+
+
 def test_out_of_fold_prices_beat_the_mean_in_every_fold(spark, sample_dir, listings, held_out):
     priced = training.out_of_fold_prices(spark, sample_dir).toPandas()
     assert len(priced) == len(listings) and set(priced[priced.fold == 4].vin) == set(held_out.vin)
