@@ -1,7 +1,9 @@
 """The shortcuts of the edit similarity never change its verdict."""
 
 import random
+from string import ascii_lowercase
 
+import pytest
 from pyspark.sql import functions as F
 
 from lotwise.llm.edit_similarity import is_similar
@@ -32,3 +34,12 @@ def test_lines_of_a_million_characters_need_no_quadratic_comparison(spark):
     line = prose(1, 150_000)
     pair = small_table(spark, [(line, "x " + mistyped(line, 1, 200))], PAIRS)
     assert pair.select(is_similar(F.col("line"), F.col("other"), 0.8)).first()[0]
+
+
+@pytest.mark.parametrize("common, own", [(0, 4000), (200, 300), (1600, 2400)])
+def test_lines_that_begin_or_end_apart_are_not_compared_whole(spark, monkeypatch, common, own):
+    monkeypatch.setattr(F, "call_function", lambda *_: F.raise_error("compared whole").cast("int"))
+    # Strings of letters, made up for the test.
+    start, *rests = ("".join(random.Random(n).choices(ascii_lowercase, k=own)) for n in range(3))
+    pair = small_table(spark, [[start[:common] + rest for rest in rests]], PAIRS)
+    assert pair.select(is_similar(F.col("line"), F.col("other"), 0.8)).first()[0] is False
