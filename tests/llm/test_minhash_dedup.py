@@ -63,6 +63,17 @@ def test_crowded_lists_lose_no_link(spark, as_if_large, monkeypatch):
     assert found_groups(documents(spark, enumerate(texts)), 0.85) == expected
 
 
+def test_unlinked_near_copies_are_tiled_once_for_all_their_lists(spark, monkeypatch):
+    tiled, by_tile = [], minhash_dedup._by_tile
+    monkeypatch.setattr(minhash_dedup, "_by_tile", lambda rows: tiled.append(rows) or by_tile(rows))
+    monkeypatch.setattr(minhash_dedup, "_SETS_PER_BLOCK", 50)
+    texts = [f"{prose(1, 100)} {prose(100 + seed, 10)}" for seed in range(280)]
+    texts += [f"{text} more" for text in texts[:10]]
+    assert found_groups(documents(spark, enumerate(texts)), 0.85) == plain_groups(texts, 85)
+    signatures, blocks = sum(rows.count() for rows in tiled if "signature" in rows.columns), 6
+    assert len(texts) < signatures <= 2 * blocks * len(texts)
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 100), prose(2, 100)
     staying = [(1, text), (5, other), (6, None), (7, None), (None, text)]
