@@ -169,6 +169,21 @@ def test_each_part_of_the_keys_is_shuffled_once(spark, monkeypatch):
     assert [plan.count("ReusedExchange") for plan in sifting] == [1, 1, 1]
 
 
+def test_a_part_holds_a_small_share_of_the_keys_and_reads_one_width(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_LINES_PER_PART", 1)
+    rows = [(seed, prose(seed, (4, 12, 60)[seed % 3])) for seed in range(300)]
+    sketches = with_sketches(small_table(spark, rows, "node bigint, line string"), 0.8)
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(sketches))
+    sketches = scratch.write_table(sketches, scratch.scratch_folder(spark, "lines"), "gram_bytes")
+    keys = ["node", "bucket", "gram_bytes"]
+    parts = [part.select(keys).collect() for part in line_dedup._keys_by_width(sketches, 0.8)]
+    whole = [row for part in keys_in_parts(sketches, 0.8) for row in part.select(keys).collect()]
+    assert Counter(row for part in parts for row in part) == Counter(whole)
+    assert sum(len({row.bucket for row in part}) for part in parts) == len({x.bucket for x in whole})
+    assert 10 * max(map(len, parts)) < len(whole)
+    assert all(len({row.gram_bytes for row in part}) == 1 for part in parts[:-1])
+
+
 def test_odd_long_and_repeated_rows(spark):
     footer, long_line, many = prose(1, 20), prose(2, 4000), prose(3, 120_000, 8)
     unchanged = [(key, text, text) for key, text in enumerate(ODD_TEXTS)]
