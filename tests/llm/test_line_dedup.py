@@ -123,6 +123,26 @@ def test_crowded_buckets_lose_no_link(spark, as_if_large, monkeypatch):
         assert row.text == "\n".join(lines[at] for at in own if least[at] == at)
 
 
+def test_lines_with_a_common_passage_fetch_their_text_once_and_lose_no_link(spark, monkeypatch):
+    fetched, in_tiles = [], line_dedup.in_tiles
+    monkeypatch.setattr(line_dedup, "in_tiles", lambda *x: fetched.append(x[0]) or in_tiles(*x))
+    monkeypatch.setattr(line_dedup, "_LINES_PER_TILE_SIDE", 30)
+    lines = [f"{prose(100 + seed, 9 + seed % 6)} {prose(1, 20)}" for seed in range(200)]
+    docs = documents(spark, enumerate(lines))
+    sketches = scratch.materialize(with_sketches(docs.selectExpr("doc_id", "text line"), 0.8))
+    names = ["doc_id", "line", "length", "gaps"]
+    grams, words = (keys.select("bucket", *names) for keys in keys_in_parts(sketches, 0.8))
+    keys = scratch.materialize(grams.union(words))
+    met = keys.join(keys.selectExpr("bucket", *[f"{x} other_{x}" for x in names]), "bucket")
+    pairs = met.where(can_align(0.8)).select("doc_id", "other_doc_id", "line", "other_line")
+    plain = "5 * levenshtein(line, other_line) <= greatest(length(line), length(other_line))"
+    links = scratch.materialize(pairs.distinct()).where(plain).select("doc_id", "other_doc_id")
+    least = least_reachable(range(len(lines)), links.collect())
+    assert 40 < len(set(least.values())) < len(lines) - 20
+    assert {row.doc_id for row in drop_repeated_lines(docs).collect()} == set(least.values())
+    assert len(lines) / 2 < sum(rows.count() for rows in fetched) < 2 * len(lines)
+
+
 def test_lines_whose_common_text_lies_too_far_apart_are_not_compared(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "is_similar", lambda *_: F.lit(True))
     # Strings of ideographs, made up for the test.
@@ -179,7 +199,7 @@ def test_a_part_holds_a_small_share_of_the_keys_and_reads_one_width(spark, monke
     parts = [part.select(keys).collect() for part in line_dedup._keys_by_width(sketches, 0.8)]
     whole = [row for part in keys_in_parts(sketches, 0.8) for row in part.select(keys).collect()]
     assert Counter(row for part in parts for row in part) == Counter(whole)
-    assert sum(len({row.bucket for row in part}) for part in parts) == len({x.bucket for x in whole})
+    assert sum(len({x.bucket for x in part}) for part in parts) == len({x.bucket for x in whole})
     assert 10 * max(map(len, parts)) < len(whole)
     assert all(len({row.gram_bytes for row in part}) == 1 for part in parts[:-1])
 
