@@ -4,6 +4,7 @@ from itertools import combinations
 
 from lotwise.llm.buckets import connect_within_buckets
 from lotwise.sources.tables import small_table
+from tests.llm.made_up import least_reachable
 
 
 def test_members_without_links_meet_exactly_once(spark):
@@ -22,3 +23,26 @@ def test_members_without_links_meet_exactly_once(spark):
 
     assert connect_within_buckets(entries, refuse, refuse_tiles).isEmpty()
     assert sorted(tried) == [pair for nodes in buckets for pair in combinations(nodes, 2)]
+
+
+def test_without_tiles_just_the_pairs_worth_trying_meet_and_no_link_is_lost(spark):
+    buckets, tried = [range(0, 9), range(10, 13), range(20, 32)], []
+    links = [(0, 3), (5, 8), (2, 5), (20, 23), (23, 29)]
+    rows = [(at, node, 1, 0.01, node % 3) for at, nodes in enumerate(buckets) for node in nodes]
+    columns = "bucket bigint, node bigint, centrality int, load double, kind int"
+
+    def try_pivots(stars):
+        pairs = [tuple(sorted(pair)) for pair in stars.collect()]
+        tried.extend(pairs)
+        return small_table(spark, [pair for pair in pairs if pair in links], "a bigint, b bigint")
+
+    labels = connect_within_buckets(
+        small_table(spark, rows, columns),
+        try_pivots,
+        details=["kind"],
+        worth_trying="kind = other_kind",
+        try_crowds=try_pivots,
+    )
+    pairs = [pair for nodes in buckets for pair in combinations(nodes, 2)]
+    assert sorted(tried) == [(a, b) for a, b in pairs if a % 3 == b % 3]
+    assert least_reachable(range(32), labels.collect()) == least_reachable(range(32), links)

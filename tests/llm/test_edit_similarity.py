@@ -1,12 +1,13 @@
 """The shortcuts of the edit similarity never change its verdict."""
 
 import random
+from collections import Counter
 from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
 
-from lotwise.llm.edit_similarity import is_similar
+from lotwise.llm.edit_similarity import TALLIES, is_similar, tallies_allow, with_tallies
 from lotwise.sources.tables import small_table
 from tests.llm.made_up import prose
 
@@ -21,6 +22,12 @@ def mistyped(line: str, seed: int, edits: int) -> str:
     return "".join(characters)
 
 
+def edits_by_counts(line: str, other: str) -> float:
+    ours, theirs = (Counter(ord(one) % 32 for one in text) for text in (line, other))
+    changes = [(ours[number] - theirs[number]) % 16 for number in range(32)]
+    return (abs(len(line) - len(other)) + sum(min(x, 16 - x) for x in changes)) / 2
+
+
 def test_the_verdict_is_that_of_the_plain_distance(spark):
     lines = [prose(seed, seed % 120) for seed in range(600)] + ["ha " * 150] * 60
     pairs = [(x, mistyped(x, seed, len(x) * (seed % 11) // 28)) for seed, x in enumerate(lines)]
@@ -30,6 +37,24 @@ def test_the_verdict_is_that_of_the_plain_distance(spark):
     assert set(verdicts) == {(True, True), (False, False)}
 
 
+def test_tallies_let_all_similar_lines_pass_and_refuse_most_others(spark):
+    lines = [prose(seed, 1 + seed % 70) for seed in range(600)]
+    pairs = [(x, mistyped(x, seed, len(x) // 5)) for seed, x in enumerate(lines)]
+    # Runs of one character, made up for the test, that use up all the allowed edits.
+    for size in (1, 8, 16, 33, 63, 64, 80):
+        pairs += [("a" * 5 * size, "a" * 4 * size + end * size) for end in ("", "b", "😀")]
+    unrelated = [(prose(seed, 12), prose(1000 + seed, 12)) for seed in range(300)]
+    rows = with_tallies(small_table(spark, pairs + unrelated, PAIRS))
+    theirs = [f"{name} other_{name}" for name in TALLIES]
+    rows = with_tallies(rows.selectExpr("line other", "other line", *theirs))
+    rows = rows.withColumns({"length": F.length("line"), "other_length": F.length("other")})
+    passes = {row[:2]: row[2] for row in rows.select("other", "line", tallies_allow(0.8)).collect()}
+    assert all(passes[pair] for pair in pairs)
+    expected = [5 * edits_by_counts(*pair) <= max(map(len, pair)) for pair in unrelated]
+    assert [passes[pair] for pair in unrelated] == expected
+    assert sum(expected) < len(unrelated) / 2
+
+
 def test_lines_of_a_million_characters_need_no_quadratic_comparison(spark):
     line = prose(1, 150_000)
     pair = small_table(spark, [(line, "x " + mistyped(line, 1, 200))], PAIRS)

@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from lotwise import scratch
-from lotwise.llm import line_dedup, queries
+from lotwise.llm import buckets, line_dedup, queries
 from lotwise.llm.line_dedup import (
     BLOCK_RANGES,
     block_keys,
@@ -152,6 +152,17 @@ def test_lines_whose_common_text_lies_too_far_apart_are_not_compared(spark, monk
     assert {row.doc_id for row in kept} == {0, 1}
 
 
+def test_groups_that_share_keys_at_other_places_are_not_laid_out_in_tiles(spark, monkeypatch):
+    laid_out, in_tiles = [], buckets.in_tiles
+    monkeypatch.setattr(buckets, "in_tiles", lambda *x: laid_out.append(x[0]) or in_tiles(*x))
+    # Rotations of a string of ideographs, made up for the test.
+    text = "".join(chr(0x4E00 + at) for at in range(300))
+    lines = [text[cut:] + text[:cut] + end for cut in (0, 100, 200) for end in "xyz"]
+    kept = drop_repeated_lines(documents(spark, enumerate(lines))).collect()
+    assert {row.doc_id for row in kept} == {0, 3, 6}
+    assert sum(rows.count() for rows in laid_out) == 0
+
+
 def test_keys_stay_aligned_when_all_allowed_edits_shift_them(spark):
     # Strings of ideographs, made up for the test. The last padding takes two units of UTF-16.
     draws, rows = random.Random(1), []
