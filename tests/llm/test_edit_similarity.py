@@ -68,3 +68,18 @@ def test_lines_that_begin_or_end_apart_are_not_compared_whole(spark, monkeypatch
     start, *rests = ("".join(random.Random(n).choices(ascii_lowercase, k=own)) for n in range(3))
     pair = small_table(spark, [[start[:common] + rest for rest in rests]], PAIRS)
     assert pair.select(is_similar(F.col("line"), F.col("other"), 0.8)).first()[0] is False
+
+
+@pytest.mark.parametrize("words", [80, 250])
+def test_near_copies_are_compared_in_short_pieces_only(spark, monkeypatch, words):
+    levenshtein, too_long = F.levenshtein, F.raise_error("compared at length").cast("int")
+
+    def if_short(one, other):
+        return F.when(F.length(one) >= 100, too_long).otherwise(levenshtein(one, other))
+
+    monkeypatch.setattr(F, "levenshtein", if_short)
+    monkeypatch.setattr(F, "call_function", lambda *_: too_long)
+    # Typing errors, made up for the test.
+    lines = [prose(seed, words) for seed in range(20)]
+    pairs = small_table(spark, [(x, mistyped(x, seed, 2)) for seed, x in enumerate(lines)], PAIRS)
+    assert pairs.where(is_similar(F.col("line"), F.col("other"), 0.8)).count() == len(lines)
